@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -39,6 +41,13 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(actual, result.fetchall())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints: the last step first, the scans last."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple[str, list[float]]:
         exact = [value for value in row if not isinstance(value, float)]

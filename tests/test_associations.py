@@ -23,7 +23,7 @@ def test_pairs_are_exact_wherever_baskets_count_as_long(spark, short_rows, min_s
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     split = split_baskets(spark.createDataFrame(rows, "id int, item int"), ["id"], "item", short_rows)
-    assert split.count == len(baskets)
+    assert split.count() == len(baskets)
     assert_rows(
         frequent_pairs(split, min_shared),
         [(a, b, holding[a], holding[b], n) for (a, b), n in shared.items() if n >= min_shared],

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
+from tillroll.operators import add_up
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.storage import files
-from tillroll.storage.scratch import materialize, shared_root, workspace
-from tillroll.streaming.live_table import add_up
+from tillroll.storage.scratch import Workspace, materialize, shared_root
 
 SCHEMA = "key int, value bigint"
 
@@ -38,7 +38,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_a_workspace_removes_its_tables_even_after_an_error(spark):
-    with pytest.raises(InterruptedError), workspace() as space:
+    with pytest.raises(InterruptedError), Workspace() as space:
         name = space.store(spark.range(3)).inputFiles()[0]
         raise InterruptedError
     assert not files.exists(spark, name)

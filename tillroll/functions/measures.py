@@ -1,5 +1,6 @@
 """Money arithmetic that neither wraps nor fails on a zero divisor."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -16,6 +17,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A long list as a literal. It reaches Spark in one call, where ``lit`` takes one per item."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def is_one_of(column: ColumnOrName, names: Iterable[str]) -> Column:
     """Whether the text is exactly one of ``names``: false for null, and pushed down to scans."""
     column = as_column(column)
@@ -54,6 +60,11 @@ def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return quotient + 0.0
 
 
+def whole_quotient(dividend: ColumnOrName, divisor: int) -> Column:
+    """The exact quotient of two whole numbers without its fraction."""
+    return F.call_function("div", as_column(dividend), F.lit(divisor))
+
+
 def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The exact quotient of two whole numbers to two decimals, halves away from zero.
 

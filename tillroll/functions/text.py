@@ -1,10 +1,9 @@
 """Reading and judging the text fields of sale lines."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import ColumnOrName, as_column
+from tillroll.functions.measures import ColumnOrName, as_column, whole_quotient
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -15,12 +14,14 @@ def is_filled(text: ColumnOrName) -> Column:
     return text.isNotNull() & (text != "")
 
 
-def without_line_marks(line: ColumnOrName) -> Column:
-    """A raw line without leading byte-order marks and trailing carriage returns."""
-    line = as_column(line)
-    trimmed = F.rtrim(F.ltrim(line, F.lit(BYTE_ORDER_MARK)), F.lit("\r"))
-    # Trimming copies the line, so the many lines that need none are spared it.
-    return F.when(line.startswith(BYTE_ORDER_MARK) | line.endswith("\r"), trimmed).otherwise(line)
+def without_byte_order_mark(text: ColumnOrName) -> Column:
+    """The start of a raw line without the marks that joined files leave there."""
+    return F.ltrim(text, F.lit(BYTE_ORDER_MARK))
+
+
+def without_carriage_return(text: ColumnOrName) -> Column:
+    """The end of a raw line without what is left of a CRLF line end."""
+    return F.rtrim(text, F.lit("\r"))
 
 
 def whole_number(text: Column) -> Column:
@@ -39,25 +40,21 @@ def area_type() -> Column:
 def plain_form(text: ColumnOrName) -> Column:
     """The text in Unicode NFKC form, without surrounding spaces. Case is kept.
 
-    Spark has no Unicode normalisation, so this runs in Python: apply it to distinct values
-    after an aggregation, not to every line.
+    Spark has no function for this, so it calls the ICU library that Spark ships for collations.
+    Such calls are slow: apply it to distinct values after an aggregation, not to every line.
     """
-
-    @F.pandas_udf("string")
-    def nfkc(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFKC")
-
-    return F.trim(nfkc(text))
+    text = as_column(text)
+    nfkc = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
+    return F.when(text.isNotNull(), F.trim(nfkc))
 
 
 def barcode_problem(code: ColumnOrName) -> Column:
     """Why a JAN barcode cannot be right; null if it can."""
     code = as_column(code)
     # Leading zeros add nothing to the checksum, so short codes are checked as long ones.
-    digits = F.lpad(code, 13, "0")
     checksum = sum(
-        F.substring(digits, position, 1).try_cast("int") * (1 if position % 2 else 3)
-        for position in range(1, 14)
+        whole_quotient(code.try_cast("bigint"), 10**place) % 10 * (3 if place % 2 else 1)
+        for place in range(13)
     )
     return (
         F.when(~is_filled(code), "missing")

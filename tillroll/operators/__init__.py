@@ -1,9 +1,9 @@
 """Reusable steps from DataFrame to DataFrame. They compose with ``DataFrame.transform``."""
 
+from tillroll.operators.deliveries import first_deliveries
 from tillroll.operators.lines import (
     filter_categories,
     filter_locations,
-    first_deliveries,
     require,
     with_amount,
     with_holiday,
@@ -11,6 +11,7 @@ from tillroll.operators.lines import (
     with_weekday_label,
 )
 from tillroll.operators.shares import (
+    add_up,
     conditional_totals,
     nested_share,
     share_of_total,
@@ -19,6 +20,7 @@ from tillroll.operators.shares import (
 )
 
 __all__ = [
+    "add_up",
     "conditional_totals",
     "filter_categories",
     "filter_locations",

@@ -19,17 +19,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     space = Workspace()
     links = space.store(_undirected(edges))
     while True:
-        nodes, measured = space.store_and_measure(
-            _neighbourhoods(links), unsettled=F.count_if(~F.col("is_in_star"))
-        )
-        if not measured["unsettled"]:
+        nodes = space.store(_neighbourhoods(links))
+        if nodes.where(~F.col("is_in_star")).isEmpty():
             space.release(keep_last=1)
             return nodes.select("node", F.col("smallest").alias("component"))
         # Large star: every node hands its larger neighbours to the smallest node that it knows.
         handed = links.join(nodes, F.col("low") == F.col("node")).select("high", "smallest")
         # Small star: every node moves itself and its smaller neighbours to the smallest of them.
         roots = handed.groupBy("high").agg(F.min("smallest").alias("root"))
-        moved = F.when(F.col("smallest") == F.col("root"), F.col("high")).otherwise(F.col("smallest"))
+        moved = F.coalesce(F.nullif("smallest", "root"), "high")
         links = space.store(_undirected(handed.join(roots, "high").select(moved, "root")))
         space.release(keep_last=1)
 

@@ -21,12 +21,15 @@ _TILE_ITEMS = 64
 class Baskets:
     """Baskets split by their length."""
 
-    count: int
     # One row per short basket: its distinct ``items`` in ascending order.
     short: DataFrame
     # One row per long ``basket`` and ``item``, with the basket's ``length`` in input rows.
     long: DataFrame
 
+    def count(self) -> int:
+        """The number of baskets."""
+        return self.short.count() + self.long.select("basket").distinct().count()
+
     def short_pairs(self) -> DataFrame:
         """A row ``item_a`` < ``item_b`` for each time that two items meet in a short basket."""
         later_items = F.slice("items", F.col("index") + 2, F.size("items"))
@@ -41,24 +44,23 @@ def split_baskets(
     rows: DataFrame, key: Sequence[str], item: str, short_rows: int = SHORT_BASKET_ROWS
 ) -> Baskets:
     """Group rows without nulls into baskets; those of more than ``short_rows`` rows are long."""
-    lengths = rows.groupBy(*key).agg(F.count("*").alias("length"))
-    lengths, measured = Workspace().store_and_measure(lengths, count=F.count("*"))
-    long_keys = materialize(
-        lengths.where(F.col("length") > short_rows).withColumn(
-            "basket", F.monotonically_increasing_id()
-        )
-    )
     long_item = F.when(F.col("basket").isNotNull(), F.col(item)).alias("item")
-    grouped = materialize(
-        rows.join(long_keys, list(key), "left")
-        .groupBy(*key, "basket", "length", long_item)
-        .agg(F.sort_array(F.collect_set(item)).alias("items"))
-        .drop(*key)
-    )
+    with Workspace() as space:
+        long_keys = space.store(
+            rows.groupBy(*key)
+            .agg(F.count("*").alias("length"))
+            .where(F.col("length") > short_rows)
+            .withColumn("basket", F.monotonically_increasing_id())
+        )
+        grouped = materialize(
+            rows.join(long_keys, list(key), "left")
+            .groupBy(*key, "basket", "length", long_item)
+            .agg(F.sort_array(F.collect_set(item)).alias("items"))
+            .drop(*key)
+        )
     return Baskets(
-        count=measured["count"],
         short=grouped.where(F.col("basket").isNull()).select("items"),
-        long=grouped.where(F.col("basket").isNotNull()).select("basket", "length", "item"),
+        long=materialize(grouped.where(F.col("basket").isNotNull()).drop("items")),
     )
 
 

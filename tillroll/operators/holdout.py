@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.storage.scratch import Workspace
+from tillroll.storage.scratch import materialize
 
 
 def split_last_days(
@@ -14,6 +14,7 @@ def split_last_days(
     Those dates end at the latest value of the column ``end_of``, by default ``date`` itself.
     ``rows`` are computed once for both parts.
     """
-    rows, measured = Workspace().store_and_measure(rows, end=F.max(F.unix_date(end_of or date)))
-    is_recent = F.unix_date(date) > F.lit(measured["end"]).cast("int") - days
+    rows = materialize(rows)
+    (end,) = rows.agg(F.max(F.unix_date(end_of or date))).first()
+    is_recent = F.unix_date(date) > F.lit(end).cast("int") - days
     return rows.where(~is_recent), rows.where(is_recent)

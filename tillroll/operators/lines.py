@@ -53,17 +53,3 @@ def with_holiday(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     return rows.join(listed, F.col("sale_date") == F.col("holiday_date"), "left").select(
         *rows.columns, is_holiday.alias("is_holiday")
     )
-
-
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per ``line_id``: the earliest by ``received_at``, plus its number of ``deliveries``.
-
-    Every column of ``feed`` crosses the shuffle, so select those that are needed first. Copies
-    are combined before it, which keeps a line that was delivered very often harmless.
-    """
-    details = [name for name in feed.columns if name != "line_id"]
-    return (
-        feed.groupBy("line_id")
-        .agg(F.min_by(F.struct(*details), "received_at").alias("first"), F.count("*").alias("n"))
-        .select("line_id", "first.*", F.col("n").alias("deliveries"))
-    )

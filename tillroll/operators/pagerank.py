@@ -1,112 +1,77 @@
 """Personalised PageRank over the graph in which items are linked by the baskets they share.
 
-With link weights W, their row sums D and damping a, the scores are D x for the solution of
-(D - a W) x = restart. That system is symmetric and positive definite, so conjugate gradients solve
-it in a fraction of the passes that plain repetition needs. The variant of Chronopoulos and Gear
-(1989) is used because it gets by with one Spark action per pass.
+With link weights W, their row sums D and damping a, the scores are proportional to D x for the
+solution of (D - a W) x = restart. That system is symmetric and positive definite, so conjugate
+gradients solve it in a fraction of the passes that plain repetition needs.
 
-Short baskets are condensed into weighted links once. A long basket is never expanded into pairs:
-it sums what its items send, and each item receives that sum less its own part.
+Short baskets are condensed into weighted links. A long basket is never expanded into pairs: it
+gets an unknown of its own for the sum of its items, and each item receives that sum less itself.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import sum_or_zero
 from tillroll.operators.cooccurrence import Baskets
-from tillroll.storage.scratch import Workspace, workspace
+from tillroll.operators.linear import solve_sparse
+from tillroll.storage.scratch import Workspace, materialize
 
-# The state per item. The last five are the vectors of the method; pull is (D - a W) applied to
-# residual / degree, and step_pull the same applied to step.
-_STATE = ("degree", "restart", "solution", "residual", "step", "step_pull", "pull")
 
-
-def personalised_pagerank(
-    baskets: Baskets,
-    seeds: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-11,
-    max_passes: int = 500,
-) -> DataFrame:
+def personalised_pagerank(baskets: Baskets, seeds: DataFrame, damping: float = 0.85) -> DataFrame:
     """``item``, ``is_seed`` and ``score`` of every item that shares a basket with another.
 
     Walks restart evenly at the items that the one column of ``seeds`` lists. Scores sum to 1 and
     are exactly 0 out of the seeds' reach. Without a seed in the graph there are no rows.
     """
-    states = Workspace()
-    with workspace() as space:
+    with Workspace() as space:
         links = space.store(baskets.short_pairs().groupBy("item_a", "item_b").count())
-        state, measured = states.store_and_measure(
-            _first_state(links, baskets.long, seeds), seeds=sum_or_zero("restart")
+        items = materialize(_numbered_items(links, baskets.long, seeds))
+        # Items have the rows from 0 upwards, and long baskets the negative ones.
+        members = baskets.long.select("item", (-1 - F.col("basket")).alias("column"))
+        solution = solve_sparse(
+            space.store(_equations(items, members, damping)),
+            space.store(_entries(items, links, members, damping)),
         )
-        seed_count = measured["seeds"]
-        first_error = last_error = stride = None
-        for _ in range(max_passes):
-            direction = F.col("residual") / F.col("degree")
-            state, measured = states.store_and_measure(
-                _with_pull(state, links, baskets.long, damping),
-                error=sum_or_zero(F.col("residual") * direction),
-                curvature=sum_or_zero(F.col("pull") * direction),
-            )
-            states.release(keep_last=1)
-            error, curvature = measured["error"], measured["curvature"]
-            first_error = first_error or error
-            if error <= tolerance**2 * first_error:
-                return _scores(state, (1 - damping) / seed_count if seed_count else None)
-            momentum = error / last_error if last_error else 0.0
-            stride = error / (curvature - (momentum * error / stride if stride else 0.0))
-            state, last_error = _advance(state, stride, momentum), error
-    raise RuntimeError(f"the scores did not settle within {max_passes} passes")
-
-
-def _first_state(links: DataFrame, long: DataFrame, seeds: DataFrame) -> DataFrame:
-    link_ends = links.select(F.explode(F.array("item_a", "item_b")).alias("item"), "count")
-    companions = long.join(long.groupBy("basket").count(), "basket").select("item", F.col("count") - 1)
-    restart = F.coalesce("restart", F.lit(0.0))
+    seed_count = items.where("is_seed").count()
+    visits = F.greatest(F.col("solution") * F.col("degree"), F.lit(0.0))
     return (
-        link_ends.union(companions)
-        .groupBy("item")
-        .agg(F.sum("count").cast("double").alias("degree"))
-        .where(F.col("degree") > 0)
-        .join(seeds.toDF("item").distinct().withColumn("restart", F.lit(1.0)), "item", "left")
-        .withColumns({"restart": restart, "residual": restart})
-        .withColumns({name: F.lit(0.0) for name in ("solution", "step", "step_pull")})
+        items.join(solution, "row")
+        .where(F.lit(seed_count > 0))
+        .select("item", "is_seed", (visits * (1 - damping) / seed_count).alias("score"))
     )
 
 
-def _with_pull(state: DataFrame, links: DataFrame, long: DataFrame, damping: float) -> DataFrame:
-    """The state with ``pull``: each item's residual less the damped sum that its neighbours send."""
-    sent = state.select("item", (-damping * F.col("residual") / F.col("degree")).alias("sent"))
-    both_ways = links.select(
-        F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item", "receiver"), "count"
-    )
-    over_links = both_ways.join(sent, "item").select("receiver", F.col("count") * F.col("sent"))
-    members = long.join(sent, "item")
-    pooled = members.groupBy("basket").agg(F.sum("sent").alias("pooled"))
-    over_baskets = members.join(pooled, "basket").select("item", F.col("pooled") - F.col("sent"))
-    # The state rides along with the messages, which saves joining it to their sums afterwards.
+def _numbered_items(links: DataFrame, long: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Per linked item: its ``row``, ``degree``, number of ``long_baskets``, and ``is_seed``."""
+    in_short = links.select(F.explode(F.array("item_a", "item_b")), "count", F.lit(0))
+    sized = long.join(long.groupBy("basket").count(), "basket")
+    in_long = sized.select("item", F.col("count") - 1, F.lit(1))
     return (
-        state.withColumn("pull", F.col("residual"))
-        .unionByName(over_links.union(over_baskets).toDF("item", "pull"), allowMissingColumns=True)
+        in_short.union(in_long)
+        .toDF("item", "degree", "long_baskets")
         .groupBy("item")
-        .agg(*(F.sum(name).alias(name) for name in _STATE))
+        .agg(F.sum("degree").alias("degree"), F.sum("long_baskets").alias("long_baskets"))
+        .where(F.col("degree") > 0)
+        .join(seeds.toDF("item").distinct().withColumn("is_seed", F.lit(True)), "item", "left")
+        .fillna({"is_seed": False})
+        .withColumn("row", F.monotonically_increasing_id())
     )
 
 
-def _advance(state: DataFrame, stride: float, momentum: float) -> DataFrame:
-    step = F.col("residual") / F.col("degree") + momentum * F.col("step")
-    step_pull = F.col("pull") + momentum * F.col("step_pull")
-    return state.withColumns(
-        {
-            "step": step,
-            "step_pull": step_pull,
-            "solution": F.col("solution") + stride * step,
-            "residual": F.col("residual") - stride * step_pull,
-        }
-    )
+def _equations(items: DataFrame, members: DataFrame, damping: float) -> DataFrame:
+    diagonal = F.col("degree") + damping * F.col("long_baskets")
+    of_items = items.select("row", diagonal, F.col("is_seed").cast("double"))
+    of_baskets = members.select("column", F.lit(damping), F.lit(0.0)).distinct()
+    return of_items.union(of_baskets).toDF("row", "diagonal", "right_side")
 
 
-def _scores(state: DataFrame, restart_weight: float | None) -> DataFrame:
-    score = F.greatest(F.col("solution") * F.col("degree"), F.lit(0.0)) * F.lit(restart_weight)
-    scores = state.select("item", (F.col("restart") > 0).alias("is_seed"), score.alias("score"))
-    return scores.where(F.col("score").isNotNull())
+def _entries(items: DataFrame, links: DataFrame, members: DataFrame, damping: float) -> DataFrame:
+    rows = items.select("item", "row")
+    between_items = (
+        links.join(rows.toDF("item_a", "row"), "item_a")
+        .join(rows.toDF("item_b", "column"), "item_b")
+        .select("row", "column", "count")
+    )
+    to_baskets = members.join(rows, "item").select("row", "column", F.lit(1))
+    both_ways = F.stack(F.lit(2), "row", "column", "column", "row").alias("row", "column")
+    entry = (-damping * F.col("count")).alias("entry")
+    return between_items.union(to_baskets).select(both_ways, entry)

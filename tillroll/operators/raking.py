@@ -5,7 +5,6 @@ panels whose series barely overlap converge too. As in MLlib's optimisers the da
 cluster and only the model travels: one number per date, which the calendar bounds.
 """
 
-import json
 from collections import deque
 from collections.abc import Callable
 
@@ -13,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.storage.scratch import materialize, workspace
+from tillroll.functions.measures import constant
+from tillroll.storage.scratch import Workspace, materialize
 
 _MIXED_PASSES = 30
 
@@ -41,15 +41,21 @@ def with_fitted_values(
     observed = np.array([total for _, total in by_day], dtype=float)
     offset = day - first_day
 
-    with workspace() as space:
+    with Workspace() as space:
         calendars = space.store(
-            cells.groupBy(series).agg(F.sum(value).alias("total"), F.collect_list(offset).alias("days"))
+            cells.groupBy(series).agg(
+                F.sum(value).alias("total"), F.collect_list(offset).alias("days")
+            )
         )
 
         def refit(log_effects: np.ndarray) -> np.ndarray:
-            level = _level(_per_day(offsets, np.exp(log_effects)))
-            open_days = calendars.select(level, "days").select("level", F.explode("days").alias("day"))
-            levels = sorted(open_days.groupBy("day").sum("level").collect())
+            levels = sorted(
+                calendars.select(_level(_per_day(offsets, np.exp(log_effects))), "days")
+                .select("level", F.explode("days").alias("day"))
+                .groupBy("day")
+                .sum("level")
+                .collect()
+            )
             return np.log(observed / np.array([total for _, total in levels]))
 
         log_effects = _fixed_point(refit, np.zeros(len(offsets)), tolerance, max_passes)
@@ -60,10 +66,10 @@ def with_fitted_values(
 
 
 def _per_day(offsets: list[int], values: np.ndarray) -> Column:
-    """A constant array with one place per calendar day. As JSON it reaches Spark in one call."""
+    """A constant array with one place per calendar day."""
     dense = np.zeros(offsets[-1] + 1)
     dense[offsets] = values
-    return F.from_json(F.lit(json.dumps(dense.tolist())), "array<double>")
+    return constant(dense.tolist(), "array<double>")
 
 
 def _level(effects: Column) -> Column:

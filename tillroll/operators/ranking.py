@@ -13,13 +13,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import ColumnOrName
-from tillroll.storage.scratch import materialize
+from tillroll.functions.measures import ColumnOrName, whole_quotient
+from tillroll.storage.scratch import Workspace, materialize
 
 # Values within 32 bits fall into at most 65,536 blocks of at most 65,536 values.
 _VALUE_BLOCK_BITS = 16
-# Evenly spread 64-bit hashes fall into 4,096 blocks of equal size.
-_HASH_BLOCK_BITS = 52
+# Lots are this wide, so that the difference of two cannot overflow.
+_LOT_BITS = 62
 
 
 def exact_quantiles(
@@ -80,30 +80,33 @@ def exact_sample(
     a hash of its key and the seed, and the lowest lots win. The choice is thus the same in any
     row order and after any retry. Only the last winning lot of each group is joined to ``rows``.
     """
-    lot = F.struct(F.xxhash64(F.lit(seed), *by, *unit).alias("hash"), *unit)
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by, *unit), 64 - _LOT_BITS)
+    lot = F.struct(drawn.alias("drawn"), *unit)
+    # The last winner lies close to the expected lot, so blocks double in width away from there.
+    # Of n units, its block then holds about the square root of n.
+    offset = drawn - int(fraction * 2**_LOT_BITS)
+    block = F.signum(offset).cast("int") * F.ceil(F.log2(F.abs(offset) + 1))
+    numerator, denominator = fraction.as_integer_ratio()
+    quota = whole_quotient(F.col("total_weight") * numerator + (denominator - 1), denominator)
     group = F.struct(*by).alias("group")
-    lots = (
-        materialize(rows.select(*by, *unit).distinct())
-        .select(group, lot.alias("lot"), F.lit(1).alias("total_weight"))
-        .withColumn("block", F.shiftright("lot.hash", _HASH_BLOCK_BITS))
-    )
-    quota = F.expr(
-        f"(total_weight * {fraction.numerator} + {fraction.denominator - 1})"
-        f" div {fraction.denominator}"
-    )
-    last_blocks = (
-        _block_bounds(lots, ["total_weight"])
-        .where((F.col("block_start") < quota) & (quota <= F.col("block_end")))
-        .select("group", "block", (quota - F.col("block_start")).alias("places_left"))
-    )
-    last_lots = materialize(
-        lots.join(last_blocks, ["group", "block"])
-        .withColumn("place", F.row_number().over(Window.partitionBy("group", "block").orderBy("lot")))
-        .where(F.col("place") == F.col("places_left"))
-        .select("group", F.col("lot").alias("last_lot"))
-    )
-    chosen = rows.select("*", group).join(last_lots, "group").where(lot <= F.col("last_lot"))
-    return chosen.select(*rows.columns)
+    in_block = Window.partitionBy("group", "block").orderBy("lot")
+    with Workspace() as space:
+        lots = space.store(rows.select(*by, *unit).distinct()).select(
+            group, block.alias("block"), lot.alias("lot"), F.lit(1).alias("total_weight")
+        )
+        last_blocks = space.store(
+            _block_bounds(lots, ["total_weight"])
+            .where((F.col("block_start") < quota) & (quota <= F.col("block_end")))
+            .select("group", "block", (quota - F.col("block_start")).alias("places_left"))
+        )
+        last_lots = materialize(
+            lots.join(last_blocks, ["group", "block"])
+            .withColumn("place", F.row_number().over(in_block))
+            .where(F.col("place") == F.col("places_left"))
+            .select("group", F.col("lot").alias("last_lot"))
+        )
+    is_same_group = [F.col(name).eqNullSafe(F.col("group")[name]) for name in by]
+    return rows.join(last_lots, [*is_same_group, lot <= F.col("last_lot")], "left_semi")
 
 
 def with_running_total(rows: DataFrame, order: Sequence[ColumnOrName], value: str) -> DataFrame:
@@ -112,7 +115,8 @@ def with_running_total(rows: DataFrame, order: Sequence[ColumnOrName], value: st
     ``order`` spans all rows and must leave no ties. The blocks are Spark's range partitions, and
     only their counts and sums are collected.
     """
-    blocks = materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order)
+    blocks = materialize(ranges.withColumn("block", F.spark_partition_id()))
     sizes = sorted(blocks.groupBy("block").agg(F.count("*"), F.sum(value)).collect())
     numbers, counts, totals = ([size[field] for size in sizes] for field in range(3))
 

@@ -1,6 +1,6 @@
-"""Weighted means and shares of a total.
+"""Sums, weighted means and shares of a total.
 
-All of them are ratios of sums, so each task reduces its rows to one per group before the shuffle
+All of them rest on sums, so each task reduces its rows to one per group before the shuffle
 and a dominant group costs no more than any other. A zero divisor gives null.
 """
 
@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import ColumnOrName, as_column, ratio, sum_or_zero, sum_where
 
 
+def add_up(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, the sums of the other columns of ``changes`` over both sides."""
+    sums = (F.sum(name).alias(name) for name in changes.columns if name not in key)
+    return stored.select(*changes.columns).union(changes).groupBy(*key).agg(*sums)
+
+
 def weighted_mean(
     rows: DataFrame, by: Sequence[ColumnOrName], value: ColumnOrName, weight: ColumnOrName
 ) -> DataFrame:

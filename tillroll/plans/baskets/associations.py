@@ -16,7 +16,7 @@ from tillroll.operators.cooccurrence import frequent_pairs, split_baskets
 from tillroll.operators.pagerank import personalised_pagerank
 from tillroll.plans.baskets.receipts import purchases
 from tillroll.schema import RECEIPT_KEY
-from tillroll.storage.scratch import materialize, workspace
+from tillroll.storage.scratch import Workspace, materialize
 
 
 def companion_categories(
@@ -28,8 +28,9 @@ def companion_categories(
     categories and an area's window are both bounded by the chain's list of categories.
     """
     is_target = in_categories(categories)
+    others = F.collect_set(F.when(~is_target, F.col("category_name")))
     # Every receipt is also counted under a null category, which yields the area's own rate.
-    listed = F.array_append(F.collect_set(F.when(~is_target, F.col("category_name"))), F.lit(None).cast("string"))
+    listed = F.array_append(others, F.lit(None).cast("string"))
     area_rate = F.max(F.when(F.col("category_name").isNull(), F.col("confidence")))
     return (
         purchases(lines)
@@ -59,9 +60,9 @@ def category_combinations(
         .agg(F.collect_set("category_name").alias("items"))
         .select("items")
     )
-    with workspace() as space:
-        baskets, measured = space.store_and_measure(baskets, receipts=F.count("*"))
-        receipts = max(measured["receipts"], 1)
+    with Workspace() as space:
+        baskets = space.store(baskets)
+        receipts = max(baskets.count(), 1)
         needed = max(min_receipts, math.ceil(min_support * receipts))
         # FP-growth takes a fraction and rounds up; half a receipt less lands on the exact count.
         model = FPGrowth(minSupport=min((needed - 0.5) / receipts, 1.0)).fit(baskets)
@@ -87,7 +88,7 @@ def pair_rules(lines: DataFrame, min_receipts: int = 5) -> DataFrame:
         shared.alias("receipts_both"),
         ratio(shared, first).alias("confidence_a_to_b"),
         ratio(shared, second).alias("confidence_b_to_a"),
-        ratio(shared * float(baskets.count), first.cast("double") * second).alias("lift"),
+        ratio(shared * float(baskets.count()), first.cast("double") * second).alias("lift"),
     )
 
 

@@ -11,18 +11,19 @@ from tillroll.storage.scratch import materialize
 
 
 def matched_returns(feed: DataFrame, within_days: int = 30) -> DataFrame:
-    """Every return with the latest sale of the same product, price and store ``within_days`` before.
+    """Every return with the latest earlier sale of the same product, at that price and store.
 
-    ``sale_line_id`` and ``elapsed_seconds`` are null for a return without such a sale, which is
-    the kind worth a look. One sale may serve several returns. Each line counts once.
+    ``sale_line_id`` and ``elapsed_seconds`` are null without such a sale ``within_days``, which is
+    the kind of return worth a look. One sale may serve several returns. Each line counts once.
     """
     article = ["location", "jan_code", "unit_price"]
-    deliveries = feed.select("line_id", "received_at", *article, "quantity", sale_second().alias("sold_at"))
-    lines = materialize(first_deliveries(deliveries).drop("received_at", "deliveries"))
-    returns = lines.where(F.col("quantity") < 0)
+    lines = first_deliveries(
+        feed.select("line_id", "received_at", *article, "quantity", sale_second().alias("sold_at"))
+    )
+    returns = materialize(lines.where(F.col("quantity") < 0).select("line_id", *article, "sold_at"))
     sales = lines.where((F.col("quantity") > 0) & is_filled("jan_code"))
     within = within_days * SECONDS_PER_DAY
-    return with_latest_event(materialize(returns), sales, article, "sold_at", "line_id", within).select(
+    return with_latest_event(returns, sales, article, "sold_at", "line_id", within).select(
         F.col("line_id").alias("return_line_id"),
         "location",
         "jan_code",

@@ -14,9 +14,10 @@ from tillroll.defaults import NUTRITION_CATEGORIES
 from tillroll.functions.dates import Period, period_start
 from tillroll.functions.measures import in_categories, ratio, sum_where
 from tillroll.operators import first_deliveries, require
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.schema import SALE_COLUMNS, TABLES
 from tillroll.sinks.versioned import VersionedTable
-from tillroll.storage.scratch import workspace
+from tillroll.storage.scratch import Workspace, materialize
 
 
 class LineTable:
@@ -32,21 +33,18 @@ class LineTable:
 
     def receive(self, feed: DataFrame) -> None:
         """Store the first delivery of each line in the till feed."""
-        self._merge(first_deliveries(feed).drop("deliveries"))
+        with Workspace() as space:
+            self._merge(first_deliveries(feed, space).drop("deliveries"))
 
     def correct(self, corrections: DataFrame) -> None:
         """Update, add and cancel lines, in one atomic step."""
-        details = [name for name in corrections.columns if name != "line_id"]
-        latest = F.max_by(F.struct(*details), _recency()).alias("latest")
-        self._merge(corrections.groupBy("line_id").agg(latest).select("line_id", "latest.*"))
+        self._merge(latest_corrections(corrections))
 
     def read(self) -> DataFrame:
         """The current lines; ``is_corrected`` marks those that come from a correction."""
-        return (
-            self.stored.read()
-            .where(~F.col("is_void").eqNullSafe(True))
-            .select("line_id", *SALE_COLUMNS, F.col("correction_id").isNotNull().alias("is_corrected"))
-        )
+        lines = self.stored.read().where(~F.col("is_void").eqNullSafe(True))
+        is_corrected = F.col("correction_id").isNotNull()
+        return lines.select("line_id", *SALE_COLUMNS, is_corrected.alias("is_corrected"))
 
     def _merge(self, offers: DataFrame) -> None:
         """Store the offered rows that beat the stored ones, rewriting only their partitions."""
@@ -64,52 +62,65 @@ class LineTable:
             | (F.col("received_at") < F.col("holder.received_at"))
             | (_recency() > F.col("holder.recency"))
         )
-        with workspace() as space:
+        with Workspace() as space:
             offers = space.store(offers)
-            rivals = holders.join(offers, "line_id", "left_semi")
+            rivals = holders.join(_line_ids(offers), "line_id", "left_semi")
             winners = space.store(offers.join(rivals, "line_id", "left").where(wins))
             # A correction may move its line, so the partition that it leaves is rewritten too.
             vacated = winners.where(F.col("holder").isNotNull()).select("holder.sale_date")
             touched = table.partitions_of(winners.select("sale_date").union(vacated))
             if touched:
-                unchanged = table.read(touched).join(winners, "line_id", "left_anti")
+                unchanged = table.read(touched).join(_line_ids(winners), "line_id", "left_anti")
                 table.replace(touched, unchanged.unionByName(winners.drop("holder")))
 
 
+def latest_corrections(corrections: DataFrame) -> DataFrame:
+    """The correction that decides for each ``line_id``."""
+    details = F.struct(*(name for name in corrections.columns if name != "line_id"))
+    latest = F.max_by(details, _recency()).alias("latest")
+    return corrections.groupBy("line_id").agg(latest).select("line_id", "latest.*")
+
+
 def restated_days(
     feed: DataFrame, corrections: DataFrame, categories: Iterable[str] = NUTRITION_CATEGORIES
 ) -> DataFrame:
     """The store days whose takings, in all or in ``categories``, change with the corrections.
 
-    Deliveries and corrections of a line meet in one shuffle, which yields it before and after.
+    A received line counts before, and also after unless it has a correction. A correction counts
+    after, unless it cancels its line.
     """
-    line = F.struct("location", "sale_date", "line_total", in_categories(categories).alias("is_target"))
-    received = feed.select("line_id", "received_at", line.alias("line"))
-    corrected = corrections.select(
-        "line_id", _recency().alias("recency"), F.when(~F.col("is_void"), line).alias("line")
+    is_target = in_categories(categories).alias("is_target")
+    line = ["line_id", "location", "sale_date", "line_total", is_target]
+    decisions = materialize(
+        latest_corrections(corrections.select(*line, "is_void", "corrected_at", "correction_id"))
     )
-    before = F.min_by("line", "received_at")
-    after = F.when(F.count("recency") > 0, F.max_by("line", "recency")).otherwise(before)
-    is_after, is_target = F.col("side") == 1, F.col("is_target")
+    received = (
+        first_deliveries(feed.select(*line, "received_at"))
+        .join(_line_ids(decisions).withColumn("after", F.lit(False)), "line_id", "left")
+        .fillna({"after": True})
+    )
+    before, after, is_target = F.col("received_at").isNotNull(), F.col("after"), F.col("is_target")
     return (
-        received.unionByName(corrected, allowMissingColumns=True)
-        .groupBy("line_id")
-        .agg(F.array(before, after).alias("sides"))
-        .select(F.posexplode("sides").alias("side", "line"))
-        .select("side", "line.*")
+        decisions.withColumn("after", ~F.col("is_void"))
+        .unionByName(received, allowMissingColumns=True)
         .transform(require, "location", "sale_date", "line_total")
         .groupBy("location", "sale_date")
         .agg(
-            sum_where(~is_after & is_target, "line_total").alias("target_before"),
-            sum_where(~is_after, "line_total").alias("total_before"),
-            sum_where(is_after & is_target, "line_total").alias("target_after"),
-            sum_where(is_after, "line_total").alias("total_after"),
+            sum_where(before & is_target, "line_total").alias("target_before"),
+            sum_where(before, "line_total").alias("total_before"),
+            sum_where(after & is_target, "line_total").alias("target_after"),
+            sum_where(after, "line_total").alias("total_after"),
         )
         .where("target_before != target_after OR total_before != total_after")
         .withColumn("share_after", ratio("target_after", "total_after"))
     )
 
 
+def _line_ids(stored: DataFrame) -> DataFrame:
+    """The ids of changed lines. While they are few, the lines that they meet are not shuffled."""
+    return broadcast_if_small(stored.select("line_id"))
+
+
 def _recency() -> Column:
     """Orders a line's corrections. Its fields are null for a received line, which sorts first."""
     return F.struct("corrected_at", "correction_id")

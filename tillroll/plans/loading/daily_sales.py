@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from tillroll.defaults import NUTRITION_CATEGORIES
 from tillroll.functions.dates import from_clock_second, sale_month, to_clock_second
 from tillroll.functions.measures import revenue
-from tillroll.operators import filter_categories, require
+from tillroll.operators import add_up, filter_categories, require
 from tillroll.sinks.versioned import VersionedTable
+from tillroll.storage.scratch import Workspace
 
 _DAY = ["location", "sale_date"]
 
@@ -29,38 +31,45 @@ class DailySalesTable:
         self._categories = list(categories)
 
     def refresh(self, feed: DataFrame, until: datetime | None = None) -> None:
-        """Add the lines received since the last refresh and before ``until``, however old the sale.
+        """Add the lines received since the last refresh and before ``until``, however old they are.
 
         ``until`` counts in whole seconds, and the feed must be complete up to it. Without it the
         feed is taken to be complete up to its last line.
         """
+        start, end = self.stored.position, _clock_second(until) if until else None
         lines = require(filter_categories(feed, self._categories), *_DAY, "unit_price", "quantity")
-        if self.stored.position is not None:
-            lines = lines.where(F.col("received_at") >= from_clock_second(F.lit(self.stored.position)))
-        if until is None:
-            end = lines.agg(to_clock_second(F.max("received_at")) + 1).first()[0]
-        else:
-            end = (until - datetime(1970, 1, 1)) // timedelta(seconds=1)
+        if start is not None:
+            lines = lines.where(F.col("received_at") >= from_clock_second(F.lit(start)))
         if end is not None:
             lines = lines.where(F.col("received_at") < from_clock_second(F.lit(end)))
-            added = _per_day(lines.select(*_DAY, revenue().alias("sales")))
-            self.stored.merge(added, lambda stored, new: _per_day(stored.union(new)), end)
+        days = lines.groupBy(*_DAY).agg(
+            F.sum(revenue()).alias("sales"), F.max("received_at").alias("received_at")
+        )
+        with Workspace() as space:
+            if end is None:
+                days = space.store(days)
+                (end,) = days.agg(to_clock_second(F.max("received_at")) + 1).first()
+            if end is not None:
+                self.stored.merge(days.drop("received_at"), partial(add_up, key=_DAY), end)
 
     def read(self) -> DataFrame:
         """The table as it stands now; a later refresh does not alter the returned rows."""
         return self.stored.read()
 
+    def changes_since(self, until: datetime) -> DataFrame:
+        """Every day with its ``sales_before``, as the refresh up to ``until`` had left them.
 
-def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every day of ``after`` with its ``sales_before`` and a ``status``: new, unchanged or restated."""
-    status = (
-        F.when(F.col("sales_before").isNull(), "new")
-        .when(F.col("sales_before") == F.col("sales"), "unchanged")
-        .otherwise("restated")
-    )
-    both = after.join(before.withColumnRenamed("sales", "sales_before"), _DAY, "left")
-    return both.select(*_DAY, "sales_before", "sales", status.alias("status"))
+        ``status`` says whether the day is new, unchanged or restated.
+        """
+        before = self.stored.read_as_of(_clock_second(until)).toDF(*_DAY, "sales_before")
+        status = (
+            F.when(F.col("sales_before").isNull(), "new")
+            .when(F.col("sales_before") == F.col("sales"), "unchanged")
+            .otherwise("restated")
+        )
+        both = self.read().join(before, _DAY, "left")
+        return both.select(*_DAY, "sales_before", "sales", status.alias("status"))
 
 
-def _per_day(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_DAY).agg(F.sum("sales").alias("sales"))
+def _clock_second(moment: datetime) -> int:
+    return (moment - datetime(1970, 1, 1)) // timedelta(seconds=1)

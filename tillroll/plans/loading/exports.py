@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import wide
-from tillroll.functions.text import without_line_marks
+from tillroll.functions.text import without_byte_order_mark, without_carriage_return
 from tillroll.sinks import write_table
-from tillroll.sources import inspect_lines, parse_pos
+from tillroll.sources import find_malformed, parse_pos
 from tillroll.storage.scratch import materialize
 
 _FINGERPRINT_WORDS = 3
@@ -23,11 +23,7 @@ def valid_lines(exports: DataFrame) -> DataFrame:
 
 def malformed_lines(exports: DataFrame) -> DataFrame:
     """All other lines, unchanged, with their place, ``field_count`` and ``reason``."""
-    return (
-        inspect_lines(exports, "line_text")
-        .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "line_text", "field_count", "reason")
-    )
+    return find_malformed(exports.select("file_name", "line_no", "line_text"), "line_text")
 
 
 def load_with_quarantine(exports: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -36,31 +32,30 @@ def load_with_quarantine(exports: DataFrame, table_path: str, quarantine_path: s
     return write_table(malformed_lines(exports), quarantine_path)
 
 
-def judge_files(exports: DataFrame) -> DataFrame:
-    """Per file: its lines, how many are malformed and where first, and whether it is ``accepted``."""
-    faulty_line_no = F.when(F.col("reason").isNotNull(), F.col("line_no"))
-    return (
-        inspect_lines(exports, "line_text")
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count("reason").alias("malformed_lines"),
-            F.min(faulty_line_no).alias("first_malformed_line_no"),
-        )
-        .withColumn("accepted", F.col("malformed_lines") == 0)
-    )
-
-
 def load_faultless_files(exports: DataFrame, table_path: str) -> DataFrame:
     """Write the typed lines of the files without a malformed line, and nothing of the others.
 
-    Returns ``judge_files`` with ``loaded_lines``, counted in the written table.
+    Returns per file its lines, how many are malformed and where first, whether it was
+    ``accepted``, and its ``loaded_lines`` as counted in the written table.
     """
-    verdicts = materialize(judge_files(exports))
-    accepted = exports.join(verdicts.where("accepted"), "file_name", "left_semi")
-    loaded = write_table(valid_lines(accepted), table_path).groupBy("file_name").count()
-    return verdicts.join(loaded, "file_name", "left").select(
-        *verdicts.columns, F.coalesce("count", F.lit(0)).alias("loaded_lines")
+    faults = materialize(
+        malformed_lines(exports)
+        .groupBy("file_name")
+        .agg(F.count("*").alias("malformed"), F.min("line_no").alias("first_malformed_line_no"))
+    )
+    table = write_table(valid_lines(exports.join(faults, "file_name", "left_anti")), table_path)
+    return (
+        _lines_per_file(exports, "line_count")
+        .join(faults, "file_name", "left")
+        .join(_lines_per_file(table, "loaded"), "file_name", "left")
+        .select(
+            "file_name",
+            "line_count",
+            F.zeroifnull("malformed").alias("malformed_lines"),
+            "first_malformed_line_no",
+            F.col("malformed").isNull().alias("accepted"),
+            F.zeroifnull("loaded").alias("loaded_lines"),
+        )
     )
 
 
@@ -71,7 +66,7 @@ def repeated_files(exports: DataFrame) -> DataFrame:
     Files are compared by their length and by sums of three 64-bit hashes of each line. Sums need
     no order, so no line is shuffled and a file may have any size.
     """
-    text = without_line_marks("line_text")
+    text = without_carriage_return(without_byte_order_mark("line_text"))
     words = (F.sum(wide(F.xxhash64(F.lit(word), text))) for word in range(_FINGERPRINT_WORDS))
     contents = materialize(
         exports.groupBy("file_name").agg(
@@ -87,3 +82,7 @@ def repeated_files(exports: DataFrame) -> DataFrame:
     return contents.join(originals, content).select(
         "file_name", "line_count", "original_file", is_repeat.alias("is_repeat")
     )
+
+
+def _lines_per_file(lines: DataFrame, name: str) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.count("*").alias(name))

@@ -79,9 +79,8 @@ def refresh_daily_sales(
     feed = read_table(spark, data_dir, "receipt_lines")
     table = daily_sales.DailySalesTable(spark, output_or_scratch(spark, output_path))
     table.refresh(feed, until=cutoff)
-    before = table.read()
     table.refresh(feed)
-    return daily_sales.compare_versions(before, table.read())
+    return table.changes_since(cutoff)
 
 
 def restate_daily_shares(spark: SparkSession, data_dir: str) -> DataFrame:

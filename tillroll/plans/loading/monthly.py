@@ -17,7 +17,7 @@ from tillroll.schema import SALE_LINE
 from tillroll.sinks import write_table
 from tillroll.sources.tables import read_parquet
 from tillroll.storage import files
-from tillroll.storage.scratch import workspace
+from tillroll.storage.scratch import Workspace
 
 
 class MonthlyTable:
@@ -36,7 +36,7 @@ class MonthlyTable:
 
         A load that was stopped is completed first, so its files have to be on offer again.
         """
-        with workspace() as space:
+        with Workspace() as space:
             offered = space.store(exports.select("file_name").distinct())
             load_no = self.last_load + 1
             if files.exists(self._spark, f"{self._path}/_planned/{load_no}"):

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tillroll.operators import require
 from tillroll.operators.holdout import split_last_days
 from tillroll.plans.baskets.receipts import holds_purchase
 from tillroll.schema import RECEIPT_KEY
-from tillroll.storage.scratch import workspace
+from tillroll.storage.scratch import Workspace
 
 _FEATURES = ["location", "area_type", "hour", "buyer", "is_rest_day"]
 _HASHED_FEATURES = 2**14
@@ -27,40 +28,47 @@ _PRIOR_PRECISION = 10.0
 def purchase_propensity(
     lines: DataFrame, categories: Iterable[str] = NUTRITION_CATEGORIES, scored_days: int = 28
 ) -> DataFrame:
-    """For each receipt of the last ``scored_days``: ``has_target`` and its predicted ``probability``.
+    """Each receipt of the last ``scored_days`` with ``has_target`` and its ``probability``.
 
     A logistic regression learns from the earlier receipts; without any there are no rows. It sees
     store, hour, buyer flags and type of day, and nothing of what was bought. Visits that agree in
     all of these are counted as one weighted row, so training does not grow with the receipts.
     """
     earlier, recent = split_last_days(_visits(lines, categories), "sale_date", scored_days)
-    hasher = FeatureHasher(
-        inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    with workspace() as space:
-        cells, seen = space.store_and_measure(
-            earlier.groupBy(*_FEATURES, "has_target").count(),
-            visits=sum_or_zero("count"),
-            hits=sum_where("has_target", "count"),
-        )
-        if 0 < seen["hits"] < seen["visits"]:
-            regression = LogisticRegression(
-                weightCol="count",
-                regParam=_PRIOR_PRECISION / seen["visits"],
-                standardization=False,
-                tol=1e-4,
-            )
-            labelled = cells.withColumn("label", F.col("has_target").cast("double"))
-            recent = regression.fit(hasher.transform(labelled)).transform(hasher.transform(recent))
+    with Workspace() as space:
+        cells = space.store(earlier.groupBy(*_FEATURES, "has_target").count())
+        visits, hits = cells.agg(sum_or_zero("count"), sum_where("has_target", "count")).first()
+        if 0 < hits < visits:
+            recent = _fit(cells, visits).transform(_with_terms(recent))
             probability = vector_to_array(F.col("probability"))[1]
         else:
-            recent = recent.where(F.lit(seen["visits"] > 0))
-            probability = F.lit(float(seen["hits"] > 0))
+            recent = recent.where(F.lit(visits > 0))
+            probability = F.lit(float(hits > 0))
     return recent.select(*RECEIPT_KEY, "has_target", probability.alias("probability"))
 
 
+def _fit(cells: DataFrame, visits: int) -> PipelineModel:
+    terms = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
+    regression = LogisticRegression(
+        weightCol="count",
+        predictionCol="",
+        regParam=_PRIOR_PRECISION / visits,
+        standardization=False,
+        tol=1e-4,
+    )
+    labelled = _with_terms(cells).withColumn("label", F.col("has_target").cast("double"))
+    return Pipeline(stages=[terms, regression]).fit(labelled)
+
+
+def _with_terms(visits: DataFrame) -> DataFrame:
+    """Add ``terms`` such as "hour=7". A missing value is a term of its own."""
+    terms = (F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in _FEATURES)
+    return visits.withColumn("terms", F.array(*terms))
+
+
 def _visits(lines: DataFrame, categories: Iterable[str]) -> DataFrame:
-    sex, age = (F.coalesce(F.min(flag), F.lit("")) for flag in ("buyer_sex", "buyer_age"))
+    # Checksums stand for the flags, because taking the least of a text would make Spark sort.
+    sex, age = (F.zeroifnull(F.min(F.crc32(flag))) for flag in ("buyer_sex", "buyer_age"))
     is_flagged = F.max(F.col("holiday_flag").eqNullSafe(HOLIDAY_FLAG))
     return (
         require(lines, *RECEIPT_KEY)
@@ -68,7 +76,7 @@ def _visits(lines: DataFrame, categories: Iterable[str]) -> DataFrame:
         .agg(
             holds_purchase(categories).alias("has_target"),
             F.min("hour").alias("hour"),
-            F.concat_ws("/", sex, age).alias("buyer"),
+            F.hash(sex, age).alias("buyer"),
             (is_flagged | (calendar_weekday("sale_date") >= SATURDAY)).alias("is_rest_day"),
         )
         .select("*", area_type())

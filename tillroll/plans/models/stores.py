@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.defaults import NUTRITION_CATEGORIES
+from tillroll.functions.measures import constant
 from tillroll.functions.text import is_filled
 from tillroll.operators import filter_categories, require
+from tillroll.operators.ranking import with_running_total
 from tillroll.storage.scratch import Workspace, materialize
 
+# K-means keeps its centres, one number per category, in every task's memory.
+_MAX_CATEGORIES = 100_000
+
 
 def mix_clusters(
     lines: DataFrame, clusters: int = 6, min_lines: int = 50, starts: int = 3, seed: int = 1
@@ -21,16 +26,17 @@ def mix_clusters(
     A cluster is named after its first store, and ``distance`` is a store's Euclidean distance from
     its cluster's mean. K-means runs to convergence from several ``starts``; the tightest wins.
     """
-    profiles, stores = _profiles(lines, min_lines)
+    profiles = _profiles(lines, min_lines)
     features = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    if stores > 1:
+    if profiles.count() > 1:
         fits = (
             KMeans(k=clusters, seed=seed + start, maxIter=1000, tol=1e-9).fit(features)
             for start in range(starts)
         )
         best = min(fits, key=lambda model: model.summary.trainingCost)
         members = best.transform(features)
-        centre = F.lit([centre.tolist() for centre in best.clusterCenters()])[F.col("prediction")]
+        centres = [mean.tolist() for mean in best.clusterCenters()]
+        centre = constant(centres, "array<array<double>>")[F.col("prediction")]
     else:
         members, centre = profiles.withColumn("prediction", F.lit(0)), F.col("profile")
     squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) ** 2)
@@ -48,11 +54,11 @@ def recommend_assortment(
     count: int = 5,
     current_days: int = 28,
 ) -> DataFrame:
-    """For each store, the ``count`` products in the categories that sell best in its cluster only.
+    """For each store, the ``count`` best sellers of its cluster that it does not sell itself.
 
-    ``clusters`` comes from ``mix_clusters``. A product qualifies if the store has never sold it and
-    a peer has within the last ``current_days``. ``peer_stores`` counts the peers that sell it, and
-    ``expected_units`` scales the peers' units to the store's own number of lines.
+    ``clusters`` comes from ``mix_clusters``. A product in the categories qualifies if the store has
+    never sold it and a peer has within the last ``current_days``. ``peer_stores`` counts the peers
+    that sell it, and ``expected_units`` scales their units to the store's own number of lines.
     """
     shelves = materialize(
         filter_categories(lines, categories)
@@ -61,69 +67,64 @@ def recommend_assortment(
         .agg(F.sum("quantity").alias("units"), F.max("sale_date").alias("last_sold"))
     )
     stores = materialize(clusters.select("location", "cluster_name", "line_count"))
+    favourites = _favourites(shelves, stores, current_days)
     sizes = stores.groupBy("cluster_name").agg(F.sum("line_count").alias("cluster_lines"))
-    favourites = (
-        shelves.join(stores, "location")
-        .groupBy("cluster_name", "jan_code")
-        .agg(
-            F.sum("units").alias("peer_units"),
-            F.count("*").alias("peer_stores"),
-            F.max("last_sold").alias("last_sold"),
-        )
-        .where(F.col("last_sold") > shelves.select(F.max("last_sold")).scalar() - current_days)
-        .withColumn(
-            "place",
-            F.row_number().over(
-                Window.partitionBy("cluster_name").orderBy(F.desc("peer_units"), "jan_code")
-            ),
-        )
-    )
-    # A store that sells n products finds its best missing ones among the first n + count places,
-    # so it looks up just those instead of meeting every product of its cluster.
+    tops = favourites.groupBy("cluster_name").agg(F.min("position").alias("top"))
+    # A store that sells n products finds its best missing ones among the first n + count of its
+    # cluster, so it looks up just those instead of meeting every product.
     stocked = shelves.groupBy("location").agg(F.count("*").alias("stocked"))
-    places = F.sequence(F.lit(1), F.coalesce("stocked", F.lit(0)) + count)
+    positions = F.sequence("top", F.col("top") + F.zeroifnull("stocked") + (count - 1))
+    best_first = Window.partitionBy("location").orderBy("position")
     peer_lines = F.col("cluster_lines") - F.col("line_count")
     return (
         stores.join(stocked, "location", "left")
-        .join(sizes, "cluster_name")
-        .withColumn("place", F.explode(places))
-        .join(favourites, ["cluster_name", "place"])
+        .join(sizes.join(tops, "cluster_name"), "cluster_name")
+        .withColumn("position", F.explode(positions))
+        .join(favourites, ["cluster_name", "position"])
         .join(shelves, ["location", "jan_code"], "left_anti")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("location").orderBy("place")))
+        .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= count)
-        .select(
-            "location",
-            "rank",
-            "jan_code",
-            "cluster_name",
-            "peer_stores",
-            (F.col("peer_units") / peer_lines * F.col("line_count")).alias("expected_units"),
-        )
+        .withColumn("expected_units", F.col("peer_units") / peer_lines * F.col("line_count"))
+        .select("location", "rank", "jan_code", "cluster_name", "peer_stores", "expected_units")
     )
 
 
-def _profiles(lines: DataFrame, min_lines: int) -> tuple[DataFrame, int]:
-    """Each store's ``profile``, with one fraction per category of the chain, and their number."""
-    counts, seen = Workspace().store_and_measure(
-        require(lines, "location", "category_name")
-        .where(F.col("quantity") > 0)
-        .groupBy("location", "category_name")
-        .count(),
-        categories=F.to_json(F.sort_array(F.collect_set("category_name"))),
-    )
-    categories = F.from_json(F.lit(seen["categories"]), "array<string>")
-    profile = F.transform(
-        categories,
-        lambda name: F.coalesce(F.try_element_at("counts", name), F.lit(0)) / F.col("line_count"),
-    )
-    profiles, measured = Workspace().store_and_measure(
-        counts.groupBy("location")
+def _favourites(shelves: DataFrame, stores: DataFrame, current_days: int) -> DataFrame:
+    """Each cluster's current products. ``position`` runs through one cluster after the other."""
+    products = (
+        shelves.join(stores, "location")
+        .groupBy("cluster_name", "jan_code")
         .agg(
-            F.sum("count").alias("line_count"),
-            F.map_from_entries(F.collect_list(F.struct("category_name", "count"))).alias("counts"),
+            F.sum("units").alias("peer_units"),
+            F.count("*").alias("peer_stores"),
+            F.max("last_sold").alias("last_sold"),
         )
-        .where(F.col("line_count") >= min_lines)
-        .select("location", "line_count", profile.alias("profile")),
-        stores=F.count("*"),
+        .where(F.col("last_sold") > shelves.select(F.max("last_sold")).scalar() - current_days)
     )
-    return profiles, measured["stores"]
+    order = ["cluster_name", F.desc("peer_units"), "jan_code"]
+    return with_running_total(products, order, "peer_units")
+
+
+def _profiles(lines: DataFrame, min_lines: int) -> DataFrame:
+    """Each store's ``line_count`` and ``profile``, with one fraction per category of the chain."""
+    with Workspace() as space:
+        counts = space.store(
+            require(lines, "location", "category_name")
+            .where(F.col("quantity") > 0)
+            .groupBy("location", "category_name")
+            .count()
+        )
+        names = counts.select("category_name").distinct().take(_MAX_CATEGORIES + 1)
+        if len(names) > _MAX_CATEGORIES:
+            raise ValueError(f"cannot cluster on more than {_MAX_CATEGORIES} categories")
+        profile = F.transform(
+            constant(sorted(name for (name,) in names), "array<string>"),
+            lambda name: F.zeroifnull(F.try_element_at("counts", name)) / F.col("line_count"),
+        )
+        by_category = F.map_from_entries(F.collect_list(F.struct("category_name", "count")))
+        return materialize(
+            counts.groupBy("location")
+            .agg(F.sum("count").alias("line_count"), by_category.alias("counts"))
+            .where(F.col("line_count") >= min_lines)
+            .select("location", "line_count", profile.alias("profile"))
+        )

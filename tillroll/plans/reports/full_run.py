@@ -123,16 +123,16 @@ def _control_totals(
     spark: SparkSession, output_path: str, reports: Sequence[str], labels: Sequence[str]
 ) -> DataFrame:
     """Per report and label: the number of lines in its files and the sum of their last figures."""
-    labelled = spark.read.schema("value string, label string")
     parts = [
-        labelled.text(f"{output_path}/{_DAILY_SALES}", lineSep="\n").toDF("value", "report"),
-        *(
-            read_text_lines(spark, f"{output_path}/{name}").withColumn("report", F.lit(name))
-            for name in reports
-        ),
-        # A row without a line for every report, so that an empty one is listed too.
-        spark.range(1).select(F.lit(None), F.explode(F.lit([*reports, *labels]))),
+        read_text_lines(spark, f"{output_path}/{name}").withColumn("report", F.lit(name))
+        for name in reports
     ]
+    by_label = f"{output_path}/{_DAILY_SALES}"
+    if any(name.startswith("label=") for name in files.list_names(spark, by_label)):
+        parts.append(spark.read.schema("value string, label string").text(by_label, lineSep="\n"))
+    # A row without a line for every report, so that an empty one is listed too.
+    names = F.explode(F.lit([*reports, *labels]))
+    parts.append(spark.range(1, numPartitions=1).select(F.lit(None), names))
     last_figure = F.substring_index(F.substring_index("value", "\t", -1), ":", -1)
     # Decimals add up to the same total in any order, which doubles do not.
     control_total = sum_or_zero(last_figure.try_cast("decimal(38,16)")).cast("double")

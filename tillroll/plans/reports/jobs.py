@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans.reports import from_files, full_run, layouts
 from tillroll.sinks import with_report_line
 from tillroll.sources import read_pos, read_table
-from tillroll.storage.scratch import output_or_scratch, scratch_folder, workspace
+from tillroll.storage.scratch import Workspace, output_or_scratch, scratch_folder
 
 
 def rice_ball_units_report(
@@ -105,7 +105,7 @@ def _replay(
     output_path: str | None,
     settings: dict[str, Any],
 ) -> DataFrame:
-    with workspace() as space:
+    with Workspace() as space:
         input_path = _restore(spark, data_dir, space.new_path(spark))
         return write(spark, input_path, output_or_scratch(spark, output_path), **settings)
 

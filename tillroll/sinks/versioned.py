@@ -11,7 +11,9 @@ A stop at any moment leaves the old version or the new one. A table takes one wr
 """
 
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import asdict, dataclass, field
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,48 +21,57 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources.tables import read_parquet
 from tillroll.storage import files
-from tillroll.storage.scratch import workspace
+from tillroll.storage.scratch import Workspace
 
-# The partition of rows whose partition expression is null. It sorts after every date.
-NO_PARTITION = "none"
-# How many versions a writer leaves readable for queries that are still running.
+# Spark's name for the partition of a null value. It sorts after every date.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# How many versions stay readable for queries that are still running.
 _KEPT_VERSIONS = 10
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    version: int = 0
+    position: int | None = None
+    # For each partition, the folder of the change that last wrote it.
+    folders: dict[str, str] = field(default_factory=dict)
+
+
 class VersionedTable:
     """A table at ``path`` with one partition per value of the expression ``partition``.
 
-    The values must be few and usable as folder names, as months or weekdays are. They are the unit
-    of rewriting, so the cost of a change follows the partitions that it touches.
+    The values must be few, and dates or whole numbers. They are the unit of rewriting, so the cost
+    of a change follows the partitions that it touches.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition: Column | None = None,
     ):
         self._spark, self._path = spark, path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition = F.coalesce(F.lit(partition).cast("string"), F.lit(NO_PARTITION))
-        names = files.list_names(spark, f"{path}/versions")
-        self._manifest = {"version": 0, "position": None, "folders": {}}
-        if names:
-            self._manifest = files.read_record(spark, f"{path}/versions/{names[-1]}")
+        self._partition = F.lit(0) if partition is None else partition
+        self._manifest = next(_manifests(spark, path), _Manifest())
         self._written: list[files.OwnFolder] = []
-        self._recently_used: deque[set[str]] = deque(maxlen=_KEPT_VERSIONS)
+        self._recent: deque[_Manifest] = deque(maxlen=_KEPT_VERSIONS)
 
     @property
     def version(self) -> int:
         """The number of changes so far."""
-        return self._manifest["version"]
+        return self._manifest.version
 
     @property
     def position(self) -> int | None:
         """How far the table has read its source, as the last change stated it."""
-        return self._manifest["position"]
+        return self._manifest.position
 
     @property
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        return sorted(self._manifest["folders"])
+        return sorted(self._manifest.folders)
 
     def has_reached(self, position: int) -> bool:
         """Whether the change for ``position`` is already in the table."""
@@ -68,44 +79,46 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to."""
-        return {value for (value,) in rows.select(self.partition).distinct().collect()}
+        values = rows.select(self._partition.cast("string")).distinct()
+        return {value or _NULL_PARTITION for (value,) in values.collect()}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        wanted = set(self.partitions if partitions is None else partitions)
-        paths = [
-            f"{self._path}/data/{folder}/partition={value}"
-            for value, folder in self._manifest["folders"].items()
-            if value in wanted
-        ]
-        return read_parquet(self._spark, self._schema, paths)
-
-    def replace(self, partitions: Iterable[str], rows: DataFrame, position: int | None = None) -> None:
+        folders = self._manifest.folders
+        wanted = folders if partitions is None else folders.keys() & set(partitions)
+        return self._read({value: folders[value] for value in wanted})
+
+    def read_as_of(self, position: int) -> DataFrame:
+        """The rows as they stood before the first change that went beyond ``position``."""
+        for manifest in _manifests(self._spark, self._path):
+            if manifest.position is None or manifest.position <= position:
+                return self._read(manifest.folders)
+        return self._read({})
+
+    def replace(
+        self, partitions: Iterable[str], rows: DataFrame, position: int | None = None
+    ) -> None:
         """Make ``rows`` the whole content of ``partitions``. They may also open new partitions."""
         folder = files.OwnFolder(self._spark, f"{self._path}/data", "write")
         self._written.append(folder)
-        stored = rows.select(*self._schema.names, self.partition.alias("partition"))
+        stored = rows.select(*self._schema.names, self._partition.alias("partition"))
         stored.write.partitionBy("partition").parquet(folder.path)
 
-        replaced = set(partitions)
-        folders = {v: name for v, name in self._manifest["folders"].items() if v not in replaced}
+        folders = dict(self._manifest.folders)
+        for value in partitions:
+            folders.pop(value, None)
         for name in files.list_names(self._spark, folder.path):
             _, _, value = name.partition("partition=")
             if value and folders.setdefault(value, folder.name) != folder.name:
                 raise ValueError(f"some rows belong to partition {value}, which was not replaced")
-        manifest = {
-            "version": self.version + 1,
-            "position": self.position if position is None else position,
-            "folders": folders,
-        }
-        files.publish_record(
-            self._spark, f"{self._path}/versions/{manifest['version']:010d}.json", manifest
-        )
-        self._manifest = manifest
-        self._remove_superseded_writes()
+        position = self.position if position is None else position
+        self._publish(_Manifest(self.version + 1, position, folders))
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], position: int
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        position: int,
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``.
 
@@ -113,18 +126,46 @@ class VersionedTable:
         """
         if self.has_reached(position):
             return
-        with workspace() as space:
+        with Workspace() as space:
             touched: set[str] = set()
             if self.partitions:
                 changes = space.store(changes)
                 touched = self.partitions_of(changes)
             self.replace(touched, combine(self.read(touched), changes), position)
 
-    def _remove_superseded_writes(self) -> None:
-        """Remove the folders that this object wrote and that no recent version uses."""
-        self._recently_used.append(set(self._manifest["folders"].values()))
-        used = set().union(*self._recently_used)
+    def _read(self, folders: dict[str, str]) -> DataFrame:
+        paths = [f"{self._path}/data/{name}/partition={value}" for value, name in folders.items()]
+        return read_parquet(self._spark, self._schema, paths)
+
+    def _publish(self, manifest: _Manifest) -> None:
+        """Switch to a version, and remove this object's own folders that no recent one uses."""
+        path = f"{self._path}/versions/{manifest.version:010d}.json"
+        files.publish_record(self._spark, path, asdict(manifest))
+        self._manifest = manifest
+        self._recent.append(manifest)
+        used = _folders_of(self._recent)
         for folder in self._written:
             if folder.name not in used:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.name in used]
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The data folders of the table at ``path`` that none of its recent versions uses.
+
+    A run removes only what it wrote itself, so these are left by earlier runs. They are safe to
+    delete while nothing writes to the table.
+    """
+    used = _folders_of(islice(_manifests(spark, path), _KEPT_VERSIONS))
+    unused = set(files.list_names(spark, f"{path}/data")) - used
+    return [f"{path}/data/{name}" for name in sorted(unused) if name.startswith("write-")]
+
+
+def _manifests(spark: SparkSession, path: str) -> Iterator[_Manifest]:
+    """A table's versions, the newest first."""
+    for name in reversed(files.list_names(spark, f"{path}/versions")):
+        yield _Manifest(**files.read_record(spark, f"{path}/versions/{name}"))
+
+
+def _folders_of(manifests: Iterable[_Manifest]) -> set[str]:
+    return {name for manifest in manifests for name in manifest.folders.values()}

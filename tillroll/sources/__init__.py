@@ -1,9 +1,16 @@
 """Readers of raw export files and of the chain's Parquet tables."""
 
-from tillroll.sources.export_text import inspect_lines, parse_pos, read_pos, read_text_lines
+from tillroll.sources.export_text import (
+    find_malformed,
+    inspect_lines,
+    parse_pos,
+    read_pos,
+    read_text_lines,
+)
 from tillroll.sources.tables import read_table, stream_table
 
 __all__ = [
+    "find_malformed",
     "inspect_lines",
     "parse_pos",
     "read_pos",

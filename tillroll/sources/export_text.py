@@ -12,13 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillroll.functions.dates import has_weekday, real_date
-from tillroll.functions.text import whole_number, without_line_marks
+from tillroll.functions.text import whole_number, without_byte_order_mark, without_carriage_return
 from tillroll.schema import EXPORT_FIELDS, SALE_COLUMNS
 
 OnMalformed = Literal["fail", "drop"]
 
 _MEASURES = ("unit_price", "quantity", "line_total")
 _CHECKED_NUMBERS = ("year", "month", "day", "weekday", *_MEASURES)
+# Forms of the checked fields that are valid whatever the other fields hold.
+_ORDINARY_FORMS = {
+    "year": "[1-9][0-9]{3}",
+    "month": "(?:0[1-9]|1[0-2])",
+    "day": "(?:0[1-9]|1[0-9]|2[0-8])",
+    "weekday": "[1-7]",
+    **dict.fromkeys(_MEASURES, "-?[0-9]{1,9}"),
+    "category_name": "[^,\r][^,]*+",
+}
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +58,18 @@ def parse_pos(
     if on_malformed == "drop":
         return inspected.where(is_valid).select(*keep, *SALE_COLUMNS)
     error = F.raise_error(F.format_string("malformed sale line (%s): %s", "reason", text_column))
-    return inspected.select(_once(F.when(is_valid, F.struct(*keep, *SALE_COLUMNS)).otherwise(error)))
+    line = F.when(is_valid, F.struct(*keep, *SALE_COLUMNS)).otherwise(error)
+    return inspected.select(_once(line))
+
+
+def find_malformed(lines: DataFrame, text_column: str = "value") -> DataFrame:
+    """The malformed raw lines, with ``field_count`` and ``reason`` as in ``inspect_lines``."""
+    suspects = lines.where(~F.col(text_column).rlike(_ordinary_line()).eqNullSafe(True))
+    return (
+        inspect_lines(suspects, text_column)
+        .where(F.col("reason").isNotNull())
+        .select(*lines.columns, "field_count", "reason")
+    )
 
 
 def inspect_lines(lines: DataFrame, text_column: str = "value") -> DataFrame:
@@ -66,17 +86,16 @@ def inspect_lines(lines: DataFrame, text_column: str = "value") -> DataFrame:
 
     An unreadable hour, minute or second becomes null and leaves the line valid.
     """
-    text = without_line_marks(text_column)
     # The first and last field are cut out ahead of the split, so that a filter on store or
     # category is pushed below it and the lines that it rejects are never split.
     ends = {
-        "location": F.substring_index(text, ",", 1),
-        "category_name": F.substring_index(text, ",", -1),
+        "location": without_byte_order_mark(F.substring_index(text_column, ",", 1)),
+        "category_name": without_carriage_return(F.substring_index(text_column, ",", -1)),
     }
     others = [name for name in EXPORT_FIELDS.names if name not in (*ends, *_CHECKED_NUMBERS)]
     return (
         lines.withColumns(ends)
-        .select("*", _once(F.struct(F.split(text, ",").alias("fields"))))
+        .select("*", _once(F.struct(F.split(text_column, ",").alias("fields"))))
         .select("*", _once(F.struct(*map(_field, _CHECKED_NUMBERS))))
         .select(
             "*",
@@ -97,6 +116,12 @@ def _once(record: Column) -> Column:
     return F.inline(F.array(record))
 
 
+def _ordinary_line() -> str:
+    """A pattern that most valid lines match and no malformed one, at half the cost of parsing."""
+    fields = (_ORDINARY_FORMS.get(name, "[^,]*+") for name in EXPORT_FIELDS.names)
+    return rf"\A{','.join(fields)}\z"
+
+
 def _field(name: str) -> Column:
     text = F.get("fields", EXPORT_FIELDS.names.index(name))
     data_type = EXPORT_FIELDS[name].dataType

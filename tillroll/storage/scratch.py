@@ -1,16 +1,14 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
 
 A result that is used twice, or that feeds the next step of an iteration, is written there as
-Parquet. Unlike a cached one it survives the loss of any executor, and its true size tells the
+Parquet. Unlike a cached one it survives the loss of any executor, and its size on disk tells the
 planner whether it may be broadcast. Each application has a folder of its own, which is removed
 when the application ends.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.storage.files import OwnFolder
 
@@ -23,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
     return context.getCheckpointDir()
@@ -51,11 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Workspace:
-    """Scratch tables that can be given back together once nothing reads them any more."""
+    """Scratch tables that are given back early: by ``release``, or when a ``with`` block ends."""
 
     def __init__(self) -> None:
         self._folders: list[OwnFolder] = []
 
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release()
+
     def new_path(self, spark: SparkSession) -> str:
         """An unused path that belongs to this workspace."""
         self._folders.append(scratch_folder(spark, "step"))
@@ -67,23 +71,7 @@ class Workspace:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def store_and_measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
-        """Like ``store``, along with one row of named aggregates over the written table."""
-        stored = self.store(rows)
-        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        return stored, stored.agg(*named).collect()[0]
-
     def release(self, keep_last: int = 0) -> None:
         """Remove the tables stored so far, but for the newest ``keep_last``."""
         while len(self._folders) > keep_last:
             self._folders.pop(0).remove()
-
-
-@contextmanager
-def workspace() -> Iterator[Workspace]:
-    """A workspace whose tables are removed when the block ends."""
-    space = Workspace()
-    try:
-        yield space
-    finally:
-        space.release()

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.defaults import NUTRITION_CATEGORIES
 from tillroll.functions.dates import sale_month
 from tillroll.functions.measures import in_categories, revenue, rounded_ratio, sum_or_zero
-from tillroll.operators import require
+from tillroll.operators import add_up, require
 from tillroll.schema import RECEIPT_KEY
 from tillroll.streaming.deliveries import DeliveryLog
-from tillroll.streaming.live_table import LiveTable, add_up
+from tillroll.streaming.live_table import LiveTable
 
 
 class LiveAveragePrices(LiveTable):

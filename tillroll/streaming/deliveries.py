@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import first_deliveries
+from tillroll.operators.deliveries import earliest_per_line, first_deliveries
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.sinks.versioned import VersionedTable
-from tillroll.storage.scratch import workspace
+from tillroll.storage.scratch import Workspace
 
 
 class DeliveryLog:
@@ -25,32 +26,35 @@ class DeliveryLog:
     def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log a batch, unless that has been done, and return its signed rows."""
         if not self._table.has_reached(batch_id):
-            with workspace() as space:
-                entries = first_deliveries(batch).drop("deliveries").withColumn("sign", F.lit(1))
+            with Workspace() as space:
+                entries = first_deliveries(batch, space).drop("deliveries")
+                entries = entries.withColumn("sign", F.lit(1))
                 if self._table.partitions:
-                    entries, ids = space.store_and_measure(
-                        entries, first=F.min("line_id"), last=F.max("line_id")
-                    )
-                    # The range lets the scan skip old batches by their Parquet statistics.
-                    known = self.read().where(F.col("line_id").between(ids["first"], ids["last"]))
-                    entries = _against(entries, known.select(*entries.columns))
-                self._table.replace([], entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+                    entries = self._against_log(space.store(entries))
+                entries = entries.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                self._table.replace([], entries, batch_id)
         return self._table.read([str(batch_id)])
 
     def read(self) -> DataFrame:
         """All signed rows."""
         return self._table.read()
 
-
-def _against(entries: DataFrame, known: DataFrame) -> DataFrame:
-    """The entries that beat what is known of their line, and withdrawals of what they beat."""
-    counted = first_deliveries(known.join(entries, "line_id", "left_semi"))
-    withdrawals = counted.withColumn("sign", F.lit(-1)).select(
-        "line_id", F.struct(*entries.columns).alias("withdrawal")
-    )
-    return (
-        entries.join(withdrawals, "line_id", "left")
-        .where(F.col("withdrawal").isNull() | (F.col("received_at") < F.col("withdrawal.received_at")))
-        .select(F.inline(F.array(F.struct(*entries.columns), "withdrawal")))
-        .where(F.col("sign").isNotNull())
-    )
+    def _against_log(self, entries: DataFrame) -> DataFrame:
+        """The entries that beat what is known of their line, and withdrawals of what they beat."""
+        first_id, last_id = entries.agg(F.min("line_id"), F.max("line_id")).first()
+        withdrawals = (
+            self.read()
+            # The range lets the scan skip old batches by their Parquet statistics.
+            .where(F.col("line_id").between(first_id, last_id))
+            .join(broadcast_if_small(entries.select("line_id")), "line_id", "left_semi")
+            .transform(earliest_per_line)
+            .withColumn("sign", F.lit(-1))
+            .select("line_id", F.struct(*entries.columns).alias("withdrawal"))
+        )
+        is_earlier = F.col("received_at") < F.col("withdrawal.received_at")
+        return (
+            entries.join(withdrawals, "line_id", "left")
+            .where(F.col("withdrawal").isNull() | is_earlier)
+            .select(F.inline(F.array(F.struct(*entries.columns), "withdrawal")))
+            .where(F.col("sign").isNotNull())
+        )

@@ -1,25 +1,19 @@
 """What all live tables share: starting, stopping, and applying every micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.sinks.versioned import VersionedTable
 
 
 def stream_writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    """A writer that runs every ``interval``, such as "5 minutes", or else until it has caught up."""
+    """A writer that runs every ``interval``, such as "5 minutes", or until it has caught up."""
     writer = rows.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
-
-def add_up(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the sums of the other columns of ``changes`` over both sides."""
-    sums = (F.sum(name).alias(name) for name in changes.columns if name not in key)
-    return stored.select(*changes.columns).union(changes).groupBy(*key).agg(*sums)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 class LiveTable(ABC):
@@ -29,7 +23,9 @@ class LiveTable(ABC):
     the last micro-batch in it, and so ignores the one that Spark repeats after a stop.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
+    ):
         self.stored = VersionedTable(spark, f"{path}/table", schema, partition)
         self._checkpoint = f"{path}/checkpoint"
 

@@ -13,7 +13,7 @@ from tillroll.functions.dates import (
 from tillroll.functions.measures import sum_or_zero
 from tillroll.operators import require
 from tillroll.streaming.live_table import LiveTable
-from tillroll.storage.scratch import workspace
+from tillroll.storage.scratch import Workspace
 
 
 class LiveTradingSpells(LiveTable):
@@ -47,7 +47,7 @@ class LiveTradingSpells(LiveTable):
             F.count("*").alias("line_count"),
             sum_or_zero("line_total").alias("total_sales"),
         )
-        with workspace() as space:
+        with Workspace() as space:
             touched = []
             if table.partitions:
                 slots = space.store(slots)

@@ -18,6 +18,7 @@ from tillroll.functions.dates import (
 )
 from tillroll.functions.measures import in_categories, revenue
 from tillroll.operators import (
+    add_up,
     conditional_totals,
     filter_categories,
     require,
@@ -25,7 +26,7 @@ from tillroll.operators import (
     with_weekday_label,
 )
 from tillroll.plans.reports.standing import DAILY_SALES_KEY
-from tillroll.streaming.live_table import LiveTable, add_up
+from tillroll.streaming.live_table import LiveTable
 
 
 class LiveDailySales(LiveTable):

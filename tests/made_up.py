@@ -69,7 +69,9 @@ def export_text(sale_date: date = date(2024, 1, 10), **changes: object) -> str:
     return ",".join("" if line[name] is None else str(line[name]) for name in EXPORT_FIELDS.names)
 
 
-def export_file(name: str, texts: list[str], delivered_at: datetime = datetime(2024, 1, 1)) -> list[dict]:
+def export_file(
+    name: str, texts: list[str], delivered_at: datetime = datetime(2024, 1, 1)
+) -> list[dict]:
     """The rows of ``export_lines`` for one file."""
     return [
         {"file_name": name, "line_no": number, "delivered_at": delivered_at, "line_text": text}
@@ -110,13 +112,27 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "line_corrections": _awkward_corrections(rng),
         "export_lines": _awkward_exports(rng),
         "category_sets": [
-            {"set_name": name, "category_name": member} for name in members for member in members[name]
+            {"set_name": name, "category_name": member}
+            for name in members
+            for member in members[name]
         ],
         "location_labels": [{"location": store, "label": labels[store]} for store in labels],
         "holiday_dates": [{"holiday_date": date(2024, 2, day)} for day in (29, 29, 25)],
     }
 
 
+def lopsided_tables() -> dict[str, list[dict]]:
+    """Awkward tables in which a third of the feed is one receipt, and a third copies of one row."""
+    tables = awkward_tables(seed=11)
+    feed, moment = tables["receipt_lines"], datetime(2024, 1, 11)
+    receipt = [
+        sale(line_id=-number, jan_code=str(number % 500), received_at=moment)
+        for number in range(1, len(feed))
+    ]
+    copies = [sale(line_id=10**6, receipt_id="000009", received_at=moment)] * len(feed)
+    return tables | {"receipt_lines": feed + receipt + copies}
+
+
 def _arrow(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
 
@@ -128,7 +144,10 @@ def _awkward_sale(rng: random.Random) -> dict:
     price = rng.choice([0, 100, 100, 100, 101, 250, 250, 70_000 if rng.random() < 0.1 else 99])
     quantity = rng.choice([1, 1, 1, 1, 2, 3, 0, -1, -2])
     product = rng.randrange(8)
-    codes = ["2000000000008", "2000000000107", "20000202", "2000000000009", "200", "２０", "20000202 ", ""]
+    codes = ["2000000000008", "2000000000107", "20000202"]
+    codes += ["2000000000009", "200", "２０", "20000202 ", ""]
+    names = [f"item {product}", f"Item {product // 2}", f'"🍙 {product}', f"ｚ {product}", ""]
+    categories = [DRINK, SNACK, RICE_BALL, RICE_BALL, "弁当類", f"{DRINK} ", "おにぎり･おむすび", ""]
     line = sale(
         day,
         location=rng.choice(["オフィス街1"] * 4 + ["駅前3", "駅前3", "駅前12", "オフィス街１", "駅前3 ", "7", ""]),
@@ -137,13 +156,13 @@ def _awkward_sale(rng: random.Random) -> dict:
         minute=rng.choice([0, 0, 15, 30, 59]),
         second=rng.choice([0, 0, 1, 59]),
         buyer_sex=rng.choice(["1", "2", ""]),
-        item_name=rng.choice([f"item {product}", f"Item {product // 2}", f'"🍙 {product}', f"ｚ {product}", ""]),
+        item_name=rng.choice(names),
         jan_code=codes[product],
         unit_price=price,
         quantity=quantity,
         line_total=price * quantity + rng.choice([0, 0, 0, -20, 5, -1200]),
         maker=rng.choice(["a", "b", ""]),
-        category_name=rng.choice([DRINK, SNACK, RICE_BALL, RICE_BALL, "弁当類", f"{DRINK} ", "おにぎり･おむすび", ""]),
+        category_name=rng.choice(categories),
     )
     if rng.random() < 0.1:
         line |= {"weekday": rng.choice([-1, 0, 3, 8]), "holiday_flag": rng.choice(["0", "1", ""])}

@@ -22,7 +22,8 @@ def test_pairs_are_exact_wherever_baskets_count_as_long(spark, short_rows, min_s
     holding = Counter(item for basket in baskets for item in set(basket))
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    split = split_baskets(spark.createDataFrame(rows, "id int, item int"), ["id"], "item", short_rows)
+    frame = spark.createDataFrame(rows, "id int, item int")
+    split = split_baskets(frame, ["id"], "item", short_rows)
     assert split.count() == len(baskets)
     assert_rows(
         frequent_pairs(split, min_shared),
@@ -54,7 +55,8 @@ def test_category_combinations_of_every_size(table, min_support, needed):
         for number, basket in enumerate(baskets)
         for name in basket
     ]
-    ignored = [sale(receipt_id=None), sale(quantity=-1), sale(category_name=""), sale(category_name=None)]
+    ignored = [sale(receipt_id=None), sale(quantity=-1)]
+    ignored += [sale(category_name=""), sale(category_name=None)]
     assert_rows(
         category_combinations(table("receipt_lines", lines + ignored), min_support=min_support),
         [(list(subset), len(subset), n, n / 300) for subset, n in counts.items() if n >= needed],

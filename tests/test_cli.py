@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.made_up import TINY_EXPORT
+from tests.made_up import DRINK, SNACK, TINY_EXPORT
 from tillroll.catalog import all_jobs
 from tillroll.cli import main
 
@@ -29,6 +29,20 @@ def test_archived_files_feed_the_jobs(spark, export, tmp_path):
     assert spark.read.parquet(loaded).count() == 12
 
 
+def test_a_job_takes_its_parameters_as_options(spark, awkward_dir, tmp_path):
+    options = ["--set-name", "nutrition", "--result-path", str(tmp_path)]
+    main(["run", "extract_set_lines_by_label", awkward_dir, *options])
+    lines = spark.read.parquet(str(tmp_path)).collect()
+    assert {line.category_name for line in lines} == {DRINK, SNACK}
+
+
+@pytest.mark.parametrize("option", ["--output-path", "--result-path"])
+def test_a_job_may_not_write_over_its_input(spark, tmp_path, option):
+    feed = str(tmp_path / "receipt_lines.parquet")
+    with pytest.raises(ValueError, match="overlap"):
+        main(["run", "deduplicate_receipt_lines", str(tmp_path), option, feed])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

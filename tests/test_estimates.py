@@ -84,7 +84,10 @@ def test_sampled_receipts_are_whole_and_typical(spark, folder, tmp_path):
         assert set(sample) <= set(stores[store])
         for field in (1, 3, 4):
             part, whole = (sorted(row[field] for row in rows) for rows in (sample, stores[store]))
-            gaps = (bisect_right(part, v) / len(part) - bisect_right(whole, v) / len(whole) for v in whole)
+            gaps = (
+                bisect_right(part, value) / len(part) - bisect_right(whole, value) / len(whole)
+                for value in whole
+            )
             assert max(map(abs, gaps)) <= 2.5 / math.sqrt(len(sample))
     lines = sum(row[3] for sample in samples.values() for row in sample)
     assert spark.read.parquet(str(tmp_path)).count() == lines

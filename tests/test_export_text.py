@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows
 from tests.made_up import BOM, DRINK, TINY_EXPORT, export_text, sale
 from tillroll.schema import EXPORT_FIELDS, SALE_LINE, TABLES
-from tillroll.sources import inspect_lines, parse_pos, read_pos
+from tillroll.sources import find_malformed, inspect_lines, parse_pos, read_pos
 from tillroll.sources.export_files import read_export_lines
 
 MALFORMED = {
@@ -69,9 +69,25 @@ def test_the_first_reason_that_applies_is_given(spark):
     assert_rows(inspect_lines(raw(spark, MALFORMED)).select("value", "reason"), MALFORMED.items())
 
 
+def test_the_quick_search_finds_exactly_the_malformed_lines(spark):
+    line = export_text(date(2023, 2, 28), unit_price=999_999_999, category_name="x")
+    # Every way of inserting, replacing or removing one character of a valid line.
+    edits = {
+        line[:place] + character + line[place + removed :]
+        for place in range(len(line) + 1)
+        for character in ["", *f"0389,-+ \r\n{BOM}"]
+        for removed in (0, 1)
+    }
+    lines = raw(spark, [*MALFORMED, *edits])
+    expected = inspect_lines(lines).select("value", "field_count", "reason").dropna().collect()
+    assert len(MALFORMED) < len(expected) < len(edits)
+    assert_rows(find_malformed(lines), expected)
+
+
 def test_a_null_line_is_malformed(spark):
     lines = spark.range(1).select(F.lit(None).cast("string").alias("value"))
     assert inspect_lines(lines).first().reason == "wrong_field_count"
+    assert find_malformed(lines).count() == 1
 
 
 def test_dropping_holds_whichever_columns_are_used(spark):

@@ -1,4 +1,4 @@
-"""Components, PageRank and raking, against direct solutions."""
+"""Components, linear systems, PageRank and raking, against direct solutions."""
 
 import random
 from collections import defaultdict
@@ -13,6 +13,7 @@ from tests.made_up import RICE_BALL, sale
 from tillroll.defaults import NUTRITION_CATEGORIES
 from tillroll.operators.components import connected_components
 from tillroll.operators.cooccurrence import split_baskets
+from tillroll.operators.linear import solve_sparse
 from tillroll.operators.pagerank import personalised_pagerank
 from tillroll.operators.raking import with_fitted_values
 from tillroll.plans.baskets.associations import affinity_scores
@@ -29,6 +30,22 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert_rows(connected_components(spark.createDataFrame(edges, "a int, b int")), expected)
 
 
+def test_a_sparse_system_is_solved_or_an_error_says_that_it_was_not(spark):
+    matrix = np.array([[4.0, -1, 0, 0], [-1, 5, 2, 0], [0, 2, 3, 0], [0, 0, 0, 2]])
+    right_side = [1.0, -2.0, 0.0, 7.0]
+    cells = [(*place, float(entry)) for place, entry in np.ndenumerate(matrix) if entry]
+    equations = spark.createDataFrame(
+        [(row, entry, right_side[row]) for row, column, entry in cells if row == column],
+        "row long, diagonal double, right_side double",
+    )
+    entries = spark.createDataFrame(cells, "row long, column long, entry double")
+    entries = entries.where("row != column")
+    expected = enumerate(np.linalg.solve(matrix, right_side).tolist())
+    assert_rows(solve_sparse(equations, entries), expected)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        solve_sparse(equations, entries, max_passes=1)
+
+
 def solved_pagerank(baskets, seeds):
     """The scores from the dense linear system."""
     items = sorted({item for basket in baskets if len(set(basket)) > 1 for item in basket})
@@ -92,6 +109,7 @@ def test_raking_recovers_exact_products_from_barely_overlapping_series(spark):
         for series, span in enumerate(spans)
         for day in span
     ]
+    cells.append((0, date(9999, 12, 31), 7))
     frame = spark.createDataFrame(cells, "series int, day date, value long")
     fitted = with_fitted_values(frame, "series", "day", "value", max_passes=150)
     assert_rows(fitted, [(*cell, float(cell[2])) for cell in cells])
@@ -102,6 +120,6 @@ def test_expected_units_are_products_with_the_sums_of_the_actual_ones(spark, dat
     assert_same_margins(rows)
     assert all(row.performance == pytest.approx(row.units / row.expected_units) for row in rows)
     factors = sorted({str(value) for row in rows for value in row[:2]})
-    design = np.array([[name in map(str, row[:2]) for name in factors] for row in rows], dtype=float)
+    design = np.array([[name in map(str, row[:2]) for name in factors] for row in rows], float)
     logs = np.log([row.expected_units for row in rows])
     assert design @ np.linalg.lstsq(design, logs, rcond=None)[0] == pytest.approx(logs, abs=1e-9)

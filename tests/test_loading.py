@@ -25,7 +25,8 @@ def test_every_line_is_either_loaded_or_quarantined(spark, table, tmp_path):
     exports.load_with_quarantine(table("export_lines", USELESS_FILE + LATE_FILE), *paths)
     quarantine = exports.load_with_quarantine(table("export_lines", FIRST_FILE), *paths)
     assert_rows(quarantine, [("first", 3, "damaged", 1, "wrong_field_count")])
-    assert_rows(spark.read.parquet(paths[0]).select("file_name", "line_no"), [("first", 1), ("first", 2)])
+    loaded = spark.read.parquet(paths[0])
+    assert_rows(loaded.select("file_name", "line_no"), [("first", 1), ("first", 2)])
 
 
 def test_nothing_of_a_faulty_file_is_loaded(spark, table, tmp_path):

@@ -43,7 +43,9 @@ def test_the_forecast_does_not_see_the_held_out_days(table):
     assert min(row.forecast_sales for row in rows) == 0.0
 
 
-@pytest.mark.parametrize(("scale", "error_limit", "min_area"), [("sf0.001", 1.02, 0.5), ("sf0.1", 0.97, 0.65)])
+@pytest.mark.parametrize(
+    ("scale", "error_limit", "min_area"), [("sf0.001", 1.02, 0.5), ("sf0.1", 0.97, 0.65)]
+)
 def test_propensities_are_calibrated_and_rank_visits(spark, data_dir, scale, error_limit, min_area):
     visits = jobs.target_purchase_propensity(spark, data_dir(scale)).toPandas()
     hits, misses = visits.has_target.sum(), (~visits.has_target).sum()
@@ -75,7 +77,8 @@ def test_propensity_with_no_or_one_sided_history(table):
     recent = sale(date(2024, 3, 1))
     assert propensity.purchase_propensity(table("receipt_lines", [recent])).collect() == []
     lines = table("receipt_lines", [sale(date(2024, 1, 1), category_name=RICE_BALL), recent])
-    assert_rows(propensity.purchase_propensity(lines).select("has_target", "probability"), [(True, 0.0)])
+    scored = propensity.purchase_propensity(lines)
+    assert_rows(scored.select("has_target", "probability"), [(True, 0.0)])
 
 
 @pytest.mark.parametrize(("scale", "limit"), [("sf0.001", 0.6), ("sf0.1", 0.3)])
@@ -144,11 +147,17 @@ def test_cannibalisation_recovers_a_known_rate(table, true_rate):
     for number, day in enumerate(days_from(date(2024, 1, 1), 84)):
         crowd = rng.choice([1, 2, 3])
         extra = 500 if number // 7 % 4 == 1 else 0
-        demands = [("cut", 1000 + extra, DRINK), ("rival", 2000 - true_rate * extra, DRINK), ("rice", 9000, RICE_BALL)]
+        demands = [
+            ("cut", 1000 + extra, DRINK),
+            ("rival", 2000 - true_rate * extra, DRINK),
+            ("rice", 9000, RICE_BALL),
+        ]
         for code, mean, category in demands:
             price = 80 if code == "cut" and extra else 100
             units = int(crowd * mean * rng.uniform(0.99, 1.01))
-            lines.append(sale(day, jan_code=code, unit_price=price, quantity=units, category_name=category))
+            lines.append(
+                sale(day, jan_code=code, unit_price=price, quantity=units, category_name=category)
+            )
     (row,) = pricing.cannibalisation(table("receipt_lines", lines)).collect()
     assert (row.jan_code, row.cut_days, row.mean_discount) == ("cut", 21, pytest.approx(0.2))
     assert row.extra_units == pytest.approx(row.baseline_units / 2, rel=0.05)

@@ -25,7 +25,8 @@ def test_ratios_are_rounded_exactly_with_halves_away_from_zero(spark):
 
 
 def test_wrapping_lands_in_the_signed_32_bit_range(spark):
-    cases = [(0, 0), (2**31 - 1, 2**31 - 1), (2**31, -(2**31)), (-(2**31) - 1, 2**31 - 1), (2**40, 0)]
+    cases = [(0, 0), (2**31 - 1, 2**31 - 1), (2**31, -(2**31))]
+    cases += [(-(2**31) - 1, 2**31 - 1), (2**40, 0)]
     values = spark.createDataFrame([case[:1] for case in cases], "value long")
     assert_rows(values.select("value", measures.wrap_int32("value")), cases)
 
@@ -46,6 +47,12 @@ def test_barcodes_are_judged_by_their_first_problem(spark):
     assert_rows(codes.select("code", text.barcode_problem("code")), cases.items())
 
 
+def test_the_plain_form_folds_width_and_surrounding_spaces_only(spark):
+    cases = {None: None, "": "", " Ａb　": "Ab", "ﾄﾞ（１）": "ド(1)", "a  🍙\t": "a  🍙\t"}
+    names = spark.createDataFrame([(name,) for name in cases], "name string")
+    assert_rows(names.select("name", text.plain_form("name")), cases.items())
+
+
 def test_a_sale_time_that_daylight_saving_skips_stays_as_it_is(table):
     lines = table("receipt_lines", [sale(date(2024, 3, 10), hour=2, minute=30), sale(hour=25)])
     times = lines.select(dates.from_clock_second(dates.sale_second()).alias("time"))

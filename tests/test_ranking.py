@@ -62,8 +62,8 @@ def test_each_row_finds_the_latest_event_within_reach(spark):
     rng = random.Random(3)
 
     def draw(count):
-        times = [None, *range(-150, 150)]
-        return [(n, rng.choice(["hot", "hot", "cold", None]), rng.choice(times)) for n in range(count)]
+        keys, times = ["hot", "hot", "cold", None], [None, *range(-150, 150)]
+        return [(n, rng.choice(keys), rng.choice(times)) for n in range(count)]
 
     rows, events, reach = draw(400), draw(120), 7
     expected = []
@@ -75,5 +75,6 @@ def test_each_row_finds_the_latest_event_within_reach(spark):
         ]
         at, event = max(candidates, default=(None, None))
         expected.append((number, key, time, event, at))
-    frames = (spark.createDataFrame(part, "id long, key string, time long") for part in (rows, events))
+    schema = "id long, key string, time long"
+    frames = (spark.createDataFrame(part, schema) for part in (rows, events))
     assert_rows(with_latest_event(*frames, ["key"], "time", "id", reach), expected)

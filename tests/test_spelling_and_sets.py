@@ -25,7 +25,8 @@ def test_near_misses_are_reported_per_set_unless_the_set_lists_them(spark, awkwa
         (name, member, written, len(amounts), sum(amounts))
         for name, member in members
         for written, amounts in totals.items()
-        if written is not None and plain(written) == plain(member) and (name, written) not in members
+        if written is not None and plain(written) == plain(member)
+        if (name, written) not in members
     ]
     assert len(expected) == 3
     assert_rows(jobs.find_near_miss_categories(spark, awkward_dir), expected)

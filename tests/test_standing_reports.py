@@ -112,7 +112,8 @@ def test_ratios_stay_exact_when_their_sums_pass_64_bits(table):
 
 def test_disagreeing_holiday_flags_split_a_day(table):
     lines = table("receipt_lines", [sale(holiday_flag=""), sale(holiday_flag="1")])
-    assert_rows(tillroll.daily_sales(lines).select("holiday_flag", "sales"), [("", 100), ("1", 100)])
+    days = tillroll.daily_sales(lines)
+    assert_rows(days.select("holiday_flag", "sales"), [("", 100), ("1", 100)])
 
 
 @pytest.mark.parametrize("report", REPORTS)
@@ -141,6 +142,7 @@ def test_the_window_sees_days_and_not_lines(tiny):
 
 def test_filters_and_columns_reach_a_parquet_scan(spark, awkward_dir, setting):
     setting("spark.sql.maxMetadataStringLength", 1000)
-    plan = physical_plan(tillroll.category_units(tillroll.read_table(spark, awkward_dir, "receipt_lines")))
+    lines = tillroll.read_table(spark, awkward_dir, "receipt_lines")
+    plan = physical_plan(tillroll.category_units(lines))
     assert f"EqualTo(category_name,{RICE_BALL})" in plan
     assert "ReadSchema: struct<quantity:bigint,category_name:string>" in plan

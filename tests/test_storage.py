@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tillroll.operators import add_up
-from tillroll.sinks.versioned import VersionedTable
+from tillroll.sinks.versioned import VersionedTable, superseded_folders
 from tillroll.storage import files
 from tillroll.storage.scratch import Workspace, materialize, shared_root
 
@@ -31,8 +31,9 @@ def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(root in name for name in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -55,6 +56,13 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(open_table, rows):
     assert (open_table().version, open_table().position) == (2, 1)
 
 
+def test_a_table_can_be_read_as_of_an_earlier_position(open_table, rows):
+    for position in (10, 20):
+        open_table().merge(rows((1, position)), partial(add_up, key=["key"]), position)
+    for position, expected in {9: [], 10: [(1, 10)], 19: [(1, 10)], 20: [(1, 30)]}.items():
+        assert_rows(open_table().read_as_of(position), expected)
+
+
 def test_a_partition_can_be_emptied(open_table, rows):
     open_table().replace([], rows((1, 1), (11, 1)))
     open_table().replace(["0"], rows())
@@ -78,7 +86,9 @@ def test_a_writer_that_was_overtaken_is_refused(open_table, rows):
     assert_rows(open_table().read(), [(1, 1)])
 
 
-def test_a_writer_removes_its_own_superseded_folders_and_no_others(open_table, rows, tmp_path):
+def test_a_writer_removes_its_own_superseded_folders_and_no_others(
+    spark, open_table, rows, tmp_path
+):
     open_table().replace([], rows((1, 0)))
     (earlier_run,) = (tmp_path / "data").iterdir()
     writer = open_table()
@@ -88,3 +98,4 @@ def test_a_writer_removes_its_own_superseded_folders_and_no_others(open_table, r
     assert_rows(writer.read(), [(1, 12), (11, 0)])
     assert earlier_run.exists()
     assert len(list((tmp_path / "data").iterdir())) == 12
+    assert superseded_folders(spark, str(tmp_path)) == [str(earlier_run)]

@@ -34,7 +34,8 @@ def deliver(tmp_path):
 
     def deliver_third(third: int) -> str:
         for name in ("receipt_lines", "export_lines"):
-            write_file(folder / f"{name}.parquet" / f"{third}.parquet", name, TABLES[name][third::3])
+            path = folder / f"{name}.parquet" / f"{third}.parquet"
+            write_file(path, name, TABLES[name][third::3])
         return str(folder)
 
     return deliver_third
@@ -53,7 +54,9 @@ def feed_to(table):
 
 
 @pytest.mark.parametrize("job", LIVE_TABLE_JOBS)
-def test_a_stop_right_after_a_write_loses_and_repeats_nothing(spark, deliver, tmp_path, monkeypatch, job):
+def test_a_stop_right_after_a_write_loses_and_repeats_nothing(
+    spark, deliver, tmp_path, monkeypatch, job
+):
     output, replace = str(tmp_path / "output"), VersionedTable.replace
 
     def replace_and_stop(*arguments):
@@ -61,9 +64,10 @@ def test_a_stop_right_after_a_write_loses_and_repeats_nothing(spark, deliver, tm
         raise InterruptedError
 
     job(spark, deliver(0), output)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch:
         patch.setattr(VersionedTable, "replace", replace_and_stop)
-        job(spark, deliver(1), output)
+        with pytest.raises(StreamingQueryException, match="Interrupted"):
+            job(spark, deliver(1), output)
     folder = deliver(2)
     assert_matches_sql(job(spark, folder, output), sql_for(job), folder)
 

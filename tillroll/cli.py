@@ -3,13 +3,18 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tillroll.catalog import all_jobs
 from tillroll.plans.reports import from_files, full_run
+from tillroll.schema import TABLES
 from tillroll.sinks import write_table
-from tillroll.sources.export_files import read_export_lines
+from tillroll.sinks.versioned import superseded_folders
+from tillroll.sources import read_export_lines, table_path
+from tillroll.storage import files
 
 _REPORTS = {
     "units": from_files.write_category_units,
@@ -31,14 +36,21 @@ def _labelled_location(text: str) -> tuple[str, str]:
     return location, label
 
 
-# A report offers those of these options that its function has as parameters.
-_REPORT_OPTIONS = {
+# A command takes those of these arguments that its function has as parameters.
+_ARGUMENTS = {
+    "input_path": {"help": "an export file, or a folder of them"},
+    "data_dir": {"help": "the folder of tables"},
+    "output_path": {"help": "the folder in which the report or table is kept"},
+    "table": {"help": "the folder of a table that is updated in place"},
     "category": {"help": "the category whose units are counted (default: rice balls)"},
     "categories": {"nargs": "+", "help": "the target categories (default: nutrition products)"},
     "location": {"help": "the store to report on"},
     "locations": {"nargs": "+", "type": _labelled_location, "metavar": "LOCATION=LABEL"},
     "as_coded": {"action": "store_true", "help": "give the daily share of legacy reports"},
     "on_malformed": {"choices": ["drop", "fail"], "help": "default: drop"},
+    "set_name": {"help": "a set in the table category_sets"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "the time at which the first run ends"},
+    "seed": {"type": int, "help": "the same seed gives the same sample"},
 }
 
 
@@ -49,56 +61,58 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillroll", description="Point-of-sale analytics on Spark")
-    commands = parser.add_subparsers(required=True)
+    parser = argparse.ArgumentParser("tillroll", description="Point-of-sale analytics on Spark")
+    choices = parser.add_subparsers(required=True)
 
     def add_command(name: str, command: Callable) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=_summary(command))
+        subparser = _add_choice(choices, name, command)
         subparser.set_defaults(command=command)
         return subparser
 
     reports = add_command("report", _report).add_subparsers(dest="name", required=True)
     for name, write in _REPORTS.items():
-        report = reports.add_parser(name, help=_summary(write), argument_default=argparse.SUPPRESS)
-        report.add_argument("input_path", help="an export file, or a folder of them")
-        report.add_argument("output_path", help="the folder of the report; a rerun replaces it")
-        for option, details in _REPORT_OPTIONS.items():
-            if option in inspect.signature(write).parameters:
-                report.add_argument(f"--{option.replace('_', '-')}", **details)
-
-    archive = add_command("archive", _archive)
-    archive.add_argument("input_path", help="an export file, or a folder of them")
-    archive.add_argument("data_dir", help="the folder of tables")
-
-    run = add_command("run", _run)
-    run.add_argument("name", choices=all_jobs(), metavar="job", help="see the command 'jobs'")
-    run.add_argument("data_dir", help="the folder of tables")
-    run.add_argument("--output-path", help="where a job that keeps tables or reports keeps them")
-    run.add_argument("--result-path", help="write the result there as Parquet instead of showing it")
-
+        _add_choice(reports, name, write)
+    jobs = add_command("run", _run).add_subparsers(dest="name", required=True, metavar="job")
+    for name, job in all_jobs().items():
+        _add_choice(jobs, name, job).add_argument(
+            "--result-path", help="write the result there as Parquet instead of showing it"
+        )
     add_command("jobs", _list_jobs)
+    add_command("archive", _archive)
+    add_command("superseded", _list_superseded)
+    return parser
+
+
+def _add_choice(choices: Any, name: str, function: Callable) -> argparse.ArgumentParser:
+    """A subcommand for ``function``. Parameters with a default become options."""
+    summary = _summary(function)
+    parser = choices.add_parser(
+        name, help=summary, description=summary, argument_default=argparse.SUPPRESS
+    )
+    for argument, parameter in inspect.signature(function).parameters.items():
+        if argument in _ARGUMENTS:
+            is_required = parameter.default is parameter.empty
+            spelling = argument if is_required else f"--{argument.replace('_', '-')}"
+            parser.add_argument(spelling, **_ARGUMENTS[argument])
     return parser
 
 
-def _report(name: str, **arguments) -> None:
+def _report(name: str, **arguments: Any) -> None:
     """Write a standing report from export files."""
     if "locations" in arguments:
         arguments["locations"] = dict(arguments["locations"])
     _REPORTS[name](_session(name), **arguments).show(truncate=False)
 
 
-def _archive(input_path: str, data_dir: str) -> None:
-    """Store export files, with file names and line numbers, as the table export_lines."""
-    lines = read_export_lines(_session("archive"), input_path)
-    write_table(lines, f"{data_dir}/export_lines.parquet")
-
-
-def _run(name: str, data_dir: str, output_path: str | None, result_path: str | None) -> None:
+def _run(name: str, result_path: str | None = None, **arguments: Any) -> None:
     """Run a job over a folder of tables."""
-    job = all_jobs()[name]
-    if output_path and "output_path" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{name} keeps no output of its own; use --result-path")
-    result = job(_session(name), data_dir, **({"output_path": output_path} if output_path else {}))
+    spark = _session(name)
+    for path in filter(None, [result_path, arguments.get("output_path")]):
+        for table in TABLES:
+            files.require_apart(spark, table_path(arguments["data_dir"], table), path)
+    if result_path and "output_path" in arguments:
+        files.require_apart(spark, arguments["output_path"], result_path)
+    result = all_jobs()[name](spark, **arguments)
     if result_path:
         write_table(result, result_path)
     else:
@@ -111,6 +125,19 @@ def _list_jobs() -> None:
         print(f"{name:37}{_summary(job)}")
 
 
+def _archive(input_path: str, data_dir: str) -> None:
+    """Store export files, with file names and line numbers, as the table export_lines."""
+    spark, path = _session("archive"), table_path(data_dir, "export_lines")
+    files.require_apart(spark, input_path, path)
+    write_table(read_export_lines(spark, input_path), path)
+
+
+def _list_superseded(table: str) -> None:
+    """List the folders that earlier runs left in a table and that it no longer needs."""
+    for folder in superseded_folders(_session("superseded"), table):
+        print(folder)
+
+
 def _session(name: str) -> SparkSession:
     return SparkSession.builder.appName(f"tillroll {name}").getOrCreate()
 

@@ -36,44 +36,41 @@ def with_fitted_values(
     by_day = sorted(cells.groupBy(day).agg(F.sum(value)).collect())
     if not by_day:
         return cells.withColumn("fitted", F.lit(None).cast("double"))
-    first_day = by_day[0][0]
-    offsets = [number - first_day for number, _ in by_day]
-    observed = np.array([total for _, total in by_day], dtype=float)
-    offset = day - first_day
+    days, observed = (list(column) for column in zip(*by_day))
+    calendar = cells.sparkSession.tvf.posexplode(constant(days, "array<int>"))
+    placed = cells.join(calendar.toDF("place", "day_number"), day == F.col("day_number"))
 
     with Workspace() as space:
-        calendars = space.store(
-            cells.groupBy(series).agg(
-                F.sum(value).alias("total"), F.collect_list(offset).alias("days")
+        series_rows = space.store(
+            placed.groupBy(series).agg(
+                F.sum(value).alias("total"), F.collect_list("place").alias("places")
             )
         )
 
         def refit(log_effects: np.ndarray) -> np.ndarray:
             levels = sorted(
-                calendars.select(_level(_per_day(offsets, np.exp(log_effects))), "days")
-                .select("level", F.explode("days").alias("day"))
-                .groupBy("day")
+                series_rows.select(_level(log_effects), "places")
+                .select("level", F.explode("places").alias("place"))
+                .groupBy("place")
                 .sum("level")
                 .collect()
             )
-            return np.log(observed / np.array([total for _, total in levels]))
+            return np.log(np.divide(observed, [total for _, total in levels]))
 
-        log_effects = _fixed_point(refit, np.zeros(len(offsets)), tolerance, max_passes)
-        effects = _per_day(offsets, np.exp(log_effects))
-        levels = materialize(calendars.select(series, _level(effects)))
-    fitted = F.col("level") * F.get(effects, offset)
-    return cells.join(levels, series).select(*cells.columns, fitted.alias("fitted"))
+        log_effects = _fixed_point(refit, np.zeros(len(days)), tolerance, max_passes)
+        levels = materialize(series_rows.select(series, _level(log_effects)))
+    fitted = F.col("level") * _effect(log_effects, F.col("place"))
+    return placed.join(levels, series).select(*cells.columns, fitted.alias("fitted"))
 
 
-def _per_day(offsets: list[int], values: np.ndarray) -> Column:
-    """A constant array with one place per calendar day."""
-    dense = np.zeros(offsets[-1] + 1)
-    dense[offsets] = values
-    return constant(dense.tolist(), "array<double>")
+def _effect(log_effects: np.ndarray, place: Column) -> Column:
+    return constant(np.exp(log_effects).tolist(), "array<double>")[place]
 
 
-def _level(effects: Column) -> Column:
-    exposure = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + F.get(effects, day))
+def _level(log_effects: np.ndarray) -> Column:
+    exposure = F.aggregate(
+        "places", F.lit(0.0), lambda so_far, place: so_far + _effect(log_effects, place)
+    )
     return (F.col("total") / exposure).alias("level")
 
 

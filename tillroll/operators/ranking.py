@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import ColumnOrName, whole_quotient
+from tillroll.functions.measures import ColumnOrName, constant, whole_quotient
 from tillroll.storage.scratch import Workspace, materialize
 
 # Values within 32 bits fall into at most 65,536 blocks of at most 65,536 values.
@@ -117,20 +117,20 @@ def with_running_total(rows: DataFrame, order: Sequence[ColumnOrName], value: st
     """
     ranges = rows.repartitionByRange(*order)
     blocks = materialize(ranges.withColumn("block", F.spark_partition_id()))
-    sizes = sorted(blocks.groupBy("block").agg(F.count("*"), F.sum(value)).collect())
-    numbers, counts, totals = ([size[field] for size in sizes] for field in range(3))
+    sizes = blocks.groupBy("block").agg(F.count("*"), F.sum(value)).collect()
+    counts = {block: count for block, count, _ in sizes}
+    totals = {block: total for block, _, total in sizes}
 
-    def before_block(amounts: list[int]) -> Column:
-        starts = list(accumulate(amounts, initial=0))[:-1]
-        by_block = F.map_from_arrays(F.lit(numbers), F.lit(starts)).cast("map<int,bigint>")
-        return F.element_at(by_block, F.col("block"))
+    def before_block(amounts: dict[int, int]) -> Column:
+        in_order = (amounts.get(block, 0) for block in range(max(amounts, default=0)))
+        return constant(list(accumulate(in_order, initial=0)), "array<bigint>")[F.col("block")]
 
     in_block = Window.partitionBy("block").orderBy(*order)
     return blocks.select(
         *rows.columns,
         (before_block(counts) + F.row_number().over(in_block)).alias("position"),
         (before_block(totals) + F.sum(value).over(in_block)).alias("running_total"),
-        F.lit(sum(totals)).cast("bigint").alias("grand_total"),
+        F.lit(sum(totals.values())).cast("bigint").alias("grand_total"),
     )
 
 

@@ -1,15 +1,12 @@
 """Audits of prices and totals."""
 
-from collections.abc import Iterable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.defaults import NUTRITION_CATEGORIES
-from tillroll.functions.measures import revenue, sum_where, wrap_int32
+from tillroll.functions.measures import revenue, sum_where
 from tillroll.operators.ranking import exact_quantiles
-from tillroll.plans.reports.standing import legacy_day_totals
 from tillroll.storage.scratch import materialize
 
 
@@ -33,24 +30,6 @@ def revenue_differences(lines: DataFrame) -> DataFrame:
     )
 
 
-def overflowed_days(lines: DataFrame, categories: Iterable[str] = NUTRITION_CATEGORIES) -> DataFrame:
-    """The store days on which a sum behind the legacy daily share did not fit in 32 bits."""
-    return (
-        legacy_day_totals(lines, categories)
-        .select(
-            "location",
-            "sale_date",
-            "weekday",
-            "target_weight",
-            "total_weight",
-            wrap_int32("target_weight").alias("wrapped_target"),
-            wrap_int32("total_weight").alias("wrapped_total"),
-            "max_unit_price",
-        )
-        .where("wrapped_target != target_weight OR wrapped_total != total_weight")
-    )
-
-
 def outlying_prices(lines: DataFrame, factor: int = 10) -> DataFrame:
     """The lines priced over ``factor`` times above or below their category's ``median_price``.
 
@@ -58,7 +37,8 @@ def outlying_prices(lines: DataFrame, factor: int = 10) -> DataFrame:
     All columns of ``lines`` are stored for the two passes over them, so select them first.
     """
     lines = materialize(lines)
-    medians = exact_quantiles(lines, ["category_name"], "unit_price", {"median_price": Fraction(1, 2)})
+    half = {"median_price": Fraction(1, 2)}
+    medians = exact_quantiles(lines, ["category_name"], "unit_price", half)
     price, median = F.col("unit_price"), F.col("median_price")
     return (
         lines.join(materialize(medians.where(median > 0)), "category_name")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.audits import amounts, profile, spelling, timing
+from tillroll.plans.audits import amounts, legacy, profile, spelling, timing
 from tillroll.plans.loading.exports import valid_lines
 from tillroll.schema import SALE_COLUMNS
 from tillroll.sources import read_table
@@ -15,7 +15,12 @@ def reconcile_revenue_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_legacy_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days whose legacy daily share was corrupted by 32-bit overflow."""
-    return amounts.overflowed_days(valid_lines(read_table(spark, data_dir, "export_lines")))
+    return legacy.overflowed_days(valid_lines(read_table(spark, data_dir, "export_lines")))
+
+
+def measure_legacy_share_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the legacy daily share lay from the true one at each store."""
+    return legacy.share_errors(valid_lines(read_table(spark, data_dir, "export_lines")))
 
 
 def find_miskeyed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +43,11 @@ def find_missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.missing_trading_days(read_table(spark, data_dir, "receipt_lines"))
 
 
+def find_missing_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the store days whose receipt numbers show that some receipts never arrived."""
+    return timing.missing_receipts(read_table(spark, data_dir, "receipt_lines"))
+
+
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each store's lines arrive, to decide when a day can be closed."""
     return timing.arrival_delays(read_table(spark, data_dir, "receipt_lines"))

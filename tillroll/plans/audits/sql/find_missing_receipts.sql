@@ -1,0 +1,12 @@
+WITH numbered AS (
+    SELECT location, sale_date, try_cast(receipt_id AS INTEGER) AS receipt_no
+    FROM receipt_lines
+    WHERE location IS NOT NULL AND sale_date IS NOT NULL
+        AND regexp_full_match(receipt_id, '[+-]?[0-9]+')
+)
+SELECT location, sale_date, count(DISTINCT receipt_no) AS receipts,
+    max(receipt_no) AS last_receipt_no, last_receipt_no - receipts AS missing_receipts
+FROM numbered
+WHERE receipt_no > 0
+GROUP BY location, sale_date
+HAVING missing_receipts > 0

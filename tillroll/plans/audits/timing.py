@@ -1,4 +1,4 @@
-"""Audits of when things happened: calendar flags, days without data, and late arrival."""
+"""Audits of when things happened: calendar flags, missing days and receipts, and late arrival."""
 
 from fractions import Fraction
 
@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from tillroll.defaults import HOLIDAY_FLAG
 from tillroll.functions.dates import calendar_weekday, sale_second, to_clock_second
 from tillroll.functions.measures import sum_where
+from tillroll.functions.text import whole_number
 from tillroll.operators import first_deliveries, require, with_holiday
 from tillroll.operators.ranking import exact_quantiles
 from tillroll.storage.scratch import materialize
 
+_DAY = ("location", "sale_date")
+
 
 def wrong_calendar_flags(lines: DataFrame, holidays: DataFrame) -> DataFrame:
     """The store days with lines whose stored weekday or holiday flag contradicts the calendar."""
     flag = F.when(F.col("is_holiday"), HOLIDAY_FLAG).otherwise("")
     weekday = calendar_weekday("sale_date")
+    expected = [weekday.alias("expected_weekday"), flag.alias("expected_flag")]
     return (
-        require(lines, "location", "sale_date")
-        .groupBy("location", "sale_date", "weekday", "holiday_flag")
+        require(lines, *_DAY)
+        .groupBy(*_DAY, "weekday", "holiday_flag")
         .count()
         .transform(with_holiday, holidays)
-        .groupBy("location", "sale_date", weekday.alias("expected_weekday"), flag.alias("expected_flag"))
+        .groupBy(*_DAY, *expected)
         .agg(
             F.sum("count").alias("line_count"),
             sum_where(~weekday.eqNullSafe(F.col("weekday")), "count").alias("wrong_weekday_lines"),
@@ -38,7 +42,7 @@ def missing_trading_days(lines: DataFrame) -> DataFrame:
     ``kind`` is before_first, between or after_last. Gaps are read off successive trading days, so
     no calendar is generated and a stray date centuries away costs nothing.
     """
-    days = materialize(require(lines, "location", "sale_date").select("location", "sale_date").distinct())
+    days = materialize(require(lines, *_DAY).select(*_DAY).distinct())
     in_order = Window.partitionBy("location").orderBy("sale_date")
     day, previous, following = F.col("sale_date"), F.col("previous"), F.col("following")
 
@@ -65,6 +69,26 @@ def missing_trading_days(lines: DataFrame) -> DataFrame:
     )
 
 
+def missing_receipts(lines: DataFrame) -> DataFrame:
+    """The store days with fewer ``receipts`` than their ``last_receipt_no``.
+
+    Tills number a day's receipts from 1, so the difference never arrived or lost its store, date
+    or number on the way. Receipts lost after the last one that arrived cannot be seen.
+    """
+    return (
+        require(lines, *_DAY)
+        .select(*_DAY, whole_number(F.col("receipt_id")).alias("receipt_no"))
+        .distinct()
+        .groupBy(*_DAY)
+        .agg(
+            F.count_if(F.col("receipt_no") > 0).alias("receipts"),
+            F.max("receipt_no").alias("last_receipt_no"),
+        )
+        .withColumn("missing_receipts", F.col("last_receipt_no") - F.col("receipts"))
+        .where(F.col("missing_receipts") > 0)
+    )
+
+
 def arrival_delays(feed: DataFrame) -> DataFrame:
     """Per store: the exact median, 99th percentile and maximum of seconds from sale to arrival.
 
@@ -78,7 +102,11 @@ def arrival_delays(feed: DataFrame) -> DataFrame:
         (F.col("received_at").cast("date") > F.col("sale_date")).alias("is_late"),
     )
     lines = require(first_deliveries(deliveries), "location", "delay")
-    delays = {"median_delay": Fraction(1, 2), "p99_delay": Fraction(99, 100), "max_delay": Fraction(1)}
+    delays = {
+        "median_delay": Fraction(1, 2),
+        "p99_delay": Fraction(99, 100),
+        "max_delay": Fraction(1),
+    }
     late_lines = {"late_lines": F.col("is_late").cast("int")}
     return exact_quantiles(lines, ["location"], "delay", delays, sums=late_lines).select(
         "location", F.col("total_weight").alias("line_count"), "late_lines", *delays

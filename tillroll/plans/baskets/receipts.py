@@ -49,7 +49,7 @@ def receipt_table(feed: DataFrame, categories: Iterable[str] = NUTRITION_CATEGOR
 def basket_comparison(
     lines: DataFrame, categories: Iterable[str] = NUTRITION_CATEGORIES
 ) -> DataFrame:
-    """Per store: how many receipts hold a purchase in the categories, and their mean value or not."""
+    """Per store: the number and mean value of receipts with and without the categories."""
     has_target, value = F.col("has_target"), F.col("total_sales")
     return (
         receipt_totals(lines, holds_purchase(categories).alias("has_target"))

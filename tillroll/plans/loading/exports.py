@@ -84,5 +84,34 @@ def repeated_files(exports: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_days(exports: DataFrame) -> DataFrame:
+    """The store days that several files hold, which reveals repeats that were slightly changed.
+
+    ``later_lines`` and ``later_sales`` are what the files after the day's ``first_file`` add to
+    every report. Lines without a store belong to no store day.
+    """
+    day = ["location", "sale_date"]
+    first = F.min(F.struct("delivered_at", "file_name", "lines", "sales"))
+    return (
+        parse_pos(exports, "drop", "line_text", keep=["file_name", "delivered_at"])
+        .where(F.col("location") != "")
+        .groupBy(*day, "file_name")
+        .agg(
+            F.min("delivered_at").alias("delivered_at"),
+            F.count("*").alias("lines"),
+            F.sum("line_total").alias("sales"),
+        )
+        .groupBy(*day)
+        .agg(
+            F.count("*").alias("file_count"),
+            first["file_name"].alias("first_file"),
+            F.sum("sales").alias("total_sales"),
+            (F.sum("lines") - first["lines"]).alias("later_lines"),
+            (F.sum("sales") - first["sales"]).alias("later_sales"),
+        )
+        .where(F.col("file_count") > 1)
+    )
+
+
 def _lines_per_file(lines: DataFrame, name: str) -> DataFrame:
     return lines.groupBy("file_name").agg(F.count("*").alias(name))

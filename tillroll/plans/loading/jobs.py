@@ -34,6 +34,11 @@ def find_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.repeated_files(read_table(spark, data_dir, "export_lines"))
 
 
+def find_redelivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find store days that several export files hold, and the takings that the later ones add."""
+    return exports.redelivered_days(read_table(spark, data_dir, "export_lines"))
+
+
 def load_monthly_table(
     spark: SparkSession,
     data_dir: str,

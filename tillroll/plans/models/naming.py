@@ -20,7 +20,7 @@ _SHARPNESS = 2
 
 
 def suggest_categories(lines: DataFrame, new_days: int = 56) -> DataFrame:
-    """``predicted_category`` for the names without a category, and for those of the last ``new_days``.
+    """``predicted_category`` for names that have no category or came in the last ``new_days``.
 
     New names are kept out of training, so their ``known_category`` shows how good suggestions are.
     A name's known category is the one on most of its lines.
@@ -30,7 +30,11 @@ def suggest_categories(lines: DataFrame, new_days: int = 56) -> DataFrame:
         require(lines, "sale_date")
         .where(is_filled("item_name"))
         .groupBy("item_name", "category_name")
-        .agg(F.count("*").alias("count"), F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))
+        .agg(
+            F.count("*").alias("count"),
+            F.min("sale_date").alias("first"),
+            F.max("sale_date").alias("last"),
+        )
         .groupBy("item_name")
         .agg(
             F.min(claim)["category_name"].alias("known_category"),

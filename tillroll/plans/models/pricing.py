@@ -40,7 +40,7 @@ def elasticities(lines: DataFrame) -> DataFrame:
 
 
 def cannibalisation(lines: DataFrame, min_discount: float = 0.08) -> DataFrame:
-    """Per reduced product: its extra units, and how many of them other products in its category lost.
+    """Per reduced product: its extra units, and how many of them the rest of its category lost.
 
     A *cut day* is one on which the product's mean price lay ``min_discount`` or more below its
     median of that quarter. ``baseline_units`` is what those days would have sold at the pace of its
@@ -48,7 +48,7 @@ def cannibalisation(lines: DataFrame, min_discount: float = 0.08) -> DataFrame:
 
     If a cut only moves demand, the category's total stays flat; if it draws new demand, the total
     rises by the surplus. ``cannibalisation_rate``, from 0 to 1, is the part of the surplus that the
-    total does not show. One product has too few cuts to tell, so the rate is estimated per category;
+    total does not show. One product has too few cuts to tell, so each category has one rate;
     ``rate_error`` is its standard error. Both are null where cuts brought no surplus.
     """
     days = materialize(_with_baseline(materialize(_product_periods(lines)), min_discount))
@@ -64,7 +64,8 @@ def cannibalisation(lines: DataFrame, min_discount: float = 0.08) -> DataFrame:
         .withColumn("extra_units", F.col("units") - F.col("baseline_units"))
     )
     taken = F.greatest("extra_units", F.lit(0.0)) * F.col("cannibalisation_rate")
-    return products.join(_category_rates(days), "category_name").withColumn("cannibalised_units", taken)
+    rated = products.join(_category_rates(days), "category_name")
+    return rated.withColumn("cannibalised_units", taken)
 
 
 def _product_periods(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How likely a visit is to include a product of some categories, judged before seeing the basket."""
+"""How likely a visit is to include certain categories, judged before seeing the basket."""
 
 from collections.abc import Iterable
 

@@ -1,12 +1,20 @@
-"""Signs that a product was missing from the shelf."""
+"""Whether products were on the shelf, and how many units it takes to keep them there."""
 
-from pyspark.sql import DataFrame, Window
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.defaults import RICE_BALL_CATEGORY
+from tillroll.functions.dates import calendar_weekday, sale_month
+from tillroll.functions.measures import in_categories, ratio, sum_where
 from tillroll.functions.text import is_filled
 from tillroll.operators import require
+from tillroll.operators.ranking import exact_quantiles
 from tillroll.storage.scratch import materialize
 
+_SHELF = ("location", "jan_code")
+
 
 def silent_spells(lines: DataFrame, min_expected_days: float = 4) -> DataFrame:
     """Pauses in a product's sales at an open store that its usual pace does not explain.
@@ -15,26 +23,78 @@ def silent_spells(lines: DataFrame, min_expected_days: float = 4) -> DataFrame:
     fraction of trading days on which the product sells there, it gives ``expected_selling_days``.
     A pause is reported if that is at least ``min_expected_days``.
     """
-    sold = require(lines, "location", "sale_date").where(is_filled("jan_code") & (F.col("quantity") > 0))
-    # Numbering each store's trading days makes closed days drop out of every difference.
-    day_no = F.row_number().over(Window.partitionBy("location").orderBy("sale_date"))
-    trading_days = materialize(sold.select("location", "sale_date").distinct().withColumn("day_no", day_no))
-
-    shelf = Window.partitionBy("location", "jan_code").orderBy("day_no")
-    lifetime = shelf.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy(*_SHELF).orderBy("day_no")
+    lifetime = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    selling_days = F.count("*").over(lifetime)
     days_on_offer = F.max("day_no").over(lifetime) - F.min("day_no").over(lifetime) + 1
-    silent_days = F.lead("day_no").over(shelf) - F.col("day_no") - 1
+    silent_days = F.lead("day_no").over(in_order) - F.col("day_no") - 1
     return (
-        sold.select("location", "jan_code", "sale_date")
-        .distinct()
-        .join(trading_days, ["location", "sale_date"])
+        _selling_days(lines)
         .select(
-            "location",
-            "jan_code",
+            *_SHELF,
             F.col("sale_date").alias("last_sold"),
-            F.lead("sale_date").over(shelf).alias("next_sold"),
-            silent_days.alias("silent_days"),
-            (silent_days * F.count("*").over(lifetime) / days_on_offer).alias("expected_selling_days"),
+            F.lead("sale_date").over(in_order).alias("next_sold"),
+            silent_days.cast("int").alias("silent_days"),
+            (silent_days * selling_days / days_on_offer).alias("expected_selling_days"),
         )
         .where(F.col("expected_selling_days") >= min_expected_days)
     )
+
+
+def stock_levels(
+    lines: DataFrame, category: str = RICE_BALL_CATEGORY, service_level: Fraction = Fraction(9, 10)
+) -> DataFrame:
+    """Per store and calendar weekday: the units of a category that a day needs.
+
+    ``stock_units`` is the least that would have lasted on ``service_level`` of the store's trading
+    days, those without a sale in the category included. Returns put nothing back on the shelf.
+    """
+    days = (
+        require(lines, "location", "sale_date")
+        .where(F.col("quantity") > 0)
+        .groupBy("location", "sale_date")
+        .agg(sum_where(in_categories([category]), "quantity").alias("units"))
+        .withColumn("weekday", calendar_weekday("sale_date"))
+    )
+    weekday = ["location", "weekday"]
+    levels = {"stock_units": service_level, "max_units": Fraction(1)}
+    return exact_quantiles(days, weekday, "units", levels, sums={"sold": F.col("units")}).select(
+        *weekday,
+        F.col("total_weight").alias("trading_days"),
+        ratio("sold", "total_weight").alias("mean_units"),
+        *levels,
+    )
+
+
+def _selling_days(lines: DataFrame) -> DataFrame:
+    """The dates on which each store sold each product, with their ``day_no`` as a trading day.
+
+    A month's dates travel as the bits of one number and are unpacked after the last shuffle.
+    """
+    months = materialize(
+        require(lines, "location", "sale_date")
+        .where(is_filled("jan_code") & (F.col("quantity") > 0))
+        .groupBy(*_SHELF, sale_month())
+        .agg(F.bit_or(_bit(F.dayofmonth("sale_date"))).alias("sold"))
+    )
+    earlier = Window.partitionBy("location").orderBy("sale_month")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    calendars = materialize(
+        months.groupBy("location", "sale_month")
+        .agg(F.bit_or("sold").alias("open"))
+        .withColumn("days_before", F.zeroifnull(F.sum(F.bit_count("open")).over(earlier)))
+    )
+    day = F.col("day")
+    day_no = F.col("days_before") + F.bit_count(F.col("open").bitwiseAND(_bit(day) - 1))
+    return (
+        months.join(calendars, ["location", "sale_month"])
+        .repartition(*_SHELF)
+        .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
+        .where(F.getbit("sold", day) == 1)
+        .select(*_SHELF, F.date_add("sale_month", day - 1), day_no)
+        .toDF(*_SHELF, "sale_date", "day_no")
+    )
+
+
+def _bit(day: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), day)

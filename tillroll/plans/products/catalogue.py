@@ -63,11 +63,11 @@ def product_families(lines: DataFrame) -> DataFrame:
     # Linking each barcode to the first one of its name connects them without forming all pairs.
     named = namings.where(is_filled("maker") & is_filled("item_name"))
     first_codes = named.groupBy(*name).agg(F.min("jan_code").alias("first_code"))
-    components = connected_components(named.join(first_codes, name).select("jan_code", "first_code"))
+    links = named.join(first_codes, name).select("jan_code", "first_code")
     products = (
         namings.groupBy("jan_code")
         .agg(F.sum("units").alias("units"))
-        .join(components.withColumnRenamed("node", "jan_code"), "jan_code", "left")
+        .join(connected_components(links).withColumnRenamed("node", "jan_code"), "jan_code", "left")
         .withColumn("family_code", F.coalesce("component", "jan_code"))
     )
     families = products.groupBy("family_code").agg(

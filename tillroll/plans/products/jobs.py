@@ -44,6 +44,11 @@ def price_and_mix_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_and_mix(read_table(spark, data_dir, "receipt_lines"))
 
 
+def markdowns_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which categories and at which hours revenue is given up to markdowns."""
+    return prices.markdowns(read_table(spark, data_dir, "receipt_lines"))
+
+
 def top_target_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each store's ten best-selling nutrition products."""
     return rankings.top_items(read_table(spark, data_dir, "receipt_lines"))
@@ -62,3 +67,8 @@ def maker_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspected_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find spells in which an open store sold none of a product for suspiciously long."""
     return availability.silent_spells(read_table(spark, data_dir, "receipt_lines"))
+
+
+def rice_ball_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the rice balls that last each store on nine days in ten, for every weekday."""
+    return availability.stock_levels(read_table(spark, data_dir, "receipt_lines"))

@@ -1,4 +1,4 @@
-"""What was charged: price levels, their spread, their history, and why stores differ."""
+"""What was charged: price levels, their spread and history, why stores differ, and markdowns."""
 
 from collections.abc import Iterable
 from fractions import Fraction
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.defaults import NUTRITION_CATEGORIES
-from tillroll.functions.measures import ratio, revenue
+from tillroll.functions.measures import ratio, revenue, sum_where
 from tillroll.functions.text import is_filled
 from tillroll.operators import filter_categories, require, weighted_mean
 from tillroll.operators.ranking import exact_quantiles
@@ -31,7 +31,9 @@ def price_by_maker(lines: DataFrame) -> DataFrame:
     )
 
 
-def price_quartiles(lines: DataFrame, categories: Iterable[str] = NUTRITION_CATEGORIES) -> DataFrame:
+def price_quartiles(
+    lines: DataFrame, categories: Iterable[str] = NUTRITION_CATEGORIES
+) -> DataFrame:
     """The exact quartiles of the price per unit sold, for each store and each of the categories."""
     group = ["location", "category_name"]
     quartiles = {
@@ -100,3 +102,23 @@ def price_and_mix(lines: DataFrame, categories: Iterable[str] = NUTRITION_CATEGO
         .withColumn("price_index", ratio("avg_price", "avg_chain_price"))
         .withColumn("mix_index", ratio("avg_chain_price", shelves.select(mean_price).scalar()))
     )
+
+
+def markdowns(lines: DataFrame) -> DataFrame:
+    """Per category and hour: the ``markdown``, which is what sales were charged below their price.
+
+    ``markdown_rate`` is its share of ``priced_sales``, the sum of price times quantity.
+    """
+    reduction = revenue() - F.col("line_total")
+    return (
+        require(lines, "line_total")
+        .where((F.col("unit_price") > 0) & (F.col("quantity") > 0) & F.col("hour").between(0, 23))
+        .groupBy("category_name", "hour")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(reduction > 0).alias("marked_down_lines"),
+            F.sum(revenue()).alias("priced_sales"),
+            sum_where(reduction > 0, reduction).alias("markdown"),
+        )
+        .withColumn("markdown_rate", ratio("markdown", "priced_sales"))
+    )

@@ -20,7 +20,8 @@ def top_items(
 
     Spark applies the limit on the rank before the shuffle too, so no task gets a store's range.
     """
-    best_first = Window.partitionBy("location").orderBy(F.desc("sales"), F.desc("units"), "item_name")
+    order = [F.desc("sales"), F.desc("units"), "item_name"]
+    best_first = Window.partitionBy("location").orderBy(*order)
     return (
         filter_categories(lines, categories)
         .transform(require, "location", "item_name", "unit_price", "quantity")

@@ -16,7 +16,8 @@ def _average_price_line() -> Column:
 
 
 def _daily_sales_line() -> Column:
-    day = joined("", F.date_format("sale_date", "yyyy/MM/dd"), F.lit(" ("), "weekday_label", F.lit(")"))
+    date = F.date_format("sale_date", "yyyy/MM/dd")
+    day = joined("", date, F.lit(" ("), "weekday_label", F.lit(")"))
     return joined("\t", day, "holiday_flag", "location", "sales")
 
 

@@ -59,7 +59,8 @@ def average_unit_price(
     """Each store's ``avg_unit_price`` in the categories, weighted by quantity, to two decimals."""
     sales = _revenue(amount)
     price = rounded_ratio(F.sum(wide(sales)), sum_where(sales.isNotNull(), "quantity"))
-    return filter_categories(lines, categories).groupBy("location").agg(price.alias("avg_unit_price"))
+    stores = filter_categories(lines, categories).groupBy("location")
+    return stores.agg(price.alias("avg_unit_price"))
 
 
 def daily_sales(
@@ -118,7 +119,7 @@ def daily_weekday_share(
     weekday = ["location", "weekday"]
     if as_coded:
         days = with_nested_shares(legacy_day_totals(lines, categories), weekday)
-        daily_share = ratio(wrap_int32("target_weight"), wrap_int32("total_weight"))
+        daily_share = legacy_share()
     else:
         sales = wide(_revenue(amount))
         days = nested_share(lines, weekday, ["sale_date"], sales, in_categories(categories))
@@ -148,6 +149,11 @@ def legacy_day_totals(lines: DataFrame, categories: Iterable[str]) -> DataFrame:
     )
 
 
+def legacy_share() -> Column:
+    """The legacy daily share of a row of ``legacy_day_totals``."""
+    return ratio(wrap_int32("target_weight"), wrap_int32("total_weight"))
+
+
 def _revenue(amount: str | None) -> Column:
     return F.col(amount) if amount else revenue()
 

@@ -61,7 +61,7 @@ def _set_totals(
     measures: Mapping[str, Column],
     total_of: str,
 ) -> DataFrame:
-    """For every set and group: the ``measures`` within the set, and one's ``total`` over all lines."""
+    """For every set and group: the ``measures`` in the set, and one's ``total`` over all lines."""
     members = category_sets.select("set_name", "category_name").distinct()
     categories = materialize(
         lines.groupBy(*by, "category_name").agg(

@@ -5,7 +5,8 @@ WITH usable AS (
         unnest((SELECT list(DISTINCT set_name) FROM category_sets)) AS set_name
     FROM usable GROUP BY location
 ), parts AS (
-    SELECT set_name, location, sum(quantity) AS sold, sum(line_total) AS taken, sum(amount) AS priced
+    SELECT set_name, location, sum(quantity) AS sold, sum(line_total) AS taken,
+        sum(amount) AS priced
     FROM usable JOIN (SELECT DISTINCT * FROM category_sets) USING (category_name) GROUP BY ALL
 )
 SELECT set_name, location, coalesce(sold, 0)::BIGINT AS units,

@@ -7,7 +7,8 @@ WITH days AS (
 )
 SELECT location, count(*) FILTER (is_holiday) AS holiday_days,
     count(*) FILTER (NOT is_holiday) AS other_days,
-    avg(sales) FILTER (is_holiday) AS holiday_mean, avg(sales) FILTER (NOT is_holiday) AS other_mean,
+    avg(sales) FILTER (is_holiday) AS holiday_mean,
+    avg(sales) FILTER (NOT is_holiday) AS other_mean,
     holiday_mean / nullif(other_mean, 0) AS uplift
 FROM days
 GROUP BY location

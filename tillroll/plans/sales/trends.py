@@ -12,7 +12,7 @@ from tillroll.operators import conditional_totals, require, with_holiday, with_n
 
 
 def store_days(lines: DataFrame, categories: Iterable[str] = NUTRITION_CATEGORIES) -> DataFrame:
-    """Every date on which a store sold anything, with its revenue in the categories as ``sales``."""
+    """Every date on which a store sold anything, with its ``sales`` in the categories."""
     return (
         require(lines, "location", "sale_date", "unit_price", "quantity")
         .groupBy("location", "sale_date")
@@ -87,6 +87,7 @@ def unusual_days(
     Only days with positive revenue count, and a store's weekday needs ``min_days`` of them.
     """
     weekday = ["location", "weekday"]
+    day = [*weekday, "sale_date"]
     peers = Window.partitionBy(*weekday)
     share = F.col("daily_share")
     is_testable = (F.count("*").over(peers) >= min_days) & (
@@ -96,7 +97,7 @@ def unusual_days(
     return (
         require(lines, "location", "sale_date", "unit_price", "quantity")
         .where(has_weekday())
-        .transform(conditional_totals, [*weekday, "sale_date"], revenue(), in_categories(categories))
+        .transform(conditional_totals, day, revenue(), in_categories(categories))
         .where(F.col("total") > 0)
         .transform(with_nested_shares, weekday)
         .withColumnsRenamed({"inner_share": "daily_share", "outer_share": "weekday_share"})

@@ -11,9 +11,14 @@ from tillroll.schema import TABLES
 BATCH_BYTES = 64 * 2**30
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(
@@ -21,7 +26,7 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream of its files. A backlog is taken ``batch_bytes`` at a time."""
     # A plain path would have to be a folder; a pattern may also match a single file.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
+    pattern = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(pattern)
 

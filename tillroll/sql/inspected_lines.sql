@@ -3,7 +3,8 @@ WITH split AS (
     SELECT *, string_split(rtrim(ltrim(line_text, chr(65279)), chr(13)), ',') AS f
     FROM export_lines
 ), numbered AS (
-    SELECT *, [if(regexp_full_match(x, '[+-]?[0-9]+'), try_cast(x AS INTEGER), NULL) FOR x IN f] AS n
+    SELECT *,
+        [if(regexp_full_match(x, '[+-]?[0-9]+'), try_cast(x AS INTEGER), NULL) FOR x IN f] AS n
     FROM split
 ), typed AS (
     SELECT

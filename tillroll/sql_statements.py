@@ -20,7 +20,7 @@ _VIEWS = (
 
 
 def sql_for(job: Callable) -> str | None:
-    """The complete statement for a function of a ``jobs`` module, or None if SQL cannot state it."""
+    """The whole statement for a function of a ``jobs`` module; None if SQL cannot state it."""
     file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
     if not file.is_file():
         return None

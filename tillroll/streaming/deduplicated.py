@@ -20,18 +20,17 @@ class LiveAveragePrices(LiveTable):
     def __init__(
         self, spark: SparkSession, path: str, categories: Iterable[str] = NUTRITION_CATEGORIES
     ):
-        schema = "location string, line_count bigint, units bigint, sales bigint, avg_unit_price double"
-        super().__init__(spark, path, schema)
-        self._log = DeliveryLog(spark, f"{path}/deliveries", "location string, units bigint, sales bigint")
+        sums = "location string, units bigint, sales bigint"
+        super().__init__(spark, path, f"{sums}, line_count bigint, avg_unit_price double")
+        self._log = DeliveryLog(spark, f"{path}/deliveries", sums)
         self._categories = list(categories)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         # Other lines are logged too, by their id alone: a redelivery might claim another category.
         counts = in_categories(self._categories) & revenue().isNotNull()
         details = {"location": F.col("location"), "units": F.col("quantity"), "sales": revenue()}
-        return feed.select(
-            "line_id", "received_at", *(F.when(counts, v).alias(name) for name, v in details.items())
-        )
+        logged = (F.when(counts, value).alias(name) for name, value in details.items())
+        return feed.select("line_id", "received_at", *logged)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = (
@@ -64,8 +63,8 @@ class LiveLargeReceipts(LiveTable):
         self, spark: SparkSession, path: str, large_sale: int = 10_000, large_refund: int = -1_000
     ):
         key = "location string, sale_date date, receipt_id string"
-        schema = f"{key}, line_count bigint, total_sales bigint, completed_at timestamp_ntz, kind string"
-        super().__init__(spark, path, schema, sale_month())
+        figures = "line_count bigint, total_sales bigint, completed_at timestamp_ntz"
+        super().__init__(spark, path, f"{key}, {figures}, kind string", sale_month())
         self._log = DeliveryLog(spark, f"{path}/deliveries", f"{key}, line_total bigint")
         self._large_sale, self._large_refund = large_sale, large_refund
 
@@ -81,7 +80,8 @@ class LiveLargeReceipts(LiveTable):
             table.replace([], self._large_receipts(changes), batch_id)
             return
         dates = [date for (date,) in changes.select("sale_date").distinct().collect()]
-        entries = self._log.read().where(F.col("sale_date").isin(dates)).join(changes, key, "left_semi")
+        on_dates = self._log.read().where(F.col("sale_date").isin(dates))
+        entries = on_dates.join(changes, key, "left_semi")
         touched = table.partitions_of(changes)
         unchanged = table.read(touched).join(changes, key, "left_anti")
         table.replace(touched, unchanged.unionByName(self._large_receipts(entries)), batch_id)

@@ -9,14 +9,18 @@ from tillroll.plans.loading.exports import malformed_lines, valid_lines
 from tillroll.streaming.live_table import stream_writer
 
 
-def start_ingest(exports: DataFrame, path: str, interval: str | None = None) -> list[StreamingQuery]:
+def start_ingest(
+    exports: DataFrame, path: str, interval: str | None = None
+) -> list[StreamingQuery]:
     """Append valid lines to ``<path>/sale_lines`` and all others to ``<path>/quarantine``.
 
     Both are file sinks, whose logs make every line appear exactly once across restarts.
     """
     tables = {"sale_lines": valid_lines(exports), "quarantine": malformed_lines(exports)}
     return [
-        stream_writer(rows, f"{path}/checkpoint/{name}", interval).start(f"{path}/{name}", "parquet")
+        stream_writer(rows, f"{path}/checkpoint/{name}", interval)
+        .format("parquet")
+        .start(f"{path}/{name}")
         for name, rows in tables.items()
     ]
 

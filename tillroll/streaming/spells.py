@@ -29,7 +29,8 @@ class LiveTradingSpells(LiveTable):
     ):
         schema = """location string, first_second bigint, last_second bigint, line_count bigint,
             total_sales bigint, silence_before bigint, next_second bigint"""
-        super().__init__(spark, path, schema, period_start(from_clock_second("next_second"), period))
+        next_start = from_clock_second("next_second")
+        super().__init__(spark, path, schema, period_start(next_start, period))
         self._max_pause = max_pause
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ class LiveTradingSpells(LiveTable):
         if table.has_reached(batch_id):
             return
         # Lines in one slot of the pause's length share a spell, so only slots need to be ordered.
-        slots = batch.groupBy("location", F.floor(F.col("second") / self._max_pause).alias("slot")).agg(
+        slot = F.floor(F.col("second") / self._max_pause).alias("slot")
+        slots = batch.groupBy("location", slot).agg(
             F.min("second").alias("first_second"),
             F.max("second").alias("last_second"),
             F.count("*").alias("line_count"),
@@ -51,7 +53,7 @@ class LiveTradingSpells(LiveTable):
             touched = []
             if table.partitions:
                 slots = space.store(slots)
-                periods = table.partitions_of(slots.withColumn("next_second", F.col("first_second")))
+                periods = table.partitions_of(slots.select("first_second").toDF("next_second"))
                 touched = [name for name in table.partitions if periods and name >= min(periods)]
             pieces = table.read(touched).unionByName(slots, allowMissingColumns=True)
             table.replace(touched, self._unite(pieces), batch_id)

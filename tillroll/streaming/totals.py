@@ -89,7 +89,8 @@ class LiveWeekdayShares(LiveTable):
 
     def _revise(self, stored: DataFrame, days: DataFrame) -> DataFrame:
         shares = with_nested_shares(add_up(stored, days, self._KEY), ["location", "weekday"])
-        return shares.withColumnsRenamed({"inner_share": "daily_share", "outer_share": "weekday_share"})
+        names = {"inner_share": "daily_share", "outer_share": "weekday_share"}
+        return shares.withColumnsRenamed(names)
 
 
 class LiveHourlyDemand(LiveTable):
@@ -104,7 +105,8 @@ class LiveHourlyDemand(LiveTable):
         category: str = RICE_BALL_CATEGORY,
         period: Period = "month",
     ):
-        schema = "location string, window_start timestamp_ntz, window_end timestamp_ntz, units bigint"
+        schema = """location string, window_start timestamp_ntz, window_end timestamp_ntz,
+            units bigint"""
         super().__init__(spark, path, schema, period_start("window_start", period))
         self._category = category
 

@@ -14,8 +14,8 @@ from tillroll.operators.cooccurrence import frequent_pairs, split_baskets
 from tillroll.plans.baskets.associations import category_combinations
 
 
-@pytest.mark.parametrize(("short_rows", "min_shared"), [(0, 3), (4, 5), (32, 1)])
-def test_pairs_are_exact_wherever_baskets_count_as_long(spark, short_rows, min_shared):
+@pytest.mark.parametrize(("short_items", "min_shared"), [(0, 3), (4, 5), (32, 1)])
+def test_pairs_are_exact_wherever_baskets_count_as_long(spark, short_items, min_shared):
     rng = random.Random(6)
     lengths = [1, 2, 3, 4, 5, 8] * 20 + [150] * 7
     baskets = [rng.choices(range(10 if length < 9 else 130), k=length) for length in lengths]
@@ -23,7 +23,7 @@ def test_pairs_are_exact_wherever_baskets_count_as_long(spark, short_rows, min_s
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     frame = spark.createDataFrame(rows, "id int, item int")
-    split = split_baskets(frame, ["id"], "item", short_rows)
+    split = split_baskets(frame, ["id"], "item", short_items)
     assert split.count() == len(baskets)
     assert_rows(
         frequent_pairs(split, min_shared),

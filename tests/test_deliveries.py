@@ -11,9 +11,9 @@ from tillroll.operators import first_deliveries, joins
 SCHEMA = "line_id long, received_at int, detail string"
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["shuffled", "broadcast"])
-def test_lines_delivered_any_number_of_times(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000], ids=["shuffled", "broadcast"])
+def test_lines_delivered_any_number_of_times(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(9)
     # Blocks of ids with only doubles, with a lone triple, with both, and at the ends of the range.
     counts = dict.fromkeys(range(-70, 330), 1) | {-1: 2, 0: 2, 63: 2, 64: 3, 130: 2, 131: 3}
@@ -29,7 +29,7 @@ def test_lines_delivered_any_number_of_times(spark, monkeypatch, broadcast_rows)
         by_line[row[0]].append(row)
     expected = [(*min(rows, key=lambda row: row[1]), len(rows)) for rows in by_line.values()]
     lines = first_deliveries(spark.createDataFrame(rows, SCHEMA))
-    assert ("Broadcast" in physical_plan(lines)) == bool(broadcast_rows)
+    assert ("Broadcast" in physical_plan(lines)) == bool(broadcast_bytes)
     assert lines.dtypes[-1] == ("deliveries", "bigint")
     assert_rows(lines, expected)
 

@@ -41,7 +41,7 @@ def written_plans(spark, monkeypatch):
 @pytest.mark.parametrize("name", JOBS)
 def test_without_broadcasts(spark, lopsided_dir, setting, monkeypatch, written_plans, name):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     result = JOBS[name](spark, lopsided_dir)
     for plan in [*written_plans, physical_plan(result)]:
         for step, pattern in STEPS_THAT_DO_NOT_SCALE.items():

@@ -1,5 +1,6 @@
 """Stored tables under reruns, stops and any order of arrival."""
 
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import pytest
@@ -43,22 +44,31 @@ def test_a_late_file_adds_to_an_earlier_month_once(spark, table, tmp_path):
         monthly.read().groupBy("sale_month", "load_no").count(),
         [(JANUARY, 1, 2), (JANUARY, 2, 1), (FEBRUARY, 2, 1)],
     )
-    assert_rows(monthly.loaded_files(), [("first", 1), ("useless", 1), ("late", 2)])
+    loads, delivered_at = {"first": 1, "useless": 1, "late": 2}, FIRST_FILE[0]["delivered_at"]
+    assert_rows(monthly.loaded_files(), [(name, delivered_at, loads[name]) for name in loads])
+    assert not list(tmp_path.glob("**/load_no=3"))
     assert len(list(tmp_path.glob("sale_month=*"))) == 2
 
 
-@pytest.mark.parametrize("mark", ["_planned", "_done"])
-def test_a_stopped_load_loses_and_repeats_nothing(spark, table, tmp_path, monkeypatch, mark):
-    monthly = MonthlyTable(spark, str(tmp_path))
+@contextmanager
+def stopped_before(record):
+    """Expects the block to run until it is about to publish a record with this in its path."""
     publish = files.publish_record
 
-    def publish_or_stop(spark, path):
-        if f"/{mark}/" in path:
+    def publish_or_stop(spark, path, *value):
+        if record in path:
             raise InterruptedError
-        publish(spark, path)
+        publish(spark, path, *value)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "publish_record", publish_or_stop)
+        yield
+
+
+@pytest.mark.parametrize("mark", ["_planned", "_done"])
+def test_a_stopped_load_loses_and_repeats_nothing(spark, table, tmp_path, mark):
+    monthly = MonthlyTable(spark, str(tmp_path))
+    with stopped_before(f"/{mark}/"):
         monthly.load(table("export_lines", FIRST_FILE))
     assert monthly.read().count() == 0
     if mark == "_done":
@@ -113,3 +123,19 @@ def test_refreshing_adds_each_received_line_once(spark, table, tmp_path):
 def test_a_second_run_into_the_same_folder_gives_the_same_result(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql_for(job), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "last_record"),
+    [
+        (jobs.load_monthly_table, "/_done/2"),
+        (jobs.refresh_daily_sales, "02.json"),
+        (jobs.merge_line_corrections, "02.json"),
+    ],
+)
+def test_a_job_that_stopped_in_its_second_step_can_be_run_again(
+    spark, awkward_dir, tmp_path, job, last_record
+):
+    with stopped_before(last_record):
+        job(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql_for(job), awkward_dir)

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import RICE_BALL, awkward_tables, sale, write_file
+from tillroll.operators import joins
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sources import stream_table
 from tillroll.sql_statements import sql_for
@@ -72,6 +73,16 @@ def test_a_stop_right_after_a_write_loses_and_repeats_nothing(
     assert_matches_sql(job(spark, folder, output), sql_for(job), folder)
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.stream_deduplicated_average_price, jobs.stream_large_receipts]
+)
+def test_batches_too_large_to_broadcast(spark, deliver, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    job(spark, deliver(0), str(tmp_path / "output"))
+    folder = deliver(1)
+    assert_matches_sql(job(spark, folder, str(tmp_path / "output")), sql_for(job), folder)
+
+
 def test_ingest_repeats_no_line_when_a_batch_is_replayed(spark, deliver, tmp_path):
     job, output = jobs.stream_export_ingest, tmp_path / "output"
     job(spark, deliver(0), str(output))

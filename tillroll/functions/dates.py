@@ -5,6 +5,7 @@ Tills record wall-clock time without a zone. Times are therefore counted in *clo
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import Column
@@ -15,6 +16,7 @@ from tillroll.functions.measures import ColumnOrName, as_column
 
 Period = Literal["day", "week", "month"]
 
+EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
 SATURDAY = 6
 SUNDAY = 7
@@ -76,6 +78,11 @@ def sale_second() -> Column:
     return F.when(has_sale_time(), _clock_second(*parts))
 
 
+def clock_time(moment: datetime) -> Column:
+    """A wall-clock time as a zoneless timestamp; ``lit`` would give it the machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def to_clock_second(timestamp: ColumnOrName) -> Column:
     """A zoneless timestamp in clock seconds, rounded down."""
     date = as_column(timestamp).cast("date")
@@ -84,8 +91,7 @@ def to_clock_second(timestamp: ColumnOrName) -> Column:
 
 def from_clock_second(second: ColumnOrName) -> Column:
     """Clock seconds as a zoneless timestamp."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return epoch + F.expr("INTERVAL 1 SECOND") * as_column(second)
+    return clock_time(EPOCH) + F.expr("INTERVAL 1 SECOND") * as_column(second)
 
 
 def _clock_second(date: Column, hour: Column, minute: Column, second: Column) -> Column:

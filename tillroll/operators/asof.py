@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.measures import whole_quotient
 from tillroll.operators.lines import require
 
 
@@ -21,14 +22,15 @@ def with_latest_event(
     first reduced to one entry per instant, the clock bounds a period's size however busy its key.
     """
     keys = list(on)
-    period = F.expr(f"(`{time}` - pmod(`{time}`, {within})) div {within}")
+    period = whole_quotient(F.col(time) - F.pmod(time, within), within)
     instants = require(rows, *keys, time).select(*keys, time).distinct()
     questions = instants.withColumn("period", F.explode(F.array(period, period - 1)))
     answers = (
         events.withColumn("period", period)
-        .join(questions.select(*keys, "period"), [*keys, "period"], "left_semi")
         .groupBy(*keys, "period", time)
         .agg(F.struct(F.col(time).alias("time"), F.max(event_id).alias("id")).alias("event"))
+        # Spark moves this filter ahead of the aggregation if it can broadcast the questions.
+        .join(questions.select(*keys, "period"), [*keys, "period"], "left_semi")
     )
     timeline = Window.partitionBy(*keys, "period").orderBy(time, "is_question")
     latest = (

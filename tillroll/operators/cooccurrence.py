@@ -1,19 +1,25 @@
 """Which items share baskets, counted exactly however long a basket is.
 
 A basket of n items holds n * (n - 1) / 2 pairs, so a single very long one would outweigh all the
-others. Baskets are therefore measured first and only the short ones are ever gathered into a row.
-Long ones stay one row per item, and each analysis has an exact way of its own to count them.
+others. Only short baskets are therefore expanded into all their pairs. Long ones are kept as one
+row per item, and each analysis has an exact way of its own to count them.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import median
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.lines import require
 from tillroll.storage.scratch import Workspace, materialize
 
-SHORT_BASKET_ROWS = 32
+SHORT_BASKET_ITEMS = 32
+# Rows are counted in this many buckets of baskets. A bucket is crowded if it exceeds twice the
+# usual load by the margin.
+_BUCKETS = 2**16
+_CROWDED_MARGIN = 1000
 _TILE_ITEMS = 64
 
 
@@ -23,7 +29,7 @@ class Baskets:
 
     # One row per short basket: its distinct ``items`` in ascending order.
     short: DataFrame
-    # One row per long ``basket`` and ``item``, with the basket's ``length`` in input rows.
+    # One row per long ``basket`` and ``item``, with the basket's ``length`` in items.
     long: DataFrame
 
     def count(self) -> int:
@@ -41,27 +47,25 @@ class Baskets:
 
 
 def split_baskets(
-    rows: DataFrame, key: Sequence[str], item: str, short_rows: int = SHORT_BASKET_ROWS
+    rows: DataFrame, key: Sequence[str], item: str, short_items: int = SHORT_BASKET_ITEMS
 ) -> Baskets:
-    """Group rows without nulls into baskets; those of more than ``short_rows`` rows are long."""
-    long_item = F.when(F.col("basket").isNotNull(), F.col(item)).alias("item")
+    """Group rows without nulls into baskets; those of more than ``short_items`` items are long."""
+    # A basket that may be huge is grouped by item too, which spreads it over all tasks.
+    spread = F.when(_may_be_huge(rows, key), F.col(item)).alias("spread")
+    is_long = F.col("spread").isNotNull() | (F.size("items") > short_items)
+    groups = materialize(
+        rows.groupBy(*key, spread)
+        .agg(F.sort_array(F.collect_set(item)).alias("items"))
+        .select("items", F.when(is_long, F.struct(*key)).alias("long_key"))
+    )
+    members = require(groups, "long_key").select("long_key", F.explode("items").alias("item"))
     with Workspace() as space:
-        long_keys = space.store(
-            rows.groupBy(*key)
-            .agg(F.count("*").alias("length"))
-            .where(F.col("length") > short_rows)
-            .withColumn("basket", F.monotonically_increasing_id())
-        )
-        grouped = materialize(
-            rows.join(long_keys, list(key), "left")
-            .groupBy(*key, "basket", "length", long_item)
-            .agg(F.sort_array(F.collect_set(item)).alias("items"))
-            .drop(*key)
+        lengths = members.groupBy("long_key").agg(F.count("*").alias("length"))
+        numbered = space.store(lengths.withColumn("basket", F.monotonically_increasing_id()))
+        return Baskets(
+            short=groups.where(F.col("long_key").isNull()).select("items"),
+            long=materialize(members.join(numbered, "long_key").drop("long_key")),
         )
-    return Baskets(
-        short=grouped.where(F.col("basket").isNull()).select("items"),
-        long=materialize(grouped.where(F.col("basket").isNotNull()).drop("items")),
-    )
 
 
 def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
@@ -109,6 +113,19 @@ def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     )
 
 
+def _may_be_huge(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A test that holds for every basket too large to gather in one row, and for a few others.
+
+    It looks at the load of the basket's bucket. Unlike a join with the baskets' own lengths, that
+    takes no shuffle of the rows, and what is collected is bounded by the number of buckets.
+    """
+    bucket = F.pmod(F.xxhash64(*key), _BUCKETS)
+    counted = rows.groupBy(bucket).count().where(F.col("count") > _CROWDED_MARGIN)
+    loads = dict(counted.collect())
+    usual = median(loads.get(number, 0) for number in range(_BUCKETS))
+    return bucket.isin([number for number in loads if loads[number] > 2 * usual + _CROWDED_MARGIN])
+
+
 def _long_pairs(entries: DataFrame) -> DataFrame:
     """The pairs in long baskets that at least one of their items has not set aside.
 

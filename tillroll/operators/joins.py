@@ -1,21 +1,29 @@
 """Broadcasting behind a check of size.
 
-Most joins leave the choice to Spark, which goes by sizes on disk and in the shuffle. The functions
-here are for stored tables of a few numbers per row, where the count of rows bounds the size.
+Spark broadcasts only tables of a few megabytes by itself. Where the other side of a join is all
+sale lines, a much larger one is still cheaper than the shuffle, so such tables are measured here.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At two or three numbers per row, about 200 MB in an executor's memory.
-BROADCAST_ROWS = 4_000_000
+BROADCAST_BYTES = 200 * 2**20
+# What a row takes in a broadcast table beside its values, and what each value takes beside text.
+_ROW_BYTES = 40
+_VALUE_BYTES = 8
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the table has few enough rows to be sent to every executor."""
-    return stored.count() <= BROADCAST_ROWS
+    """Whether a stored table of numbers, dates and text may be sent to every executor."""
+    texts = (F.octet_length(name) for name, kind in stored.dtypes if kind == "string")
+    fixed = F.lit(_ROW_BYTES + _VALUE_BYTES * len(stored.columns))
+    (size,) = stored.agg(F.sum(sum(map(F.zeroifnull, texts), fixed))).first()
+    return (size or 0) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """The table, marked for a broadcast join if it fits and for a shuffle join if not."""
+    """The table, marked for a broadcast join if it fits and for a shuffle join if not.
+
+    In the shuffle join, adaptive execution splits the other side's hot keys among tasks.
+    """
     return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")

@@ -43,8 +43,7 @@ def personalised_pagerank(baskets: Baskets, seeds: DataFrame, damping: float = 0
 def _numbered_items(links: DataFrame, long: DataFrame, seeds: DataFrame) -> DataFrame:
     """Per linked item: its ``row``, ``degree``, number of ``long_baskets``, and ``is_seed``."""
     in_short = links.select(F.explode(F.array("item_a", "item_b")), "count", F.lit(0))
-    sized = long.join(long.groupBy("basket").count(), "basket")
-    in_long = sized.select("item", F.col("count") - 1, F.lit(1))
+    in_long = long.select("item", F.col("length") - 1, F.lit(1))
     return (
         in_short.union(in_long)
         .toDF("item", "degree", "long_baskets")

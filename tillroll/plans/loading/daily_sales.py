@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.defaults import NUTRITION_CATEGORIES
-from tillroll.functions.dates import from_clock_second, sale_month, to_clock_second
+from tillroll.functions.dates import EPOCH, from_clock_second, sale_month, to_clock_second
 from tillroll.functions.measures import revenue
 from tillroll.operators import add_up, filter_categories, require
 from tillroll.sinks.versioned import VersionedTable
@@ -72,4 +72,4 @@ class DailySalesTable:
 
 
 def _clock_second(moment: datetime) -> int:
-    return (moment - datetime(1970, 1, 1)) // timedelta(seconds=1)
+    return (moment - EPOCH) // timedelta(seconds=1)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import wide
 from tillroll.functions.text import without_byte_order_mark, without_carriage_return
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.sinks import write_table
 from tillroll.sources import find_malformed, parse_pos
 from tillroll.storage.scratch import materialize
@@ -43,7 +44,8 @@ def load_faultless_files(exports: DataFrame, table_path: str) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count("*").alias("malformed"), F.min("line_no").alias("first_malformed_line_no"))
     )
-    table = write_table(valid_lines(exports.join(faults, "file_name", "left_anti")), table_path)
+    rejected = broadcast_if_small(faults.select("file_name"))
+    table = write_table(valid_lines(exports.join(rejected, "file_name", "left_anti")), table_path)
     return (
         _lines_per_file(exports, "line_count")
         .join(faults, "file_name", "left")

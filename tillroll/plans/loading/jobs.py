@@ -3,13 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import first_deliveries
 from tillroll.plans.loading import corrections, daily_sales, exports, monthly
 from tillroll.sinks import write_table
 from tillroll.sources import read_table
-from tillroll.storage.scratch import materialize, output_or_scratch
+from tillroll.storage.scratch import output_or_scratch
 
 
 def quarantine_malformed_lines(
@@ -47,13 +46,10 @@ def load_monthly_table(
 ) -> DataFrame:
     """Load the files delivered before a cutoff, then the rest, and show what the rest added."""
     lines = read_table(spark, data_dir, "export_lines")
-    is_early = F.col("delivered_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    early_files = materialize(lines.where(is_early).select("file_name").distinct())
     table = monthly.MonthlyTable(spark, output_or_scratch(spark, output_path))
-    table.load(lines.join(early_files, "file_name", "left_semi"))
+    table.load(lines, until=cutoff)
     table.load(lines)
-    early_loads = table.loaded_files().join(early_files, "file_name").agg(F.max("load_no"))
-    return monthly.monthly_summary(table.read(), after_load=early_loads.first()[0] or 0)
+    return table.summary_since(cutoff)
 
 
 def deduplicate_receipt_lines(

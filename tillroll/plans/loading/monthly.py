@@ -1,17 +1,20 @@
 """A typed table of sale lines, kept by month, to which every export file is added once.
 
     sale_month=<first day>/load_no=<n>/*.parquet
-    _files/load_no=<n>/      the names of the files in each load
+    _files/load_no=<n>/      the files of each load
     _planned/<n>, _done/<n>  how far each load has come
 
 A load fixes its list of files before it writes a line, and writes only folders of its own. A late
 file thus adds to an old month without rewriting it, and a stopped load can simply be done again.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import sale_month
+from tillroll.functions.dates import clock_time, sale_month
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.plans.loading.exports import valid_lines
 from tillroll.schema import SALE_LINE
 from tillroll.sinks import write_table
@@ -31,22 +34,20 @@ class MonthlyTable:
         """The number of the last complete load; 0 before the first."""
         return max(map(int, files.list_names(self._spark, f"{self._path}/_done")), default=0)
 
-    def load(self, exports: DataFrame) -> None:
+    def load(self, exports: DataFrame, until: datetime | None = None) -> None:
         """Add the valid lines of those files in ``exports`` whose name has not been loaded.
 
-        A load that was stopped is completed first, so its files have to be on offer again.
+        With ``until``, a file has to wait unless its delivery began before that time. A load that
+        was stopped is completed first, so its files have to be in ``exports`` again.
         """
+        delivered_at = F.min("delivered_at").alias("delivered_at")
         with Workspace() as space:
-            offered = space.store(exports.select("file_name").distinct())
-            load_no = self.last_load + 1
-            if files.exists(self._spark, f"{self._path}/_planned/{load_no}"):
-                missing = self._files_of(load_no).join(offered, "file_name", "left_anti").first()
-                if missing:
-                    raise ValueError(f"stopped load {load_no} needs {missing.file_name} again")
-                self._carry_out(load_no, exports)
-                load_no += 1
-            new = offered.join(self.loaded_files(), "file_name", "left_anti")
+            offered = space.store(exports.groupBy("file_name").agg(delivered_at))
+            self._complete_stopped_load(exports, offered)
+            due = offered.where(F.col("delivered_at") < clock_time(until)) if until else offered
+            new = due.join(self.loaded_files(), "file_name", "left_anti")
             if not new.isEmpty():
+                load_no = self.last_load + 1
                 write_table(new, f"{self._path}/_files/load_no={load_no}")
                 files.publish_record(self._spark, f"{self._path}/_planned/{load_no}")
                 self._carry_out(load_no, exports)
@@ -57,33 +58,52 @@ class MonthlyTable:
         return self._read(self._path, columns).where(F.col("load_no") <= self.last_load)
 
     def loaded_files(self) -> DataFrame:
-        """``file_name`` and ``load_no`` of every loaded file, even one without a valid line."""
-        listed = self._read(f"{self._path}/_files", "file_name string")
-        return listed.where(F.col("load_no") <= self.last_load)
+        """Every loaded file, even one without a valid line, with its delivery and ``load_no``."""
+        return self._listed_files().where(F.col("load_no") <= self.last_load)
 
-    def _files_of(self, load_no: int) -> DataFrame:
-        listed = self._read(f"{self._path}/_files", "file_name string")
-        return listed.where(F.col("load_no") == load_no)
+    def summary_since(self, until: datetime) -> DataFrame:
+        """Lines, units and takings per month and store.
+
+        ``added_lines`` are those that came after the load of the files up to ``until``.
+        """
+        early_files = self.loaded_files().where(F.col("delivered_at") < clock_time(until))
+        is_added = F.col("load_no") > F.zeroifnull(early_files.select(F.max("load_no")).scalar())
+        return (
+            self.read()
+            .withColumn("is_added", is_added)
+            .groupBy("sale_month", "location")
+            .agg(
+                F.count("*").alias("line_count"),
+                F.count_if("is_added").alias("added_lines"),
+                F.sum("quantity").alias("units"),
+                F.sum("line_total").alias("total_sales"),
+            )
+        )
+
+    def _complete_stopped_load(self, exports: DataFrame, offered: DataFrame) -> None:
+        load_no = self.last_load + 1
+        if files.exists(self._spark, f"{self._path}/_planned/{load_no}"):
+            missing = self._files_of(load_no).join(offered, "file_name", "left_anti").first()
+            if missing:
+                raise ValueError(f"stopped load {load_no} needs {missing.file_name} again")
+            self._carry_out(load_no, exports)
 
     def _carry_out(self, load_no: int, exports: DataFrame) -> None:
+        wanted = broadcast_if_small(self._files_of(load_no))
         (
-            valid_lines(exports.join(self._files_of(load_no), "file_name", "left_semi"))
+            valid_lines(exports.join(wanted, "file_name", "left_semi"))
             .select("*", sale_month(), F.lit(load_no).alias("load_no"))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self._path, mode="overwrite", partitionBy=["sale_month", "load_no"])
         )
         files.publish_record(self._spark, f"{self._path}/_done/{load_no}")
 
+    def _files_of(self, load_no: int) -> DataFrame:
+        return self._listed_files().where(F.col("load_no") == load_no).select("file_name")
+
+    def _listed_files(self) -> DataFrame:
+        return self._read(f"{self._path}/_files", "file_name string, delivered_at timestamp_ntz")
+
     def _read(self, path: str, columns: str) -> DataFrame:
         paths = [path] if files.exists(self._spark, path) else []
         return read_parquet(self._spark, f"{columns}, load_no int", paths)
-
-
-def monthly_summary(lines: DataFrame, after_load: int) -> DataFrame:
-    """Per month and store: lines, those added by loads after ``after_load``, units and takings."""
-    return lines.groupBy("sale_month", "location").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(F.col("load_no") > after_load).alias("added_lines"),
-        F.sum("quantity").alias("units"),
-        F.sum("line_total").alias("total_sales"),
-    )

@@ -9,7 +9,9 @@ from tillroll.defaults import NUTRITION_CATEGORIES
 from tillroll.functions.dates import sale_month
 from tillroll.functions.measures import in_categories, revenue, rounded_ratio, sum_or_zero
 from tillroll.operators import add_up, require
+from tillroll.operators.joins import fits_broadcast
 from tillroll.schema import RECEIPT_KEY
+from tillroll.storage.scratch import Workspace
 from tillroll.streaming.deliveries import DeliveryLog
 from tillroll.streaming.live_table import LiveTable
 
@@ -80,11 +82,16 @@ class LiveLargeReceipts(LiveTable):
             table.replace([], self._large_receipts(changes), batch_id)
             return
         dates = [date for (date,) in changes.select("sale_date").distinct().collect()]
-        on_dates = self._log.read().where(F.col("sale_date").isin(dates))
-        entries = on_dates.join(changes, key, "left_semi")
-        touched = table.partitions_of(changes)
-        unchanged = table.read(touched).join(changes, key, "left_anti")
-        table.replace(touched, unchanged.unionByName(self._large_receipts(entries)), batch_id)
+        entries = self._log.read().where(F.col("sale_date").isin(dates))
+        with Workspace() as space:
+            receipts = space.store(changes.select(*key).distinct())
+            touched = table.partitions_of(receipts)
+            unchanged = table.read(touched).join(receipts, key, "left_anti")
+            # A shuffle join would gather all lines of a receipt, so only sums ever enter one.
+            if fits_broadcast(receipts):
+                entries = entries.join(F.broadcast(receipts), key, "left_semi")
+            revised = self._large_receipts(entries).join(receipts, key, "left_semi")
+            table.replace(touched, unchanged.unionByName(revised), batch_id)
 
     def _large_receipts(self, entries: DataFrame) -> DataFrame:
         total = F.col("total_sales")

@@ -207,6 +207,7 @@ def _awkward_exports(rng: random.Random) -> list[dict]:
         marks = [("", ""), ("", ""), (BOM, ""), ("", "\r")]
         return [export_text(**_awkward_sale(rng)).join(rng.choice(marks)) for _ in range(count)]
 
+    # Damaged on purpose, in one made-up way each.
     damaged = [
         "",
         "\r",

@@ -1,16 +1,23 @@
-"""Broadcasting behind a check of size.
+"""Joining all sale lines with a smaller stored table, without shuffling them where possible.
 
-Spark broadcasts only tables of a few megabytes by itself. Where the other side of a join is all
-sale lines, a much larger one is still cheaper than the shuffle, so such tables are measured here.
+Spark broadcasts only tables of a few megabytes by itself. A much larger one is still cheaper than
+shuffling the lines, so the table is measured here and broadcast if it fits.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.measures import whole_quotient
+
 BROADCAST_BYTES = 200 * 2**20
 # What a row takes in a broadcast table beside its values, and what each value takes beside text.
 _ROW_BYTES = 40
 _VALUE_BYTES = 8
+# About how many ranges of keys a scan is given to skip by.
+_KEY_RANGES = 16
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -27,3 +34,19 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     In the shuffle join, adaptive execution splits the other side's hot keys among tasks.
     """
     return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+
+
+def with_keys_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose whole-number ``key`` occurs in a stored table.
+
+    The keys are also summed up as a few ranges. By them a Parquet scan skips the files that hold
+    none, so looking up recent lines does not read the whole history.
+    """
+    keys = stored.select(key)
+    first, last = keys.agg(F.min(key), F.max(key)).first()
+    if first is None:
+        return rows.limit(0)
+    width = (last - first) // _KEY_RANGES + 1
+    ranges = keys.groupBy(whole_quotient(key, width)).agg(F.min(key), F.max(key)).collect()
+    is_in_range = reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges))
+    return rows.where(is_in_range).join(broadcast_if_small(keys), key, "left_semi")

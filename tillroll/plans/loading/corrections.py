@@ -14,7 +14,7 @@ from tillroll.defaults import NUTRITION_CATEGORIES
 from tillroll.functions.dates import Period, period_start
 from tillroll.functions.measures import in_categories, ratio, sum_where
 from tillroll.operators import first_deliveries, require
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import broadcast_if_small, with_keys_in
 from tillroll.schema import SALE_COLUMNS, TABLES
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.storage.scratch import Workspace, materialize
@@ -64,7 +64,7 @@ class LineTable:
         )
         with Workspace() as space:
             offers = space.store(offers)
-            rivals = holders.join(_line_ids(offers), "line_id", "left_semi")
+            rivals = with_keys_in(holders, offers, "line_id")
             winners = space.store(offers.join(rivals, "line_id", "left").where(wins))
             # A correction may move its line, so the partition that it leaves is rewritten too.
             vacated = winners.where(F.col("holder").isNotNull()).select("holder.sale_date")

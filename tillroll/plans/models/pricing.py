@@ -11,6 +11,8 @@ from tillroll.storage.scratch import materialize
 
 # Below this sum of squared deviations in log price, a category's prices count as constant.
 _MIN_PRICE_VARIATION = 1e-6
+# How far a category's cannibalisation rate is taken to lie from the chain's, typically.
+_RATE_SPREAD = 0.25
 
 
 def elasticities(lines: DataFrame) -> DataFrame:
@@ -48,8 +50,9 @@ def cannibalisation(lines: DataFrame, min_discount: float = 0.08) -> DataFrame:
 
     If a cut only moves demand, the category's total stays flat; if it draws new demand, the total
     rises by the surplus. ``cannibalisation_rate``, from 0 to 1, is the part of the surplus that the
-    total does not show. One product has too few cuts to tell, so each category has one rate;
-    ``rate_error`` is its standard error. Both are null where cuts brought no surplus.
+    total does not show. One product has too few cuts to tell, so each category has one rate, which
+    leans on the chain's as far as its own evidence is weak. ``rate_error`` is its standard error.
+    Both are null where cuts brought no surplus.
     """
     days = materialize(_with_baseline(materialize(_product_periods(lines)), min_discount))
     products = (
@@ -64,7 +67,7 @@ def cannibalisation(lines: DataFrame, min_discount: float = 0.08) -> DataFrame:
         .withColumn("extra_units", F.col("units") - F.col("baseline_units"))
     )
     taken = F.greatest("extra_units", F.lit(0.0)) * F.col("cannibalisation_rate")
-    rated = products.join(_category_rates(days), "category_name")
+    rated = products.join(_pooled(materialize(_category_rates(days))), "category_name", "left")
     return rated.withColumn("cannibalised_units", taken)
 
 
@@ -98,7 +101,7 @@ def _with_baseline(days: DataFrame, min_discount: float) -> DataFrame:
 
 
 def _category_rates(days: DataFrame) -> DataFrame:
-    """Per category: ``cannibalisation_rate`` and ``rate_error``.
+    """Per category, from its own sales alone: a ``rate`` and its ``variance``.
 
     The category's daily units are regressed on the *pressure* of its cuts, baseline times discount.
     Regressing on the surplus itself would mistake a product's lucky day for new demand.
@@ -111,11 +114,30 @@ def _category_rates(days: DataFrame) -> DataFrame:
     pair = (F.col("units") / F.col("traffic"), F.col("pressure") / F.col("traffic"))
     slope, spread = F.regr_slope(*pair), F.regr_sxx(*pair)
     unexplained = F.greatest(F.regr_syy(*pair) - slope**2 * spread, F.lit(0.0))
-    slope_error = F.sqrt(ratio(unexplained, (F.count("*") - 2) * spread))
+    slope_variance = ratio(unexplained, (F.count("*") - 2) * spread)
     pressure_per_extra = ratio(F.sum("pressure"), F.sum("extra"))
-    is_estimable = (F.sum("extra") > 0) & (F.count("*") > 2) & slope.isNotNull()
-    rate = F.greatest(F.lit(0.0), F.least(F.lit(1.0), 1 - slope * pressure_per_extra))
-    return daily.groupBy("category_name").agg(
-        F.when(is_estimable, rate).alias("cannibalisation_rate"),
-        F.when(is_estimable, slope_error * pressure_per_extra).alias("rate_error"),
+    return (
+        daily.groupBy("category_name")
+        .agg(
+            F.when(F.sum("extra") > 0, 1 - slope * pressure_per_extra).alias("rate"),
+            (slope_variance * pressure_per_extra**2).alias("variance"),
+        )
+        .transform(require, "rate", "variance")
+    )
+
+
+def _pooled(rates: DataFrame) -> DataFrame:
+    """Pull each category's rate towards the mean of all, the more the less certain it is."""
+    weight = 1 / (F.col("variance") + _RATE_SPREAD**2)
+    chain = F.struct(
+        ratio(F.sum(weight * F.col("rate")), F.sum(weight)).alias("rate"),
+        ratio(F.lit(1), F.sum(weight)).alias("variance"),
+    )
+    trust = _RATE_SPREAD**2 * weight
+    rate = trust * F.col("rate") + (1 - trust) * F.col("chain.rate")
+    variance = trust * F.col("variance") + (1 - trust) ** 2 * F.col("chain.variance")
+    return rates.withColumn("chain", rates.select(chain).scalar()).select(
+        "category_name",
+        F.greatest(F.lit(0.0), F.least(F.lit(1.0), rate)).alias("cannibalisation_rate"),
+        F.sqrt(variance).alias("rate_error"),
     )

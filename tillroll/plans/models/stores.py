@@ -1,8 +1,10 @@
 """Stores that sell alike, and what each could learn from its peers."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ _MAX_CATEGORIES = 100_000
 
 
 def mix_clusters(
-    lines: DataFrame, clusters: int = 6, min_lines: int = 50, starts: int = 3, seed: int = 1
+    lines: DataFrame, clusters: int = 6, min_lines: int = 50, starts: int = 8, seed: int = 1
 ) -> DataFrame:
     """Group the stores with at least ``min_lines`` sales by their fraction of lines per category.
 
@@ -29,11 +31,7 @@ def mix_clusters(
     profiles = _profiles(lines, min_lines)
     features = profiles.withColumn("features", array_to_vector(F.col("profile")))
     if profiles.count() > 1:
-        fits = (
-            KMeans(k=clusters, seed=seed + start, maxIter=1000, tol=1e-9).fit(features)
-            for start in range(starts)
-        )
-        best = min(fits, key=lambda model: model.summary.trainingCost)
+        best = _tightest_fit(features, clusters, range(seed, seed + starts))
         members = best.transform(features)
         centres = [mean.tolist() for mean in best.clusterCenters()]
         centre = constant(centres, "array<array<double>>")[F.col("prediction")]
@@ -89,6 +87,18 @@ def recommend_assortment(
     )
 
 
+def _tightest_fit(features: DataFrame, clusters: int, seeds: Sequence[int]) -> KMeansModel:
+    """The best k-means fit. Each is a chain of small Spark jobs, so they run side by side."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=1000, tol=1e-9).fit(features)
+
+    with ThreadPoolExecutor(len(seeds)) as pool:
+        in_this_session = inheritable_thread_target(features.sparkSession)
+        fits = [pool.submit(in_this_session(fit), seed) for seed in seeds]
+    return min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)
+
+
 def _favourites(shelves: DataFrame, stores: DataFrame, current_days: int) -> DataFrame:
     """Each cluster's current products. ``position`` runs through one cluster after the other."""
     products = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.deliveries import earliest_per_line, first_deliveries
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import with_keys_in
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.storage.scratch import Workspace
 
@@ -41,12 +41,8 @@ class DeliveryLog:
 
     def _against_log(self, entries: DataFrame) -> DataFrame:
         """The entries that beat what is known of their line, and withdrawals of what they beat."""
-        first_id, last_id = entries.agg(F.min("line_id"), F.max("line_id")).first()
         withdrawals = (
-            self.read()
-            # The range lets the scan skip old batches by their Parquet statistics.
-            .where(F.col("line_id").between(first_id, last_id))
-            .join(broadcast_if_small(entries.select("line_id")), "line_id", "left_semi")
+            with_keys_in(self.read(), entries, "line_id")
             .transform(earliest_per_line)
             .withColumn("sign", F.lit(-1))
             .select("line_id", F.struct(*entries.columns).alias("withdrawal"))

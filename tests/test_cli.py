@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.made_up import DRINK, SNACK, TINY_EXPORT
@@ -47,6 +49,15 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == all_jobs().keys()
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in listed if f"`{name}`: {listed[name]}" not in readme] == []
+
+
+@pytest.mark.parametrize("command", [[], ["report"], ["run"], ["run", "abc_product_classes"]])
+def test_there_is_help_at_every_level(capsys, command):
+    with pytest.raises(SystemExit, match="0"):
+        main([*command, "--help"])
+    assert "usage: tillroll" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

@@ -108,7 +108,7 @@ def test_dropping_holds_whichever_columns_are_used(spark):
 )
 def test_failing_holds_whichever_rows_and_columns_are_used(spark, tmp_path, query):
     (tmp_path / "export.csv").write_text(f"{export_text()}\n{export_text(quantity='x')}\n", "utf-8")
-    with pytest.raises(Exception, match=r"malformed sale line \(bad_measure\)"):
+    with pytest.raises(Exception, match=r"malformed sale line \(bad_measure\).*export\.csv"):
         query(read_pos(spark, str(tmp_path)))
 
 

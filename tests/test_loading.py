@@ -65,13 +65,13 @@ def stopped_before(record):
         yield
 
 
-@pytest.mark.parametrize("mark", ["_planned", "_done"])
+@pytest.mark.parametrize("mark", ["planned", "done"])
 def test_a_stopped_load_loses_and_repeats_nothing(spark, table, tmp_path, mark):
     monthly = MonthlyTable(spark, str(tmp_path))
     with stopped_before(f"/{mark}/"):
         monthly.load(table("export_lines", FIRST_FILE))
     assert monthly.read().count() == 0
-    if mark == "_done":
+    if mark == "done":
         with pytest.raises(ValueError, match="needs first again"):
             monthly.load(table("export_lines", LATE_FILE))
     monthly.load(table("export_lines", FIRST_FILE + LATE_FILE))
@@ -128,7 +128,7 @@ def test_a_second_run_into_the_same_folder_gives_the_same_result(spark, awkward_
 @pytest.mark.parametrize(
     ("job", "last_record"),
     [
-        (jobs.load_monthly_table, "/_done/2"),
+        (jobs.load_monthly_table, "/done/2"),
         (jobs.refresh_daily_sales, "02.json"),
         (jobs.merge_line_corrections, "02.json"),
     ],

@@ -171,7 +171,7 @@ def stopped_run(spark, export, out, monkeypatch):
 
 
 def test_a_stopped_run_is_completed_without_redoing_finished_steps(spark, stopped_run, out):
-    finished = [*out.glob("_day_totals/part-*"), *out.glob("rice_ball_units/part-*")]
+    finished = [*out.glob("_input/day_totals/part-*"), *out.glob("rice_ball_units/part-*")]
     assert not full_run.is_finished(spark, str(out))
     assert_rows(full_run.write_all_reports(spark, stopped_run, str(out)), TINY_CONTROL_TOTALS)
     assert full_run.is_finished(spark, str(out))

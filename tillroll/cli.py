@@ -85,9 +85,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_choice(choices: Any, name: str, function: Callable) -> argparse.ArgumentParser:
     """A subcommand for ``function``. Parameters with a default become options."""
-    summary = _summary(function)
     parser = choices.add_parser(
-        name, help=summary, description=summary, argument_default=argparse.SUPPRESS
+        name,
+        help=_summary(function).replace("%", "%%"),
+        description=inspect.getdoc(function),
+        argument_default=argparse.SUPPRESS,
     )
     for argument, parameter in inspect.signature(function).parameters.items():
         if argument in _ARGUMENTS:

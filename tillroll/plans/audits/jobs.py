@@ -9,22 +9,34 @@ from tillroll.sources import read_table
 
 
 def reconcile_revenue_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the stored line total and price times quantity disagree."""
+    """Account for the gap between charged totals and price times quantity.
+
+    Reports use both measures, so the gap per store and category explains why they do not agree.
+    """
     return amounts.revenue_differences(read_table(spark, data_dir, "receipt_lines"))
 
 
 def audit_legacy_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days whose legacy daily share was corrupted by 32-bit overflow."""
+    """List the store days on which the legacy share's 32-bit sums wrapped.
+
+    Old reports are meaningless for those days. A row has the true and the wrapped sums.
+    """
     return legacy.overflowed_days(valid_lines(read_table(spark, data_dir, "export_lines")))
 
 
 def measure_legacy_share_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the legacy daily share lay from the true one at each store."""
+    """Measure how far the legacy daily share lay from the true one at each store.
+
+    Squared prices distort it even on days without overflow.
+    """
     return legacy.share_errors(valid_lines(read_table(spark, data_dir, "export_lines")))
 
 
 def find_miskeyed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find well-formed export lines whose price is far from their category's usual one."""
+    """List export lines priced over ten times above or below their category's median.
+
+    Such lines pass validation, yet one of them can swamp a store's mean. Each comes with its place.
+    """
     lines = valid_lines(read_table(spark, data_dir, "export_lines"))
     return amounts.outlying_prices(
         lines.select("file_name", "line_no", "location", "category_name", "unit_price")
@@ -32,45 +44,71 @@ def find_miskeyed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find store days whose stored weekday or holiday flag contradicts the calendar."""
+    """Check the tills' weekday and holiday flag against the calendar.
+
+    Reports group by the stored values, so a wrong one splits a day. Only faulty store days are
+    listed.
+    """
     return timing.wrong_calendar_flags(
         read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "holiday_dates")
     )
 
 
 def find_missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of days for which a store has no data."""
+    """List the stretches of dates on which a store sent nothing.
+
+    They are either closures or lost data, and should not be read as days without demand.
+    """
     return timing.missing_trading_days(read_table(spark, data_dir, "receipt_lines"))
 
 
 def find_missing_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the store days whose receipt numbers show that some receipts never arrived."""
+    """List the store days with holes in their receipt numbers.
+
+    This shows losses that are too small to leave a whole day empty.
+    """
     return timing.missing_receipts(read_table(spark, data_dir, "receipt_lines"))
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each store's lines arrive, to decide when a day can be closed."""
+    """Give each store's typical and worst delay from sale to arrival.
+
+    It tells how long a day has to stay open before its figures are final.
+    """
     return timing.arrival_delays(read_table(spark, data_dir, "receipt_lines"))
 
 
 def find_near_miss_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the sales that category sets miss because of character width or stray spaces."""
+    """List category spellings that just fail to match a member of a set.
+
+    Matching is exact, so another character width or a stray space drops their sales from the set.
+    """
     return spelling.near_miss_categories(
         read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "category_sets")
     )
 
 
 def merge_phantom_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the takings per real store, folding in its misspelt twins."""
+    """Reunite each store with its misspelt twins and total their takings.
+
+    Exact grouping shows every spelling as a store. A row tells how much was booked under wrong
+    ones.
+    """
     return spelling.merged_locations(read_table(spark, data_dir, "receipt_lines"))
 
 
 def audit_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the barcodes that cannot be right, with how widely each was used."""
+    """List missing, misshapen and mistyped barcodes.
+
+    Their lines, stores and takings show which to fix first.
+    """
     return spelling.faulty_barcodes(read_table(spark, data_dir, "receipt_lines"))
 
 
 def profile_sale_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every sale column of the till feed."""
+    """Count nulls, blanks and distinct values in each column of the till feed.
+
+    With the extremes beside them, this is the first look before building on a column.
+    """
     lines = read_table(spark, data_dir, "receipt_lines")
     return profile.profile_columns(lines.select(*SALE_COLUMNS))

@@ -11,36 +11,57 @@ from tillroll.storage.scratch import output_or_scratch
 def build_receipt_table(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Write a table of receipts with their size, value and nutrition spend."""
+    """Write one row per receipt, with its lines, products, units and takings.
+
+    Questions about visits can then skip the lines. A redelivered line counts once.
+    """
     table = receipts.receipt_table(read_table(spark, data_dir, "receipt_lines"))
     return write_table(table, output_or_scratch(spark, output_path))
 
 
 def target_basket_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often receipts hold a nutrition product, and whether those are worth more."""
+    """Compare each store's receipts with and without a nutrition product.
+
+    It tells whether the range brings in shoppers who spend more overall.
+    """
     return receipts.basket_comparison(read_table(spark, data_dir, "receipt_lines"))
 
 
 def target_companion_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the categories bought together with nutrition products in each type of area."""
+    """Rate how strongly each other category goes with nutrition products, per area type.
+
+    Categories with a lift above 1 are candidates for the neighbouring shelf.
+    """
     return associations.companion_categories(read_table(spark, data_dir, "receipt_lines"))
 
 
 def frequent_category_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all combinations of categories that often stand on one receipt."""
+    """Mine the sets of categories that recur on receipts.
+
+    They describe typical shopping trips. Counts are exact, and a set may have any size.
+    """
     return associations.category_combinations(read_table(spark, data_dir, "receipt_lines"))
 
 
 def product_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of products that are bought together, with confidence and lift."""
+    """Rate the pairs of products that share at least five receipts.
+
+    Confidence in both directions and lift single out candidates for bundles.
+    """
     return associations.pair_rules(read_table(spark, data_dir, "receipt_lines"))
 
 
 def target_affinity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score products by how closely chains of joint purchases tie them to nutrition products."""
+    """Score every product's closeness to the nutrition range through shared receipts.
+
+    Unlike pair rules, the score also follows indirect links. The scores add up to 1.
+    """
     return associations.affinity_scores(read_table(spark, data_dir, "receipt_lines"))
 
 
 def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie each return to the latest sale it could undo, and expose returns without one."""
+    """Look up the sale behind each return.
+
+    A return without a like sale at that store in the last 30 days may be an error or a fraud.
+    """
     return returns.matched_returns(read_table(spark, data_dir, "receipt_lines"))

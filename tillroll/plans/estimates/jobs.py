@@ -12,25 +12,38 @@ from tillroll.storage.scratch import output_or_scratch
 def approx_category_set_reach(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Store receipt sketches per category and month, and estimate each set's reach from them."""
+    """Estimate each category set's receipts per month from stored sketches.
+
+    Distinct counts do not add up across categories, but sketches do, so new sets need no new scan.
+    """
     summaries = sketches.receipt_sketches(read_table(spark, data_dir, "receipt_lines"))
     stored = write_table(summaries, output_or_scratch(spark, output_path))
     return sketches.set_reach(stored, read_table(spark, data_dir, "category_sets"))
 
 
 def approx_receipt_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of receipt value at each store."""
+    """Estimate what a typical, a large and a very large receipt is worth at each store.
+
+    The median, 90th and 99th percentile help to set thresholds for offers and reviews.
+    """
     return sketches.receipt_value_quantiles(read_table(spark, data_dir, "receipt_lines"))
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each month's most often scanned products, with a stated error on their counts."""
+    """Estimate which products make up at least 0.5% of a month's lines.
+
+    A sketch per month stands in for counting every product, and is off by at most 0.05% of the
+    lines.
+    """
     return sketches.best_sellers(read_table(spark, data_dir, "receipt_lines"))
 
 
 def sample_receipts_by_location(
     spark: SparkSession, data_dir: str, output_path: str | None = None, seed: int = 1
 ) -> DataFrame:
-    """Write the lines of a repeatable tenth of each store's receipts, and list those receipts."""
+    """Write one receipt in ten from every store, with all its lines.
+
+    The sample serves audits and trial runs, and ``seed`` fixes it. Returns the chosen receipts.
+    """
     lines = samples.sample_receipts(read_table(spark, data_dir, "receipt_lines"), seed=seed)
     return receipt_totals(write_table(lines, output_or_scratch(spark, output_path)))

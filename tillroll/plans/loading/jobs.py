@@ -14,7 +14,10 @@ from tillroll.storage.scratch import output_or_scratch
 def quarantine_malformed_lines(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Load the valid export lines, and set the others aside with their place and the reason."""
+    """Split the export lines into a typed table and a quarantine.
+
+    Returns the quarantine, whose file name, line number and reason say what to repair and where.
+    """
     path = output_or_scratch(spark, output_path)
     lines = read_table(spark, data_dir, "export_lines")
     return exports.load_with_quarantine(lines, f"{path}/sale_lines", f"{path}/quarantine")
@@ -23,18 +26,27 @@ def quarantine_malformed_lines(
 def strict_file_load(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Load only the export files without a malformed line, and say where the others first fail."""
+    """Load an export file wholly or not at all.
+
+    For uses in which part of a file is worse than none. Returns a verdict on each file.
+    """
     lines = read_table(spark, data_dir, "export_lines")
     return exports.load_faultless_files(lines, output_or_scratch(spark, output_path))
 
 
 def find_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find export files that came again under another name and would be counted twice."""
+    """Spot export files whose content has already come under another name.
+
+    Reports would count such a file twice. Each file gets a row that names its original.
+    """
     return exports.repeated_files(read_table(spark, data_dir, "export_lines"))
 
 
 def find_redelivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find store days that several export files hold, and the takings that the later ones add."""
+    """Spot store days that more than one export file holds.
+
+    This catches a file that came again with small changes, and tells how much it inflates the day.
+    """
     return exports.redelivered_days(read_table(spark, data_dir, "export_lines"))
 
 
@@ -44,7 +56,11 @@ def load_monthly_table(
     output_path: str | None = None,
     cutoff: datetime = datetime(2024, 2, 1),
 ) -> DataFrame:
-    """Load the files delivered before a cutoff, then the rest, and show what the rest added."""
+    """Add export files to the monthly table, each name once.
+
+    The files whose delivery began before ``cutoff`` form one load and the rest another. Returns the
+    totals per month and store, with the number of lines that the later load brought.
+    """
     lines = read_table(spark, data_dir, "export_lines")
     table = monthly.MonthlyTable(spark, output_or_scratch(spark, output_path))
     table.load(lines, until=cutoff)
@@ -55,7 +71,10 @@ def load_monthly_table(
 def deduplicate_receipt_lines(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Reduce the till feed to the first delivery of each sale line."""
+    """Write the till feed with each sale line once, as first received.
+
+    Tills resend lines, which would inflate any sum. ``deliveries`` says how often each one came.
+    """
     lines = first_deliveries(read_table(spark, data_dir, "receipt_lines"))
     return write_table(lines, output_or_scratch(spark, output_path))
 
@@ -63,7 +82,10 @@ def deduplicate_receipt_lines(
 def merge_line_corrections(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Store the received sale lines and merge corrections, cancellations and missing lines in."""
+    """Keep the table of sale lines in step with the corrections.
+
+    The latest correction of a line replaces, adds or cancels it. Returns the lines that remain.
+    """
     table = corrections.LineTable(spark, output_or_scratch(spark, output_path))
     table.receive(read_table(spark, data_dir, "receipt_lines"))
     table.correct(read_table(spark, data_dir, "line_corrections"))
@@ -76,7 +98,11 @@ def refresh_daily_sales(
     output_path: str | None = None,
     cutoff: datetime = datetime(2024, 3, 1),
 ) -> DataFrame:
-    """Store daily nutrition revenue up to a cutoff, refresh it, and show the restated days."""
+    """Add newly received lines to the stored daily nutrition revenue.
+
+    The table is brought up to ``cutoff`` and then to the end of the feed. Each store day says
+    whether the second step added it, changed it or left it alone.
+    """
     feed = read_table(spark, data_dir, "receipt_lines")
     table = daily_sales.DailySalesTable(spark, output_or_scratch(spark, output_path))
     table.refresh(feed, until=cutoff)
@@ -85,7 +111,10 @@ def refresh_daily_sales(
 
 
 def restate_daily_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the store days whose takings change with the corrections, and their new share."""
+    """Show which published store days the corrections would alter.
+
+    A row gives total and nutrition takings before and after, and the share to publish instead.
+    """
     return corrections.restated_days(
         read_table(spark, data_dir, "receipt_lines"),
         read_table(spark, data_dir, "line_corrections"),

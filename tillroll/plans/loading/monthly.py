@@ -1,8 +1,8 @@
 """A typed table of sale lines, kept by month, to which every export file is added once.
 
     sale_month=<first day>/load_no=<n>/*.parquet
-    _files/load_no=<n>/      the files of each load
-    _planned/<n>, _done/<n>  how far each load has come
+    _loads/files/load_no=<n>/             the files of each load
+    _loads/planned/<n>, _loads/done/<n>   how far each load has come
 
 A load fixes its list of files before it writes a line, and writes only folders of its own. A late
 file thus adds to an old month without rewriting it, and a stopped load can simply be done again.
@@ -28,11 +28,12 @@ class MonthlyTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
+        self._loads = f"{path}/_loads"
 
     @property
     def last_load(self) -> int:
         """The number of the last complete load; 0 before the first."""
-        return max(map(int, files.list_names(self._spark, f"{self._path}/_done")), default=0)
+        return max(map(int, files.list_names(self._spark, f"{self._loads}/done")), default=0)
 
     def load(self, exports: DataFrame, until: datetime | None = None) -> None:
         """Add the valid lines of those files in ``exports`` whose name has not been loaded.
@@ -48,8 +49,8 @@ class MonthlyTable:
             new = due.join(self.loaded_files(), "file_name", "left_anti")
             if not new.isEmpty():
                 load_no = self.last_load + 1
-                write_table(new, f"{self._path}/_files/load_no={load_no}")
-                files.publish_record(self._spark, f"{self._path}/_planned/{load_no}")
+                write_table(new, f"{self._loads}/files/load_no={load_no}")
+                files.publish_record(self._spark, f"{self._loads}/planned/{load_no}")
                 self._carry_out(load_no, exports)
 
     def read(self) -> DataFrame:
@@ -82,7 +83,7 @@ class MonthlyTable:
 
     def _complete_stopped_load(self, exports: DataFrame, offered: DataFrame) -> None:
         load_no = self.last_load + 1
-        if files.exists(self._spark, f"{self._path}/_planned/{load_no}"):
+        if files.exists(self._spark, f"{self._loads}/planned/{load_no}"):
             missing = self._files_of(load_no).join(offered, "file_name", "left_anti").first()
             if missing:
                 raise ValueError(f"stopped load {load_no} needs {missing.file_name} again")
@@ -96,13 +97,13 @@ class MonthlyTable:
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self._path, mode="overwrite", partitionBy=["sale_month", "load_no"])
         )
-        files.publish_record(self._spark, f"{self._path}/_done/{load_no}")
+        files.publish_record(self._spark, f"{self._loads}/done/{load_no}")
 
     def _files_of(self, load_no: int) -> DataFrame:
         return self._listed_files().where(F.col("load_no") == load_no).select("file_name")
 
     def _listed_files(self) -> DataFrame:
-        return self._read(f"{self._path}/_files", "file_name string, delivered_at timestamp_ntz")
+        return self._read(f"{self._loads}/files", "file_name string, delivered_at timestamp_ntz")
 
     def _read(self, path: str, columns: str) -> DataFrame:
         paths = [path] if files.exists(self._spark, path) else []

@@ -7,43 +7,67 @@ from tillroll.sources import read_table
 
 
 def like_for_like_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each store day an expected volume that openings and closures do not bias."""
+    """Hold each store day's units against what the store and the date lead one to expect.
+
+    Chain totals move when stores open or close; this measure does not.
+    """
     return demand.like_for_like(read_table(spark, data_dir, "receipt_lines"))
 
 
 def forecast_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each store's daily nutrition revenue, tested on the last two weeks."""
+    """Backtest a two-week forecast of each store's daily nutrition revenue.
+
+    The last 14 dates are held out. The actual figure and the store's plain mean stand beside it.
+    """
     return demand.backtest_forecast(
         read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "holiday_dates")
     )
 
 
 def target_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict from place, time and buyer flags whether a visit includes a nutrition product."""
+    """Score the last four weeks' visits by their chance of a nutrition purchase.
+
+    The model sees only store, time and buyer, so it could choose offers before anything is scanned.
+    """
     return propensity.purchase_propensity(read_table(spark, data_dir, "receipt_lines"))
 
 
 def cluster_locations_by_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group stores by what they sell, as an alternative to their named area types."""
+    """Cluster the stores into at most six groups with a like mix of categories.
+
+    A store's name says where it lies; its mix says how it is really used.
+    """
     return stores.mix_clusters(read_table(spark, data_dir, "receipt_lines"))
 
 
 def recommend_store_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend nutrition products that a store lacks and that stores like it sell well."""
+    """Suggest five nutrition products for each store to add.
+
+    They are the current best sellers of its cluster that it has never sold.
+    """
     lines = read_table(spark, data_dir, "receipt_lines")
     return stores.recommend_assortment(lines, stores.mix_clusters(lines))
 
 
 def price_elasticity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how strongly each category's weekly units respond to changes in price."""
+    """Fit each category's price elasticity from its products' weekly sales.
+
+    Below -1, a price cut raises revenue.
+    """
     return pricing.elasticities(read_table(spark, data_dir, "receipt_lines"))
 
 
 def price_cut_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how much of a reduced product's extra sales its category's other products lose."""
+    """Split a reduced product's extra units into new demand and its neighbours' loss.
+
+    A cut that only moves sales within the category gives margin away for nothing.
+    """
     return pricing.cannibalisation(read_table(spark, data_dir, "receipt_lines"))
 
 
 def classify_item_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a category from the name for products without one, tested on new products."""
+    """Guess the category of uncategorised and new products from their names.
+
+    Sales without a category escape every category report. New names also show how well it guesses.
+    """
     return naming.suggest_categories(read_table(spark, data_dir, "receipt_lines"))

@@ -11,64 +11,100 @@ from tillroll.storage.scratch import output_or_scratch
 def build_product_master(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Write a product table with each barcode's current name, maker and category."""
+    """Write the product table that the sale lines imply.
+
+    The chain has no other catalogue. Each barcode gets its latest name, maker and category.
+    """
     products = catalogue.product_master(read_table(spark, data_dir, "receipt_lines"))
     return write_table(products, output_or_scratch(spark, output_path))
 
 
 def link_product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow products through renamings and new barcodes, and total their units as one."""
+    """Group the barcodes that are one product through relaunches.
+
+    A relaunch changes the name or the barcode and would otherwise cut a product's history in two.
+    """
     return catalogue.product_families(read_table(spark, data_dir, "receipt_lines"))
 
 
 def weighted_price_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare makers by their quantity-weighted mean price within each category."""
+    """Give each maker's mean price per unit within each category.
+
+    It shows who sells at a premium and who on volume.
+    """
     return prices.price_by_maker(read_table(spark, data_dir, "receipt_lines"))
 
 
 def weighted_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact price quartiles behind each store's mean, per nutrition category."""
+    """Give the quartiles of price per unit for each store and nutrition category.
+
+    They are exact, and unlike the mean they are not moved by a few dear products.
+    """
     return prices.price_quartiles(read_table(spark, data_dir, "receipt_lines"))
 
 
 def build_price_history(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Write each product's price periods at each store, rebuilt from what was sold."""
+    """Write the periods during which each store held each price of a product.
+
+    No price list is kept, so the periods are read from the sales. They never overlap.
+    """
     periods = prices.price_history(read_table(spark, data_dir, "receipt_lines"))
     return write_table(periods, output_or_scratch(spark, output_path))
 
 
 def price_and_mix_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether a store charges more for nutrition products or sells dearer ones."""
+    """Split each store's mean nutrition price into a price index and a mix index.
+
+    A high mean calls for different action if it comes from mark-ups than from dearer products.
+    """
     return prices.price_and_mix(read_table(spark, data_dir, "receipt_lines"))
 
 
 def markdowns_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which categories and at which hours revenue is given up to markdowns."""
+    """Show in which categories and at which hours revenue is given up to markdowns.
+
+    Heavy evening markdowns on fresh food point to orders that are too large.
+    """
     return prices.markdowns(read_table(spark, data_dir, "receipt_lines"))
 
 
 def top_target_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each store's ten best-selling nutrition products."""
+    """Rank each store's top ten nutrition products by revenue.
+
+    These are the ones that the store can least afford to run out of.
+    """
     return rankings.top_items(read_table(spark, data_dir, "receipt_lines"))
 
 
 def abc_product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class all products as A, B or C by their cumulative share of the chain's takings."""
+    """Sort the range into the products that bring 80%, the next 15% and the rest of takings.
+
+    The classes A, B and C say how closely a product's stock deserves to be watched.
+    """
     return rankings.abc_classes(read_table(spark, data_dir, "receipt_lines"))
 
 
 def maker_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which maker leads each category in each month, and how much rests on a few."""
+    """Measure each category's monthly dependence on its largest makers.
+
+    A row names the leader and gives the Herfindahl index, as a sign of supply risk.
+    """
     return rankings.maker_concentration(read_table(spark, data_dir, "receipt_lines"))
 
 
 def suspected_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find spells in which an open store sold none of a product for suspiciously long."""
+    """Flag pauses in a product's sales that suggest an empty shelf.
+
+    Only days on which the store traded count, and slow sellers are allowed longer pauses.
+    """
     return availability.silent_spells(read_table(spark, data_dir, "receipt_lines"))
 
 
 def rice_ball_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the rice balls that last each store on nine days in ten, for every weekday."""
+    """Give the rice balls that last each store on nine days in ten, per weekday.
+
+    They keep for a day, so the order has to balance waste against empty shelves.
+    """
     return availability.stock_levels(read_table(spark, data_dir, "receipt_lines"))

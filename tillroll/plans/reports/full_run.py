@@ -4,8 +4,8 @@ The output folder gets one folder per report, and two for bookkeeping::
 
     rice_ball_units/  average_unit_price/  total_sales/  daily_weekday_share/
     daily_sales/label=<label>/
-    _day_totals/      the input, condensed to a few rows per store day
-    _runs/<number>/   which steps of each run are complete
+    _input/day_totals/   the input, condensed to a few rows per store day
+    _runs/<number>/      which steps of each run are complete
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -22,7 +22,7 @@ from tillroll.sinks import write_report, write_table
 from tillroll.sources.export_text import OnMalformed, read_pos, read_text_lines
 from tillroll.storage import files
 
-_DAY_TOTALS = "_day_totals"
+_DAY_TOTALS = "_input/day_totals"
 _DAILY_SALES = "daily_sales"
 
 

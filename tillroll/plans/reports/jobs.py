@@ -20,7 +20,10 @@ from tillroll.storage.scratch import Workspace, output_or_scratch, scratch_folde
 def rice_ball_units_report(
     spark: SparkSession, data_dir: str, output_path: str | None = None, **settings: Any
 ) -> DataFrame:
-    """Count the rice balls sold."""
+    """Write the chain's total of rice-ball units.
+
+    It sums quantities, so returns subtract. There is one row, or none without a rice-ball line.
+    """
     rows = _replay(from_files.write_category_units, spark, data_dir, output_path, settings)
     return with_report_line(rows, layouts.CATEGORY_UNITS)
 
@@ -28,7 +31,10 @@ def rice_ball_units_report(
 def rice_ball_units_by_item_report(
     spark: SparkSession, data_dir: str, output_path: str | None = None, **settings: Any
 ) -> DataFrame:
-    """Count the rice balls sold per product."""
+    """Write the rice-ball units of each product name.
+
+    The rows add up to the chain's total and show which fillings carry it.
+    """
     rows = _replay(from_files.write_category_units_by_item, spark, data_dir, output_path, settings)
     return with_report_line(rows, layouts.UNITS_BY_ITEM)
 
@@ -36,7 +42,10 @@ def rice_ball_units_by_item_report(
 def average_unit_price_report(
     spark: SparkSession, data_dir: str, output_path: str | None = None, **settings: Any
 ) -> DataFrame:
-    """Report each store's quantity-weighted mean price of nutrition products."""
+    """Write what one unit of a nutrition product costs on average at each store.
+
+    A store without a nutrition line has no row; one whose units cancel out has no price.
+    """
     rows = _replay(from_files.write_average_unit_price, spark, data_dir, output_path, settings)
     return with_report_line(rows, layouts.AVERAGE_PRICE)
 
@@ -44,7 +53,10 @@ def average_unit_price_report(
 def daily_sales_report(
     spark: SparkSession, data_dir: str, output_path: str | None = None, **settings: Any
 ) -> DataFrame:
-    """Report the daily nutrition revenue of one store."""
+    """Write one store's nutrition revenue day by day.
+
+    Each line carries the weekday and holiday flag, so that the weekly rhythm can be read off.
+    """
     rows = _replay(from_files.write_daily_sales, spark, data_dir, output_path, settings)
     return with_report_line(rows, layouts.DAILY_SALES)
 
@@ -52,7 +64,10 @@ def daily_sales_report(
 def daily_sales_by_location_report(
     spark: SparkSession, data_dir: str, output_path: str | None = None, **settings: Any
 ) -> DataFrame:
-    """Report the daily nutrition revenue of the labelled stores, into one folder each."""
+    """Write the daily nutrition revenue of several stores, a folder for each.
+
+    One scan serves all stores, and each store can be handed its own folder.
+    """
     rows = _replay(from_files.write_daily_sales_by_location, spark, data_dir, output_path, settings)
     return with_report_line(rows, layouts.DAILY_SALES)
 
@@ -60,7 +75,10 @@ def daily_sales_by_location_report(
 def total_sales_by_location_report(
     spark: SparkSession, data_dir: str, output_path: str | None = None, **settings: Any
 ) -> DataFrame:
-    """Report each store's takings over all categories."""
+    """Write what each store took in, over all categories.
+
+    It sums what was charged, so it is the figure to hold against the tills' cash.
+    """
     rows = _replay(from_files.write_total_sales_by_location, spark, data_dir, output_path, settings)
     return with_report_line(rows, layouts.TOTAL_SALES)
 
@@ -68,33 +86,48 @@ def total_sales_by_location_report(
 def sales_share_by_location_report(
     spark: SparkSession, data_dir: str, output_path: str | None = None, **settings: Any
 ) -> DataFrame:
-    """Report the nutrition share of each store's takings."""
+    """Write how much of each store's takings came from nutrition products.
+
+    A share makes large and small stores comparable. Both sums stand beside it.
+    """
     return _replay(from_files.write_sales_share_by_location, spark, data_dir, output_path, settings)
 
 
 def daily_weekday_share_report(
     spark: SparkSession, data_dir: str, output_path: str | None = None, **settings: Any
 ) -> DataFrame:
-    """Report the nutrition share of each store day beside the share of its weekday."""
+    """Write each store day's nutrition share next to what is usual for its weekday.
+
+    The weekday's share is pooled over all its days at that store, and is the yardstick for the day.
+    """
     return _replay(from_files.write_daily_weekday_share, spark, data_dir, output_path, settings)
 
 
 def daily_weekday_share_as_coded_report(
     spark: SparkSession, data_dir: str, output_path: str | None = None, **settings: Any
 ) -> DataFrame:
-    """Report the legacy daily share, with squared prices and 32-bit wrap, for comparisons."""
+    """Write the daily share as legacy reports computed it, faults included.
+
+    Prices count squared and sums wrap at 32 bits. Use it only to match new output against old.
+    """
     return daily_weekday_share_report(spark, data_dir, output_path, as_coded=True, **settings)
 
 
 def all_reports_run(
     spark: SparkSession, data_dir: str, output_path: str | None = None, **settings: Any
 ) -> DataFrame:
-    """Write the five regular reports from one scan and return their control totals."""
+    """Write the five regular reports from one scan, resuming a stopped run.
+
+    Returns a line count and a control total for each report and label, read back from the files.
+    """
     return _replay(full_run.write_all_reports, spark, data_dir, output_path, settings)
 
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the export files into typed sale lines, without the malformed ones."""
+    """Parse the export files into typed sale lines.
+
+    This is what every report starts from: one row per valid line, repeats included.
+    """
     return read_pos(spark, _restore(spark, data_dir, scratch_folder(spark, "exports").path), "drop")
 
 

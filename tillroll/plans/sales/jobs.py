@@ -10,7 +10,10 @@ from tillroll.storage.scratch import output_or_scratch
 
 
 def enrich_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every sale line its revenue, nutrition mark and weekday label."""
+    """Add revenue, a nutrition mark and the weekday's label to every sale line.
+
+    No row is dropped, so ad-hoc queries can start here and share the reports' definitions.
+    """
     kept = ["line_id", "location", "sale_date", "weekday", "category_name", "line_total"]
     return (
         read_table(spark, data_dir, "receipt_lines")
@@ -27,7 +30,10 @@ def extract_set_lines_by_label(
     output_path: str | None = None,
     set_name: str = "ready_meals",
 ) -> DataFrame:
-    """Write the sale lines of one category set into a folder for each labelled store."""
+    """Write each labelled store's lines in one category set to a folder of its own.
+
+    The lines are unchanged, for stores that want to work on their own data.
+    """
     lines = category_sets.labelled_set_lines(
         read_table(spark, data_dir, "receipt_lines").drop("received_at"),
         read_table(spark, data_dir, "category_sets"),
@@ -40,56 +46,86 @@ def extract_set_lines_by_label(
 
 
 def target_share_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which buyer groups spend most of their money on nutrition products at each store."""
+    """Break down each store's nutrition share of takings by buyer sex and age.
+
+    It shows whom the nutrition range serves. Missing flags form groups too, so that totals add up.
+    """
     return shares.share_by_buyer(read_table(spark, data_dir, "receipt_lines"))
 
 
 def hourly_target_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which hours nutrition products sell at each store, on holidays and other days."""
+    """Break down each store's nutrition share of revenue by hour and kind of day.
+
+    The share of the whole day stands beside each hour's, to time restocking and displays.
+    """
     return shares.share_by_hour(read_table(spark, data_dir, "receipt_lines"))
 
 
 def area_location_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each store's monthly nutrition share beside that of its type of area."""
+    """Compare each store's monthly nutrition share with that of its area type.
+
+    Stores in like surroundings are a fairer yardstick than the chain.
+    """
     return shares.share_beside_area(read_table(spark, data_dir, "receipt_lines"))
 
 
 def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give takings and nutrition share for the chain, area types, stores and store months."""
+    """Roll takings and nutrition share up from store months to the whole chain.
+
+    All four grains are in one result and add up to the same totals, ready for drilling down.
+    """
     return shares.subtotals(read_table(spark, data_dir, "receipt_lines"))
 
 
 def category_set_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give units, mean price and share of takings for every category set at every store."""
+    """Summarise every category set at every store.
+
+    Units, takings, share and mean price come from one scan. A set without sales there gets zeros.
+    """
     return category_sets.set_summary(
         read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "category_sets")
     )
 
 
 def daily_weekday_share_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the daily and the weekday revenue share of every category set at every store."""
+    """Work out the daily and weekday shares for all category sets at once.
+
+    It extends the standing share report beyond nutrition, with a row per set and store day.
+    """
     return category_sets.weekday_shares_by_set(
         read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "category_sets")
     )
 
 
 def holiday_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each store's mean daily nutrition revenue on holidays with that on other days."""
+    """Tell by what factor each store's nutrition revenue changes on holidays.
+
+    Sundays count as holidays. Orders ahead of a holiday can be scaled by the factor.
+    """
     return trends.holiday_uplift(
         read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "holiday_dates")
     )
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn daily nutrition revenue into a gapless series with a moving mean and a running total."""
+    """Give each store's daily nutrition revenue with a weekly mean and a month's total.
+
+    Dates without sales are filled with 0, so that the series can be charted as it is.
+    """
     return trends.daily_trend(read_table(spark, data_dir, "receipt_lines"))
 
 
 def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which categories grow or shrink from month to month at each store."""
+    """Compare each store's takings per category with the month before.
+
+    A category that did not sell in that very month has no growth figure.
+    """
     return trends.category_growth(read_table(spark, data_dir, "receipt_lines"))
 
 
 def unusual_share_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find days on which a store's nutrition share departs sharply from that weekday's."""
+    """Flag store days whose nutrition share is out of line for their weekday.
+
+    More than three standard deviations usually means a bulk order, an event or a keying error.
+    """
     return trends.unusual_days(read_table(spark, data_dir, "receipt_lines"))

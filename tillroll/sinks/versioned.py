@@ -41,7 +41,8 @@ class VersionedTable:
     """A table at ``path`` with one partition per value of the expression ``partition``.
 
     The values must be few, and dates or whole numbers. They are the unit of rewriting, so the cost
-    of a change follows the partitions that it touches.
+    of a change follows the partitions that it touches. The object sees the version that was current
+    when it was made, and its own changes.
     """
 
     def __init__(

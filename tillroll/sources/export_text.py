@@ -37,7 +37,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_pos(spark: SparkSession, path: str, on_malformed: OnMalformed = "fail") -> DataFrame:
     """The typed sale lines of an export file or folder; see ``parse_pos``."""
-    return parse_pos(read_text_lines(spark, path), on_malformed)
+    lines = read_text_lines(spark, path).select("_metadata.file_path", "value")
+    return parse_pos(lines, on_malformed)
 
 
 def parse_pos(
@@ -57,7 +58,8 @@ def parse_pos(
     is_valid = F.col("reason").isNull()
     if on_malformed == "drop":
         return inspected.where(is_valid).select(*keep, *SALE_COLUMNS)
-    error = F.raise_error(F.format_string("malformed sale line (%s): %s", "reason", text_column))
+    culprit = F.to_json(F.struct(*lines.columns))
+    error = F.raise_error(F.format_string("malformed sale line (%s): %s", "reason", culprit))
     line = F.when(is_valid, F.struct(*keep, *SALE_COLUMNS)).otherwise(error)
     return inspected.select(_once(line))
 

@@ -17,7 +17,10 @@ from tillroll.streaming.totals import LiveDailySales, LiveHourlyDemand, LiveWeek
 def stream_export_ingest(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Validate raw lines as they arrive, feeding a typed table and a quarantine exactly once."""
+    """Route arriving export lines to a typed table or a quarantine, each exactly once.
+
+    Returns, per file, how many lines went either way.
+    """
     path = output_or_scratch(spark, output_path)
     for query in start_ingest(stream_table(spark, data_dir, "export_lines"), path):
         query.awaitTermination()
@@ -27,7 +30,10 @@ def stream_export_ingest(
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Keep the daily nutrition revenue of all labelled stores current."""
+    """Follow the feed with the labelled stores' daily nutrition revenue.
+
+    A late line is added to the day of its sale, however long ago that was.
+    """
     labels = read_table(spark, data_dir, "location_labels")
     table = LiveDailySales(spark, output_or_scratch(spark, output_path), labels)
     return table.catch_up(stream_table(spark, data_dir, "receipt_lines"))
@@ -36,7 +42,10 @@ def stream_daily_sales(
 def stream_daily_weekday_share(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Keep the daily and weekday nutrition shares current."""
+    """Follow the feed with the nutrition share of every store day and weekday.
+
+    A new line moves its weekday's share, so earlier days of that weekday are rewritten too.
+    """
     table = LiveWeekdayShares(spark, output_or_scratch(spark, output_path))
     return table.catch_up(stream_table(spark, data_dir, "receipt_lines"))
 
@@ -44,7 +53,10 @@ def stream_daily_weekday_share(
 def stream_deduplicated_average_price(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Keep each store's mean nutrition price current, counting a redelivered line once."""
+    """Follow the feed with each store's mean nutrition price, free of redeliveries.
+
+    A line is recognised however long after its first delivery it comes again.
+    """
     table = LiveAveragePrices(spark, output_or_scratch(spark, output_path))
     return table.catch_up(stream_table(spark, data_dir, "receipt_lines"))
 
@@ -52,7 +64,10 @@ def stream_deduplicated_average_price(
 def stream_rice_ball_demand(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Track each store's rice-ball units over the past hour, every quarter of an hour."""
+    """Follow the feed with each store's rice-ball units in a sliding hour.
+
+    The hour moves on every 15 minutes, which shows a rush in time to refill the shelf.
+    """
     table = LiveHourlyDemand(spark, output_or_scratch(spark, output_path))
     return table.catch_up(stream_table(spark, data_dir, "receipt_lines"))
 
@@ -60,7 +75,10 @@ def stream_rice_ball_demand(
 def stream_trading_spells(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Track each store's unbroken spells of trading, so that silent tills stand out."""
+    """Follow the feed with each store's runs of sales and the silences between them.
+
+    A silence of over half an hour ends a run; a long one may be a till that is down.
+    """
     table = LiveTradingSpells(spark, output_or_scratch(spark, output_path))
     return table.catch_up(stream_table(spark, data_dir, "receipt_lines"))
 
@@ -68,6 +86,9 @@ def stream_trading_spells(
 def stream_large_receipts(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Keep a review list of unusually large sales and refunds."""
+    """Follow the feed with a list of very large sales and refunds to look into.
+
+    A receipt leaves the list again if lines that arrive later bring it back within the limits.
+    """
     table = LiveLargeReceipts(spark, output_or_scratch(spark, output_path))
     return table.catch_up(stream_table(spark, data_dir, "receipt_lines"))

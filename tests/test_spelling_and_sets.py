@@ -3,11 +3,13 @@
 import unicodedata
 from collections import defaultdict
 
-from tests.comparing import assert_matches_sql, assert_rows
+import pytest
+
+from tests.comparing import assert_matches_sql, assert_rows, physical_plan
 from tests.made_up import BOM, awkward_tables, sale
 from tillroll.plans.audits import jobs, spelling
 from tillroll.plans.sales import category_sets
-from tillroll.plans.sales.jobs import category_set_summary
+from tillroll.plans.sales.jobs import category_set_summary, daily_weekday_share_by_set
 from tillroll.sql_statements import sql_for
 
 
@@ -51,7 +53,11 @@ def test_phantom_stores_are_folded_into_the_real_one(table):
     )
 
 
-def test_a_list_of_sets_too_long_for_the_plan_is_joined_in_blocks(spark, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("job", [category_set_summary, daily_weekday_share_by_set])
+@pytest.mark.parametrize("limit", ["_FEW_SETS", "_FEW_MEMBERS"])
+def test_sets_too_many_for_the_plan_are_joined(spark, awkward_dir, monkeypatch, limit, job):
+    monkeypatch.setattr(category_sets, limit, 3)
     monkeypatch.setattr(category_sets, "_SETS_PER_BLOCK", 2)
-    summary = category_set_summary(spark, awkward_dir)
-    assert_matches_sql(summary, sql_for(category_set_summary), awkward_dir)
+    result = job(spark, awkward_dir)
+    assert "Join" in physical_plan(result)
+    assert_matches_sql(result, sql_for(job), awkward_dir)

@@ -86,6 +86,7 @@ def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
         .where(F.col("baskets") >= min_shared)
     )
     entries = baskets.long.join(items, "item", "left_semi")
+    # Spark applies the limit on the rank before the shuffle too, so a common item is harmless.
     longest_first = Window.partitionBy("item").orderBy(F.desc("length"), "basket")
     set_aside = (
         entries.withColumn("rank", F.row_number().over(longest_first))

@@ -51,7 +51,8 @@ def category_combinations(
 ) -> DataFrame:
     """All sets of categories that stand on ``min_receipts`` and on ``min_support`` of all receipts.
 
-    Parallel FP-growth finds them without listing the subsets of any receipt.
+    Parallel FP-growth finds them without listing the subsets of any receipt. However long a receipt
+    is, the chain's list of categories bounds what is gathered for it.
     """
     baskets = (
         purchases(lines)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillroll.defaults import NUTRITION_CATEGORIES
 from tillroll.functions.dates import sale_month
-from tillroll.functions.measures import in_categories, revenue, rounded_ratio, sum_or_zero
+from tillroll.functions.measures import in_categories, revenue, rounded_ratio
 from tillroll.operators import add_up, require
 from tillroll.operators.joins import fits_broadcast
+from tillroll.plans.baskets.receipts import receipt_totals
 from tillroll.schema import RECEIPT_KEY
 from tillroll.storage.scratch import Workspace
 from tillroll.streaming.deliveries import DeliveryLog
@@ -79,39 +80,25 @@ class LiveLargeReceipts(LiveTable):
             return
         changes = require(self._log.record(batch, batch_id), *key)
         if table.position is None:
+            # The first batch withdraws nothing and holds all the lines so far.
             table.replace([], self._large_receipts(changes), batch_id)
             return
         dates = [date for (date,) in changes.select("sale_date").distinct().collect()]
-        entries = self._log.read().where(F.col("sale_date").isin(dates))
+        lines = self._log.counted(F.col("sale_date").isin(dates))
         with Workspace() as space:
             receipts = space.store(changes.select(*key).distinct())
             touched = table.partitions_of(receipts)
             unchanged = table.read(touched).join(receipts, key, "left_anti")
             # A shuffle join would gather all lines of a receipt, so only sums ever enter one.
             if fits_broadcast(receipts):
-                entries = entries.join(F.broadcast(receipts), key, "left_semi")
-            revised = self._large_receipts(entries).join(receipts, key, "left_semi")
+                lines = lines.join(F.broadcast(receipts), key, "left_semi")
+            revised = self._large_receipts(lines).join(receipts, key, "left_semi")
             table.replace(touched, unchanged.unionByName(revised), batch_id)
 
-    def _large_receipts(self, entries: DataFrame) -> DataFrame:
+    def _large_receipts(self, lines: DataFrame) -> DataFrame:
         total = F.col("total_sales")
         kind = F.when(total >= self._large_sale, "large_sale").when(
             total <= self._large_refund, "large_refund"
         )
-        return (
-            # Summing per arrival first lets a withdrawn delivery cancel out, its time included.
-            entries.groupBy(*RECEIPT_KEY, "received_at")
-            .agg(
-                F.sum("sign").alias("lines"),
-                sum_or_zero(F.col("sign") * F.col("line_total")).alias("sales"),
-            )
-            .where(F.col("lines") > 0)
-            .groupBy(*RECEIPT_KEY)
-            .agg(
-                F.sum("lines").alias("line_count"),
-                F.sum("sales").alias("total_sales"),
-                F.max("received_at").alias("completed_at"),
-            )
-            .withColumn("kind", kind)
-            .where(F.col("kind").isNotNull())
-        )
+        receipts = receipt_totals(lines, F.max("received_at").alias("completed_at"))
+        return require(receipts.withColumn("kind", kind), "kind")

@@ -1,10 +1,10 @@
 """Recognising redelivered lines across micro-batches and restarts, however far apart they come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.deliveries import earliest_per_line, first_deliveries
-from tillroll.operators.joins import with_keys_in
+from tillroll.operators.joins import broadcast_if_small, with_keys_in
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.storage.scratch import Workspace
 
@@ -35,14 +35,17 @@ class DeliveryLog:
                 self._table.replace([], entries, batch_id)
         return self._table.read([str(batch_id)])
 
-    def read(self) -> DataFrame:
-        """All signed rows."""
-        return self._table.read()
+    def counted(self, condition: Column) -> DataFrame:
+        """The deliveries that count now and meet a condition on their details: one per line."""
+        entries = self._table.read().where(condition)
+        delivery = ["line_id", "received_at"]
+        withdrawn = broadcast_if_small(entries.where(F.col("sign") < 0).select(delivery))
+        return entries.join(withdrawn, delivery, "left_anti")
 
     def _against_log(self, entries: DataFrame) -> DataFrame:
         """The entries that beat what is known of their line, and withdrawals of what they beat."""
         withdrawals = (
-            with_keys_in(self.read(), entries, "line_id")
+            with_keys_in(self._table.read(), entries, "line_id")
             .transform(earliest_per_line)
             .withColumn("sign", F.lit(-1))
             .select("line_id", F.struct(*entries.columns).alias("withdrawal"))

@@ -23,6 +23,19 @@ def test_a_report_takes_its_stores_and_categories_as_options(spark, export, tmp_
     assert part.read_text("utf-8") == "2003/01/08 (水)\t\tオフィス街1\t1000\n"
 
 
+def test_reports_are_compared_whatever_their_order_and_files(spark, export, tmp_path, capsys):
+    old, new = tmp_path / "old", tmp_path / "new"
+    main(["report", "units-by-item", export, str(new)])
+    old.mkdir()
+    (old / "part-0").write_text("item-h\t3\n")
+    (old / "part-1").write_text("item-a\t2\n")
+    main(["compare", str(old), str(new)])
+    (old / "part-1").write_text("item-a\t777\n")
+    with pytest.raises(SystemExit, match="2 lines differ"):
+        main(["compare", str(old), str(new)])
+    assert "777" in capsys.readouterr().out
+
+
 def test_archived_files_feed_the_jobs(spark, export, tmp_path):
     tables, loaded, result = (str(tmp_path / name) for name in ("tables", "loaded", "result"))
     main(["archive", export, tables])

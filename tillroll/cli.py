@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tillroll.catalog import all_jobs
 from tillroll.plans.reports import from_files, full_run
+from tillroll.plans.reports.differences import report_differences
 from tillroll.schema import TABLES
 from tillroll.sinks import write_table
 from tillroll.sinks.versioned import superseded_folders
@@ -41,6 +42,8 @@ _ARGUMENTS = {
     "input_path": {"help": "an export file, or a folder of them"},
     "data_dir": {"help": "the folder of tables"},
     "output_path": {"help": "the folder in which the report or table is kept"},
+    "old_path": {"help": "the folder of the report to compare with"},
+    "new_path": {"help": "the folder of the report to check"},
     "table": {"help": "the folder of a table that is updated in place"},
     "category": {"help": "the category whose units are counted (default: rice balls)"},
     "categories": {"nargs": "+", "help": "the target categories (default: nutrition products)"},
@@ -78,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
             "--result-path", help="write the result there as Parquet instead of showing it"
         )
     add_command("jobs", _list_jobs)
+    add_command("compare", _compare)
     add_command("archive", _archive)
     add_command("superseded", _list_superseded)
     return parser
@@ -127,6 +131,14 @@ def _list_jobs() -> None:
         print(f"{name:37}{_summary(job)}")
 
 
+def _compare(old_path: str, new_path: str) -> None:
+    """Show the first lines in which two reports differ, and fail if there are any."""
+    differences = report_differences(_session("compare"), old_path, new_path)
+    if count := differences.count():
+        differences.orderBy("report_line").show(truncate=False)
+        raise SystemExit(f"{count} lines differ")
+
+
 def _archive(input_path: str, data_dir: str) -> None:
     """Store export files, with file names and line numbers, as the table export_lines."""
     spark, path = _session("archive"), table_path(data_dir, "export_lines")

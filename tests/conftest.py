@@ -41,6 +41,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
 
 
+@pytest.fixture(params=["shared", "awkward"])
+def small_dir(request: pytest.FixtureRequest, data_dir: Callable, awkward_dir: str) -> str:
+    """The smallest shared tables, and then the awkward ones."""
+    return data_dir("sf0.001") if request.param == "shared" else awkward_dir
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables without a row."""

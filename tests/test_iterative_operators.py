@@ -70,8 +70,8 @@ def test_pagerank_with_long_baskets_a_lone_pair_and_an_unreachable_part(spark):
     assert [row.score for row in scores if row.item in "uvwxyz"] == [0.0] * 6
 
 
-def test_affinity_scores_solve_their_equations_on_the_shared_tables(spark, data_dir):
-    bought = connect(data_dir("sf0.001")).execute(
+def test_affinity_scores_solve_their_equations(spark, small_dir):
+    bought = connect(small_dir).execute(
         """SELECT location, sale_date, receipt_id, jan_code, category_name
         FROM receipt_lines WHERE quantity > 0 AND jan_code <> ''"""
     )
@@ -80,7 +80,7 @@ def test_affinity_scores_solve_their_equations_on_the_shared_tables(spark, data_
         if None not in receipt:
             baskets[tuple(receipt)].add(code)
             seeds |= {code} if category in NUTRITION_CATEGORIES else set()
-    scores = target_affinity_scores(spark, data_dir("sf0.001"))
+    scores = target_affinity_scores(spark, small_dir)
     assert_rows(scores, solved_pagerank(baskets.values(), seeds))
 
 
@@ -115,8 +115,8 @@ def test_raking_recovers_exact_products_from_barely_overlapping_series(spark):
     assert_rows(fitted, [(*cell, float(cell[2])) for cell in cells])
 
 
-def test_expected_units_are_products_with_the_sums_of_the_actual_ones(spark, data_dir):
-    rows = like_for_like_baseline(spark, data_dir("sf0.001")).collect()
+def test_expected_units_are_products_with_the_sums_of_the_actual_ones(spark, small_dir):
+    rows = like_for_like_baseline(spark, small_dir).collect()
     assert_same_margins(rows)
     assert all(row.performance == pytest.approx(row.units / row.expected_units) for row in rows)
     factors = sorted({str(value) for row in rows for value in row[:2]})

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, connect
-from tests.made_up import DRINK, RICE_BALL, sale
+from tests.made_up import DRINK, RICE_BALL, SNACK, sale
 from tillroll.operators import filter_categories
 from tillroll.plans.models import demand, jobs, naming, pricing, propensity, stores
 from tillroll.sources import read_table
@@ -81,16 +81,19 @@ def test_propensity_with_no_or_one_sided_history(table):
     assert_rows(scored.select("has_target", "probability"), [(True, 0.0)])
 
 
-@pytest.mark.parametrize(("scale", "limit"), [("sf0.001", 0.6), ("sf0.1", 0.3)])
-def test_clusters_are_tight_and_every_store_is_in_the_nearest(spark, data_dir, scale, limit):
-    counted = connect(data_dir(scale)).execute(
+@pytest.mark.parametrize(("scale", "limit"), [("sf0.001", 0.6), ("sf0.1", 0.3), (None, 0.3)])
+def test_clusters_are_tight_and_every_store_is_in_the_nearest(
+    spark, data_dir, awkward_dir, scale, limit
+):
+    folder = data_dir(scale) if scale else awkward_dir
+    counted = connect(folder).execute(
         """SELECT location, category_name, count(*) AS lines FROM receipt_lines
         WHERE quantity > 0 AND location IS NOT NULL AND category_name IS NOT NULL GROUP BY ALL"""
     )
     counts = counted.df().pivot(index="location", columns="category_name", values="lines").fillna(0)
     counts = counts[counts.sum(axis=1) >= 50]
     profiles = counts.div(counts.sum(axis=1), axis=0)
-    found = jobs.cluster_locations_by_mix(spark, data_dir(scale)).toPandas()
+    found = jobs.cluster_locations_by_mix(spark, folder).toPandas()
     found = found.set_index("location").sort_index()
     assert found.line_count.to_dict() == counts.sum(axis=1).to_dict()
     clusters = profiles.groupby(found.cluster_name)
@@ -166,6 +169,28 @@ def test_cannibalisation_recovers_a_known_rate(table, true_rate):
     assert 0 < row.rate_error < 0.05
 
 
+def test_a_category_with_noisy_sales_leans_on_the_rate_of_the_others(table):
+    rng = random.Random(10)
+    lines = []
+    for number, day in enumerate(days_from(date(2024, 1, 1), 84)):
+        is_cut = number // 7 % 4 == 1
+        price = 80 if is_cut else 100
+        sold = [
+            (DRINK, "steady", price, 1000 + 500 * is_cut),
+            (DRINK, "rival", 100, 2000 - 200 * is_cut),
+            (SNACK, "noisy", price, 10 + is_cut),
+            (SNACK, "rival", 100, rng.randint(1, 99)),
+            (RICE_BALL, "rice", 100, 900_000),
+        ]
+        fields = ("category_name", "jan_code", "unit_price", "quantity")
+        lines += [sale(day, **dict(zip(fields, values))) for values in sold]
+    products = pricing.cannibalisation(table("receipt_lines", lines))
+    noisy, steady = products.orderBy("jan_code").collect()
+    assert steady.cannibalisation_rate == pytest.approx(0.4, abs=0.01)
+    assert noisy.cannibalisation_rate == pytest.approx(0.4, abs=0.05)
+    assert steady.rate_error < 0.01 < 0.2 < noisy.rate_error
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_categories_of_new_products_are_mostly_guessed_right(spark, data_dir, scale):
     names = jobs.classify_item_categories(spark, data_dir(scale)).toPandas()

@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows, physical_plan
 from tests.made_up import BOM, awkward_tables, sale
-from tillroll.plans.audits import jobs, spelling
+from tillroll.plans.audits import jobs, spelling, timing
 from tillroll.plans.sales import category_sets
 from tillroll.plans.sales.jobs import category_set_summary, daily_weekday_share_by_set
 from tillroll.sql_statements import sql_for
@@ -53,6 +53,22 @@ def test_phantom_stores_are_folded_into_the_real_one(table):
     )
 
 
+def test_missing_receipts_are_counted_per_real_store(table):
+    lines = awkward_tables()["receipt_lines"]
+    numbers = [*range(1, 130), 131, 0, -4, "x", 2**31]
+    lines += [sale(location=f"{BOM * (len(str(n)) % 2)}long", receipt_id=str(n)) for n in numbers]
+    lines += [sale(location="whole1", receipt_id="01"), sale(location="whole１ ", receipt_id="2")]
+    days = defaultdict(set)
+    for line in lines:
+        store, day, number = (line[name] for name in ("location", "sale_date", "receipt_id"))
+        if None not in (store, day, number) and number.isdigit() and 0 < int(number) < 2**31:
+            days[plain(store.replace(BOM, "")), day].add(int(number))
+    sizes = {day: (len(seen), max(seen)) for day, seen in days.items()}
+    expected = [(*day, n, last, last - n) for day, (n, last) in sizes.items() if last > n]
+    assert [row[2:] for row in expected if row[0] in ("long", "whole1")] == [(130, 131, 1)]
+    assert_rows(timing.missing_receipts(table("receipt_lines", lines)), expected)
+
+
 @pytest.mark.parametrize("job", [category_set_summary, daily_weekday_share_by_set])
 @pytest.mark.parametrize("limit", ["_FEW_SETS", "_FEW_MEMBERS"])
 def test_sets_too_many_for_the_plan_are_joined(spark, awkward_dir, monkeypatch, limit, job):

@@ -1,9 +1,11 @@
 """Live tables equal the batch result whatever the arrival order, batches, restarts and stops."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import RICE_BALL, awkward_tables, sale, write_file
@@ -11,7 +13,7 @@ from tillroll.operators import joins
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sources import stream_table
 from tillroll.sql_statements import sql_for
-from tillroll.streaming import jobs
+from tillroll.streaming import deliveries, jobs
 from tillroll.streaming.deduplicated import LiveAveragePrices, LiveLargeReceipts
 from tillroll.streaming.spells import LiveTradingSpells
 from tillroll.streaming.totals import LiveWeekdayShares
@@ -83,6 +85,14 @@ def test_batches_too_large_to_broadcast(spark, deliver, tmp_path, monkeypatch, j
     assert_matches_sql(job(spark, folder, str(tmp_path / "output")), sql_for(job), folder)
 
 
+@pytest.mark.parametrize(("kept", "error"), [("table", "without"), ("checkpoint", "lacks batches")])
+def test_a_table_and_its_checkpoint_are_of_no_use_apart(spark, deliver, tmp_path, kept, error):
+    jobs.stream_daily_sales(spark, deliver(0), str(tmp_path / "output"))
+    shutil.copytree(tmp_path / "output" / kept, tmp_path / "half" / kept)
+    with pytest.raises((RuntimeError, StreamingQueryException), match=error):
+        jobs.stream_daily_sales(spark, deliver(1), str(tmp_path / "half"))
+
+
 def test_ingest_repeats_no_line_when_a_batch_is_replayed(spark, deliver, tmp_path):
     job, output = jobs.stream_export_ingest, tmp_path / "output"
     job(spark, deliver(0), str(output))
@@ -140,6 +150,17 @@ def test_an_earlier_delivery_that_comes_later_takes_over(spark, feed_to, tmp_pat
     assert_rows(feed_to(live, delivery(2, category_name=RICE_BALL)), [])
 
 
+def test_the_log_of_deliveries_stays_small_and_forgets_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "_MERGED_AT_ONCE", 2)
+    log = deliveries.DeliveryLog(spark, str(tmp_path), "came_in int")
+    for batch_id in range(7):
+        lines = [(line_id, datetime(2024, 1, 1), batch_id) for line_id in range(batch_id + 1)]
+        batch = spark.createDataFrame(lines, "line_id long, received_at timestamp_ntz, came_in int")
+        assert_rows(log.record(batch, batch_id).select("line_id", "sign"), [(batch_id, 1)])
+    counted = log.counted(F.lit(True)).select("line_id", "came_in", "batch_id")
+    assert_rows(counted, zip(range(7), range(7), [0, 0, 0, 0, 4, 4, 6]))
+
+
 def test_a_receipt_is_added_updated_and_withdrawn(spark, feed_to, tmp_path):
     def listed_after(line_id, day, total):
         line = sale(line_id=line_id, received_at=datetime(2024, 2, day), line_total=total)

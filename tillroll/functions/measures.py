@@ -1,4 +1,4 @@
-"""Money arithmetic that neither wraps nor fails on a zero divisor."""
+"""Conditions, sums and whole-number arithmetic that neither wraps nor fails on a zero divisor."""
 
 import json
 from collections.abc import Iterable
@@ -65,6 +65,11 @@ def whole_quotient(dividend: ColumnOrName, divisor: int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
+def bit(place: Column) -> Column:
+    """The number with only the bit at ``place`` modulo 64 set. ``bit_or`` gathers these to sets."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+
+
 def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The exact quotient of two whole numbers to two decimals, halves away from zero.
 

@@ -48,6 +48,11 @@ def plain_form(text: ColumnOrName) -> Column:
     return F.when(text.isNotNull(), F.trim(nfkc))
 
 
+def clean_location() -> Column:
+    """The real store behind a spelling of ``location``; as slow as ``plain_form``."""
+    return plain_form(F.replace("location", F.lit(BYTE_ORDER_MARK)))
+
+
 def barcode_problem(code: ColumnOrName) -> Column:
     """Why a JAN barcode cannot be right; null if it can."""
     code = as_column(code)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.measures import bit
 from tillroll.operators.joins import fits_broadcast
 from tillroll.storage.scratch import Workspace
 
@@ -41,9 +42,9 @@ def _repeated_ids(feed: DataFrame) -> DataFrame:
 
     Lines arrive roughly in the order of their ids, so this shuffles about one row in 64.
     """
-    bit = F.expr("shiftleft(1L, line_id & 63)")
-    seen = F.bit_or(bit)
-    seen_twice = seen.bitwiseXOR(F.bit_xor(bit))
+    own_bit = bit(F.col("line_id"))
+    seen = F.bit_or(own_bit)
+    seen_twice = seen.bitwiseXOR(F.bit_xor(own_bit))
     # Parity cannot tell three deliveries from one. Where it leaves rows unexplained, all the
     # block's ids are listed, which costs a little work and changes no result.
     is_explained = F.count("*") == F.bit_count(seen) + F.bit_count(seen_twice)

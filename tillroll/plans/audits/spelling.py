@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import sum_or_zero, sum_where
-from tillroll.functions.text import BYTE_ORDER_MARK, barcode_problem, plain_form
+from tillroll.functions.text import barcode_problem, clean_location, plain_form
 from tillroll.operators import require
 
 
@@ -27,11 +27,10 @@ def merged_locations(lines: DataFrame) -> DataFrame:
 
     ``phantom_sales`` is the part that was booked under another spelling than ``clean_location``.
     """
-    clean = plain_form(F.replace("location", F.lit(BYTE_ORDER_MARK)))
     is_phantom = F.col("location") != F.col("clean_location")
     return (
         _totals_by(require(lines, "location"), "location")
-        .withColumn("clean_location", clean)
+        .withColumn("clean_location", clean_location())
         .groupBy("clean_location")
         .agg(
             F.count("*").alias("spellings"),

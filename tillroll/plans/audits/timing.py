@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.defaults import HOLIDAY_FLAG
 from tillroll.functions.dates import calendar_weekday, sale_second, to_clock_second
-from tillroll.functions.measures import sum_where
-from tillroll.functions.text import whole_number
+from tillroll.functions.measures import bit, sum_where
+from tillroll.functions.text import clean_location, whole_number
 from tillroll.operators import first_deliveries, require, with_holiday
 from tillroll.operators.ranking import exact_quantiles
 from tillroll.storage.scratch import materialize
@@ -73,17 +73,27 @@ def missing_receipts(lines: DataFrame) -> DataFrame:
     """The store days with fewer ``receipts`` than their ``last_receipt_no``.
 
     Tills number a day's receipts from 1, so the difference never arrived or lost its store, date
-    or number on the way. Receipts lost after the last one that arrived cannot be seen.
+    or number on the way. Receipts lost after the last one that arrived cannot be seen. All
+    spellings of a store count as one, since a receipt under the wrong one is not lost.
     """
+    number = F.col("receipt_no")
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_DAY, "block").agg(
+            F.bit_or("seen").alias("seen"), F.max(number).alias("receipt_no")
+        )
+
     return (
         require(lines, *_DAY)
-        .select(*_DAY, whole_number(F.col("receipt_id")).alias("receipt_no"))
-        .distinct()
+        .withColumn("receipt_no", whole_number(F.col("receipt_id")))
+        .where(number > 0)
+        # Successive numbers travel as the bits of one row, 64 at a time.
+        .withColumns({"block": F.shiftright(number, 6), "seen": bit(number)})
+        .transform(by_block)
+        .withColumn("location", clean_location())
+        .transform(by_block)
         .groupBy(*_DAY)
-        .agg(
-            F.count_if(F.col("receipt_no") > 0).alias("receipts"),
-            F.max("receipt_no").alias("last_receipt_no"),
-        )
+        .agg(F.sum(F.bit_count("seen")).alias("receipts"), F.max(number).alias("last_receipt_no"))
         .withColumn("missing_receipts", F.col("last_receipt_no") - F.col("receipts"))
         .where(F.col("missing_receipts") > 0)
     )

@@ -2,12 +2,12 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.defaults import RICE_BALL_CATEGORY
 from tillroll.functions.dates import calendar_weekday, sale_month
-from tillroll.functions.measures import in_categories, ratio, sum_where
+from tillroll.functions.measures import bit, in_categories, ratio, sum_where
 from tillroll.functions.text import is_filled
 from tillroll.operators import require
 from tillroll.operators.ranking import exact_quantiles
@@ -75,7 +75,7 @@ def _selling_days(lines: DataFrame) -> DataFrame:
         require(lines, "location", "sale_date")
         .where(is_filled("jan_code") & (F.col("quantity") > 0))
         .groupBy(*_SHELF, sale_month())
-        .agg(F.bit_or(_bit(F.dayofmonth("sale_date"))).alias("sold"))
+        .agg(F.bit_or(bit(F.dayofmonth("sale_date"))).alias("sold"))
     )
     earlier = Window.partitionBy("location").orderBy("sale_month")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
@@ -85,7 +85,7 @@ def _selling_days(lines: DataFrame) -> DataFrame:
         .withColumn("days_before", F.zeroifnull(F.sum(F.bit_count("open")).over(earlier)))
     )
     day = F.col("day")
-    day_no = F.col("days_before") + F.bit_count(F.col("open").bitwiseAND(_bit(day) - 1))
+    day_no = F.col("days_before") + F.bit_count(F.col("open").bitwiseAND(bit(day) - 1))
     return (
         months.join(calendars, ["location", "sale_month"])
         .repartition(*_SHELF)
@@ -94,7 +94,3 @@ def _selling_days(lines: DataFrame) -> DataFrame:
         .select(*_SHELF, F.date_add("sale_month", day - 1), day_no)
         .toDF(*_SHELF, "sale_date", "day_no")
     )
-
-
-def _bit(day: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), day)

@@ -8,9 +8,12 @@ from tillroll.operators.joins import broadcast_if_small, with_keys_in
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.storage.scratch import Workspace
 
+# This many partitions of one size are merged into one, which keeps their number small.
+_MERGED_AT_ONCE = 32
+
 
 class DeliveryLog:
-    """Which delivery counts for each ``line_id``: an append-only table with a partition per batch.
+    """Which delivery counts for each ``line_id``: an append-only table, partitioned by batch.
 
     A batch appends, with ``sign`` 1, its lines that are new or were received earlier than the
     delivery that has counted so far. The latter is then appended once more with ``sign`` -1. Any
@@ -31,8 +34,7 @@ class DeliveryLog:
                 entries = entries.withColumn("sign", F.lit(1))
                 if self._table.partitions:
                     entries = self._against_log(space.store(entries))
-                entries = entries.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                self._table.replace([], entries, batch_id)
+                self._append(entries, batch_id)
         return self._table.read([str(batch_id)])
 
     def counted(self, condition: Column) -> DataFrame:
@@ -42,6 +44,17 @@ class DeliveryLog:
         withdrawn = broadcast_if_small(entries.where(F.col("sign") < 0).select(delivery))
         return entries.join(withdrawn, delivery, "left_anti")
 
+    def _append(self, entries: DataFrame, batch_id: int) -> None:
+        """Add a partition for the batch. If it ends a full span of earlier ones, merge those."""
+        span = 1
+        while batch_id and batch_id % (span * _MERGED_AT_ONCE) == 0:
+            span *= _MERGED_AT_ONCE
+        first = batch_id - span
+        merged = [name for name in self._table.partitions if span > 1 and int(name) >= first]
+        earlier = self._table.read(merged).withColumn("batch_id", F.lit(first))
+        rows = entries.withColumn("batch_id", F.lit(batch_id)).unionByName(earlier)
+        self._table.replace(merged, rows, batch_id)
+
     def _against_log(self, entries: DataFrame) -> DataFrame:
         """The entries that beat what is known of their line, and withdrawals of what they beat."""
         withdrawals = (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.sinks.versioned import VersionedTable
+from tillroll.storage import files
 
 
 def stream_writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
@@ -43,10 +44,17 @@ class LiveTable(ABC):
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the streaming ``feed`` from where the last run stopped; see ``stream_writer``."""
+        if self.stored.version and not files.exists(feed.sparkSession, self._checkpoint):
+            raise RuntimeError(f"the table cannot be continued without {self._checkpoint}")
         writer = stream_writer(self.prepare(feed), self._checkpoint, interval)
-        return writer.foreachBatch(self.apply).start()
+        return writer.foreachBatch(self._apply_in_turn).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Take in all that has arrived, stop, and return the current result."""
         self.start(feed).awaitTermination()
         return self.read()
+
+    def _apply_in_turn(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id and not self.stored.has_reached(batch_id - 1):
+            raise RuntimeError(f"the table lacks batches that {self._checkpoint} has passed")
+        self.apply(batch, batch_id)

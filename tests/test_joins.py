@@ -28,3 +28,12 @@ def test_one_old_key_does_not_make_the_scan_read_all_that_came_since(spark, sett
     stored = spark.createDataFrame([(3,), (980,), (990,)], "id long")
     plan = physical_plan(joins.with_keys_in(materialize(spark.range(1000)), stored, "id"))
     assert "LessThanOrEqual(id,3)" in plan and "GreaterThanOrEqual(id,980)" in plan
+
+
+def test_a_hot_group_gets_its_aggregates_without_being_gathered(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(3000).withColumn("key", F.when(F.col("id") > 1, "hot").otherwise("cold"))
+    sized = joins.with_group_aggregates(rows, ["key"], F.count("*").alias("size"), spread_by="id")
+    assert_rows(sized, [("hot", n, 2998) if n > 1 else ("cold", n, 2) for n in range(3000)])
+    assert max(rows for _, rows in sized.groupBy(F.spark_partition_id()).count().collect()) < 600

@@ -8,6 +8,7 @@ are only ever reduced to their minimum, so a node may have any number of them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import with_group_aggregates
 from tillroll.storage.scratch import Workspace
 
 
@@ -24,11 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             space.release(keep_last=1)
             return nodes.select("node", F.col("smallest").alias("component"))
         # Large star: every node hands its larger neighbours to the smallest node that it knows.
-        handed = links.join(nodes, F.col("low") == F.col("node")).select("high", "smallest")
+        known = links.join(nodes, F.col("low") == F.col("node"))
+        handed = known.select("high", "smallest").distinct()
         # Small star: every node moves itself and its smaller neighbours to the smallest of them.
-        roots = handed.groupBy("high").agg(F.min("smallest").alias("root"))
+        root = F.min("smallest").alias("root")
+        rooted = with_group_aggregates(handed, ["high"], root, spread_by="smallest")
         moved = F.coalesce(F.nullif("smallest", "root"), "high")
-        links = space.store(_undirected(handed.join(roots, "high").select(moved, "root")))
+        links = space.store(_undirected(rooted.select(moved, "root")))
         space.release(keep_last=1)
 
 

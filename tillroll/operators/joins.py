@@ -1,23 +1,23 @@
-"""Joining all sale lines with a smaller stored table, without shuffling them where possible.
-
-Spark broadcasts only tables of a few megabytes by itself. A much larger one is still cheaper than
-shuffling the lines, so the table is measured here and broadcast if it fits.
-"""
+"""Joins that stay spread over the cluster when one key holds much of the data."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import whole_quotient
 
+# Spark broadcasts only a few megabytes by itself. Far more still beats shuffling all lines.
 BROADCAST_BYTES = 200 * 2**20
 # What a row takes in a broadcast table beside its values, and what each value takes beside text.
 _ROW_BYTES = 40
 _VALUE_BYTES = 8
 # About how many ranges of keys a scan is given to skip by.
 _KEY_RANGES = 16
+# Into how many parts a group is split at most.
+_SALTS = 256
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -50,3 +50,16 @@ def with_keys_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     ranges = keys.groupBy(whole_quotient(key, width)).agg(F.min(key), F.max(key)).collect()
     is_in_range = reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges))
     return rows.where(is_in_range).join(broadcast_if_small(keys), key, "left_semi")
+
+
+def with_group_aggregates(
+    rows: DataFrame, by: Sequence[str], *aggregates: Column, spread_by: str
+) -> DataFrame:
+    """Add aggregates over its group to each row, as a window would, but without gathering a group.
+
+    The join is salted by the column ``spread_by``, which should vary within a group. A group's
+    figures are copied only for the salts that it has. Rows with a null in ``by`` are left out.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), _SALTS))
+    groups = salted.groupBy(*by).agg(*aggregates, F.collect_set("salt").alias("salt"))
+    return salted.join(groups.withColumn("salt", F.explode("salt")), [*by, "salt"]).drop("salt")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import wide
 from tillroll.functions.text import without_byte_order_mark, without_carriage_return
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import broadcast_if_small, with_group_aggregates
 from tillroll.sinks import write_table
 from tillroll.sources import find_malformed, parse_pos
 from tillroll.storage.scratch import materialize
@@ -78,10 +78,9 @@ def repeated_files(exports: DataFrame) -> DataFrame:
         )
     )
     content = ["line_count", "fingerprint"]
-    earliest = F.min(F.struct("delivered_at", "file_name"))["file_name"]
-    originals = contents.groupBy(*content).agg(earliest.alias("original_file"))
+    earliest = F.min(F.struct("delivered_at", "file_name"))["file_name"].alias("original_file")
     is_repeat = F.col("original_file") != F.col("file_name")
-    return contents.join(originals, content).select(
+    return with_group_aggregates(contents, content, earliest, spread_by="file_name").select(
         "file_name", "line_count", "original_file", is_repeat.alias("is_repeat")
     )
 

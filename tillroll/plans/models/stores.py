@@ -13,6 +13,7 @@ from tillroll.defaults import NUTRITION_CATEGORIES
 from tillroll.functions.measures import constant
 from tillroll.functions.text import is_filled
 from tillroll.operators import filter_categories, require
+from tillroll.operators.joins import with_group_aggregates
 from tillroll.operators.ranking import with_running_total
 from tillroll.storage.scratch import Workspace, materialize
 
@@ -39,8 +40,8 @@ def mix_clusters(
         members, centre = profiles.withColumn("prediction", F.lit(0)), F.col("profile")
     squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    names = members.groupBy("prediction").agg(F.min("location").alias("cluster_name"))
-    return members.join(names, "prediction").select(
+    name = F.min("location").alias("cluster_name")
+    return with_group_aggregates(members, ["prediction"], name, spread_by="location").select(
         "location", "line_count", "cluster_name", distance.alias("distance")
     )
 

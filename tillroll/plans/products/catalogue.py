@@ -7,6 +7,7 @@ from tillroll.functions.measures import sum_or_zero
 from tillroll.functions.text import is_filled
 from tillroll.operators import require
 from tillroll.operators.components import connected_components
+from tillroll.operators.joins import with_group_aggregates
 from tillroll.storage.scratch import materialize
 
 _DETAILS = ["item_name", "maker", "category_name"]
@@ -62,15 +63,15 @@ def product_families(lines: DataFrame) -> DataFrame:
     )
     # Linking each barcode to the first one of its name connects them without forming all pairs.
     named = namings.where(is_filled("maker") & is_filled("item_name"))
-    first_codes = named.groupBy(*name).agg(F.min("jan_code").alias("first_code"))
-    links = named.join(first_codes, name).select("jan_code", "first_code")
+    first_code = F.min("jan_code").alias("first_code")
+    links = with_group_aggregates(named, name, first_code, spread_by="jan_code")
+    components = connected_components(links.select("jan_code", "first_code"))
     products = (
         namings.groupBy("jan_code")
         .agg(F.sum("units").alias("units"))
-        .join(connected_components(links).withColumnRenamed("node", "jan_code"), "jan_code", "left")
+        .join(components.withColumnRenamed("node", "jan_code"), "jan_code", "left")
         .withColumn("family_code", F.coalesce("component", "jan_code"))
     )
-    families = products.groupBy("family_code").agg(
-        F.count("*").alias("family_size"), F.sum("units").alias("family_units")
-    )
-    return products.join(families, "family_code").select("jan_code", *families.columns)
+    totals = F.count("*").alias("family_size"), F.sum("units").alias("family_units")
+    families = with_group_aggregates(products, ["family_code"], *totals, spread_by="jan_code")
+    return families.select("jan_code", "family_code", "family_size", "family_units")

@@ -10,6 +10,7 @@ from tillroll.defaults import NUTRITION_CATEGORIES
 from tillroll.functions.measures import ratio, revenue, sum_where
 from tillroll.functions.text import is_filled
 from tillroll.operators import filter_categories, require, weighted_mean
+from tillroll.operators.joins import with_group_aggregates
 from tillroll.operators.ranking import exact_quantiles
 from tillroll.storage.scratch import materialize
 
@@ -61,13 +62,12 @@ def price_history(lines: DataFrame) -> DataFrame:
         require(priced_sales(lines), "location", "sale_date")
         .groupBy(*shelf, "sale_date", "unit_price")
         .agg(F.sum("quantity").alias("units"))
-        # One row per day and price is left. This shuffle serves all the steps that follow.
-        .repartition(*shelf)
         .groupBy(*shelf, "sale_date")
         .agg(
             F.max(F.struct("units", "unit_price"))["unit_price"].alias("unit_price"),
             F.sum("units").alias("units"),
         )
+        # One row per day is left, so the calendar bounds the windows. They share one shuffle.
         .withColumn("changed_on", F.when(is_change, F.col("sale_date")))
         .withColumn("valid_from", F.max("changed_on").over(by_date))
         .groupBy(*shelf, "valid_from", "unit_price")
@@ -89,10 +89,10 @@ def price_and_mix(lines: DataFrame, categories: Iterable[str] = NUTRITION_CATEGO
         .agg(F.sum("quantity").alias("units"), F.sum(revenue()).alias("sales"))
     )
     mean_price = ratio(F.sum("sales"), F.sum("units"))
-    chain_prices = shelves.groupBy("jan_code").agg(mean_price.alias("chain_price"))
+    chain_price = mean_price.alias("chain_price")
     at_chain_prices = F.sum(F.col("units") * F.col("chain_price"))
     return (
-        shelves.join(chain_prices, "jan_code")
+        with_group_aggregates(shelves, ["jan_code"], chain_price, spread_by="location")
         .groupBy("location")
         .agg(
             F.sum("units").alias("units"),

@@ -10,6 +10,7 @@ from tillroll.functions.dates import sale_month
 from tillroll.functions.measures import in_categories, ratio, revenue
 from tillroll.functions.text import area_type
 from tillroll.operators import conditional_totals, nested_share, require, share_of_total
+from tillroll.operators.joins import with_group_aggregates
 from tillroll.storage.scratch import materialize
 
 _SALES_NAMES = {"part": "target_sales", "total": "total_sales"}
@@ -52,8 +53,8 @@ def share_beside_area(
     """
     months = materialize(_store_months(lines, categories))
     area = ["sale_month", "area_type"]
-    areas = months.groupBy(*area).agg(ratio(F.sum("part"), F.sum("total")).alias("area_share"))
-    return months.join(areas, area).select(
+    area_share = ratio(F.sum("part"), F.sum("total")).alias("area_share")
+    return with_group_aggregates(months, area, area_share, spread_by="location").select(
         *area, "location", ratio("part", "total").alias("location_share"), "area_share"
     )
 

@@ -115,6 +115,19 @@ def test_raking_recovers_exact_products_from_barely_overlapping_series(spark):
     assert_rows(fitted, [(*cell, float(cell[2])) for cell in cells])
 
 
+def test_raking_settles_on_a_loose_chain_of_wildly_different_values(spark):
+    rng = random.Random(11)
+    cells = [
+        (series, date(2024, 1, 1) + timedelta(days=day), 1 + int(rng.lognormvariate(2, 3)))
+        for series in range(10)
+        for day in range(2 * series, 2 * series + 3)
+    ]
+    frame = spark.createDataFrame(cells, "series int, day date, value long")
+    # Without a cycle among the cells, the sums leave only one fit: the values themselves.
+    for *_, value, fitted in with_fitted_values(frame, *frame.columns, max_passes=100).collect():
+        assert fitted == pytest.approx(value, rel=1e-7)
+
+
 def test_expected_units_are_products_with_the_sums_of_the_actual_ones(spark, small_dir):
     rows = like_for_like_baseline(spark, small_dir).collect()
     assert_same_margins(rows)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 INT32_MIN = -(2**31)
-INT32_MAX = 2**31 - 1
 
 
 def as_column(value: ColumnOrName) -> Column:

@@ -1,11 +1,11 @@
 """Fitting a level per series and an effect per date to a panel with gaps.
 
-This is iterative proportional fitting, sped up by Anderson mixing (Walker and Ni, 2011) so that
-panels whose series barely overlap converge too. As in MLlib's optimisers the data stay on the
-cluster and only the model travels: one number per date, which the calendar bounds.
+For given date effects, every series' level follows from its total. What is left is a convex problem
+in the effects, and BFGS solves it even for series that barely overlap, where plain proportional
+fitting stalls. As in MLlib's optimisers the data stay on the cluster and only the model travels:
+one number per date, which the calendar bounds.
 """
 
-from collections import deque
 from collections.abc import Callable
 
 import numpy as np
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import constant
 from tillroll.storage.scratch import Workspace, materialize
 
-_MIXED_PASSES = 30
+# No pass changes the logarithm of an effect by more than this.
+_LONGEST_STEP = 2.0
 
 
 def with_fitted_values(
@@ -47,7 +48,7 @@ def with_fitted_values(
             )
         )
 
-        def refit(log_effects: np.ndarray) -> np.ndarray:
+        def fitted_totals(log_effects: np.ndarray) -> np.ndarray:
             levels = sorted(
                 series_rows.select(_level(log_effects), "places")
                 .select("level", F.explode("places").alias("place"))
@@ -55,9 +56,9 @@ def with_fitted_values(
                 .sum("level")
                 .collect()
             )
-            return np.log(np.divide(observed, [total for _, total in levels]))
+            return np.exp(log_effects) * [total for _, total in levels]
 
-        log_effects = _fixed_point(refit, np.zeros(len(days)), tolerance, max_passes)
+        log_effects = _match(fitted_totals, np.array(observed, float), tolerance, max_passes)
         levels = materialize(series_rows.select(series, _level(log_effects)))
     fitted = F.col("level") * _effect(log_effects, F.col("place"))
     return placed.join(levels, series).select(*cells.columns, fitted.alias("fitted"))
@@ -74,24 +75,42 @@ def _level(log_effects: np.ndarray) -> Column:
     return (F.col("total") / exposure).alias("level")
 
 
-def _fixed_point(
-    update: Callable[[np.ndarray], np.ndarray], guess: np.ndarray, tolerance: float, max_passes: int
+def _match(
+    totals: Callable[[np.ndarray], np.ndarray],
+    observed: np.ndarray,
+    tolerance: float,
+    max_passes: int,
 ) -> np.ndarray:
-    """Repeat ``update``, each time on the mix of its recent results whose changes cancel best."""
-    results, changes = deque(maxlen=_MIXED_PASSES), deque(maxlen=_MIXED_PASSES)
+    """The log effects whose ``totals`` are the observed ones. Their excess is the gradient."""
+    guess = np.log(observed / totals(np.zeros_like(observed)))
+    excess = totals(guess) - observed
+    history: list[tuple[np.ndarray, np.ndarray]] = []
+    step = _next_step(excess, observed, history)
     for _ in range(max_passes):
-        result = update(guess)
-        change = result - guess
-        if np.abs(change).max() <= tolerance:
-            return result
-        if len(changes) > 1 and np.linalg.norm(change) > 2 * np.linalg.norm(changes[-1]):
-            # The mix overshot. A plain update never does, so start again from the last one.
-            guess = results[-1]
-            results.clear()
-            changes.clear()
+        if np.abs(excess / observed).max() <= tolerance:
+            return guess
+        step = step / max(1, np.abs(step).max() / _LONGEST_STEP)
+        new_excess = totals(guess + step) - observed
+        if step @ new_excess > -0.9 * (step @ excess):
+            # The slope rises about as steeply as it fell before, so the step went too far.
+            step = step / 2
             continue
-        results.append(result)
-        changes.append(change)
-        mix = np.linalg.lstsq(np.diff(changes, axis=0).T, change, rcond=None)[0]
-        guess = result - np.clip(np.diff(results, axis=0).T @ mix, -5.0, 5.0)
+        if step @ (new_excess - excess) > 0:
+            history.append((step, new_excess - excess))
+        guess, excess = guess + step, new_excess
+        step = _next_step(excess, observed, history)
     raise RuntimeError(f"the fit did not settle within {max_passes} passes")
+
+
+def _next_step(
+    excess: np.ndarray, observed: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
+    """The two-loop recursion of Nocedal (1980), over earlier steps and the changes they made."""
+    weights = []
+    for step, change in reversed(history):
+        weights.append(step @ excess / (step @ change))
+        excess = excess - weights[-1] * change
+    direction = excess / observed
+    for (step, change), weight in zip(history, reversed(weights)):
+        direction += step * (weight - change @ direction / (step @ change))
+    return -direction

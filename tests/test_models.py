@@ -7,17 +7,55 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows, connect
+from tests.comparing import assert_matches_sql, assert_rows, connect
 from tests.made_up import DRINK, RICE_BALL, SNACK, sale
 from tillroll.operators import filter_categories
 from tillroll.plans.models import demand, jobs, naming, pricing, propensity, stores
 from tillroll.sources import read_table
+from tillroll.sql_statements import with_views
+
+# The rows that a model has to return, with the columns that are facts and not predictions.
+FACTS = {
+    jobs.forecast_daily_sales: """
+        WITH days AS (
+            SELECT location, sale_date, sum(if(is_target, amount, 0)) AS actual_sales,
+                sale_date > max(sale_date) OVER () - 14 AS is_held_out
+            FROM till_lines
+            WHERE location IS NOT NULL AND sale_date IS NOT NULL AND amount IS NOT NULL
+            GROUP BY location, sale_date)
+        SELECT location, sale_date, actual_sales,
+            avg(actual_sales) FILTER (NOT is_held_out) OVER (PARTITION BY location)
+                AS baseline_sales
+        FROM days QUALIFY is_held_out AND baseline_sales IS NOT NULL""",
+    jobs.target_purchase_propensity: """
+        SELECT location, sale_date, receipt_id,
+            bool_or(is_target AND quantity > 0) IS TRUE AS has_target
+        FROM till_lines WHERE receipt IS NOT NULL GROUP BY location, sale_date, receipt_id
+        QUALIFY sale_date > max(sale_date) OVER () - 28""",
+    jobs.classify_item_categories: """
+        WITH claims AS (
+            SELECT item_name, nullif(category_name, '') AS category, count(*) AS lines,
+                min(sale_date) AS first_sold, max(sale_date) AS last_sold
+            FROM receipt_lines WHERE item_name <> '' AND sale_date IS NOT NULL GROUP BY ALL)
+        SELECT item_name, any_value(category ORDER BY lines DESC, category) AS known_category
+        FROM claims GROUP BY item_name
+        QUALIFY known_category IS NULL OR min(first_sold) > max(max(last_sold)) OVER () - 56""",
+    jobs.like_for_like_baseline: """
+        SELECT location, sale_date, sum(quantity) AS units FROM receipt_lines
+        WHERE quantity > 0 AND location IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL""",
+}
 
 
 def days_from(first: date, count: int) -> list[date]:
     return [first + timedelta(days=offset) for offset in range(count)]
 
 
+@pytest.mark.parametrize("job", FACTS)
+def test_a_model_returns_the_right_rows_and_facts(spark, small_dir, job):
+    predictions = "forecast_sales probability predicted_category expected_units performance".split()
+    assert_matches_sql(job(spark, small_dir).drop(*predictions), with_views(FACTS[job]), small_dir)
+
+
 @pytest.mark.parametrize(("scale", "limit"), [("sf0.001", 1.0), ("sf0.1", 0.9)])
 def test_the_forecast_beats_the_stores_mean(spark, data_dir, scale, limit):
     days = jobs.forecast_daily_sales(spark, data_dir(scale)).toPandas()
@@ -191,7 +229,7 @@ def test_a_category_with_noisy_sales_leans_on_the_rate_of_the_others(table):
     assert steady.rate_error < 0.01 < 0.2 < noisy.rate_error
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_categories_of_new_products_are_mostly_guessed_right(spark, data_dir, scale):
     names = jobs.classify_item_categories(spark, data_dir(scale)).toPandas()
     known = names.dropna(subset="known_category")

@@ -22,9 +22,12 @@ _VIEWS = (
 def sql_for(job: Callable) -> str | None:
     """The whole statement for a function of a ``jobs`` module; None if SQL cannot state it."""
     file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not file.is_file():
-        return None
-    query = f"SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+    return with_views(file.read_text(encoding="utf-8")) if file.is_file() else None
+
+
+def with_views(statement: str) -> str:
+    """The statement, preceded by the definitions of the views that it uses."""
+    query = f"SELECT * FROM (\n{statement})"
     views: list[str] = []
     for name in reversed(_VIEWS):
         if re.search(rf"\b{name}\b", " ".join([query, *views])):

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, physical_plan
 from tests.made_up import lopsided_tables, write_tables
@@ -50,3 +51,15 @@ def test_without_broadcasts(spark, lopsided_dir, setting, monkeypatch, written_p
         assert_matches_sql(result, sql, lopsided_dir)
     else:
         result.write.format("noop").save(mode="overwrite")
+
+
+def test_the_patterns_recognise_such_steps(spark):
+    rows = spark.range(9)
+    examples = {
+        "a cross join": rows.crossJoin(rows),
+        "a broadcast without a check of size": rows.join(F.broadcast(rows), "id"),
+        "a window over all rows": rows.selectExpr("row_number() OVER (ORDER BY id)"),
+        "rows in Python": rows.mapInArrow(lambda batches: batches, rows.schema),
+    }
+    for step, pattern in STEPS_THAT_DO_NOT_SCALE.items():
+        assert re.search(pattern, physical_plan(examples[step]))

@@ -38,6 +38,15 @@ def test_a_cluster_must_name_a_shared_folder(master):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_folder_gets_one_once():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert [shared_root(session), shared_root(session)] == [folders[1]] * 2
+
+
 def test_a_workspace_removes_its_tables_even_after_an_error(spark):
     with pytest.raises(InterruptedError), Workspace() as space:
         name = space.store(spark.range(3)).inputFiles()[0]

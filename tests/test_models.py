@@ -4,6 +4,7 @@ import random
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,6 +208,27 @@ def test_cannibalisation_recovers_a_known_rate(table, true_rate):
     assert 0 < row.rate_error < 0.05
 
 
+def test_slow_sellers_do_not_bias_the_cannibalisation_rate(spark):
+    rng = np.random.default_rng(1)
+    # 300 categories of 20 products over 26 weeks. Most products sell on fewer than half the days,
+    # and half of every cut's extra demand comes from the rest of its category.
+    discount = rng.choice([0.0] * 7 + [0.3], size=(300, 20, 26))
+    usual = 3 / np.arange(1, 21)[:, None]
+    extra, regular = 3 * discount * usual, (discount == 0) * usual
+    lost = extra.sum(1, keepdims=True) / 2 * regular / regular.sum(1, keepdims=True)
+    units = rng.poisson((usual + extra - lost).clip(0).repeat(7, axis=2))
+    category, product, day = units.nonzero()
+    lines = {
+        "category_name": category.astype(str),
+        "jan_code": product.astype(str),
+        "sale_date": np.datetime64("2024-01-01") + day,
+        "unit_price": np.where(discount[category, product, day // 7], 70, 100),
+        "quantity": units[category, product, day],
+    }
+    products = pricing.cannibalisation(spark.createDataFrame(pa.table(lines))).toPandas()
+    assert products.cannibalisation_rate.mean() == pytest.approx(0.5, abs=0.05)
+
+
 def test_a_category_with_noisy_sales_leans_on_the_rate_of_the_others(table):
     rng = random.Random(10)
     lines = []

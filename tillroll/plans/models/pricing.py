@@ -1,9 +1,9 @@
 """How demand answers to price."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import sale_week
+from tillroll.functions.dates import MONDAY, calendar_weekday, sale_week
 from tillroll.functions.measures import ratio, sum_where
 from tillroll.operators import require, weighted_mean
 from tillroll.plans.products.prices import priced_sales
@@ -46,7 +46,8 @@ def cannibalisation(lines: DataFrame, min_discount: float = 0.08) -> DataFrame:
 
     A *cut day* is one on which the product's mean price lay ``min_discount`` or more below its
     median of that quarter. ``baseline_units`` is what those days would have sold at the pace of its
-    other days, given the day's trade in all other categories, and ``extra_units`` the surplus.
+    other days, given the day's trade in all other categories, and ``extra_units`` the surplus. A
+    cut shows only on days with a sale, so the surplus of a slow seller comes out too low.
 
     If a cut only moves demand, the category's total stays flat; if it draws new demand, the total
     rises by the surplus. ``cannibalisation_rate``, from 0 to 1, is the part of the surplus that the
@@ -54,9 +55,16 @@ def cannibalisation(lines: DataFrame, min_discount: float = 0.08) -> DataFrame:
     leans on the chain's as far as its own evidence is weak. ``rate_error`` is its standard error.
     Both are null where cuts brought no surplus.
     """
-    days = materialize(_with_baseline(materialize(_product_periods(lines)), min_discount))
+    days = materialize(
+        _product_periods(lines)
+        .withColumn("discount", 1 - F.col("price") / F.median("price").over(_product_quarter()))
+        .withColumn("is_cut", F.col("discount") >= min_discount)
+    )
+    category_days = materialize(_category_days(days))
+    rates = materialize(_category_rates(_with_baseline(_days_after(days), category_days)))
     products = (
-        days.where("is_cut")
+        _with_baseline(days, category_days)
+        .where("is_cut")
         .groupBy("category_name", "jan_code")
         .agg(
             F.count("*").alias("cut_days"),
@@ -67,7 +75,7 @@ def cannibalisation(lines: DataFrame, min_discount: float = 0.08) -> DataFrame:
         .withColumn("extra_units", F.col("units") - F.col("baseline_units"))
     )
     taken = F.greatest("extra_units", F.lit(0.0)) * F.col("cannibalisation_rate")
-    rated = products.join(_pooled(materialize(_category_rates(days))), "category_name", "left")
+    rated = products.join(_pooled(rates), "category_name", "left")
     return rated.withColumn("cannibalised_units", taken)
 
 
@@ -78,26 +86,43 @@ def _product_periods(lines: DataFrame) -> DataFrame:
     return means.select(*key, F.col("total_weight").alias("units"), F.col("mean").alias("price"))
 
 
-def _with_baseline(days: DataFrame, min_discount: float) -> DataFrame:
-    """Add the day's ``traffic`` outside the category, ``discount``, ``baseline`` and ``is_cut``."""
-    chain_units = F.sum("units").over(Window.partitionBy("sale_date"))
-    traffic = (
+def _product_quarter() -> WindowSpec:
+    return Window.partitionBy("category_name", "jan_code", F.trunc("sale_date", "quarter"))
+
+
+def _category_days(days: DataFrame) -> DataFrame:
+    """Per category and date: its ``category_units``, and as ``traffic`` those of all others."""
+    units = F.col("category_units")
+    return (
         days.groupBy("category_name", "sale_date")
-        .agg(F.sum("units").alias("units"))
-        .select("category_name", "sale_date", (chain_units - F.col("units")).alias("traffic"))
+        .agg(F.sum("units").alias("category_units"))
+        .withColumn("traffic", F.sum(units).over(Window.partitionBy("sale_date")) - units)
         .where(F.col("traffic") > 0)
     )
-    quarter = Window.partitionBy("category_name", "jan_code", F.trunc("sale_date", "quarter"))
-    is_regular = F.col("discount") < min_discount
+
+
+def _days_after(days: DataFrame) -> DataFrame:
+    """Each selling day's discount with the date and units, possibly 0, of the following day.
+
+    A price is seen only when the product sells, so the day itself is a luckier one than average.
+    The following day is a fair sample at the same price, unless a new week brings new prices.
+    """
+    in_order = Window.partitionBy("category_name", "jan_code").orderBy("sale_date")
+    following = F.col("sale_date") + 1
+    sold_again = F.lead("sale_date").over(in_order) == following
+    units = F.when(sold_again, F.lead("units").over(in_order)).otherwise(0)
+    shifted = days.withColumns({"units": units, "sale_date": following})
+    return shifted.where(calendar_weekday("sale_date") != MONDAY)
+
+
+def _with_baseline(days: DataFrame, category_days: DataFrame) -> DataFrame:
+    """Add the category's day, and as ``baseline`` the units due to its traffic without a cut."""
     regular_units, regular_traffic = (
-        F.sum(F.when(is_regular, F.col(name))).over(quarter) for name in ("units", "traffic")
-    )
-    return (
-        days.join(traffic, ["category_name", "sale_date"])
-        .withColumn("discount", 1 - F.col("price") / F.median("price").over(quarter))
-        .withColumn("baseline", regular_units / regular_traffic * F.col("traffic"))
-        .withColumn("is_cut", ~is_regular)
+        F.sum(F.when(~F.col("is_cut"), F.col(name))).over(_product_quarter())
+        for name in ("units", "traffic")
     )
+    in_context = days.join(category_days, ["category_name", "sale_date"])
+    return in_context.withColumn("baseline", regular_units / regular_traffic * F.col("traffic"))
 
 
 def _category_rates(days: DataFrame) -> DataFrame:
@@ -106,12 +131,11 @@ def _category_rates(days: DataFrame) -> DataFrame:
     The category's daily units are regressed on the *pressure* of its cuts, baseline times discount.
     Regressing on the surplus itself would mistake a product's lucky day for new demand.
     """
-    daily = days.groupBy("category_name", "sale_date", "traffic").agg(
-        F.sum("units").alias("units"),
+    daily = days.groupBy("category_name", "sale_date", "category_units", "traffic").agg(
         sum_where("is_cut", F.col("baseline") * F.col("discount")).alias("pressure"),
         sum_where("is_cut", F.col("units") - F.col("baseline")).alias("extra"),
     )
-    pair = (F.col("units") / F.col("traffic"), F.col("pressure") / F.col("traffic"))
+    pair = (F.col("category_units") / F.col("traffic"), F.col("pressure") / F.col("traffic"))
     slope, spread = F.regr_slope(*pair), F.regr_sxx(*pair)
     unexplained = F.greatest(F.regr_syy(*pair) - slope**2 * spread, F.lit(0.0))
     slope_variance = ratio(unexplained, (F.count("*") - 2) * spread)

@@ -1,5 +1,6 @@
 """Live tables equal the batch result whatever the arrival order, batches, restarts and stops."""
 
+import os
 import shutil
 from datetime import date, datetime
 
@@ -93,6 +94,14 @@ def test_a_table_and_its_checkpoint_are_of_no_use_apart(spark, deliver, tmp_path
         jobs.stream_daily_sales(spark, deliver(1), str(tmp_path / "half"))
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_still_counts(spark, deliver, tmp_path):
+    job, output = jobs.stream_daily_sales, str(tmp_path / "output")
+    job(spark, deliver(0), output)
+    folder = deliver(1)
+    os.utime(f"{folder}/receipt_lines.parquet/1.parquet", (0, 0))
+    assert_matches_sql(job(spark, folder, output), sql_for(job), folder)
+
+
 def test_ingest_repeats_no_line_when_a_batch_is_replayed(spark, deliver, tmp_path):
     job, output = jobs.stream_export_ingest, tmp_path / "output"
     job(spark, deliver(0), str(output))

@@ -10,7 +10,8 @@ from tillroll.storage.scratch import materialize
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The files at ``path`` in the shape of the ``export_lines`` table, for the loading jobs.
 
-    ``file_name`` is a file's full address and ``delivered_at`` the time of its last change.
+    ``file_name`` is a file's full address and ``delivered_at`` the time of its last change, in the
+    session's time zone.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and the lengths of the
     earlier splits are added afterwards, so no file passes through one task and nothing is sorted.

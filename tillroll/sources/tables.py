@@ -27,8 +27,13 @@ def stream_table(
     """A table as a stream of its files. A backlog is taken ``batch_bytes`` at a time."""
     # A plain path would have to be a folder; a pattern may also match a single file.
     pattern = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return (
+        spark.readStream.schema(TABLES[name])
+        .option("maxBytesPerTrigger", batch_bytes)
+        # By default, a new file is ignored if its time stamp lies a week behind the latest one.
+        .option("maxFileAge", "100000d")
+        .parquet(pattern)
+    )
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:

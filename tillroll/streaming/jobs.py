@@ -10,6 +10,7 @@ from tillroll.sources import read_table, stream_table
 from tillroll.storage.scratch import output_or_scratch
 from tillroll.streaming.deduplicated import LiveAveragePrices, LiveLargeReceipts
 from tillroll.streaming.ingest import ingest_summary, start_ingest
+from tillroll.streaming.live_table import await_all
 from tillroll.streaming.spells import LiveTradingSpells
 from tillroll.streaming.totals import LiveDailySales, LiveHourlyDemand, LiveWeekdayShares
 
@@ -22,8 +23,7 @@ def stream_export_ingest(
     Returns, per file, how many lines went either way.
     """
     path = output_or_scratch(spark, output_path)
-    for query in start_ingest(stream_table(spark, data_dir, "export_lines"), path):
-        query.awaitTermination()
+    await_all(*start_ingest(stream_table(spark, data_dir, "export_lines"), path))
     return ingest_summary(spark, path)
 
 

@@ -17,6 +17,16 @@ def stream_writer(rows: DataFrame, checkpoint: str, interval: str | None) -> Dat
     return writer.trigger(availableNow=True)
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until the queries end. If one fails or the wait is interrupted, none is left running."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 class LiveTable(ABC):
     """A stored table that follows the till feed.
 
@@ -51,7 +61,7 @@ class LiveTable(ABC):
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Take in all that has arrived, stop, and return the current result."""
-        self.start(feed).awaitTermination()
+        await_all(self.start(feed))
         return self.read()
 
     def _apply_in_turn(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,4 +1,4 @@
-"""The chain's tables: ``<data_dir>/<name>.parquet``, each one file or a folder of files."""
+"""The chain's tables: ``<data_dir>/<name>.parquet``, each a file or a (partitioned) folder."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.schema import TABLES
+from tillroll.storage import files
 
 BATCH_BYTES = 64 * 2**30
 
@@ -18,21 +19,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(schema.names)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """A table as a stream of its files. A backlog is taken ``batch_bytes`` at a time."""
-    # A plain path would have to be a folder; a pattern may also match a single file.
-    pattern = table_path(data_dir, f"{{{name}}}")
+    path = table_path(data_dir, name)
+    if files.is_file(spark, path):
+        # A stream takes a single file only in the form of a pattern.
+        path = table_path(data_dir, f"{{{name}}}")
     return (
         spark.readStream.schema(TABLES[name])
         .option("maxBytesPerTrigger", batch_bytes)
         # By default, a new file is ignored if its time stamp lies a week behind the latest one.
         .option("maxFileAge", "100000d")
-        .parquet(pattern)
+        .parquet(path)
     )
 
 

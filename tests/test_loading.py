@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import awkward_tables, export_file, export_text, sale
+from tillroll.operators import joins
 from tillroll.plans.loading import exports, jobs
 from tillroll.plans.loading.corrections import LineTable
 from tillroll.plans.loading.daily_sales import DailySalesTable
@@ -79,6 +80,14 @@ def test_a_stopped_load_loses_and_repeats_nothing(spark, table, tmp_path, mark):
         assert_rows(lines.groupBy("file_name").count(), [("first", 2), ("late", 2)])
 
 
+@pytest.fixture(params=[0, 10_000, 10**9], ids=["at once", "later", "never"])
+def pending_bytes(request, monkeypatch):
+    """Sets how soon changed lines are folded into their months."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", request.param)
+    return request.param
+
+
+@pytest.mark.usefixtures("pending_bytes")
 def test_lines_and_corrections_may_come_in_any_order_and_again(spark, table, tmp_path, awkward_dir):
     tables = awkward_tables()
     feed, corrections = tables["receipt_lines"], tables["line_corrections"]
@@ -94,7 +103,9 @@ def test_lines_and_corrections_may_come_in_any_order_and_again(spark, table, tmp
     assert_matches_sql(lines.read(), sql_for(jobs.merge_line_corrections), awkward_dir)
 
 
-def test_a_moved_line_leaves_its_month_and_other_months_stay_untouched(spark, table, tmp_path):
+def test_a_moved_line_leaves_its_month_and_other_months_stay_untouched(
+    spark, table, tmp_path, pending_bytes
+):
     march, moment = date(2024, 3, 1), datetime(2024, 4, 1)
     lines = LineTable(spark, str(tmp_path))
     received = [sale(day, line_id=day.month, received_at=moment) for day in (JANUARY, FEBRUARY)]
@@ -107,6 +118,7 @@ def test_a_moved_line_leaves_its_month_and_other_months_stay_untouched(spark, ta
         [(1, march, True), (2, FEBRUARY, False)],
     )
     assert lines.stored.read([str(FEBRUARY)]).inputFiles() == untouched
+    assert (lines.stored.partitions == [str(FEBRUARY), str(march)]) == (pending_bytes == 0)
 
 
 def test_refreshing_adds_each_received_line_once(spark, table, tmp_path):

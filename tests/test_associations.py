@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.made_up import sale
+from tillroll.operators import cooccurrence
 from tillroll.operators.cooccurrence import frequent_pairs, split_baskets
 from tillroll.plans.baskets.associations import category_combinations
 
@@ -31,6 +32,15 @@ def test_pairs_are_exact_wherever_baskets_count_as_long(spark, short_items, min_
     )
 
 
+def test_small_baskets_that_share_a_crowded_bucket_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "_BUCKETS", 3)
+    small = [(number, item) for number in range(30) for item in (0, 1 + number % 2)]
+    rows = spark.createDataFrame(small + [(99, 0), (99, 1)] * 1000, "id int, item int")
+    split = split_baskets(rows, ["id"], "item")
+    assert 0 < split.short.count() < 30 and split.count() == 31
+    assert_rows(frequent_pairs(split, 5), [(0, 1, 31, 16, 16), (0, 2, 31, 15, 15)])
+
+
 def test_huge_baskets_count_without_being_expanded(spark):
     # Four baskets of 100,000 items hold 20 billion pairs, of which two occur in a fifth basket.
     huge = spark.range(400_000).select(F.col("id") % 4, F.expr("id div 4"))

@@ -12,6 +12,8 @@ from tillroll.plans.loading import exports, jobs
 from tillroll.plans.loading.corrections import LineTable
 from tillroll.plans.loading.daily_sales import DailySalesTable
 from tillroll.plans.loading.monthly import MonthlyTable
+from tillroll.plans.reports.jobs import daily_weekday_share_report
+from tillroll.plans.reports.standing import daily_weekday_share
 from tillroll.sql_statements import sql_for
 from tillroll.storage import files
 
@@ -51,6 +53,12 @@ def test_a_late_file_adds_to_an_earlier_month_once(spark, table, tmp_path):
     assert len(list(tmp_path.glob("sale_month=*"))) == 2
 
 
+def test_the_standing_reports_also_run_on_the_monthly_table(spark, awkward_dir, tmp_path):
+    jobs.load_monthly_table(spark, awkward_dir, str(tmp_path))
+    report = daily_weekday_share(MonthlyTable(spark, str(tmp_path)).read())
+    assert_matches_sql(report, sql_for(daily_weekday_share_report), awkward_dir)
+
+
 @contextmanager
 def stopped_before(record):
     """Expects the block to run until it is about to publish a record with this in its path."""

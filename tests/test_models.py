@@ -148,6 +148,12 @@ def test_stores_with_one_profile_form_one_cluster(table, names):
     assert_rows(stores.mix_clusters(lines), [(name, 50, "a", 0.0) for name in names])
 
 
+def test_too_many_categories_for_k_means_are_refused_and_not_cut_off(table, monkeypatch):
+    monkeypatch.setattr(stores, "_MAX_CATEGORIES", 1)
+    with pytest.raises(ValueError, match="more than 1 categories"):
+        stores.mix_clusters(table("receipt_lines", [sale(), sale(category_name=SNACK)]))
+
+
 def test_recommendations_are_the_peers_best_current_products_that_a_store_lacks(spark, table):
     sold = {"a": {"x": 9}, "b": {"x": 1, "y": 6, "z": 2}, "c": {"y": 2, "w": 1}, "d": {"v": 50}}
     lines = [

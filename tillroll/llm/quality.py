@@ -27,7 +27,7 @@ class Rules:
 
     min_words: int = 10
     max_repeat_word_percent: int = 20
-    max_symbols_per_100_words: int = 50
+    max_symbols_per_100_words: int = 25
     max_duplicate_line_percent: int = 50
 
 

@@ -109,17 +109,22 @@ class Wrapper:
         """The blocks of a page's content that are not template, one to a line."""
         page = self._originals[page]
         content = self._content(page)
-        constant = set()
-        for slot in _runs(content, page):
-            is_main = self._weights[slot] > _STRAY_SHARE * self._weights[content]
-            least = _TEMPLATE_PAGES_IN_RUN if is_main else _TEMPLATE_PAGES
-            least = max(least, _TEMPLATE_SHARE * len(slot.nodes))
-            leaves = _leaves(slot.nodes[page])
-            shared = {leaf for leaf in leaves if self._pages_with[slot][leaf.text] >= least}
-            # Under one headline, the pages are versions of an article and share more than template.
-            if not (is_main and shared.intersection(_headlines(slot.nodes[page]))):
-                constant |= shared
-        return "\n".join(leaf.text for leaf in _leaves(content.nodes[page]) if leaf not in constant)
+        in_main_text, elsewhere = set(), set()
+        for run in _runs(content, page):
+            if self._weights[run] > _STRAY_SHARE * self._weights[content]:
+                in_main_text |= self._constant(run, page, _TEMPLATE_PAGES_IN_RUN)
+            else:
+                elsewhere |= self._constant(run, page, _TEMPLATE_PAGES)
+        template = in_main_text | elsewhere
+        # Pages with the same headline and paragraphs are versions of one article.
+        if in_main_text and template.intersection(_headlines(content.nodes[page])):
+            template = elsewhere.difference(_headlines(content.nodes[page]))
+        return "\n".join(leaf.text for leaf in _leaves(content.nodes[page]) if leaf not in template)
+
+    def _constant(self, run: Slot, page: int, min_pages: int) -> set[Node]:
+        least = max(min_pages, _TEMPLATE_SHARE * len(run.nodes))
+        leaves = _leaves(run.nodes[page])
+        return {leaf for leaf in leaves if self._pages_with[run][leaf.text] >= least}
 
     def _weigh(self, slot: Slot) -> float:
         """Note each slot's text outside links per page. Text weighs less the more pages have it."""

@@ -1,6 +1,7 @@
 """A page as a tree of its block elements, with the text between their tags as leaves."""
 
 import re
+from collections.abc import Set
 from html import unescape
 
 TEXT = "#text"
@@ -104,7 +105,7 @@ def _open(path: list[Node], element: Node) -> None:
     path.append(element)
 
 
-def _close(path: list[Node], tags: set[str], boundaries: set[str] = frozenset()) -> None:
+def _close(path: list[Node], tags: Set[str], boundaries: Set[str] = frozenset()) -> None:
     for depth in range(len(path) - 1, 0, -1):
         if path[depth].tag in boundaries:
             return

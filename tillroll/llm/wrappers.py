@@ -11,7 +11,8 @@ role, class or id declares them to be such furniture.
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
+from math import sqrt
 
 from tillroll.llm.html_tree import HEADINGS, TEXT, Node
 
@@ -25,22 +26,26 @@ _FURNITURE_TAGS = frozenset("aside audio canvas dialog footer menu nav object vi
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
+    disqus foot footer form gdpr masthead menu modal nav navbar navigation newsletter notice pager
     pagination popup promo related replies reply search share sharing side sidebar signup social
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Classes like "has-sidebar" or "tag-social" say nothing of what their element is.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Text is template if this share of a slot's pages has it, and so many pages at least. Articles
-# share a paragraph now and then, so running text needs more evidence than an element of its own.
+# Text is template if this share of a slot's pages has it. Articles share a paragraph now and then,
+# so the main text also needs several pages, whereas for a small box those alone are enough.
 _TEMPLATE_SHARE = 0.8
-_TEMPLATE_PAGES = 2
-_TEMPLATE_PAGES_IN_RUN = 3
+_SEVERAL_PAGES = 3
 # The content lies within one child if that holds this share of the weight, and its parent has
 # neither a headline nor more than this share in running text of its own.
 _CONTENT_SHARE = 0.5
 _STRAY_SHARE = 0.1
+# A menu has less than this share of its text outside links.
+_MENU_SHARE = 0.3
 
 
 class Slot:
@@ -102,70 +107,86 @@ class Wrapper:
                 tree = Slot("body", number, [page])
                 self._root.absorb(tree, match_trees(self._root, tree)[1])
         self._pages_with: dict[Slot, Counter] = {}
-        self._weights: dict[Slot, float] = {}
+        self._weights: dict[tuple[Slot, int], float] = {}
         self._weigh(self._root)
 
     def main_text(self, page: int) -> str:
-        """The blocks of a page's content that are not template, one to a line."""
+        """The blocks of a page's content that are neither template nor menu, one to a line."""
         page = self._originals[page]
         content = self._content(page)
+        nodes = content.nodes[page]
         in_main_text, elsewhere = set(), set()
-        for run in _runs(content, page):
-            if self._weights[run] > _STRAY_SHARE * self._weights[content]:
-                in_main_text |= self._constant(run, page, _TEMPLATE_PAGES_IN_RUN)
+        for parent, run in _runs(content, page):
+            most = max(_TEMPLATE_SHARE * len(run.nodes), 2)
+            is_notice = parent.label.startswith("div") and not _find(run.nodes[page], HEADINGS)
+            if self._weights[run, page] > _STRAY_SHARE * self._weights[content, page]:
+                in_main_text |= self._shared(run, page, max(most, _SEVERAL_PAGES))
             else:
-                elsewhere |= self._constant(run, page, _TEMPLATE_PAGES)
-        template = in_main_text | elsewhere
+                least = min(most, _SEVERAL_PAGES) if is_notice else most
+                elsewhere |= self._shared(run, page, least)
+        unwanted = in_main_text | elsewhere
         # Pages with the same headline and paragraphs are versions of one article.
-        if in_main_text and template.intersection(_headlines(content.nodes[page])):
-            template = elsewhere.difference(_headlines(content.nodes[page]))
-        return "\n".join(leaf.text for leaf in _leaves(content.nodes[page]) if leaf not in template)
+        if in_main_text and unwanted.intersection(_texts_of(nodes, {"h1"})):
+            unwanted = elsewhere.difference(_texts_of(nodes, {"h1"}))
+        unwanted.update(_leaves(_menus(nodes)))
+        return "\n".join(leaf.text for leaf in _leaves(nodes) if leaf not in unwanted)
 
-    def _constant(self, run: Slot, page: int, min_pages: int) -> set[Node]:
-        least = max(min_pages, _TEMPLATE_SHARE * len(run.nodes))
+    def _shared(self, run: Slot, page: int, least: float) -> set[Node]:
         leaves = _leaves(run.nodes[page])
         return {leaf for leaf in leaves if self._pages_with[run][leaf.text] >= least}
 
-    def _weigh(self, slot: Slot) -> float:
-        """Note each slot's text outside links per page. Text weighs less the more pages have it."""
-        total = sum(map(self._weigh, slot.children))
+    def _weigh(self, slot: Slot) -> Counter:
+        """Each page's text outside links from a slot down. It counts less the more pages have it.
+
+        A slot's weight on a page is the geometric mean of that and of what is usual for the slot.
+        A short article thus still wins in its usual place, and a long one in an unusual place.
+        """
+        amounts = sum(map(self._weigh, slot.children), Counter())
         if slot.label == _RUN:
-            leaves = [_leaves(nodes) for nodes in slot.nodes.values()]
-            counts = Counter(text for own in leaves for text in {leaf.text for leaf in own})
+            leaves = {page: _leaves(nodes) for page, nodes in slot.nodes.items()}
+            counts = Counter(text for own in leaves.values() for text in {one.text for one in own})
             self._pages_with[slot] = counts
-            total = sum(_plain_chars(leaf) / counts[leaf.text] ** 3 for own in leaves for leaf in own)
-        self._weights[slot] = total / len(slot.nodes)
-        return total
+            for page, own in leaves.items():
+                amounts[page] = sum(_plain_chars(leaf) / counts[leaf.text] ** 3 for leaf in own)
+        usual = amounts.total() / len(slot.nodes)
+        self._weights.update({(slot, page): sqrt(usual * amounts[page]) for page in slot.nodes})
+        return amounts
 
     def _content(self, page: int) -> Slot:
         """Follow the weight down from the root for as long as no part of the article is lost."""
         slot = self._root
-        while slot.nodes[page][0].tag != "article":
-            present = [child for child in slot.children if page in child.nodes]
-            total = sum(self._weights[child] for child in present)
-            titled = [child for child in present if self._has_own_headline(child, page)]
-            articles = [child for child in titled if child.label in ("article", "main")]
-            heaviest = max(articles or present, key=self._weights.get, default=None)
-            if heaviest is None or heaviest.label == _RUN:
-                break
-            stray = sum(self._weights[child] for child in present if child.label == _RUN)
-            is_spread = (
-                self._weights[heaviest] <= _CONTENT_SHARE * total
-                or stray > _STRAY_SHARE * total
-                or sum(child.label.startswith("section") for child in present) > 1
-                or (titled and heaviest not in titled)
-            )
-            if is_spread and not articles:
-                break
-            slot = heaviest
+        while slot.label != "article" and (inner := self._holder_of_article(slot, page)):
+            slot = inner
         return slot
 
-    def _has_own_headline(self, slot: Slot, page: int) -> bool:
-        """Whether the page has a top heading here that is neither a link nor on most pages."""
+    def _holder_of_article(self, slot: Slot, page: int) -> Slot | None:
+        """The one child that holds the whole article, unless that is spread over several."""
+        weights = {one: self._weights[one, page] for one in slot.children if page in one.nodes}
+        total = sum(weights.values())
+        flow = [child for child in weights if child.nodes[page][0].tag in _FLOW]
+        titled = [child for child in weights if self._has_own_heading(child, page, {"h1"})]
+        for child in sorted(titled, key=weights.get, reverse=True):
+            has_body = len(_find(child.nodes[page], {"p"})) > 2 and weights[child] > total / 4
+            if child not in flow and (has_body or child.label in ("article", "main")):
+                return child
+        heaviest = max(weights, key=weights.get, default=None)
+        is_spread = (
+            not total
+            or weights[heaviest] <= _CONTENT_SHARE * total
+            or sum(weights[child] for child in flow) > _STRAY_SHARE * total
+            or any(self._has_own_heading(child, page, HEADINGS) for child in flow)
+            or (titled and heaviest not in titled)
+            or (flow and len(heaviest.nodes[page]) > 1)
+            or sum(one.label.startswith("section") and weights[one] > 0 for one in weights) > 1
+        )
+        return None if is_spread else heaviest
+
+    def _has_own_heading(self, slot: Slot, page: int, tags: Set[str]) -> bool:
+        """Whether the page has such a heading here that is neither a link nor on most pages."""
         return any(
             _plain_chars(leaf) and self._pages_with[run][leaf.text] <= max(len(run.nodes) / 2, 1)
-            for run in _runs(slot, page)
-            for leaf in _headlines(run.nodes[page])
+            for _, run in _runs(slot, page)
+            for leaf in _texts_of(run.nodes[page], tags)
         )
 
 
@@ -202,24 +223,40 @@ def _empty_furniture(element: Node, page_chars: int, in_article: bool) -> None:
         if not node.children:
             continue
         names = " ".join(node.attributes.get(name, "") for name in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        is_hidden = "hidden" in node.attributes or _HIDDEN_STYLE.search(node.attributes.get("style", ""))
-        is_suspect = node.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-        if node.tag in _FURNITURE_TAGS or is_hidden or (is_suspect and not _wraps(node, page_chars)):
+        words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))} | {node.tag}
+        is_suspect = not words.isdisjoint(_FURNITURE_WORDS) and not _wraps(node, page_chars)
+        if is_suspect or node.tag in _FURNITURE_TAGS or _is_hidden(node):
             node.children = []
-        elif node.tag == "header" or ("header" in words and not _wraps(node, page_chars)):
+        elif "header" in words and (node.tag == "header" or not _wraps(node, page_chars)):
             node.children = _find(node.children, HEADINGS) if in_article else []
         else:
-            is_article = not {"article", "main", "content", "post"}.isdisjoint([node.tag, *words])
-            _empty_furniture(node, page_chars, in_article or is_article)
+            _empty_furniture(node, page_chars, in_article or not words.isdisjoint(_ARTICLE_WORDS))
+
+
+def _is_hidden(element: Node) -> bool:
+    style = element.attributes.get("style", "")
+    return "hidden" in element.attributes or bool(_HIDDEN_STYLE.search(style))
+
+
+def _menus(nodes: Sequence[Node]) -> list[Node]:
+    """The lists and boxes that hold next to nothing but links. An article's own lists are text."""
+    found = []
+    for parent in nodes:
+        for node in parent.children:
+            is_box = node.tag not in _FLOW or (node.tag in ("ul", "ol") and parent.tag != "article")
+            if is_box and _plain_chars(node) < _MENU_SHARE * _chars(node):
+                found.append(node)
+            elif node.tag not in _FLOW and node.tag != "table":
+                found += _menus([node])
+    return found
 
 
 def _wraps(element: Node, page_chars: int) -> bool:
-    """Whether an element holds the article despite its name, like ``class="has-sidebar"``."""
+    """Whether an element holds the article despite its name, like a form around the page."""
     return bool(_find([element], {"h1", "main"})) and _plain_chars(element) > page_chars / 2
 
 
-def _find(nodes: Sequence[Node], tags: set[str]) -> list[Node]:
+def _find(nodes: Sequence[Node], tags: Set[str]) -> list[Node]:
     found = []
     for node in nodes:
         found += [node] if node.tag in tags else _find(node.children, tags)
@@ -230,17 +267,22 @@ def _leaves(nodes: Sequence[Node]) -> list[Node]:
     return _find(nodes, {TEXT})
 
 
-def _headlines(nodes: Sequence[Node]) -> list[Node]:
-    return _leaves(_find(nodes, {"h1"}))
+def _texts_of(nodes: Sequence[Node], tags: Set[str]) -> list[Node]:
+    return _leaves(_find(nodes, tags))
+
+
+def _chars(node: Node) -> int:
+    return len(node.text) + sum(map(_chars, node.children))
 
 
 def _plain_chars(node: Node) -> int:
     return len(node.text) - node.link_chars + sum(map(_plain_chars, node.children))
 
 
-def _runs(slot: Slot, page: int) -> Iterator[Slot]:
+def _runs(slot: Slot, page: int, parent: Slot | None = None) -> Iterator[tuple[Slot, Slot]]:
+    """The runs of text that a page has from a slot down, each after its parent."""
     if page in slot.nodes:
         if slot.label == _RUN:
-            yield slot
+            yield parent, slot
         for child in slot.children:
-            yield from _runs(child, page)
+            yield from _runs(child, page, slot)

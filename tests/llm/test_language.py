@@ -16,7 +16,8 @@ LABELLED = "text string, lang string"
 
 
 def grams_of(text, order):
-    plain = " " * (order - 1) + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    plain = " " * (order - 1) + "".join(f"{word} " for word in words)
     return [plain[at : at + order] for at in range(len(plain) - order + 1)]
 
 
@@ -95,7 +96,7 @@ def test_odd_texts(documents, shared, without_spanish):
 
 def test_filtering_keeps_clashing_columns_and_repeated_rows(spark, shared, without_spanish):
     good = (shared.where("lang = 'en' AND n_chars > 1000").first().text, "mine", 1)
-    table = spark.createDataFrame([good, good, ("...", "", 2)], "text string, score string, row int")
+    table = spark.createDataFrame([good, good, ("?", "", 2)], "text string, score string, row int")
     assert language.drop_unidentified(table, without_spanish).collect() == [good, good]
 
 

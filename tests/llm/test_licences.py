@@ -24,7 +24,7 @@ NOTICES = {
 def test_the_job_finds_the_notices_without_python_or_a_shuffle(spark, data_dir):
     scanned = jobs.scan_licences(spark, data_dir("sf0.01"))
     expected = {
-        row["doc_id"]: sorted({NOTICES[line] for line in row["text"].split("\n") if line in NOTICES})
+        row["doc_id"]: sorted(map(NOTICES.get, NOTICES.keys() & row["text"].split("\n")))
         for row in shared_rows(data_dir("sf0.01"), "documents")
     }
     assert {key: row.licences for key, row in by_id(scanned).items()} == expected
@@ -42,7 +42,7 @@ def test_notices_are_found_in_sentences_comments_and_very_long_texts(documents):
     cases = {
         f"{PROSE}. DISTRIBUTED UNDER THE MIT LICENCE! {PROSE}": ["MIT"],
         f"/* {PROSE}\r\n *\r\n{comment.replace('charge', 'cost')}\n */\n{PROSE}": ["MIT"],
-        f"{PROSE * 300}\nLicensed under CC BY 4.0\nSPDX-License-Identifier: ISC": ["CC-BY-4.0", "ISC"],
+        f"{PROSE * 300}\nLicensed under CC BY 4.0\nReleased under ISC": ["CC-BY-4.0", "ISC"],
         "They were licensed under the old rules to sell all rights to the film.": [],
         "": [],
         None: [],

@@ -79,7 +79,7 @@ def test_no_host_is_blamed_for_a_corpus_that_is_poor_throughout(spark):
 def test_the_prior_that_the_hosts_were_drawn_from_is_recovered(spark):
     draw = np.random.default_rng(0)
     rates = draw.beta(2, 8, 1500)
-    rows = [(host, bool(draw.random() < rate)) for host, rate in enumerate(rates) for _ in range(12)]
+    rows = [(i, bool(draw.random() < rate)) for i, rate in enumerate(rates) for _ in range(12)]
     verdicts = quality.host_verdicts(spark.createDataFrame(rows, "host int, failed boolean"))
     for row in verdicts.collect():
         assert row.host_failure_rate == pytest.approx((row.failures + 2) / 22, abs=0.03)

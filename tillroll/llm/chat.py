@@ -96,14 +96,12 @@ def validate_conversations(turns: DataFrame, template: ChatTemplate = CHATML) ->
     ``first_bad_turn`` is the place, from 0, of the first turn without a transition. A conversation
     is valid if there is none, and complete if it also ends in a final state.
     """
-    transitions = F.create_map(
-        *(
-            entry
-            for state, moves in template.transitions.items()
-            for entry in (F.lit(state), F.map_from_arrays(_strings(moves), _strings(moves.values())))
-        )
-    )
     states = _strings(template.transitions)
+    by_role = (
+        F.map_from_arrays(_strings(moves), _strings(moves.values()))
+        for moves in template.transitions.values()
+    )
+    transitions = F.map_from_arrays(states, F.array(*by_role))
 
     def progress(state: Column, steps: Column) -> Column:
         """How far the machine has come. The state is null once it is stuck."""

@@ -86,7 +86,9 @@ def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return NeighbourIndex(embeddings, k=20).search(embeddings.where(F.col("vec_id") % 20 == 0))
 
 
-def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def encode_documents(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Encode every document with a tenth of its merges dropped, and check that it decodes again."""
     documents = read_corpus_table(spark, data_dir, "documents", "doc_id", "text")
     return pieces.with_piece_ids(documents, production_codec(model_path), drop=["text"])

@@ -106,7 +106,8 @@ class NeighbourIndex:
         while probes < 2**self._tables.bits:
             visited = self._tables.buckets(matrix, probes).reshape(len(chosen), -1).tolist()
             visits = dict(zip(chosen["id"].to_pylist(), map(set, visited), strict=True))
-            if sum(not visits[query].isdisjoint(own) for query, own in truth) >= recall * len(truth):
+            reached = sum(not visits[query].isdisjoint(own) for query, own in truth)
+            if reached >= recall * len(truth):
                 break
             probes = ceil(probes * 1.2)
         return probes

@@ -116,7 +116,9 @@ def drop_poor_documents(
 ) -> DataFrame:
     """The documents that ``with_verdicts`` keeps, with their own columns unchanged."""
     measured = with_signals(pack(documents, text=F.col(text), host=F.col(host)), rules=rules)
-    judged = with_verdicts(measured.select("row", "host", "failed"), "host")
+    # Of a document that fails, only the host is still needed.
+    row = F.when(~F.col("failed"), F.col("row")).alias("row")
+    judged = with_verdicts(measured.select(row, "host", "failed"), "host")
     return unpack(judged.where("kept"))
 
 

@@ -18,7 +18,7 @@ from tillroll.operators.joins import broadcast_if_small, with_group_aggregates
 from tillroll.storage.scratch import Workspace, materialize
 
 _HASH_BITS = 62
-# Bits beyond what an even split would need, so that one level of the directory is nearly always all.
+# Bits beyond what an even split would need, so that a second level is seldom needed.
 _SPARE_BITS = 2
 
 
@@ -90,7 +90,7 @@ def _directory(sizes: DataFrame, max_bytes: int) -> Iterator[tuple[int, DataFram
 
 
 def _split(sizes: DataFrame, depth: int, bits: int, max_bytes: int) -> DataFrame:
-    """Per used prefix of ``bits`` bits: the shallowest ``bucket`` on its way that need not split."""
+    """Per used prefix of ``bits`` bits: the shallowest ``bucket`` above it that need not split."""
     entries = sizes.groupBy(_leading(bits).alias("entry")).agg(
         F.sum("n_bytes").alias("entry_bytes"),
         F.min("hash").alias("lowest"),

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ from tillroll.schema import RECEIPT_KEY
 from tillroll.storage.scratch import Workspace
 
 _FEATURES = ["location", "area_type", "hour", "buyer", "is_rest_day"]
-_HASHED_FEATURES = 2**14
 # The precision of the normal prior on each coefficient; it keeps rarely seen values near 0.
 _PRIOR_PRECISION = 10.0
 
@@ -48,7 +47,8 @@ def purchase_propensity(
 
 
 def _fit(cells: DataFrame, visits: int) -> PipelineModel:
-    terms = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
+    # Every term gets a coefficient of its own; by default only the commonest would.
+    terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
     regression = LogisticRegression(
         weightCol="count",
         predictionCol="",
@@ -61,7 +61,7 @@ def _fit(cells: DataFrame, visits: int) -> PipelineModel:
 
 
 def _with_terms(visits: DataFrame) -> DataFrame:
-    """Add ``terms`` such as "hour=7". A missing value is a term of its own."""
+    """Add ``terms`` such as "hour=7". A missing value is one too; an unseen one is ignored."""
     terms = (F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in _FEATURES)
     return visits.withColumn("terms", F.array(*terms))
 

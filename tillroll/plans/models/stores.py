@@ -5,21 +5,19 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillroll.defaults import NUTRITION_CATEGORIES
-from tillroll.functions.measures import constant
+from tillroll.functions.measures import constant, ratio
 from tillroll.functions.text import is_filled
 from tillroll.operators import filter_categories, require
 from tillroll.operators.joins import with_group_aggregates
 from tillroll.operators.ranking import with_running_total
 from tillroll.storage.scratch import Workspace, materialize
 
-# K-means keeps its centres, one number per category, in every task's memory.
-_MAX_CATEGORIES = 100_000
-
 
 def mix_clusters(
     lines: DataFrame, clusters: int = 6, min_lines: int = 50, starts: int = 8, seed: int = 1
@@ -29,23 +27,33 @@ def mix_clusters(
     A cluster is named after its first store, and ``distance`` is a store's Euclidean distance from
     its cluster's mean. K-means runs to convergence from several ``starts``; the tightest wins.
     """
-    profiles = _profiles(lines, min_lines)
-    features = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    if profiles.count() > 1:
-        best = _tightest_fit(features, clusters, range(seed, seed + starts))
-        members = best.transform(features)
-        centres = [mean.tolist() for mean in best.clusterCenters()]
-        centre = constant(centres, "array<array<double>>")[F.col("prediction")]
-    else:
-        members, centre = profiles.withColumn("prediction", F.lit(0)), F.col("profile")
-    squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    profiles = _profiles(lines).where(F.col("line_count") >= min_lines)
+    nearest = _by_distance(profiles, clusters, range(seed, seed + starts))[0]
+    members = profiles.select("location", "line_count", F.inline(F.array(nearest)))
     name = F.min("location").alias("cluster_name")
-    return with_group_aggregates(members, ["prediction"], name, spread_by="location").select(
-        "location", "line_count", "cluster_name", distance.alias("distance")
+    return with_group_aggregates(members, ["cluster"], name, spread_by="location").select(
+        "location", "line_count", "cluster_name", "distance"
     )
 
 
+def nearest_clusters(
+    lines: DataFrame, clusters: int = 6, starts: int = 8, seed: int = 1
+) -> DataFrame:
+    """For every store, however small: all clusters, with ``choice`` 0 for its own and nearest.
+
+    Stores weigh by their lines in the fit, as the mix of a small one is mostly chance.
+    """
+    profiles = _profiles(lines)
+    trading = profiles.where(F.col("line_count") > 0)
+    in_order = _by_distance(trading, clusters, range(seed, seed + starts), weight="line_count")
+    choices = profiles.select(
+        "location", "line_count", F.posexplode(in_order["cluster"]).alias("choice", "cluster")
+    )
+    name = F.min(F.when(F.col("choice") == 0, F.col("location"))).alias("cluster_name")
+    named = with_group_aggregates(choices, ["cluster"], name, spread_by="location")
+    return named.select("location", "line_count", "cluster_name", "choice")
+
+
 def recommend_assortment(
     lines: DataFrame,
     clusters: DataFrame,
@@ -53,11 +61,12 @@ def recommend_assortment(
     count: int = 5,
     current_days: int = 28,
 ) -> DataFrame:
-    """For each store, the ``count`` best sellers of its cluster that it does not sell itself.
+    """For each store, the ``count`` best sellers of its peers that it does not sell itself.
 
-    ``clusters`` comes from ``mix_clusters``. A product in the categories qualifies if the store has
-    never sold it and a peer has within the last ``current_days``. ``peer_stores`` counts the peers
-    that sell it, and ``expected_units`` scales their units to the store's own number of lines.
+    ``clusters`` comes from ``nearest_clusters``. Peers are the store's own cluster, and the next
+    nearest ones where that has too little to offer. A product in the categories qualifies if the
+    store has never sold it and a peer has within the last ``current_days``. ``peer_stores`` counts
+    the peers that sell it, and ``expected_units`` scales their units to the store's own lines.
     """
     shelves = materialize(
         filter_categories(lines, categories)
@@ -65,34 +74,75 @@ def recommend_assortment(
         .groupBy("location", "jan_code")
         .agg(F.sum("quantity").alias("units"), F.max("sale_date").alias("last_sold"))
     )
-    stores = materialize(clusters.select("location", "cluster_name", "line_count"))
-    favourites = _favourites(shelves, stores, current_days)
-    sizes = stores.groupBy("cluster_name").agg(F.sum("line_count").alias("cluster_lines"))
+    choices = materialize(clusters)
+    is_own = F.col("choice") == 0
+    favourites = _favourites(shelves, choices.where(is_own), current_days)
+    sizes = choices.where(is_own).groupBy("cluster_name").agg(F.sum("line_count").alias("lines"))
     tops = favourites.groupBy("cluster_name").agg(F.min("position").alias("top"))
-    # A store that sells n products finds its best missing ones among the first n + count of its
+    # A store that sells n products finds its best missing ones among the first n + count of a
     # cluster, so it looks up just those instead of meeting every product.
     stocked = shelves.groupBy("location").agg(F.count("*").alias("stocked"))
     positions = F.sequence("top", F.col("top") + F.zeroifnull("stocked") + (count - 1))
-    best_first = Window.partitionBy("location").orderBy("position")
-    peer_lines = F.col("cluster_lines") - F.col("line_count")
+    peer_lines = F.col("lines") - F.when(is_own, F.col("line_count")).otherwise(0)
+
+    def place_within(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy("choice", "position"))
+
     return (
-        stores.join(stocked, "location", "left")
+        choices.join(stocked, "location", "left")
         .join(sizes.join(tops, "cluster_name"), "cluster_name")
         .withColumn("position", F.explode(positions))
         .join(favourites, ["cluster_name", "position"])
         .join(shelves, ["location", "jan_code"], "left_anti")
-        .withColumn("rank", F.row_number().over(best_first))
+        .withColumn("mention", place_within("location", "jan_code"))
+        .where(F.col("mention") == 1)
+        .withColumn("rank", place_within("location"))
         .where(F.col("rank") <= count)
-        .withColumn("expected_units", F.col("peer_units") / peer_lines * F.col("line_count"))
+        .withColumn("expected_units", ratio("peer_units", peer_lines) * F.col("line_count"))
         .select("location", "rank", "jan_code", "cluster_name", "peer_stores", "expected_units")
     )
 
 
-def _tightest_fit(features: DataFrame, clusters: int, seeds: Sequence[int]) -> KMeansModel:
+def _by_distance(
+    profiles: DataFrame, clusters: int, seeds: Sequence[int], weight: str = ""
+) -> Column:
+    """Cluster the profiles, and give each ``cluster`` and its ``distance``, the nearest first."""
+    if profiles.count() < 2:
+        return F.array(F.struct(F.lit(0.0).alias("distance"), F.lit(0).alias("cluster")))
+    means = _tightest_fit(profiles, clusters, seeds, weight).clusterCenters()
+    centres = constant(
+        [{"mean": mean.tolist(), "square": mean @ mean} for mean in means],
+        "array<struct<mean: array<double>, square: double>>",
+    )
+
+    def measure(centre: Column, cluster: Column) -> Column:
+        def add(total: Column, own: Column) -> Column:
+            return total + own["share"] * (own["share"] - 2 * centre["mean"][own["category"]])
+
+        square = F.greatest(F.aggregate("profile", centre["square"], add), F.lit(0.0))
+        return F.struct(F.sqrt(square).alias("distance"), cluster.alias("cluster"))
+
+    return F.sort_array(F.transform(centres, measure))
+
+
+def _tightest_fit(
+    profiles: DataFrame, clusters: int, seeds: Sequence[int], weight: str
+) -> KMeansModel:
     """The best k-means fit. Each is a chain of small Spark jobs, so they run side by side."""
+    # No function builds a sparse vector, but Spark reads one from JSON in its stored form.
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.col("categories").alias("size"),
+        F.col("profile.category").alias("indices"),
+        F.col("profile.share").alias("values"),
+    )
+    vector = F.from_json(F.to_json(F.array(stored_form)), ArrayType(VectorUDT()))[0]
+    features = materialize(profiles.select("line_count", vector.alias("features")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=1000, tol=1e-9).fit(features)
+        # The block solver fails on sparse vectors if there are fewer stores than clusters.
+        settings = {"solver": "row", "maxIter": 1000, "tol": 1e-9, "weightCol": weight}
+        return KMeans(k=clusters, seed=seed, **settings).fit(features)
 
     with ThreadPoolExecutor(len(seeds)) as pool:
         in_this_session = inheritable_thread_target(features.sparkSession)
@@ -116,26 +166,30 @@ def _favourites(shelves: DataFrame, stores: DataFrame, current_days: int) -> Dat
     return with_running_total(products, order, "peer_units")
 
 
-def _profiles(lines: DataFrame, min_lines: int) -> DataFrame:
-    """Each store's ``line_count`` and ``profile``, with one fraction per category of the chain."""
+def _profiles(lines: DataFrame) -> DataFrame:
+    """Each store's ``line_count`` and ``profile``: the ``share`` of each ``category`` it sells.
+
+    Categories are numbered from 0, and ``categories`` says how many the chain has.
+    """
     with Workspace() as space:
-        counts = space.store(
-            require(lines, "location", "category_name")
-            .where(F.col("quantity") > 0)
-            .groupBy("location", "category_name")
-            .count()
-        )
-        names = counts.select("category_name").distinct().take(_MAX_CATEGORIES + 1)
-        if len(names) > _MAX_CATEGORIES:
-            raise ValueError(f"cannot cluster on more than {_MAX_CATEGORIES} categories")
-        profile = F.transform(
-            constant(sorted(name for (name,) in names), "array<string>"),
-            lambda name: F.zeroifnull(F.try_element_at("counts", name)) / F.col("line_count"),
-        )
-        by_category = F.map_from_entries(F.collect_list(F.struct("category_name", "count")))
-        return materialize(
-            counts.groupBy("location")
-            .agg(F.sum("count").alias("line_count"), by_category.alias("counts"))
-            .where(F.col("line_count") >= min_lines)
-            .select("location", "line_count", profile.alias("profile"))
+        sold_category = F.when(F.col("quantity") > 0, F.col("category_name")).alias("name")
+        counts = space.store(require(lines, "location").groupBy("location", sold_category).count())
+        names = require(counts, "name").select("name", F.lit(1).alias("one")).distinct()
+        numbered = with_running_total(names, ["name"], "one")
+        category = (F.col("position") - 1).cast("int").alias("category")
+        entry = F.when(F.isnotnull("name"), F.struct(category, "count"))
+        stores = (
+            counts.join(numbered, "name", "left")
+            .groupBy("location")
+            .agg(
+                F.zeroifnull(F.sum(entry["count"])).alias("line_count"),
+                F.sort_array(F.collect_list(entry)).alias("profile"),
+                F.max("grand_total").alias("categories"),
+            )
         )
+
+        def as_share(own: Column) -> Column:
+            share = own["count"] / F.col("line_count")
+            return F.struct(own["category"].alias("category"), share.alias("share"))
+
+        return materialize(stores.withColumn("profile", F.transform("profile", as_share)))

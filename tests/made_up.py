@@ -118,6 +118,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "location_labels": [{"location": store, "label": labels[store]} for store in labels],
         "holiday_dates": [{"holiday_date": date(2024, 2, day)} for day in (29, 29, 25)],
+        "shelf_weeks": _awkward_shelves(rng),
     }
 
 
@@ -202,6 +203,14 @@ def _awkward_corrections(rng: random.Random) -> list[dict]:
     return rows + rng.sample(rows, 20)
 
 
+def _awkward_shelves(rng: random.Random) -> list[dict]:
+    rows = []
+    for entry_id in range(900):
+        week = {"week_start": date(2023, 12, 5) + timedelta(weeks=rng.randrange(20))}
+        rows.append(_with_nulls(rng, _awkward_sale(rng) | week) | {"entry_id": entry_id})
+    return rows + rng.sample(rows, 30)
+
+
 def _awkward_exports(rng: random.Random) -> list[dict]:
     def texts(count: int) -> list[str]:
         marks = [("", ""), ("", ""), (BOM, ""), ("", "\r")]

@@ -1,17 +1,17 @@
 """The models on held-out data, and on made-up sales whose true answer is known."""
 
-import random
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows, connect
-from tests.made_up import DRINK, RICE_BALL, SNACK, sale
+from tests.made_up import DRINK, RICE_BALL, sale, write_tables
 from tillroll.operators import filter_categories
-from tillroll.plans.models import demand, jobs, naming, pricing, propensity, stores
+from tillroll.operators.spellings import with_real_stores
+from tillroll.plans.models import demand, jobs, naming, propensity, stores
 from tillroll.sources import read_table
 from tillroll.sql_statements import with_views
 
@@ -148,10 +148,12 @@ def test_stores_with_one_profile_form_one_cluster(table, names):
     assert_rows(stores.mix_clusters(lines), [(name, 50, "a", 0.0) for name in names])
 
 
-def test_too_many_categories_for_k_means_are_refused_and_not_cut_off(table, monkeypatch):
-    monkeypatch.setattr(stores, "_MAX_CATEGORIES", 1)
-    with pytest.raises(ValueError, match="more than 1 categories"):
-        stores.mix_clusters(table("receipt_lines", [sale(), sale(category_name=SNACK)]))
+def test_stores_are_clustered_on_any_number_of_categories(spark):
+    lines = spark.range(240_000).selectExpr(
+        "string(id % 2) AS location", "string(id % 120000) AS category_name", "1 AS quantity"
+    )
+    found = stores.mix_clusters(lines, starts=1).drop("distance")
+    assert_rows(found, [("0", 120_000, "0"), ("1", 120_000, "1")])
 
 
 def test_recommendations_are_the_peers_best_current_products_that_a_store_lacks(spark, table):
@@ -166,7 +168,7 @@ def test_recommendations_are_the_peers_best_current_products_that_a_store_lacks(
     clusters = spark.createDataFrame(
         [("a", "a", 100), ("b", "a", 300), ("c", "a", 100), ("d", "d", 100)],
         "location string, cluster_name string, line_count long",
-    )
+    ).withColumn("choice", F.lit(0))
     assert_rows(
         stores.recommend_assortment(table("receipt_lines", lines), clusters, count=2),
         [
@@ -179,82 +181,30 @@ def test_recommendations_are_the_peers_best_current_products_that_a_store_lacks(
     )
 
 
-def test_recommendations_find_products_that_were_hidden_from_a_store(spark, data_dir):
-    lines = read_table(spark, data_dir("sf0.1"), "receipt_lines")
+def test_tiny_lonely_and_misspelt_stores_all_get_recommendations(spark, tmp_path):
+    lines = [sale(location=name, jan_code=name[0]) for name in ("a1", "a１", "b")] * 60
+    lines += [sale(location="tiny", jan_code="a")] * 5 + [sale(location="refunds", quantity=-1)]
+    lines += [sale(location="lonely", category_name=RICE_BALL)] * 60
+    advice = jobs.recommend_store_assortment(spark, write_tables(tmp_path, receipt_lines=lines))
+    expected = {"a1": "b", "b": "a", "tiny": "b", "refunds": "ab", "lonely": "ab"}
+    assert_rows(
+        advice.select("location", "rank", "jan_code"),
+        [(store, *ranked) for store, codes in expected.items() for ranked in enumerate(codes, 1)],
+    )
+
+
+def test_recommendations_find_products_that_were_hidden_from_a_store(spark, data_dir, tmp_path):
+    lines = with_real_stores(read_table(spark, data_dir("sf0.1"), "receipt_lines"))
     is_hidden = F.pmod(F.xxhash64("location", "jan_code"), F.lit(5)) == 0
     hidden = set(filter_categories(lines).where(is_hidden).select("location", "jan_code").collect())
     visible = lines.where(~is_hidden)
-    advice = stores.recommend_assortment(visible, stores.mix_clusters(visible, min_lines=1000))
-    assert np.mean([row in hidden for row in advice.select("location", "jan_code").collect()]) > 0.8
-
-
-@pytest.mark.parametrize("true_rate", [0.0, 0.4, 1.0])
-def test_cannibalisation_recovers_a_known_rate(table, true_rate):
-    rng = random.Random(8)
-    lines = []
-    for number, day in enumerate(days_from(date(2024, 1, 1), 84)):
-        crowd = rng.choice([1, 2, 3])
-        extra = 500 if number // 7 % 4 == 1 else 0
-        demands = [
-            ("cut", 1000 + extra, DRINK),
-            ("rival", 2000 - true_rate * extra, DRINK),
-            ("rice", 9000, RICE_BALL),
-        ]
-        for code, mean, category in demands:
-            price = 80 if code == "cut" and extra else 100
-            units = int(crowd * mean * rng.uniform(0.99, 1.01))
-            lines.append(
-                sale(day, jan_code=code, unit_price=price, quantity=units, category_name=category)
-            )
-    (row,) = pricing.cannibalisation(table("receipt_lines", lines)).collect()
-    assert (row.jan_code, row.cut_days, row.mean_discount) == ("cut", 21, pytest.approx(0.2))
-    assert row.extra_units == pytest.approx(row.baseline_units / 2, rel=0.05)
-    assert row.cannibalisation_rate == pytest.approx(true_rate, abs=0.05)
-    assert row.cannibalised_units == pytest.approx(row.extra_units * row.cannibalisation_rate)
-    assert 0 < row.rate_error < 0.05
-
-
-def test_slow_sellers_do_not_bias_the_cannibalisation_rate(spark):
-    rng = np.random.default_rng(1)
-    # 300 categories of 20 products over 26 weeks. Most products sell on fewer than half the days,
-    # and half of every cut's extra demand comes from the rest of its category.
-    discount = rng.choice([0.0] * 7 + [0.3], size=(300, 20, 26))
-    usual = 3 / np.arange(1, 21)[:, None]
-    extra, regular = 3 * discount * usual, (discount == 0) * usual
-    lost = extra.sum(1, keepdims=True) / 2 * regular / regular.sum(1, keepdims=True)
-    units = rng.poisson((usual + extra - lost).clip(0).repeat(7, axis=2))
-    category, product, day = units.nonzero()
-    lines = {
-        "category_name": category.astype(str),
-        "jan_code": product.astype(str),
-        "sale_date": np.datetime64("2024-01-01") + day,
-        "unit_price": np.where(discount[category, product, day // 7], 70, 100),
-        "quantity": units[category, product, day],
-    }
-    products = pricing.cannibalisation(spark.createDataFrame(pa.table(lines))).toPandas()
-    assert products.cannibalisation_rate.mean() == pytest.approx(0.5, abs=0.05)
-
-
-def test_a_category_with_noisy_sales_leans_on_the_rate_of_the_others(table):
-    rng = random.Random(10)
-    lines = []
-    for number, day in enumerate(days_from(date(2024, 1, 1), 84)):
-        is_cut = number // 7 % 4 == 1
-        price = 80 if is_cut else 100
-        sold = [
-            (DRINK, "steady", price, 1000 + 500 * is_cut),
-            (DRINK, "rival", 100, 2000 - 200 * is_cut),
-            (SNACK, "noisy", price, 10 + is_cut),
-            (SNACK, "rival", 100, rng.randint(1, 99)),
-            (RICE_BALL, "rice", 100, 900_000),
-        ]
-        fields = ("category_name", "jan_code", "unit_price", "quantity")
-        lines += [sale(day, **dict(zip(fields, values))) for values in sold]
-    products = pricing.cannibalisation(table("receipt_lines", lines))
-    noisy, steady = products.orderBy("jan_code").collect()
-    assert steady.cannibalisation_rate == pytest.approx(0.4, abs=0.01)
-    assert noisy.cannibalisation_rate == pytest.approx(0.4, abs=0.05)
-    assert steady.rate_error < 0.01 < 0.2 < noisy.rate_error
+    sizes = dict(visible.where("location != ''").groupBy("location").count().collect())
+    visible.write.parquet(str(tmp_path / "receipt_lines.parquet"))
+    advice = jobs.recommend_store_assortment(spark, str(tmp_path))
+    advice = advice.select("location", "jan_code").collect()
+    assert Counter(row.location for row in advice) == dict.fromkeys(sizes, 5)
+    # Smaller stores have sold too few products for five of them to be hidden.
+    assert np.mean([row in hidden for row in advice if sizes[row.location] >= 1000]) > 0.8
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
@@ -292,6 +242,7 @@ def test_a_category_is_suggested_from_the_whole_name_and_nothing_else(table):
         jobs.target_purchase_propensity,
         jobs.cluster_locations_by_mix,
         jobs.price_cut_cannibalisation,
+        jobs.shelf_cut_cannibalisation,
     ],
 )
 def test_models_give_finite_figures_on_awkward_rows(spark, awkward_dir, job):

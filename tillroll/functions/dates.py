@@ -18,7 +18,7 @@ Period = Literal["day", "week", "month"]
 
 EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
-MONDAY = 1
+TUESDAY = 2
 SATURDAY = 6
 SUNDAY = 7
 

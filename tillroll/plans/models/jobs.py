@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.models import demand, naming, pricing, propensity, stores
+from tillroll.functions.text import is_filled
+from tillroll.operators.spellings import with_real_stores
+from tillroll.plans.models import cannibalisation, demand, naming, pricing, propensity, stores
 from tillroll.sources import read_table
 
 
@@ -43,10 +45,11 @@ def cluster_locations_by_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_store_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest five nutrition products for each store to add.
 
-    They are the current best sellers of its cluster that it has never sold.
+    They are current best sellers of the stores most like it, which it has never sold itself.
     """
-    lines = read_table(spark, data_dir, "receipt_lines")
-    return stores.recommend_assortment(lines, stores.mix_clusters(lines))
+    lines = with_real_stores(read_table(spark, data_dir, "receipt_lines"))
+    lines = lines.where(is_filled("location"))
+    return stores.recommend_assortment(lines, stores.nearest_clusters(lines))
 
 
 def price_elasticity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +65,17 @@ def price_cut_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A cut that only moves sales within the category gives margin away for nothing.
     """
-    return pricing.cannibalisation(read_table(spark, data_dir, "receipt_lines"))
+    lines = with_real_stores(read_table(spark, data_dir, "receipt_lines"))
+    return cannibalisation.cut_effects(cannibalisation.weeks_of_sales(lines))
+
+
+def shelf_cut_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the same loss from the back office's weekly shelf prices.
+
+    They show a cut even in a week without a sale, so the rates are far more certain.
+    """
+    entries = with_real_stores(read_table(spark, data_dir, "shelf_weeks"))
+    return cannibalisation.cut_effects(cannibalisation.weeks_of_shelves(entries))
 
 
 def classify_item_categories(spark: SparkSession, data_dir: str) -> DataFrame:

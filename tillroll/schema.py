@@ -77,4 +77,15 @@ TABLES = {
     "category_sets": StructType(_fields(set_name=StringType(), category_name=StringType())),
     "location_labels": StructType(_fields(location=StringType(), label=StringType())),
     "holiday_dates": StructType(_fields(holiday_date=DateType(), holiday_name=StringType())),
+    "shelf_weeks": StructType(
+        _fields(
+            entry_id=LongType(),
+            location=StringType(),
+            week_start=DateType(),
+            jan_code=StringType(),
+            category_name=StringType(),
+            unit_price=LongType(),
+            quantity=LongType(),
+        )
+    ),
 }

@@ -1,14 +1,15 @@
 """Unicode audits against Python's own normalisation, and long lists of category sets."""
 
+import re
 import unicodedata
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows, physical_plan
-from tests.made_up import BOM, awkward_tables, sale
+from tests.made_up import BOM, DRINK, SNACK, awkward_tables, sale, write_tables
 from tillroll.plans.audits import jobs, spelling, timing
-from tillroll.plans.sales import category_sets
 from tillroll.plans.sales.jobs import category_set_summary, daily_weekday_share_by_set
 from tillroll.sql_statements import sql_for
 
@@ -70,10 +71,13 @@ def test_missing_receipts_are_counted_per_real_store(table):
 
 
 @pytest.mark.parametrize("job", [category_set_summary, daily_weekday_share_by_set])
-@pytest.mark.parametrize("limit", ["_FEW_SETS", "_FEW_MEMBERS"])
-def test_sets_too_many_for_the_plan_are_joined(spark, awkward_dir, monkeypatch, limit, job):
-    monkeypatch.setattr(category_sets, limit, 3)
-    monkeypatch.setattr(category_sets, "_SETS_PER_BLOCK", 2)
-    result = job(spark, awkward_dir)
-    assert "Join" in physical_plan(result)
-    assert_matches_sql(result, sql_for(job), awkward_dir)
+def test_many_sets_are_spread_over_tasks(spark, tmp_path, setting, job):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sets = [{"set_name": str(n), "category_name": (DRINK, SNACK, "none")[n % 3]} for n in range(30)]
+    folder = write_tables(tmp_path, **awkward_tables() | {"category_sets": sets})
+    result = job(spark, folder)
+    assert_matches_sql(result, sql_for(job), folder)
+    assert re.findall(r"Join \[(\w+)", physical_plan(result.select("*"))) == ["category_name"]
+    per_task = [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 4

@@ -1,26 +1,19 @@
 """Figures for all named category sets at once.
 
-Sets overlap, yet no line is copied for each of its sets. A few sets are written into the plan and
-summed side by side. Many stay on the cluster and meet the lines only after those have been summed
-per category.
+Sets overlap, yet no line is copied for each of its sets: they meet the lines only after those have
+been summed per category.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import has_weekday
-from tillroll.functions.measures import in_categories, ratio, revenue, sum_or_zero, sum_where
+from tillroll.functions.measures import ratio, revenue, sum_or_zero
 from tillroll.operators import require, with_nested_shares
 from tillroll.storage.scratch import materialize
 
-# The most sets, and rows of their table, that are written into a plan.
-_FEW_SETS = 25
-_FEW_MEMBERS = 1000
-_SETS_PER_BLOCK = 1000
-
 
 def labelled_set_lines(
     lines: DataFrame, category_sets: DataFrame, labels: DataFrame, set_name: str
@@ -67,44 +60,16 @@ def _set_totals(
     total_of: str,
 ) -> DataFrame:
     """For every set and group: the ``measures`` in the set, and one's ``total`` over all lines."""
-    members = category_sets.select("set_name", "category_name")
-    if sets := _few_sets(members):
-        figures = (_figures_of_set(name, sets[name], measures) for name in sets)
-        total = sum_or_zero(measures[total_of]).alias("total")
-        groups = lines.groupBy(*by).agg(total, F.array(*figures).alias("sets"))
-        return groups.select(*by, "total", F.inline("sets"))
+    members = category_sets.select("set_name", "category_name").distinct()
     sums = (F.sum(measure).alias(name) for name, measure in measures.items())
     categories = materialize(lines.groupBy(*by, "category_name").agg(*sums))
-    totals = categories.groupBy(*by).agg(F.sum(total_of).alias("total"))
+    # Each group names every set where it stands, so that a set without sales is reported too.
+    every_set = F.explode(category_sets.select(F.collect_set("set_name")).scalar())
     return (
-        _for_every_set(totals, members)
-        .unionByName(categories.join(members.distinct(), "category_name"), allowMissingColumns=True)
+        categories.groupBy(*by)
+        .agg(F.sum(total_of).alias("total"))
+        .withColumn("set_name", every_set)
+        .unionByName(categories.join(members, "category_name"), allowMissingColumns=True)
         .groupBy("set_name", *by)
         .agg(*(sum_or_zero(name).alias(name) for name in (*measures, "total")))
     )
-
-
-def _few_sets(members: DataFrame) -> dict[str, list[str]] | None:
-    """Each set's categories, or None if there are too many for a plan."""
-    rows = members.take(_FEW_MEMBERS + 1)
-    sets = defaultdict(list)
-    for name, category in rows:
-        sets[name].append(category)
-    return sets if len(rows) <= _FEW_MEMBERS and len(sets) <= _FEW_SETS else None
-
-
-def _figures_of_set(name: str, categories: list[str], measures: Mapping[str, Column]) -> Column:
-    is_member = in_categories(categories)
-    sums = (sum_where(is_member, measure).alias(label) for label, measure in measures.items())
-    return F.struct(F.lit(name).alias("set_name"), *sums)
-
-
-def _for_every_set(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Repeat each row for every ``set_name``, so that a set without sales is reported too."""
-    names = members.select("set_name").distinct()
-    blocks = names.count() // _SETS_PER_BLOCK + 1
-    return (
-        rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .join(names.withColumn("block", F.pmod(F.hash("set_name"), blocks)), "block")
-        .drop("block")
-    )

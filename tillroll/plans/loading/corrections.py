@@ -13,14 +13,11 @@ from tillroll.defaults import NUTRITION_CATEGORIES
 from tillroll.functions.dates import Period, period_start
 from tillroll.functions.measures import in_categories, ratio, sum_where
 from tillroll.operators import first_deliveries, require
-from tillroll.operators.joins import broadcast_if_small, fits_broadcast, with_keys_in
+from tillroll.operators.joins import broadcast_if_small, with_keys_in
 from tillroll.schema import SALE_COLUMNS, TABLES
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.storage.scratch import Workspace, materialize
 
-# The partition of changed lines that have not been folded into their own yet.
-_PENDING = "0001-01-01"
-
 
 class LineTable:
     """The stored sale lines at ``path``: one row per ``line_id``, partitioned by sale ``period``.
@@ -28,17 +25,14 @@ class LineTable:
     Each row remembers the delivery or correction that it came from, and a cancelled line stays as
     a hidden row. Lines and corrections may therefore arrive in any order, any number of times.
 
-    A few corrections can touch every month. Changed lines therefore gather in a partition of their
-    own, where they mask their old rows, until their ids are too many to broadcast. Only then are
-    the months rewritten.
+    A change rewrites the periods that its lines enter or leave, and no others. Choose a short
+    period for a large chain, and gather corrections into batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: Period = "month"):
-        columns = TABLES["line_corrections"].toDDL()
-        schema = f"{columns}, received_at timestamp_ntz, is_pending boolean"
-        pending = F.when(F.col("is_pending"), F.lit(_PENDING).cast("date"))
-        partition = pending.otherwise(period_start("sale_date", period))
-        self.stored = VersionedTable(spark, path, schema, partition)
+        schema = f"{TABLES['line_corrections'].toDDL()}, received_at timestamp_ntz"
+        partition = period_start("sale_date", period)
+        self.stored = VersionedTable(spark, path, schema, partition, order=["line_id"])
 
     def receive(self, feed: DataFrame) -> None:
         """Store the first delivery of each line in the till feed."""
@@ -51,18 +45,10 @@ class LineTable:
 
     def read(self) -> DataFrame:
         """The current lines; ``is_corrected`` marks those that come from a correction."""
-        lines = self._current().where(~F.col("is_void").eqNullSafe(True))
+        lines = self.stored.read().where(~F.col("is_void").eqNullSafe(True))
         is_corrected = F.col("correction_id").isNotNull()
         return lines.select("line_id", *SALE_COLUMNS, is_corrected.alias("is_corrected"))
 
-    def _settled(self) -> DataFrame:
-        return self.stored.read(set(self.stored.partitions) - {_PENDING})
-
-    def _current(self) -> DataFrame:
-        if _PENDING not in self.stored.partitions:
-            return self._settled()
-        return _upsert(self._settled(), self.stored.read([_PENDING]))
-
     def _merge(self, offers: DataFrame) -> None:
         """Store those of the offered rows that beat the stored ones."""
         table = self.stored
@@ -71,32 +57,21 @@ class LineTable:
             table.replace([], offers)
             return
         with Workspace() as space:
-            changed = space.store(self._winners(space.store(offers)))
-            if changed.isEmpty():
-                return
-            if _PENDING in table.partitions:
-                changed = space.store(_upsert(table.read([_PENDING]), changed))
-            if fits_broadcast(changed.select("line_id")):
-                table.replace([_PENDING], changed.withColumn("is_pending", F.lit(True)))
-            else:
-                self._fold_in(changed.withColumn("is_pending", F.lit(False)))
+            winners = space.store(self._winners(space.store(offers)))
+            dates = F.array("sale_date", F.nvl2("holder", "holder.sale_date", "sale_date"))
+            if touched := table.partitions_of(winners.select(F.explode(dates).alias("sale_date"))):
+                table.replace(touched, _upsert(table.read(touched), winners.drop("holder")))
 
     def _winners(self, offers: DataFrame) -> DataFrame:
-        holder = F.struct("received_at", _recency().alias("recency")).alias("holder")
-        holders = with_keys_in(self._current(), offers, "line_id").select("line_id", holder)
+        """The offers that win, each with the ``holder`` that it replaces, if any."""
+        holder = F.struct("sale_date", "received_at", _recency().alias("recency")).alias("holder")
+        holders = with_keys_in(self.stored.read(), offers, "line_id").select("line_id", holder)
         wins = (
             F.col("holder").isNull()
             | (F.col("received_at") < F.col("holder.received_at"))
             | (_recency() > F.col("holder.recency"))
         )
-        return offers.join(holders, "line_id", "left").where(wins).drop("holder")
-
-    def _fold_in(self, changed: DataFrame) -> None:
-        """Rewrite the partitions that the changed lines enter, and those that they leave."""
-        table = self.stored
-        superseded = with_keys_in(self._settled(), changed, "line_id")
-        touched = table.partitions_of(changed.unionByName(superseded)) | {_PENDING}
-        table.replace(touched, _upsert(table.read(touched), changed))
+        return offers.join(holders, "line_id", "left").where(wins)
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ A stop at any moment leaves the old version or the new one. A table takes one wr
 """
 
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import islice
 
@@ -24,7 +24,7 @@ from tillroll.storage import files
 from tillroll.storage.scratch import Workspace
 
 # Spark's name for the partition of a null value. It sorts after every date.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # How many versions stay readable for queries that are still running.
 _KEPT_VERSIONS = 10
 
@@ -40,9 +40,10 @@ class _Manifest:
 class VersionedTable:
     """A table at ``path`` with one partition per value of the expression ``partition``.
 
-    The values must be few, and dates or whole numbers. They are the unit of rewriting, so the cost
-    of a change follows the partitions that it touches. The object sees the version that was current
-    when it was made, and its own changes.
+    The values must be few, and dates, numbers or plain words. They are the unit of rewriting, so
+    the cost of a change follows the partitions that it touches. Each is written as few files as
+    its size allows, sorted by the columns in ``order``. The object sees the version that was
+    current when it was made, and its own changes.
     """
 
     def __init__(
@@ -51,8 +52,9 @@ class VersionedTable:
         path: str,
         schema: StructType | str,
         partition: Column | None = None,
+        order: Sequence[str] = (),
     ):
-        self._spark, self._path = spark, path
+        self._spark, self._path, self._order = spark, path, order
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition = F.lit(0) if partition is None else partition
         self._manifest = next(_manifests(spark, path), _Manifest())
@@ -81,7 +83,7 @@ class VersionedTable:
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to."""
         values = rows.select(self._partition.cast("string")).distinct()
-        return {value or _NULL_PARTITION for (value,) in values.collect()}
+        return {value or NULL_PARTITION for (value,) in values.collect()}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
@@ -103,7 +105,9 @@ class VersionedTable:
         folder = files.OwnFolder(self._spark, f"{self._path}/data", "write")
         self._written.append(folder)
         stored = rows.select(*self._schema.names, self._partition.alias("partition"))
-        stored.write.partitionBy("partition").parquet(folder.path)
+        gathered = stored.hint("rebalance", "partition")
+        in_order = gathered.sortWithinPartitions("partition", *self._order)
+        in_order.write.partitionBy("partition").parquet(folder.path)
 
         folders = dict(self._manifest.folders)
         for value in partitions:

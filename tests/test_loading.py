@@ -1,12 +1,13 @@
 """Stored tables under reruns, stops and any order of arrival."""
 
+import os
 from contextlib import contextmanager
 from datetime import date, datetime
 
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.made_up import awkward_tables, export_file, export_text, sale
+from tests.made_up import awkward_tables, export_file, export_text, sale, write_file
 from tillroll.operators import joins
 from tillroll.plans.loading import exports, jobs
 from tillroll.plans.loading.corrections import LineTable
@@ -14,6 +15,7 @@ from tillroll.plans.loading.daily_sales import DailySalesTable
 from tillroll.plans.loading.monthly import MonthlyTable
 from tillroll.plans.reports.jobs import daily_weekday_share_report
 from tillroll.plans.reports.standing import daily_weekday_share
+from tillroll.sources import read_table
 from tillroll.sql_statements import sql_for
 from tillroll.storage import files
 
@@ -88,14 +90,13 @@ def test_a_stopped_load_loses_and_repeats_nothing(spark, table, tmp_path, mark):
         assert_rows(lines.groupBy("file_name").count(), [("first", 2), ("late", 2)])
 
 
-@pytest.fixture(params=[0, 10_000, 10**9], ids=["at once", "later", "never"])
-def pending_bytes(request, monkeypatch):
-    """Sets how soon changed lines are folded into their months."""
+@pytest.fixture(params=[0, 10**9], ids=["shuffled", "broadcast"])
+def any_join(request, monkeypatch):
+    """Sets how changed lines meet the stored ones."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", request.param)
-    return request.param
 
 
-@pytest.mark.usefixtures("pending_bytes")
+@pytest.mark.usefixtures("any_join")
 def test_lines_and_corrections_may_come_in_any_order_and_again(spark, table, tmp_path, awkward_dir):
     tables = awkward_tables()
     feed, corrections = tables["receipt_lines"], tables["line_corrections"]
@@ -111,9 +112,8 @@ def test_lines_and_corrections_may_come_in_any_order_and_again(spark, table, tmp
     assert_matches_sql(lines.read(), sql_for(jobs.merge_line_corrections), awkward_dir)
 
 
-def test_a_moved_line_leaves_its_month_and_other_months_stay_untouched(
-    spark, table, tmp_path, pending_bytes
-):
+@pytest.mark.usefixtures("any_join")
+def test_a_moved_line_leaves_its_month_and_other_months_stay_untouched(spark, table, tmp_path):
     march, moment = date(2024, 3, 1), datetime(2024, 4, 1)
     lines = LineTable(spark, str(tmp_path))
     received = [sale(day, line_id=day.month, received_at=moment) for day in (JANUARY, FEBRUARY)]
@@ -126,19 +126,71 @@ def test_a_moved_line_leaves_its_month_and_other_months_stay_untouched(
         [(1, march, True), (2, FEBRUARY, False)],
     )
     assert lines.stored.read([str(FEBRUARY)]).inputFiles() == untouched
-    assert (lines.stored.partitions == [str(FEBRUARY), str(march)]) == (pending_bytes == 0)
+    assert lines.stored.partitions == [str(FEBRUARY), str(march)]
+
+
+def test_each_month_of_lines_is_one_file_in_order_of_ids(spark, awkward_dir, tmp_path):
+    jobs.merge_line_corrections(spark, awkward_dir, str(tmp_path))
+    stored = LineTable(spark, str(tmp_path)).stored
+    assert len(stored.read().inputFiles()) == len(stored.partitions)
+    ids = stored.read([str(JANUARY)]).select("line_id").collect()
+    assert ids == sorted(ids)
+
+
+@pytest.fixture
+def receive(spark, tmp_path):
+    """Writes a file of the feed with a line for each time, and returns the whole feed."""
 
+    def write(name, *times):
+        lines = [sale(JANUARY, received_at=time) for time in times]
+        write_file(tmp_path / "receipt_lines.parquet" / f"{name}.parquet", "receipt_lines", lines)
+        return read_table(spark, str(tmp_path), "receipt_lines")
 
-def test_refreshing_adds_each_received_line_once(spark, table, tmp_path):
+    return write
+
+
+def test_refreshing_adds_each_received_line_once(spark, receive, tmp_path):
     cutoff = datetime(2024, 3, 1)
     times = [datetime(2024, 2, 29, 23, 59, 59, 999_999), cutoff, datetime(2024, 3, 9, 0, 0, 0, 5)]
-    feed = table("receipt_lines", [sale(JANUARY, received_at=time) for time in times])
+    feed = receive("all [at] once, 100%", *times)
     for until, sales in [(cutoff, 100), (cutoff, 100), (None, 300), (None, 300), (cutoff, 300)]:
-        days = DailySalesTable(spark, str(tmp_path))
+        days = DailySalesTable(spark, str(tmp_path / "days"))
         days.refresh(feed, until)
         assert_rows(days.read(), [("オフィス街1", JANUARY, sales)])
 
 
+def test_a_growing_feed_loses_no_line_whatever_its_time(spark, receive, tmp_path):
+    job, noon = jobs.refresh_daily_sales, datetime(2024, 3, 5, 12, 0, 0, 200_000)
+    arrivals = {
+        "first": datetime(2024, 2, 5),
+        "before the cut-off": datetime(2024, 2, 6),
+        "after it": noon,
+        "in the same second": noon.replace(microsecond=700_000),
+        "at an equal time": noon.replace(microsecond=700_000),
+        "long overtaken": datetime(2024, 1, 2),
+    }
+    for name, time in arrivals.items():
+        receive(name, time)
+        result = job(spark, str(tmp_path), str(tmp_path / "days"))
+        assert_matches_sql(result, sql_for(job), str(tmp_path))
+
+
+def test_only_new_files_are_read_unless_an_old_one_has_changed(spark, receive, tmp_path):
+    days, time = DailySalesTable(spark, str(tmp_path / "days")), datetime(2024, 1, 2)
+    days.refresh(receive("old", time))
+    # Damaged on purpose, with size and time kept: opening the file again would fail.
+    old = tmp_path / "receipt_lines.parquet" / "old.parquet"
+    status = old.stat()
+    old.write_bytes(bytes(status.st_size))
+    os.utime(old, ns=(status.st_atime_ns, status.st_mtime_ns))
+    feed = receive("new", time)
+    for _ in range(2):
+        days.refresh(feed)
+    assert (days.read().first().sales, days.stored.version) == (200, 2)
+    days.refresh(receive("old", time, time, time))
+    assert_rows(days.read().select("sales"), [(400,)])
+
+
 @pytest.mark.parametrize("job", [jobs.load_monthly_table, jobs.refresh_daily_sales])
 def test_a_second_run_into_the_same_folder_gives_the_same_result(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))

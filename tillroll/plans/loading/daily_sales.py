@@ -1,75 +1,110 @@
-"""A stored table of daily revenue per store that is refreshed from newly received lines only."""
+"""A stored table of daily revenue per store that is refreshed from the feed's new files only."""
 
+import re
 from collections.abc import Iterable
-from datetime import datetime, timedelta
-from functools import partial
+from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.defaults import NUTRITION_CATEGORIES
-from tillroll.functions.dates import EPOCH, from_clock_second, sale_month, to_clock_second
+from tillroll.functions.dates import clock_time, sale_month
 from tillroll.functions.measures import revenue
-from tillroll.operators import add_up, filter_categories, require
-from tillroll.sinks.versioned import VersionedTable
+from tillroll.operators import filter_categories, require
+from tillroll.operators.joins import broadcast_if_small
+from tillroll.sinks.versioned import NULL_PARTITION, VersionedTable
 from tillroll.storage.scratch import Workspace
 
 _DAY = ["location", "sale_date"]
+_SCHEMA = """location string, sale_date date, sales bigint,
+    additions array<struct<last_received: timestamp_ntz, sales: bigint>>,
+    file string, read_until timestamp_ntz"""
 
 
 class DailySalesTable:
     """The table at ``path``: ``sales`` in ``categories`` per store and day.
 
-    It remembers up to which ``received_at`` it has read the feed, so no line is added twice.
+    Time stamps cannot tell what has been read, as a line may turn up after later ones. The table
+    therefore lists the feed's files, each with how far it was read. Those rows have no date, and so
+    form a partition of their own that changes in the same atomic step as the days.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, categories: Iterable[str] = NUTRITION_CATEGORIES
     ):
-        schema = "location string, sale_date date, sales bigint"
-        self.stored = VersionedTable(spark, path, schema, sale_month())
+        self.stored = VersionedTable(spark, path, _SCHEMA, sale_month())
         self._categories = list(categories)
 
     def refresh(self, feed: DataFrame, until: datetime | None = None) -> None:
-        """Add the lines received since the last refresh and before ``until``, however old they are.
+        """Add the lines that were received before ``until`` and have not been added yet.
 
-        ``until`` counts in whole seconds, and the feed must be complete up to it. Without it the
-        feed is taken to be complete up to its last line.
+        ``feed`` has to be read straight from files. If one that was read before has changed or
+        gone, as after a compaction, the table is worked out anew.
         """
-        start, end = self.stored.position, _clock_second(until) if until else None
-        lines = require(filter_categories(feed, self._categories), *_DAY, "unit_price", "quantity")
-        if start is not None:
-            lines = lines.where(F.col("received_at") >= from_clock_second(F.lit(start)))
-        if end is not None:
-            lines = lines.where(F.col("received_at") < from_clock_second(F.lit(end)))
-        days = lines.groupBy(*_DAY).agg(
-            F.sum(revenue()).alias("sales"), F.max("received_at").alias("received_at")
-        )
+        table, bound = self.stored, clock_time(until or datetime.max)
         with Workspace() as space:
-            if end is None:
-                days = space.store(days)
-                (end,) = days.agg(to_clock_second(F.max("received_at")) + 1).first()
-            if end is not None:
-                self.stored.merge(days.drop("received_at"), partial(add_up, key=_DAY), end)
+            offered = space.store(_files_of(feed))
+            known = table.read([NULL_PARTITION]).select("file", "read_until")
+            is_stale = not known.join(offered, "file", "left_anti").isEmpty()
+            files = offered.join(known.where(F.lit(not is_stale)), "file", "left")
+            due = space.store(files.where(F.isnull("read_until") | (F.col("read_until") < bound)))
+            paths = [path for (path,) in due.select("file_path").collect()]
+            if not paths and not is_stale:
+                return
+            # Spark applies this filter to its list of files, and so opens no others.
+            lines = feed.where(F.col("_metadata.file_path").isin(paths)).select("*", _file())
+            added = space.store(self._additions(lines.where(F.col("received_at") < bound), due))
+            touched = set() if is_stale else table.partitions_of(added)
+            days = table.read(touched).select(*added.columns).union(added).groupBy(*_DAY)
+            days = days.agg(
+                F.sum("sales").alias("sales"),
+                F.flatten(F.collect_list("additions")).alias("additions"),
+            )
+            progress = files.select("file", F.greatest("read_until", bound).alias("read_until"))
+            replaced = table.partitions if is_stale else touched | {NULL_PARTITION}
+            table.replace(replaced, days.unionByName(progress, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The table as it stands now; a later refresh does not alter the returned rows."""
-        return self.stored.read()
+        return require(self.stored.read(), "sale_date").select(*_DAY, "sales")
 
     def changes_since(self, until: datetime) -> DataFrame:
-        """Every day with its ``sales_before``, as the refresh up to ``until`` had left them.
+        """Every day with its ``sales_before``, as the refreshes up to ``until`` had left them.
 
         ``status`` says whether the day is new, unchanged or restated.
         """
-        before = self.stored.read_as_of(_clock_second(until)).toDF(*_DAY, "sales_before")
+        earlier = F.filter("additions", lambda added: added["last_received"] < clock_time(until))
+        nothing = F.lit(None).cast("bigint")
+        before = F.aggregate(earlier["sales"], nothing, lambda old, new: F.zeroifnull(old) + new)
         status = (
             F.when(F.col("sales_before").isNull(), "new")
             .when(F.col("sales_before") == F.col("sales"), "unchanged")
             .otherwise("restated")
         )
-        both = self.read().join(before, _DAY, "left")
-        return both.select(*_DAY, "sales_before", "sales", status.alias("status"))
+        days = require(self.stored.read(), "sale_date").withColumn("sales_before", before)
+        return days.select(*_DAY, "sales_before", "sales", status.alias("status"))
+
+    def _additions(self, lines: DataFrame, files: DataFrame) -> DataFrame:
+        """Per store day: the sales of those lines that their file has not been read up to."""
+        sales = F.sum(revenue()).alias("sales")
+        addition = F.struct(F.max("received_at").alias("last_received"), sales)
+        return (
+            require(filter_categories(lines, self._categories), *_DAY, "unit_price", "quantity")
+            .join(broadcast_if_small(files), "file")
+            .where(F.isnull("read_until") | (F.col("received_at") >= F.col("read_until")))
+            .groupBy(*_DAY)
+            .agg(sales, F.array(addition).alias("additions"))
+        )
+
+
+def _files_of(feed: DataFrame) -> DataFrame:
+    """Each ``file`` and its ``file_path``. Spark gives paths as URIs but takes patterns."""
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in feed.inputFiles()]
+    listing = feed.sparkSession.read.format("binaryFile").load(patterns)
+    return listing.select(_file(), "_metadata.file_path")
 
 
-def _clock_second(moment: datetime) -> int:
-    return (moment - EPOCH) // timedelta(seconds=1)
+def _file() -> Column:
+    facts = (f"_metadata.file_{fact}" for fact in ("path", "size"))
+    return F.concat_ws(" ", *facts, F.unix_millis("_metadata.file_modification_time")).alias("file")

@@ -2,7 +2,7 @@
 
 import os
 import shutil
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -159,15 +159,52 @@ def test_an_earlier_delivery_that_comes_later_takes_over(spark, feed_to, tmp_pat
     assert_rows(feed_to(live, delivery(2, category_name=RICE_BALL)), [])
 
 
-def test_the_log_of_deliveries_stays_small_and_forgets_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "_MERGED_AT_ONCE", 2)
+@pytest.mark.parametrize("step", [1, 2**57 + 1], ids=["dense ids", "scattered ids"])
+def test_the_log_of_deliveries_stays_tidy_and_forgets_nothing(spark, tmp_path, monkeypatch, step):
+    monkeypatch.setattr(deliveries, "_RANGE_PARTS", 2)
+    monkeypatch.setattr(deliveries, "_RANGE_ROWS", 12)
     log = deliveries.DeliveryLog(spark, str(tmp_path), "came_in int")
-    for batch_id in range(7):
-        lines = [(line_id, datetime(2024, 1, 1), batch_id) for line_id in range(batch_id + 1)]
+    ids = [step * (number * 7 % 20 - 10) for number in range(20)]
+    for batch_id in range(5):
+        lines = [(line_id, datetime(2024, 1, 1), batch_id) for line_id in ids[: 4 * batch_id + 4]]
         batch = spark.createDataFrame(lines, "line_id long, received_at timestamp_ntz, came_in int")
-        assert_rows(log.record(batch, batch_id).select("line_id", "sign"), [(batch_id, 1)])
-    counted = log.counted(F.lit(True)).select("line_id", "came_in", "batch_id")
-    assert_rows(counted, zip(range(7), range(7), [0, 0, 0, 0, 4, 4, 6]))
+        assert_rows(log.record(batch, batch_id).where("sign = 1").select(batch.columns), lines[-4:])
+    logged = log.stored.read()
+    assert_rows(logged.select("line_id", "came_in"), [(ids[n], n // 4) for n in range(20)])
+    ranges = logged.groupBy(F.substring_index("part", "_", 1))
+    sizes = ranges.agg(F.count("*"), F.count_distinct("part")).collect()
+    assert len(sizes) > 1 and all(rows <= 12 and parts <= 2 for _, rows, parts in sizes)
+
+
+@pytest.mark.parametrize("live_table", [LiveWeekdayShares, LiveAveragePrices, LiveLargeReceipts])
+def test_a_small_batch_costs_no_more_after_ten_times_the_history(
+    spark, feed_to, tmp_path, monkeypatch, live_table
+):
+    def line(line_id):
+        day = date(2024, 3, 31) + timedelta(days=min(line_id, 0) // 4)
+        return sale(day, line_id=line_id, receipt_id=str(line_id), received_at=datetime(2024, 4, 1))
+
+    def rows_handled(history):
+        live, counts = live_table(spark, str(tmp_path / str(history))), []
+        feed_to(live, *map(line, range(1 - history, 1)))
+        read, replace = VersionedTable.read, VersionedTable.replace
+
+        def counted(rows):
+            counts.append(rows.count())
+            return rows
+
+        def counting_replace(table, partitions, rows, position):
+            replace(table, partitions, counted(rows), position)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(VersionedTable, "read", lambda *arguments: counted(read(*arguments)))
+            patch.setattr(VersionedTable, "replace", counting_replace)
+            patch.setattr(live, "read", lambda: None)
+            feed_to(live, line(0), line(1))
+        return sum(counts)
+
+    monkeypatch.setattr(deliveries, "_RANGE_ROWS", 100)
+    assert 0 < rows_handled(2000) <= rows_handled(200) < 200
 
 
 def test_a_receipt_is_added_updated_and_withdrawn(spark, feed_to, tmp_path):

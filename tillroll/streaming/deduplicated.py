@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.defaults import NUTRITION_CATEGORIES
-from tillroll.functions.dates import sale_month
+from tillroll.functions.dates import Period, period_start
 from tillroll.functions.measures import in_categories, revenue, rounded_ratio
 from tillroll.operators import add_up, require
-from tillroll.operators.joins import fits_broadcast
-from tillroll.plans.baskets.receipts import receipt_totals
 from tillroll.schema import RECEIPT_KEY
-from tillroll.storage.scratch import Workspace
+from tillroll.sinks.versioned import VersionedTable
 from tillroll.streaming.deliveries import DeliveryLog
 from tillroll.streaming.live_table import LiveTable
 
+_RECEIPT_SUMS = ("line_count", "total_sales")
+
 
 class LiveAveragePrices(LiveTable):
     """Each store's units, revenue and mean price in ``categories``."""
@@ -58,47 +58,57 @@ class LiveAveragePrices(LiveTable):
 class LiveLargeReceipts(LiveTable):
     """A review list of receipts worth at least ``large_sale`` or at most ``large_refund``.
 
-    Every receipt that a batch touches is assembled anew from all its lines so far, and then added
-    to the list, updated or withdrawn.
+    Each receipt's running sums are kept by sale ``period``, one row for every moment at which lines
+    of it came. That way the last moment is still known when a delivery is withdrawn. A batch adds
+    to the sums of the periods that it touches, and renews the list for those.
     """
 
+    _ARRIVAL = (*RECEIPT_KEY, "received_at")
+
     def __init__(
-        self, spark: SparkSession, path: str, large_sale: int = 10_000, large_refund: int = -1_000
+        self,
+        spark: SparkSession,
+        path: str,
+        large_sale: int = 10_000,
+        large_refund: int = -1_000,
+        period: Period = "week",
     ):
-        key = "location string, sale_date date, receipt_id string"
-        figures = "line_count bigint, total_sales bigint, completed_at timestamp_ntz"
-        super().__init__(spark, path, f"{key}, {figures}, kind string", sale_month())
-        self._log = DeliveryLog(spark, f"{path}/deliveries", f"{key}, line_total bigint")
+        sums = """location string, sale_date date, receipt_id string, line_count bigint,
+            total_sales bigint"""
+        partition = period_start("sale_date", period)
+        super().__init__(spark, path, f"{sums}, completed_at timestamp_ntz, kind string", partition)
+        self._log = DeliveryLog(spark, f"{path}/deliveries", sums)
+        self._arrivals = VersionedTable(
+            spark, f"{path}/receipts", f"{sums}, received_at timestamp_ntz", partition
+        )
         self._large_sale, self._large_refund = large_sale, large_refund
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select("line_id", "received_at", *RECEIPT_KEY, "line_total")
+        return feed.select(
+            "line_id",
+            *self._ARRIVAL,
+            F.lit(1).cast("bigint").alias("line_count"),
+            F.zeroifnull("line_total").alias("total_sales"),
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table, key = self.stored, list(RECEIPT_KEY)
-        if table.has_reached(batch_id):
-            return
-        changes = require(self._log.record(batch, batch_id), *key)
-        if table.position is None:
-            # The first batch withdraws nothing and holds all the lines so far.
-            table.replace([], self._large_receipts(changes), batch_id)
+        if self.stored.has_reached(batch_id):
             return
-        dates = [date for (date,) in changes.select("sale_date").distinct().collect()]
-        lines = self._log.counted(F.col("sale_date").isin(dates))
-        with Workspace() as space:
-            receipts = space.store(changes.select(*key).distinct())
-            touched = table.partitions_of(receipts)
-            unchanged = table.read(touched).join(receipts, key, "left_anti")
-            # A shuffle join would gather all lines of a receipt, so only sums ever enter one.
-            if fits_broadcast(receipts):
-                lines = lines.join(F.broadcast(receipts), key, "left_semi")
-            revised = self._large_receipts(lines).join(receipts, key, "left_semi")
-            table.replace(touched, unchanged.unionByName(revised), batch_id)
-
-    def _large_receipts(self, lines: DataFrame) -> DataFrame:
+        signed = ((F.col("sign") * F.col(name)).alias(name) for name in _RECEIPT_SUMS)
+        changes = require(self._log.record(batch, batch_id), *RECEIPT_KEY)
+        self._arrivals.merge(changes.select(*self._ARRIVAL, *signed), self._add, batch_id)
+        touched = self.stored.partitions_of(changes)
+        self.stored.replace(touched, self._large_receipts(self._arrivals.read(touched)), batch_id)
+
+    def _add(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return add_up(stored, changes, self._ARRIVAL).where(F.col("line_count") > 0)
+
+    def _large_receipts(self, arrivals: DataFrame) -> DataFrame:
         total = F.col("total_sales")
         kind = F.when(total >= self._large_sale, "large_sale").when(
             total <= self._large_refund, "large_refund"
         )
-        receipts = receipt_totals(lines, F.max("received_at").alias("completed_at"))
+        sums = (F.sum(name).alias(name) for name in _RECEIPT_SUMS)
+        completed_at = F.max("received_at").alias("completed_at")
+        receipts = arrivals.groupBy(*RECEIPT_KEY).agg(*sums, completed_at)
         return require(receipts.withColumn("kind", kind), "kind")

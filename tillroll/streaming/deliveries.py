@@ -1,64 +1,58 @@
 """Recognising redelivered lines across micro-batches and restarts, however far apart they come."""
 
+from bisect import bisect
+from collections import Counter
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.measures import constant
 from tillroll.operators.deliveries import earliest_per_line, first_deliveries
-from tillroll.operators.joins import broadcast_if_small, with_keys_in
+from tillroll.operators.joins import with_keys_in
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.storage.scratch import Workspace
 
-# This many partitions of one size are merged into one, which keeps their number small.
-_MERGED_AT_ONCE = 32
+_LOWEST_ID = -(2**63)
+# A range of ids is rewritten once it has this many parts, and divided beyond this many rows.
+_RANGE_PARTS = 16
+_RANGE_ROWS = 8_000_000
 
 
 class DeliveryLog:
-    """Which delivery counts for each ``line_id``: an append-only table, partitioned by batch.
+    """Which delivery counts for each ``line_id``: an append-only table, laid out by ranges of ids.
 
     A batch appends, with ``sign`` 1, its lines that are new or were received earlier than the
     delivery that has counted so far. The latter is then appended once more with ``sign`` -1. Any
     sum over first deliveries is thus kept current by adding each batch's signed rows.
 
-    ``details`` declares the columns to keep beside ``line_id`` and ``received_at``.
+    A batch reads only the ranges that its ids fall into, and adds a part to each. A partition is
+    named after its range's lowest id and the batch that wrote it. ``details`` declares the columns
+    to keep beside ``line_id`` and ``received_at``.
     """
 
     def __init__(self, spark: SparkSession, path: str, details: str):
-        schema = f"line_id bigint, received_at timestamp_ntz, {details}, sign int, batch_id bigint"
-        self._table = VersionedTable(spark, path, schema, F.col("batch_id"))
+        schema = f"""line_id bigint, received_at timestamp_ntz, {details}, sign int,
+            batch_id bigint, part string"""
+        self.stored = VersionedTable(spark, path, schema, F.col("part"), order=["line_id"])
 
     def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Log a batch, unless that has been done, and return its signed rows."""
-        if not self._table.has_reached(batch_id):
+        """Log the latest batch, unless that has been done, and return its signed rows."""
+        if not self.stored.has_reached(batch_id):
             with Workspace() as space:
-                entries = first_deliveries(batch, space).drop("deliveries")
-                entries = entries.withColumn("sign", F.lit(1))
-                if self._table.partitions:
-                    entries = self._against_log(space.store(entries))
-                self._append(entries, batch_id)
-        return self._table.read([str(batch_id)])
-
-    def counted(self, condition: Column) -> DataFrame:
-        """The deliveries that count now and meet a condition on their details: one per line."""
-        entries = self._table.read().where(condition)
-        delivery = ["line_id", "received_at"]
-        withdrawn = broadcast_if_small(entries.where(F.col("sign") < 0).select(delivery))
-        return entries.join(withdrawn, delivery, "left_anti")
-
-    def _append(self, entries: DataFrame, batch_id: int) -> None:
-        """Add a partition for the batch. If it ends a full span of earlier ones, merge those."""
-        span = 1
-        while batch_id and batch_id % (span * _MERGED_AT_ONCE) == 0:
-            span *= _MERGED_AT_ONCE
-        first = batch_id - span
-        merged = [name for name in self._table.partitions if span > 1 and int(name) >= first]
-        earlier = self._table.read(merged).withColumn("batch_id", F.lit(first))
-        rows = entries.withColumn("batch_id", F.lit(batch_id)).unionByName(earlier)
-        self._table.replace(merged, rows, batch_id)
+                firsts = first_deliveries(batch, space).drop("deliveries")
+                entries = space.store(firsts.withColumn("sign", F.lit(1)))
+                if self.stored.partitions:
+                    entries = space.store(self._against_log(entries))
+                self._append(entries.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        written = [name for name in self.stored.partitions if name.endswith(f"_{batch_id}")]
+        return self.stored.read(written).where(F.col("batch_id") == batch_id)
 
     def _against_log(self, entries: DataFrame) -> DataFrame:
         """The entries that beat what is known of their line, and withdrawals of what they beat."""
+        known = self.stored.read(self._parts_of(self._rows_per_range(entries)))
         withdrawals = (
-            with_keys_in(self._table.read(), entries, "line_id")
+            with_keys_in(known, entries, "line_id")
             .transform(earliest_per_line)
             .withColumn("sign", F.lit(-1))
             .select("line_id", F.struct(*entries.columns).alias("withdrawal"))
@@ -70,3 +64,51 @@ class DeliveryLog:
             .select(F.inline(F.array(F.struct(*entries.columns), "withdrawal")))
             .where(F.col("sign").isNotNull())
         )
+
+    def _append(self, entries: DataFrame, batch_id: int) -> None:
+        """Add the entries, and rewrite those of their ranges that are too large or scattered."""
+        sizes = self._rows_per_range(entries)
+        sizes += self._rows_per_range(self.stored.read(self._parts_of(sizes)))
+        parts = Counter(map(_start_of, self.stored.partitions))
+        large = {start: size for start, size in sizes.items() if size > _RANGE_ROWS}
+        merged = self._parts_of({*large, *(at for at in sizes if parts[at] >= _RANGE_PARTS)})
+        rows = entries.unionByName(self.stored.read(merged).drop("part"))
+        start = _range_start(sorted({*self._starts(), *self._cuts(rows, large)}))
+        part = F.concat_ws("_", start, F.lit(batch_id))
+        self.stored.replace(merged, rows.withColumn("part", part), batch_id)
+
+    def _cuts(self, rows: DataFrame, large: dict[int, int]) -> list[int]:
+        """The ids at which to divide the large ranges so that each piece is about half full."""
+        if not large:
+            return []
+        starts, pieces = self._starts(), 2 * sum(large.values()) // _RANGE_ROWS
+        fractions = constant([piece / pieces for piece in range(1, pieces)], "array<double>")
+        quantiles = F.percentile_approx("line_id", fractions, accuracy=100 * pieces)
+        (cuts,) = rows.where(_range_start(starts).isin(*large)).agg(quantiles).first()
+        # Quantiles pass through doubles, which can round a large id into a neighbouring range.
+        return [cut for cut in cuts if starts[bisect(starts, cut) - 1] in large]
+
+    def _starts(self) -> list[int]:
+        return sorted({_LOWEST_ID, *map(_start_of, self.stored.partitions)})
+
+    def _parts_of(self, starts: Collection[int]) -> list[str]:
+        return [name for name in self.stored.partitions if _start_of(name) in starts]
+
+    def _rows_per_range(self, rows: DataFrame) -> Counter:
+        return Counter(dict(rows.groupBy(_range_start(self._starts())).count().collect()))
+
+
+def _start_of(partition: str) -> int:
+    return int(partition.partition("_")[0])
+
+
+def _range_start(starts: list[int]) -> Column:
+    """The last of the sorted ``starts`` that ``line_id`` has reached, by binary search."""
+    listed = constant(starts, "array<bigint>")
+    strides = constant([2**bit for bit in range((len(starts) - 1).bit_length())], "array<int>")
+
+    def advance(place: Column, stride: Column) -> Column:
+        is_reached = F.get(listed, place + stride) <= F.col("line_id")
+        return F.when(is_reached, place + stride).otherwise(place)
+
+    return listed[F.aggregate(F.reverse(strides), F.lit(0), advance)]

@@ -5,32 +5,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.measures import sum_or_zero
-from tillroll.plans.loading.exports import malformed_lines, valid_lines
+from tillroll.schema import SALE_COLUMNS, SALE_LINE
+from tillroll.sources.export_text import inspect_lines
 from tillroll.streaming.live_table import stream_writer
 
+_PLACE = "file_name string, line_no bigint"
 
-def start_ingest(
-    exports: DataFrame, path: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Append valid lines to ``<path>/sale_lines`` and all others to ``<path>/quarantine``.
 
-    Both are file sinks, whose logs make every line appear exactly once across restarts.
+def start_ingest(exports: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+    """Append valid lines to ``<path>/lines/table=sale_lines``, and others to ``table=quarantine``.
+
+    Both are folders of one file sink, so each line is read and parsed once, and the sink's log
+    makes it appear exactly once across restarts.
     """
-    tables = {"sale_lines": valid_lines(exports), "quarantine": malformed_lines(exports)}
-    return [
-        stream_writer(rows, f"{path}/checkpoint/{name}", interval)
-        .format("parquet")
-        .start(f"{path}/{name}")
-        for name, rows in tables.items()
-    ]
+    is_valid = F.col("reason").isNull()
+    routed = inspect_lines(exports, "line_text").select(
+        "file_name",
+        "line_no",
+        *(F.when(is_valid, F.col(name)).alias(name) for name in SALE_COLUMNS),
+        *(F.when(~is_valid, F.col(name)).alias(name) for name in ("line_text", "field_count")),
+        "reason",
+        F.when(is_valid, "sale_lines").otherwise("quarantine").alias("table"),
+    )
+    writer = stream_writer(routed, f"{path}/checkpoint/lines", interval)
+    return writer.partitionBy("table").format("parquet").start(f"{path}/lines")
+
+
+def ingested_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The typed sale lines so far, each with its file and line number."""
+    return _read(spark, path, "sale_lines", SALE_LINE.toDDL())
+
+
+def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The malformed lines so far, each with its place and the reason."""
+    return _read(spark, path, "quarantine", "line_text string, field_count int, reason string")
 
 
 def ingest_summary(spark: SparkSession, path: str) -> DataFrame:
     """Per file: its lines in either table so far, and the takings of the loaded ones."""
-    loaded = spark.read.schema("file_name string, line_total bigint").parquet(f"{path}/sale_lines")
-    quarantined = spark.read.schema("file_name string, reason string").parquet(f"{path}/quarantine")
     return (
-        loaded.unionByName(quarantined, allowMissingColumns=True)
+        ingested_lines(spark, path)
+        .unionByName(quarantined_lines(spark, path), allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             F.count_if(F.col("reason").isNull()).alias("loaded_lines"),
@@ -38,3 +53,9 @@ def ingest_summary(spark: SparkSession, path: str) -> DataFrame:
             sum_or_zero("line_total").alias("total_sales"),
         )
     )
+
+
+def _read(spark: SparkSession, path: str, table: str, columns: str) -> DataFrame:
+    # Only a read from the sink's root goes by its log, which hides the files of stopped batches.
+    rows = spark.read.schema(f"{_PLACE}, {columns}, table string").parquet(f"{path}/lines")
+    return rows.where(F.col("table") == table).drop("table")

@@ -6,6 +6,7 @@ Without one it starts afresh in scratch space.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.dates import Period
 from tillroll.sources import read_table, stream_table
 from tillroll.storage.scratch import output_or_scratch
 from tillroll.streaming.deduplicated import LiveAveragePrices, LiveLargeReceipts
@@ -23,7 +24,7 @@ def stream_export_ingest(
     Returns, per file, how many lines went either way.
     """
     path = output_or_scratch(spark, output_path)
-    await_all(*start_ingest(stream_table(spark, data_dir, "export_lines"), path))
+    await_all(start_ingest(stream_table(spark, data_dir, "export_lines"), path))
     return ingest_summary(spark, path)
 
 
@@ -40,13 +41,13 @@ def stream_daily_sales(
 
 
 def stream_daily_weekday_share(
-    spark: SparkSession, data_dir: str, output_path: str | None = None
+    spark: SparkSession, data_dir: str, output_path: str | None = None, period: Period = "week"
 ) -> DataFrame:
     """Follow the feed with the nutrition share of every store day and weekday.
 
-    A new line moves its weekday's share, so earlier days of that weekday are rewritten too.
+    A new line moves its weekday's share, and all earlier days of that weekday show the new one.
     """
-    table = LiveWeekdayShares(spark, output_or_scratch(spark, output_path))
+    table = LiveWeekdayShares(spark, output_or_scratch(spark, output_path), period=period)
     return table.catch_up(stream_table(spark, data_dir, "receipt_lines"))
 
 
@@ -62,33 +63,33 @@ def stream_deduplicated_average_price(
 
 
 def stream_rice_ball_demand(
-    spark: SparkSession, data_dir: str, output_path: str | None = None
+    spark: SparkSession, data_dir: str, output_path: str | None = None, period: Period = "month"
 ) -> DataFrame:
     """Follow the feed with each store's rice-ball units in a sliding hour.
 
     The hour moves on every 15 minutes, which shows a rush in time to refill the shelf.
     """
-    table = LiveHourlyDemand(spark, output_or_scratch(spark, output_path))
+    table = LiveHourlyDemand(spark, output_or_scratch(spark, output_path), period=period)
     return table.catch_up(stream_table(spark, data_dir, "receipt_lines"))
 
 
 def stream_trading_spells(
-    spark: SparkSession, data_dir: str, output_path: str | None = None
+    spark: SparkSession, data_dir: str, output_path: str | None = None, period: Period = "month"
 ) -> DataFrame:
     """Follow the feed with each store's runs of sales and the silences between them.
 
     A silence of over half an hour ends a run; a long one may be a till that is down.
     """
-    table = LiveTradingSpells(spark, output_or_scratch(spark, output_path))
+    table = LiveTradingSpells(spark, output_or_scratch(spark, output_path), period=period)
     return table.catch_up(stream_table(spark, data_dir, "receipt_lines"))
 
 
 def stream_large_receipts(
-    spark: SparkSession, data_dir: str, output_path: str | None = None
+    spark: SparkSession, data_dir: str, output_path: str | None = None, period: Period = "week"
 ) -> DataFrame:
     """Follow the feed with a list of very large sales and refunds to look into.
 
     A receipt leaves the list again if lines that arrive later bring it back within the limits.
     """
-    table = LiveLargeReceipts(spark, output_or_scratch(spark, output_path))
+    table = LiveLargeReceipts(spark, output_or_scratch(spark, output_path), period=period)
     return table.catch_up(stream_table(spark, data_dir, "receipt_lines"))

@@ -16,16 +16,16 @@ from tillroll.functions.dates import (
     sale_month,
     sale_second,
 )
-from tillroll.functions.measures import in_categories, revenue
+from tillroll.functions.measures import in_categories, ratio, revenue
 from tillroll.operators import (
     add_up,
     conditional_totals,
     filter_categories,
     require,
-    with_nested_shares,
     with_weekday_label,
 )
 from tillroll.plans.reports.standing import DAILY_SALES_KEY
+from tillroll.sinks.versioned import NULL_PARTITION
 from tillroll.streaming.live_table import LiveTable
 
 
@@ -63,17 +63,22 @@ class LiveDailySales(LiveTable):
 class LiveWeekdayShares(LiveTable):
     """The share of ``categories`` in each store day's revenue, beside that of its weekday.
 
-    A new line revises every day of its store and weekday, so the table is partitioned by weekday.
+    A new line revises the weekday share of all its store's days with that weekday. That share is
+    therefore stored once, in rows without a date, and joined to the days on reading. A batch
+    rewrites those rows and the ``period`` of each date that it touches, in one step.
     """
 
     _KEY = ("location", "sale_date", "weekday")
 
     def __init__(
-        self, spark: SparkSession, path: str, categories: Iterable[str] = NUTRITION_CATEGORIES
+        self,
+        spark: SparkSession,
+        path: str,
+        categories: Iterable[str] = NUTRITION_CATEGORIES,
+        period: Period = "week",
     ):
-        schema = """location string, sale_date date, weekday int, part bigint, total bigint,
-            daily_share double, weekday_share double"""
-        super().__init__(spark, path, schema, F.col("weekday"))
+        schema = "location string, sale_date date, weekday int, part bigint, total bigint"
+        super().__init__(spark, path, f"{schema}, share double", period_start("sale_date", period))
         self._categories = list(categories)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -82,15 +87,20 @@ class LiveWeekdayShares(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = conditional_totals(batch, self._KEY, "amount", "is_target")
-        self.stored.merge(days, self._revise, batch_id)
+        at_both_grains = days.withColumn("sale_date", F.explode(F.array("sale_date", F.lit(None))))
+        self.stored.merge(at_both_grains, self._revise, batch_id)
 
     def read(self) -> DataFrame:
-        return super().read().drop("part", "total")
+        weekday = ["location", "weekday"]
+        pooled = self.stored.read([NULL_PARTITION]).select(*weekday, "share")
+        return (
+            require(self.stored.read(), "sale_date")
+            .join(pooled.withColumnRenamed("share", "weekday_share"), weekday)
+            .select(*self._KEY, F.col("share").alias("daily_share"), "weekday_share")
+        )
 
-    def _revise(self, stored: DataFrame, days: DataFrame) -> DataFrame:
-        shares = with_nested_shares(add_up(stored, days, self._KEY), ["location", "weekday"])
-        names = {"inner_share": "daily_share", "outer_share": "weekday_share"}
-        return shares.withColumnsRenamed(names)
+    def _revise(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return add_up(stored, changes, self._KEY).withColumn("share", ratio("part", "total"))
 
 
 class LiveHourlyDemand(LiveTable):

@@ -1,14 +1,16 @@
 """The standing reports from export files to text."""
 
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_rows
-from tests.made_up import RICE_BALL, TINY_EXPORT, export_text, sale
+from tests.made_up import RICE_BALL, TINY_EXPORT, export_file, export_text, sale, write_tables
 from tillroll import daily_sales_by_location, layouts, write_report
 from tillroll.plans.reports import from_files, full_run
+from tillroll.plans.reports.jobs import all_reports_run
 
 
 def written(folder: Path) -> list[str]:
@@ -141,6 +143,11 @@ def test_a_folder_with_other_files_is_not_replaced(spark, export, out):
     assert (out / "notes.txt").exists()
 
 
+def test_another_category_can_be_given_its_own_label(spark, export, out):
+    from_files.write_category_units(spark, export(), str(out), category="弁当", label="bento")
+    assert written(out) == ["bento\t2"]
+
+
 TINY_CONTROL_TOTALS = [
     ("rice_ball_units", 1, 5.0),
     ("average_unit_price", 3, 550.13),
@@ -153,9 +160,9 @@ TINY_CONTROL_TOTALS = [
 ]
 
 
-@pytest.fixture
-def stopped_run(spark, export, out, monkeypatch):
-    """A full run that was stopped halfway through writing the total sales; gives its input."""
+@contextmanager
+def stopped_halfway():
+    """Expects a full run in the block, and stops it halfway through writing the total sales."""
 
     def write_or_stop(report, path, **options):
         if path.endswith("total_sales"):
@@ -163,13 +170,35 @@ def stopped_run(spark, export, out, monkeypatch):
             raise InterruptedError
         write_report(report, path, **options)
 
-    input_path = export()
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(full_run, "write_report", write_or_stop)
+        yield
+
+
+@pytest.fixture
+def stopped_run(spark, export, out):
+    """A full run that was stopped; gives its input."""
+    input_path = export()
+    with stopped_halfway():
         full_run.write_all_reports(spark, input_path, str(out))
     return input_path
 
 
+@pytest.mark.parametrize("is_changed", [False, True])
+def test_a_run_from_the_archive_resumes_unless_that_changed(spark, tmp_path, out, is_changed):
+    def archive(texts):
+        return write_tables(tmp_path / "tables", export_lines=export_file("a", texts))
+
+    folder = archive(TINY_EXPORT[is_changed:])
+    with stopped_halfway():
+        all_reports_run(spark, folder, str(out))
+    finished = [*out.glob("_input/day_totals/part-*"), *out.glob("rice_ball_units/part-*")]
+    if is_changed:
+        archive(TINY_EXPORT)
+    assert_rows(all_reports_run(spark, folder, str(out)), TINY_CONTROL_TOTALS)
+    assert len(finished) >= 2 and all(part.exists() != is_changed for part in finished)
+
+
 def test_a_stopped_run_is_completed_without_redoing_finished_steps(spark, stopped_run, out):
     finished = [*out.glob("_input/day_totals/part-*"), *out.glob("rice_ball_units/part-*")]
     assert not full_run.is_finished(spark, str(out))

@@ -46,6 +46,7 @@ _ARGUMENTS = {
     "new_path": {"help": "the folder of the report to check"},
     "table": {"help": "the folder of a table that is updated in place"},
     "category": {"help": "the category whose units are counted (default: rice balls)"},
+    "label": {"help": "what the report calls that category (default: onigiri)"},
     "categories": {"nargs": "+", "help": "the target categories (default: nutrition products)"},
     "location": {"help": "the store to report on"},
     "locations": {"nargs": "+", "type": _labelled_location, "metavar": "LOCATION=LABEL"},
@@ -53,6 +54,7 @@ _ARGUMENTS = {
     "on_malformed": {"choices": ["drop", "fail"], "help": "default: drop"},
     "set_name": {"help": "a set in the table category_sets"},
     "cutoff": {"type": datetime.fromisoformat, "help": "the time at which the first run ends"},
+    "period": {"choices": ["day", "week", "month"], "help": "how much a change rewrites at least"},
     "seed": {"type": int, "help": "the same seed gives the same sample"},
 }
 

@@ -14,6 +14,7 @@ from tillroll.defaults import (
     NUTRITION_CATEGORIES,
     REPORT_LOCATIONS,
     RICE_BALL_CATEGORY,
+    RICE_BALL_LABEL,
 )
 from tillroll.plans.reports import layouts, standing
 from tillroll.sinks import Layout, write_report
@@ -28,10 +29,11 @@ def write_category_units(
     output_path: str,
     category: str = RICE_BALL_CATEGORY,
     on_malformed: OnMalformed = "drop",
+    label: str = RICE_BALL_LABEL,
 ) -> DataFrame:
     """Report the units sold in one category."""
     report = standing.category_units(read_pos(spark, input_path, on_malformed), category)
-    return _publish(report, input_path, output_path, layouts.CATEGORY_UNITS)
+    return _publish(report, input_path, output_path, layouts.category_units(label))
 
 
 def write_category_units_by_item(

@@ -34,16 +34,19 @@ def write_all_reports(
     categories: Iterable[str] = NUTRITION_CATEGORIES,
     locations: Mapping[str, str] = REPORT_LOCATIONS,
     on_malformed: OnMalformed = "drop",
+    origin_path: str | None = None,
 ) -> DataFrame:
     """Write the five regular reports and return control totals of the written lines.
 
     If the last run into ``output_path`` was stopped, and neither the input files nor the settings
     have changed since, only its unfinished steps are done. Otherwise every report is replaced.
+    Where the input is made afresh for each run, ``origin_path`` names the files it is made from.
     """
     files.require_apart(spark, input_path, output_path)
     categories = list(categories)
     settings = [category, categories, dict(locations), on_malformed]
-    run = _Run(spark, output_path, {"input": _fingerprint(spark, input_path), "settings": settings})
+    signature = {"input": _fingerprint(spark, origin_path or input_path), "settings": settings}
+    run = _Run(spark, output_path, signature)
 
     condensed = _condense(read_pos(spark, input_path, on_malformed), [category, *categories])
     run.complete(_DAY_TOTALS, partial(write_table, condensed))

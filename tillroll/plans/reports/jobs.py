@@ -11,9 +11,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.defaults import RICE_BALL_LABEL
 from tillroll.plans.reports import from_files, full_run, layouts
 from tillroll.sinks import with_report_line
 from tillroll.sources import read_pos, read_table
+from tillroll.sources.tables import table_path
 from tillroll.storage.scratch import Workspace, output_or_scratch, scratch_folder
 
 
@@ -25,7 +27,7 @@ def rice_ball_units_report(
     It sums quantities, so returns subtract. There is one row, or none without a rice-ball line.
     """
     rows = _replay(from_files.write_category_units, spark, data_dir, output_path, settings)
-    return with_report_line(rows, layouts.CATEGORY_UNITS)
+    return with_report_line(rows, layouts.category_units(settings.get("label", RICE_BALL_LABEL)))
 
 
 def rice_ball_units_by_item_report(
@@ -120,6 +122,7 @@ def all_reports_run(
 
     Returns a line count and a control total for each report and label, read back from the files.
     """
+    settings["origin_path"] = table_path(data_dir, "export_lines")
     return _replay(full_run.write_all_reports, spark, data_dir, output_path, settings)
 
 

@@ -7,8 +7,9 @@ from tillroll.defaults import RICE_BALL_LABEL
 from tillroll.sinks.reports import Layout, joined
 
 
-def _category_units_line() -> Column:
-    return joined("\t", F.lit(RICE_BALL_LABEL), "units")
+def category_units(label: str) -> Layout:
+    """The one line of a category's units, which calls the category by ``label``."""
+    return Layout(lambda: joined("\t", F.lit(label), "units"), order=("category_name",))
 
 
 def _average_price_line() -> Column:
@@ -30,7 +31,7 @@ def _tab_separated(key: str, *figures: str) -> Layout:
     return Layout(lambda: joined("\t", key, *figures), order=(key,))
 
 
-CATEGORY_UNITS = Layout(_category_units_line, order=("category_name",))
+CATEGORY_UNITS = category_units(RICE_BALL_LABEL)
 UNITS_BY_ITEM = _tab_separated("item_name", "units")
 AVERAGE_PRICE = Layout(_average_price_line, order=("location",))
 DAILY_SALES = Layout(_daily_sales_line, order=("sale_date", "weekday", "holiday_flag", "location"))

@@ -6,8 +6,9 @@ WITH days AS (
     FROM valid_lines GROUP BY ALL
 ), weekdays AS (
     SELECT location, weekday,
-        sum(if(is_target, amount, 0)) / nullif(sum(amount), 0) AS weekday_share
-    FROM valid_lines GROUP BY ALL
+        sum(if(is_target, wrapped, 0)) / nullif(sum(wrapped), 0) AS weekday_share
+    FROM (SELECT *, ((amount + 2147483648) & 4294967295) - 2147483648 AS wrapped FROM valid_lines)
+    GROUP BY ALL
 )
 SELECT location, sale_date, weekday, part / nullif(total, 0) AS daily_share, weekday_share
 FROM days JOIN weekdays USING (location, weekday)

@@ -112,13 +112,14 @@ def daily_weekday_share(
 
     ``weekday_share`` is pooled over all the store's days with the same stored weekday.
 
-    ``as_coded`` gives the ``daily_share`` of legacy reports, for comparing with them. It weights
+    ``as_coded`` gives the shares of legacy reports, for comparing with them. The daily one weights
     lines by price squared times quantity and wraps both sums to 32 bits, so it is no share of
-    revenue and may be negative or above 1.
+    revenue and may be negative or above 1. The weekday's wraps each line's revenue, but no sum.
     """
     weekday = ["location", "weekday"]
     if as_coded:
-        days = with_nested_shares(legacy_day_totals(lines, categories), weekday)
+        totals = legacy_day_totals(lines, categories, wrap_revenue=True)
+        days = with_nested_shares(totals, weekday)
         daily_share = legacy_share()
     else:
         sales = wide(_revenue(amount))
@@ -133,18 +134,22 @@ def daily_weekday_share(
     )
 
 
-def legacy_day_totals(lines: DataFrame, categories: Iterable[str]) -> DataFrame:
+def legacy_day_totals(
+    lines: DataFrame, categories: Iterable[str], wrap_revenue: bool = False
+) -> DataFrame:
     """Per store day and stored weekday: the exact sums behind the legacy daily share.
 
     ``target_weight`` and ``total_weight`` are the sums before wrapping, ``part`` and ``total``
-    the revenue, and ``max_unit_price`` the highest price.
+    the revenue, and ``max_unit_price`` the highest price. With ``wrap_revenue``, each line's
+    revenue is first wrapped to 32 bits.
     """
+    amount = wide(wrap_int32(revenue()) if wrap_revenue else revenue())
     is_target = in_categories(categories)
     return lines.groupBy("location", "sale_date", "weekday").agg(
         sum_where(is_target, legacy_weight()).alias("target_weight"),
         sum_or_zero(legacy_weight()).alias("total_weight"),
-        sum_where(is_target, wide(revenue())).alias("part"),
-        sum_or_zero(wide(revenue())).alias("total"),
+        sum_where(is_target, amount).alias("part"),
+        sum_or_zero(amount).alias("total"),
         F.max("unit_price").alias("max_unit_price"),
     )
 

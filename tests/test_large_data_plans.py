@@ -53,6 +53,33 @@ def test_without_broadcasts(spark, lopsided_dir, setting, monkeypatch, written_p
         result.write.format("noop").save(mode="overwrite")
 
 
+def test_the_solver_shuffles_only_vectors(spark, data_dir, setting, written_plans):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.sparkContext.setJobGroup("affinity", "counted by the test")
+    JOBS["target_affinity_scores"](spark, data_dir("sf0.01")).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    passes = [plan for plan in written_plans if "ShuffledHashJoin [column" in plan]
+    assert len(passes) > 5
+    for plan in passes:
+        matrix_side = re.search(r"ShuffledHashJoin \[column.*?FileScan.*?\n", plan, re.DOTALL)[0]
+        assert "Bucketed: true" in matrix_side and not re.search("Exchange|Sort", matrix_side)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("affinity")) < 110
+    assert not spark.catalog.listTables(pattern="tillroll*")
+
+
+def test_returns_are_matched_in_one_scan_of_the_feed(spark, awkward_dir, written_plans, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    plans = [physical_plan(JOBS["match_returns_to_sales"](spark, awkward_dir)), *written_plans]
+    assert sum(plan.count("receipt_lines.parquet") for plan in plans) == 1
+
+
+def test_a_load_reads_no_text_older_than_its_files(spark, awkward_dir, written_plans, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    JOBS["load_monthly_table"](spark, awkward_dir)
+    scans = re.findall(r"FileScan parquet \[[^]]*line_text.*", "".join(written_plans))
+    assert len(scans) == 2 and all("GreaterThanOrEqual(delivered_at" in scan for scan in scans)
+
+
 def test_the_patterns_recognise_such_steps(spark):
     rows = spark.range(9)
     examples = {

@@ -1,15 +1,14 @@
 """Solving a sparse linear system whose matrix and vectors all stay on the cluster.
 
 The method is conjugate gradients, in the variant of Chronopoulos and Gear (1989) that needs one
-join and one stored table per pass.
+join and one stored table per pass. The matrix is laid out by column once, and only vectors move.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import sum_or_zero
-from tillroll.operators.joins import fits_broadcast
-from tillroll.storage.scratch import Workspace
+from tillroll.storage.scratch import Workspace, bucketed
 
 # The state per unknown. pull is the matrix applied to residual / diagonal, and step_pull is the
 # matrix applied to step.
@@ -22,23 +21,29 @@ def solve_sparse(
     """The ``solution`` for each ``row`` of a symmetric, positive definite system.
 
     ``equations`` has a whole number ``row``, the matrix's ``diagonal`` and the ``right_side``.
-    ``entries`` has ``row``, ``column`` and ``entry`` for the rest of the matrix; every pass reads
-    it, so it should be stored. Passes end when the residual has shrunk by ``tolerance``.
+    ``entries`` has ``row``, ``column`` and ``entry`` for the rest of the matrix. Passes end when
+    the residual has shrunk by ``tolerance``.
     """
+    with bucketed(entries, "column") as matrix:
+        return _iterate(equations, matrix, tolerance, max_passes)
+
+
+def _iterate(
+    equations: DataFrame, matrix: DataFrame, tolerance: float, max_passes: int
+) -> DataFrame:
     states = Workspace()
     zeros = (F.lit(0.0).alias(name) for name in ("solution", "step", "step_pull"))
     state = equations.select("row", "diagonal", F.col("right_side").alias("residual"), *zeros)
-    # While the vector can be broadcast, the much larger matrix is never shuffled.
-    strategy = "broadcast" if fits_broadcast(equations) else "merge"
     direction = F.col("residual") / F.col("diagonal")
+    sums = [sum_or_zero(F.col(name) * direction).alias(name) for name in ("residual", "pull")]
     first_error = last_error = stride = None
     for _ in range(max_passes):
         vector = state.select(F.col("row").alias("column"), direction.alias("value"))
-        state = states.store(_with_pull(state, entries.join(vector.hint(strategy), "column")))
+        pulled = _with_pull(state, matrix.join(vector.hint("shuffle_hash"), "column"))
+        written = Observation()
+        state = states.store(pulled.observe(written, *sums))
         states.release(keep_last=1)
-        error, curvature = state.agg(
-            sum_or_zero(F.col("residual") * direction), sum_or_zero(F.col("pull") * direction)
-        ).first()
+        error, curvature = written.get["residual"], written.get["pull"]
         first_error = first_error or error
         if error <= tolerance**2 * first_error:
             return state.select("row", "solution")

@@ -29,7 +29,7 @@ def personalised_pagerank(baskets: Baskets, seeds: DataFrame, damping: float = 0
         members = baskets.long.select("item", (-1 - F.col("basket")).alias("column"))
         solution = solve_sparse(
             space.store(_equations(items, members, damping)),
-            space.store(_entries(items, links, members, damping)),
+            _entries(items, links, members, damping),
         )
     seed_count = items.where("is_seed").count()
     visits = F.greatest(F.col("solution") * F.col("degree"), F.lit(0.0))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import SECONDS_PER_DAY, sale_second
 from tillroll.functions.text import is_filled
-from tillroll.operators import first_deliveries
 from tillroll.operators.asof import with_latest_event
+from tillroll.operators.deliveries import earliest_per_line
 from tillroll.storage.scratch import materialize
 
 
@@ -17,9 +17,8 @@ def matched_returns(feed: DataFrame, within_days: int = 30) -> DataFrame:
     the kind of return worth a look. One sale may serve several returns. Each line counts once.
     """
     article = ["location", "jan_code", "unit_price"]
-    lines = first_deliveries(
-        feed.select("line_id", "received_at", *article, "quantity", sale_second().alias("sold_at"))
-    )
+    narrow = ["line_id", "received_at", *article, "quantity", sale_second().alias("sold_at")]
+    lines = materialize(earliest_per_line(feed.select(*narrow)))
     returns = materialize(lines.where(F.col("quantity") < 0).select("line_id", *article, "sold_at"))
     sales = lines.where((F.col("quantity") > 0) & is_filled("jan_code"))
     within = within_days * SECONDS_PER_DAY

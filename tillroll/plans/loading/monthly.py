@@ -91,8 +91,11 @@ class MonthlyTable:
 
     def _carry_out(self, load_no: int, exports: DataFrame) -> None:
         wanted = broadcast_if_small(self._files_of(load_no))
+        # By this bound the scan skips what was delivered before any of the files.
+        (earliest,) = wanted.agg(F.min("delivered_at")).first()
+        recent = exports.where(F.col("delivered_at") >= clock_time(earliest))
         (
-            valid_lines(exports.join(wanted, "file_name", "left_semi"))
+            valid_lines(recent.join(wanted, "file_name", "left_semi"))
             .select("*", sale_month(), F.lit(load_no).alias("load_no"))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self._path, mode="overwrite", partitionBy=["sale_month", "load_no"])
@@ -100,7 +103,7 @@ class MonthlyTable:
         files.publish_record(self._spark, f"{self._loads}/done/{load_no}")
 
     def _files_of(self, load_no: int) -> DataFrame:
-        return self._listed_files().where(F.col("load_no") == load_no).select("file_name")
+        return self._listed_files().where(F.col("load_no") == load_no)
 
     def _listed_files(self) -> DataFrame:
         return self._read(f"{self._loads}/files", "file_name string, delivered_at timestamp_ntz")

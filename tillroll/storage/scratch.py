@@ -7,6 +7,9 @@ when the application ends.
 """
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +51,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Workspace().store(rows)
 
 
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Store ``rows`` for the length of a ``with`` block so that joins on ``key`` do not move them.
+
+    Spark keeps what it knows of buckets in the catalogue, so the table is entered there meanwhile.
+    """
+    spark, name = rows.sparkSession, f"tillroll_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with Workspace() as space:
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+        writer.saveAsTable(name, format="parquet", path=space.new_path(spark))
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 class Workspace:
     """Scratch tables that are given back early: by ``release``, or when a ``with`` block ends."""
 

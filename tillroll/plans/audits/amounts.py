@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import revenue, sum_where
@@ -37,11 +37,18 @@ def outlying_prices(lines: DataFrame, factor: int = 10) -> DataFrame:
     All columns of ``lines`` are stored for the two passes over them, so select them first.
     """
     lines = materialize(lines)
+    compared = lines.join(median_prices(lines), "category_name")
+    return compared.where(is_outlying(factor)).select(*lines.columns, "median_price")
+
+
+def median_prices(lines: DataFrame) -> DataFrame:
+    """Each category's lower ``median_price``, where that is positive."""
     half = {"median_price": Fraction(1, 2)}
     medians = exact_quantiles(lines, ["category_name"], "unit_price", half)
+    return materialize(medians.where(F.col("median_price") > 0).select("category_name", *half))
+
+
+def is_outlying(factor: int = 10) -> Column:
+    """Whether a line is priced over ``factor`` times above or below its ``median_price``."""
     price, median = F.col("unit_price"), F.col("median_price")
-    return (
-        lines.join(materialize(medians.where(median > 0)), "category_name")
-        .where((price > median * factor) | (price * factor < median))
-        .select(*lines.columns, "median_price")
-    )
+    return (price > median * factor) | (price * factor < median)

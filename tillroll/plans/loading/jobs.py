@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.dates import Period
 from tillroll.operators import first_deliveries
-from tillroll.plans.loading import corrections, daily_sales, exports, monthly
+from tillroll.plans.loading import cleaning, corrections, daily_sales, exports, monthly
 from tillroll.sinks import write_table
 from tillroll.sources import read_table
 from tillroll.storage.scratch import output_or_scratch
@@ -34,6 +35,19 @@ def strict_file_load(
     return exports.load_faultless_files(lines, output_or_scratch(spark, output_path))
 
 
+def build_clean_sales_table(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Write the export lines that are fit for reports, and account for all the others.
+
+    Malformed, redelivered and absurdly priced lines go to a quarantine. Returns what each kind of
+    line amounts to per store and month.
+    """
+    path = output_or_scratch(spark, output_path)
+    lines, sets = (read_table(spark, data_dir, name) for name in ("export_lines", "category_sets"))
+    return cleaning.load_clean_table(lines, sets, f"{path}/sale_lines", f"{path}/quarantine")
+
+
 def find_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot export files whose content has already come under another name.
 
@@ -80,13 +94,13 @@ def deduplicate_receipt_lines(
 
 
 def merge_line_corrections(
-    spark: SparkSession, data_dir: str, output_path: str | None = None
+    spark: SparkSession, data_dir: str, output_path: str | None = None, period: Period = "month"
 ) -> DataFrame:
     """Keep the table of sale lines in step with the corrections.
 
     The latest correction of a line replaces, adds or cancels it. Returns the lines that remain.
     """
-    table = corrections.LineTable(spark, output_or_scratch(spark, output_path))
+    table = corrections.LineTable(spark, output_or_scratch(spark, output_path), period)
     table.receive(read_table(spark, data_dir, "receipt_lines"))
     table.correct(read_table(spark, data_dir, "line_corrections"))
     return table.read()

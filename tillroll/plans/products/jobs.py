@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.products import availability, catalogue, prices, rankings
+from tillroll.plans.products import availability, catalogue, launches, prices, rankings
 from tillroll.sinks import write_table
 from tillroll.sources import read_table
 from tillroll.storage.scratch import output_or_scratch
@@ -27,6 +27,14 @@ def link_product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.product_families(read_table(spark, data_dir, "receipt_lines"))
 
 
+def track_product_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each new product's units, stores and share of its category week by week.
+
+    Stores that sell it again tell a lasting success from a first order.
+    """
+    return launches.launch_weeks(read_table(spark, data_dir, "receipt_lines"))
+
+
 def weighted_price_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each maker's mean price per unit within each category.
 

@@ -25,6 +25,7 @@ TEXT = "{text}"
 # The n-th escaped string is written as this sign, n and a semicolon. The sign itself is number 0.
 _ESCAPE = "\N{SYMBOL FOR ESCAPE}"
 _PART_BITS = 10
+_VERDICT = ("first_bad_turn", "is_valid", "is_complete")
 
 
 @dataclass(frozen=True)
@@ -96,47 +97,11 @@ def validate_conversations(turns: DataFrame, template: ChatTemplate = CHATML) ->
     ``first_bad_turn`` is the place, from 0, of the first turn without a transition. A conversation
     is valid if there is none, and complete if it also ends in a final state.
     """
-    states = _strings(template.transitions)
-    by_role = (
-        F.map_from_arrays(_strings(moves), _strings(moves.values()))
-        for moves in template.transitions.values()
-    )
-    transitions = F.map_from_arrays(states, F.array(*by_role))
-
-    def progress(state: Column, steps: Column) -> Column:
-        """How far the machine has come. The state is null once it is stuck."""
-        return F.struct(state.alias("state"), steps.cast("bigint").alias("steps"))
-
-    def after_turn(before: Column, role: Column) -> Column:
-        state = transitions[before["state"]][role]
-        return progress(state, before["steps"] + state.isNotNull().cast("int"))
-
-    def after_part(before: Column, outcomes: Column) -> Column:
-        outcome = F.get(outcomes, F.array_position(states, before["state"]).cast("int") - 1)
-        return progress(outcome["state"], before["steps"] + F.zeroifnull(outcome["steps"]))
-
-    outcomes = F.transform(
-        states, lambda state: F.aggregate("turns.role", progress(state, F.lit(0)), after_turn)
-    )
-    part = F.struct(F.isnull("part"), "part", outcomes.alias("outcomes"))
-    in_order = F.sort_array(F.collect_list(part))["outcomes"]
-    end = F.aggregate(in_order, progress(states[0], F.lit(0)), after_part)
-    return (
-        _parts(turns, "role")
-        .groupBy("conv_id")
-        .agg(F.sum(F.size("turns")).alias("n_turns"), end.alias("end"))
-        .select(
-            "conv_id",
-            "n_turns",
-            F.when(F.isnull("end.state"), F.col("end.steps")).alias("first_bad_turn"),
-            F.isnotnull("end.state").alias("is_valid"),
-            F.col("end.state").isin(*template.final_states).eqNullSafe(True).alias("is_complete"),
-        )
-    )
+    return _run_machine(turns, template).drop("keys")
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """Per ``conv_id`` and ``part``: its ``segments``, each a ``text`` and a ``loss`` flag.
+    """Per ``conv_id`` and ``part``, of ``n_parts``: its ``segments`` of ``text`` and ``loss``.
 
     The texts, joined in order of parts (null last), are the formatted conversation. Turns that are
     out of order or of an unknown role are written like any other; the columns of
@@ -159,11 +124,12 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> D
         )
 
     segments = F.flatten(F.transform("turns", emit)).alias("segments")
-    verdicts = validate_conversations(turns, template).withColumnRenamed("conv_id", "judged")
+    # Each verdict goes to its conversation's parts, so that their texts are not shuffled again.
+    verdicts = _run_machine(turns, template).withColumn("n_parts", F.size("keys"))
     return (
         _parts(turns, "role", "text")
-        .join(verdicts, F.col("conv_id").eqNullSafe(F.col("judged")))
-        .select("conv_id", "part", segments, *verdicts.columns[1:])
+        .join(verdicts.withColumn("key", F.explode("keys")), "key")
+        .select("conv_id", "key.part", "n_parts", segments, "n_turns", *_VERDICT)
     )
 
 
@@ -200,26 +166,22 @@ def read_back_digests(formatted: DataFrame, template: ChatTemplate = CHATML) ->
         "part",
         let(whole, lambda text: parse_turns(text, template)).alias("turns"),
         unescape(under_loss, template.escaped_in(TEXT)).alias("loss"),
+        F.length(whole).cast("bigint").alias("chars"),
     )
+    own = ["conv_id", *_VERDICT]
+    single = formatted.where("n_parts = 1").select(*own, F.array(part).alias("parts"))
+    gathered = formatted.where("n_parts > 1").groupBy(*own).agg(F.sort_array(F.collect_list(part)))
     turns = F.flatten("parts.turns")
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     loss = F.concat_ws("", "parts.loss")
-    verdict = ["first_bad_turn", "is_valid", "is_complete"]
-    return (
-        formatted.groupBy("conv_id", *verdict)
-        .agg(
-            F.sort_array(F.collect_list(part)).alias("parts"),
-            F.sum(F.length(whole)).alias("formatted_chars"),
-        )
-        .select(
-            "conv_id",
-            F.size(turns).cast("bigint").alias("n_turns"),
-            F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
-            F.length(loss).cast("bigint").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
-            "formatted_chars",
-            *verdict,
-        )
+    return single.union(gathered).select(
+        "conv_id",
+        F.size(turns).cast("bigint").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length(loss).cast("bigint").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        F.expr("aggregate(parts.chars, 0L, (total, more) -> total + more) AS formatted_chars"),
+        *_VERDICT,
     )
 
 
@@ -237,12 +199,57 @@ def unescape(text: Column, escaped: Sequence[str]) -> Column:
     return text
 
 
+def _run_machine(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The verdict on each conversation, and the ``keys`` of its parts."""
+    states = _strings(template.transitions)
+    by_role = (
+        F.map_from_arrays(_strings(moves), _strings(moves.values()))
+        for moves in template.transitions.values()
+    )
+    transitions = F.map_from_arrays(states, F.array(*by_role))
+
+    def progress(state: Column, steps: Column) -> Column:
+        """How far the machine has come. The state is null once it is stuck."""
+        return F.struct(state.alias("state"), steps.cast("bigint").alias("steps"))
+
+    def after_turn(before: Column, role: Column) -> Column:
+        state = transitions[before["state"]][role]
+        return progress(state, before["steps"] + state.isNotNull().cast("int"))
+
+    def after_part(before: Column, outcomes: Column) -> Column:
+        outcome = F.get(outcomes, F.array_position(states, before["state"]).cast("int") - 1)
+        return progress(outcome["state"], before["steps"] + F.zeroifnull(outcome["steps"]))
+
+    outcomes = F.transform(
+        states, lambda state: F.aggregate("turns.role", progress(state, F.lit(0)), after_turn)
+    )
+    part = F.struct(F.isnull("key.part"), "key.part", outcomes.alias("outcomes"))
+    in_order = F.sort_array(F.collect_list(part))["outcomes"]
+    end = F.aggregate(in_order, progress(states[0], F.lit(0)), after_part)
+    return (
+        _parts(turns, "role")
+        .groupBy("key.conv_id")
+        .agg(
+            F.collect_list("key").alias("keys"),
+            F.sum(F.size("turns")).alias("n_turns"),
+            end.alias("end"),
+        )
+        .select(
+            "keys",
+            "conv_id",
+            "n_turns",
+            F.when(F.isnull("end.state"), F.col("end.steps")).alias("first_bad_turn"),
+            F.isnotnull("end.state").alias("is_valid"),
+            F.col("end.state").isin(*template.final_states).eqNullSafe(True).alias("is_complete"),
+        )
+    )
+
+
 def _parts(turns: DataFrame, *fields: str) -> DataFrame:
-    """Per conversation and part: its ``turns`` in order, each with the given fields."""
+    """Per ``key`` of conversation and part: its ``turns`` in order, each with the given fields."""
     turn = F.struct("turn", *(text_or_empty(field).alias(field) for field in fields))
-    return turns.groupBy("conv_id", F.shiftright("turn", _PART_BITS).alias("part")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
-    )
+    key = F.struct("conv_id", F.shiftright("turn", _PART_BITS).alias("part")).alias("key")
+    return turns.groupBy(key).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 
 def _strings(values: Iterable[str]) -> Column:

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 # Bytes of text, or elements of lists, handled at once. Working arrays take some 100 times that.
 SLICE_SIZE = 2**20
+# The odd number closest to 2**64 divided by the golden ratio.
+HASH_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def with_computed(
@@ -70,3 +72,12 @@ def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts in one array, and the texts' offsets in it."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     return points, offsets_of([len(text) for text in texts])
+
+
+def hash_pairs(first: np.ndarray | int, second: np.ndarray | int) -> np.ndarray | int:
+    """The SplitMix64 hash of two numbers. Takes integers or unsigned 64-bit arrays."""
+    mask = 2**64 - 1
+    mixed = (first * HASH_MULTIPLIER + second) & mask
+    mixed = ((mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9) & mask
+    mixed = ((mixed ^ mixed >> 27) * 0x94D049BB133111EB) & mask
+    return mixed ^ mixed >> 31

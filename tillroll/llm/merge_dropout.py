@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from tillroll.llm.batches import code_points
+from tillroll.llm.batches import code_points, hash_pairs
 
 # Stands for a character without a piece, and for two neighbours without a merge.
 NO_PIECE = -1
@@ -25,7 +25,6 @@ _ABSORBED = -2
 # are better off with a heap each.
 _RUN_WIDTHS = (4, 8, 16, 64, 256)
 _NOTHING_LEFT = np.iinfo(np.int32).max
-_MASK = 2**64 - 1
 
 
 class MergeTable:
@@ -92,11 +91,8 @@ def segment(
 
 
 def is_skipped(place_key: np.ndarray | int, piece: np.ndarray | int, dropout: float) -> np.ndarray:
-    """Whether a merge is dropped, by the SplitMix64 hash. Takes integers or unsigned arrays."""
-    mixed = (place_key * 0x9E3779B97F4A7C15 + piece) & _MASK
-    mixed = ((mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9) & _MASK
-    mixed = ((mixed ^ mixed >> 27) * 0x94D049BB133111EB) & _MASK
-    return mixed >> 32 < int(dropout * 2**32)
+    """Whether the merge to a piece is dropped at a place. Takes integers or unsigned arrays."""
+    return hash_pairs(place_key, piece) >> 32 < int(dropout * 2**32)
 
 
 def _merge_in_step(
@@ -159,7 +155,8 @@ def _merge_by_heap(table: MergeTable, symbols: list[int], key: int, dropout: flo
         if left >= 0 and right < len(symbols):
             piece = table.merge(symbols[left], symbols[right])
             if piece != NO_PIECE:
-                heapq.heappush(agenda, (int(table.ranks[piece]), left, right, following[right], piece))
+                rank = int(table.ranks[piece])
+                heapq.heappush(agenda, (rank, left, right, following[right], piece))
 
     for left in range(len(symbols)):
         offer(left, left + 1)

@@ -18,13 +18,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import lists_of, offsets_of
+from tillroll.llm.batches import HASH_MULTIPLIER, hash_pairs, lists_of, offsets_of
 
 BLOCK_BYTES = 4 * 2**20
 # Within its bucket a shingle is counted under 32 bits of its hash. Two that agree in them seem
 # commoner than they are, which costs a little pruning and changes no result.
 _KEY_BITS = 32
-_MULTIPLIER = 0x9E3779B97F4A7C15
 _COUNTS = "block bigint, bucket bigint, keys binary, counts binary"
 _SETS = (
     "doc_id bigint, text_hash bigint, n_shingles bigint, digest string, shared array<bigint>,"
@@ -65,23 +64,18 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     Words are split at ASCII white space, with A to Z in lower case. A text of fewer than ``width``
     words is one shingle, and one without words has none.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    is_word = pc.not_equal(split.flatten(), "")
-    rows = pc.list_parent_indices(split).filter(is_word).to_numpy()
-    words = split.flatten().filter(is_word).cast(pa.large_binary()).dictionary_encode()
-    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
-
+    rows, words = _word_hashes(texts)
     # Zeros follow each text, so that a window never reaches into the next one.
     places = np.arange(len(rows)) + rows * width
     padded = np.zeros(len(rows) + len(texts) * width, np.uint64)
-    padded[places] = vocabulary[words.indices.to_numpy()]
+    padded[places] = words
     word_counts = np.bincount(rows, minlength=len(texts))
     last_starts = offsets_of(word_counts)[:-1] + np.maximum(word_counts - width, 0)
     starts_window = np.arange(len(rows)) <= last_starts[rows]
     rows, places = rows[starts_window], places[starts_window]
     hashes = np.zeros(len(rows), np.uint64)
     for step in range(width):
-        hashes = (hashes + padded[step:][places]) * _MULTIPLIER
+        hashes = (hashes + padded[step:][places]) * HASH_MULTIPLIER
 
     for start, end in pairwise(offsets_of(np.bincount(rows))):
         hashes[start:end].sort()
@@ -90,6 +84,25 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return rows[is_new], hashes[is_new]
 
 
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of every word. Words are read from the UTF-8 bytes, eight at a time."""
+    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    joined = b" ".join([*encoded, b" " * 8]).lower()
+    octets = np.frombuffer(joined, np.uint8)
+    in_word = (octets != ord(" ")) & ((octets < ord("\t")) | (octets > ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    first_words = np.searchsorted(starts, offsets_of([len(text) + 1 for text in encoded]))
+
+    chunk_counts = (ends - starts + 7) >> 3
+    bounds = offsets_of(chunk_counts)
+    places = np.repeat(starts - 8 * bounds[:-1], chunk_counts) + 8 * np.arange(bounds[-1])
+    remaining = (np.repeat(ends, chunk_counts) - places).view(np.uint64)
+    chunks = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)[places]
+    own_bytes = chunks << 8 * (8 - np.minimum(remaining, 8))
+    hashes = np.add.reduceat(hash_pairs(remaining, own_bytes), bounds[:-1])
+    return np.repeat(np.arange(len(texts)), np.diff(first_words)), hashes
+
+
 def _count_block(width: int, unused_bits: int, block: pa.Table) -> pa.Table:
     _, hashes = shingle_hashes(block["text"].combine_chunks(), width)
     keys, counts = np.unique(hashes >> unused_bits, return_counts=True)

@@ -16,14 +16,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import code_points, offsets_of, slices, strings_of
+from tillroll.functions.measures import bit
+from tillroll.llm.batches import HASH_MULTIPLIER, code_points, offsets_of, slices, strings_of
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.storage.scratch import Workspace
 
 # What a character costs of which nothing is known: Unicode has about 2**17 letters.
 UNKNOWN_BITS = 17.0
 _GAP = ord(" ")
-_MULTIPLIER = 0x9E3779B97F4A7C15
 # Little text gives discounts of 0 or 1, which would leave nothing for unseen or for rare n-grams.
 _DISCOUNT_RANGE = (0.1, 0.9)
 
@@ -101,7 +101,10 @@ def estimate_models(
     table = [*by, "order"]
     with Workspace() as space:
         grams = space.store(_with_lower_orders(counts, by, order))
-        histogram = space.store(grams.groupBy(*table, "n").agg(F.count("*").alias("grams")))
+        # Counts are rounded down to their four leading bits, which leaves a few hundred values.
+        step = bit(F.greatest(F.length(F.bin("n")) - 4, F.lit(0)))
+        rounded = (F.col("n") - F.col("n") % step).alias("n")
+        histogram = space.store(grams.groupBy(*table, rounded).agg(F.count("*").alias("grams")))
         quota = max_entries // max(histogram.select(*table).distinct().count(), 1)
         settings = broadcast_if_small(_discounts_and_cuts(histogram, table, quota))
         context = Window.partitionBy(*by, F.left("gram", F.col("order") - 1))
@@ -163,7 +166,7 @@ def _hash_rows(points: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(points), np.uint64)
     for column in points.T:
         hashes += column
-        hashes *= _MULTIPLIER
+        hashes *= HASH_MULTIPLIER
     return hashes
 
 

@@ -156,7 +156,7 @@ class JaccardJoin:
         leader = F.max(F.struct("head", "size", "rest")).alias("leader")
         leaders = postings.groupBy("shingle").agg(leader).select("shingle", "leader.*")
         return (
-            postings.join(_as_other(leaders, "shingle"), "shingle")
+            _by_shingle(postings, leaders)
             .where(self._may_link())
             .select("group", F.col("other_head.set").alias("other_set"))
             .union(self._groups.select("group", "head.set"))
@@ -179,7 +179,7 @@ class JaccardJoin:
         )
         is_larger = F.array("size", "cluster") > F.array("other_size", "other_cluster")
         return (
-            postings.join(_as_other(best_cases, "shingle"), "shingle")
+            _by_shingle(postings, best_cases)
             .where((F.col("cluster") != F.col("other_cluster")) & is_larger & self._may_link())
             .drop("other_size", "other_rest")
             .join(_as_other(indexed, "shingle"), ["shingle", "other_cluster"])
@@ -216,6 +216,11 @@ def _postings(groups: DataFrame) -> DataFrame:
     return exploded.withColumn("rest", F.col("n_shared") - F.col("position")).drop("prefix")
 
 
+def _by_shingle(postings: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The summaries are stored first: Spark splits no hot key of a join with an aggregate."""
+    return postings.join(_as_other(materialize(summaries), "shingle"), "shingle")
+
+
 def _expand(cell_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """From pairs of cells to pairs of their different sets, each once."""
     members = members.select(F.struct("group", "cluster").alias("cell"), "set")

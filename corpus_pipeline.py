@@ -11,6 +11,8 @@ from tillroll.llm import jobs, language, mixing, pieces, quality
 from tillroll.llm.jaccard_join import JaccardJoin
 from tillroll.storage.scratch import Workspace
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule, and those of sources that mostly fail."""
@@ -19,6 +21,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none."""
+    _use_small_batches(spark)
     return language.drop_unidentified(docs, language.train_identifier(docs))
 
 
@@ -35,6 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, with a tenth of the merges dropped."""
+    _use_small_batches(spark)
     return pieces.with_piece_ids(docs, jobs.production_codec(), drop=["text"])
 
 
@@ -56,3 +60,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = space.store(stage(spark, docs, sf_dir))
         space.release(keep_last=1)
     return last(spark, docs, sf_dir)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send whole documents to Python 8 MB at a time, unless the session names another size.
+
+    A task holds several copies of a batch outside the heap, where executors have little room.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")

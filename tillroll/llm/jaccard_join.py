@@ -43,6 +43,8 @@ class JaccardJoin:
         self._documents = materialize(
             ordered_shingle_sets(self._packed.drop("row"), width, threshold, block_bytes)
         ).withColumn("key", _document_key(F.col("text_hash")))
+        # The count's shuffle files take twice the corpus, and stay until garbage is collected.
+        documents.sparkSession._jvm.System.gc()
         self._sets = materialize(self._distinct_sets())
         self._groups = materialize(
             self._sets.groupBy("group", "size").agg(

@@ -1,11 +1,13 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 from tests.llm.helpers import random_words, shared_rows
 from tillroll.llm import jobs
 from tillroll.llm.jaccard_join import JaccardJoin
@@ -62,6 +64,8 @@ def test_families_around_the_threshold_match_brute_force(documents, width, thres
     assert_rows(join.classes(), classes(sets, threshold))
     assert_rows(join.copies(), [(key, first[own]) for key, own in sets.items()])
     assert_rows(join.pairs(), links({key: own for own, key in first.items()}, threshold))
+    partners = Counter(key for *ends, _ in links(sets, threshold) for key in ends)
+    assert_rows(join.link_counts(), [(key, partners[key]) for key in sets])
 
 
 def test_odd_texts_and_the_exact_threshold(documents):
@@ -88,6 +92,21 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(documents, monkeypa
     assert sum(compared) < 10 * len(texts)
 
 
+def test_crowds_of_copies_and_near_copies_are_spread_over_tasks(documents, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    copy, base = (" ".join(random_words(seed, 60)) for seed in (6, 7))
+    join = JaccardJoin(documents([copy] * 2000 + [f"{base} own{i}" for i in range(2000)]))
+
+    copies = join.copies().select("representative", F.spark_partition_id()).collect()
+    assert max(Counter(copies).values()) < 400
+    linked = join._verify(join._pairs_with_leaders()).select("set")
+    assert len(linked.collect()) == 1999
+    assert {"group", "other_set"} <= set(re.findall(r"skew=true\) \[(\w+)", physical_plan(linked)))
+
+
 def test_one_row_of_each_class_stays_with_its_own_columns(spark):
     schema = "doc_id long, text string, key string, `set` int"
     stay = [(1, "a b", "x", 1), (1, "other", "y", 2), (None, "alone", None, None), (4, None, "", 4)]

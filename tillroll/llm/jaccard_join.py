@@ -4,6 +4,9 @@ The method is GroupJoin, of Bouros et al., "Spatio-Textual Similarity Joins" (20
 ordered from rare to common, two similar sets must share one in their prefixes. Sets of the same
 size and prefix pass or fail every filter alike, so they form a group. Pairs of groups are
 filtered, and only those that remain are expanded to their members and verified.
+
+Exact copies become one set before anything is paired, and get its result back by a salted join.
+The joins between sets are laid out so that adaptive execution can split a crowded key.
 """
 
 from fractions import Fraction
@@ -18,6 +21,9 @@ from tillroll.operators.components import connected_components
 from tillroll.operators.joins import broadcast_if_small, with_group_aggregates
 from tillroll.storage.scratch import materialize
 
+# Into how many parts the copies of one set are split at most.
+_SALTS = 1024
+
 
 class JaccardJoin:
     """Documents, indexed to find those whose shingle sets are at least ``threshold`` alike.
@@ -40,9 +46,10 @@ class JaccardJoin:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         self._threshold = threshold
         self._packed = pack(documents, doc_id=F.col(doc_id).cast("bigint"), text=F.col(text))
+        salt = F.pmod(F.xxhash64("doc_id", "text_hash"), _SALTS)
         self._documents = materialize(
             ordered_shingle_sets(self._packed.drop("row"), width, threshold, block_bytes)
-        ).withColumn("key", _document_key(F.col("text_hash")))
+        ).withColumns({"key": _document_key("text_hash"), "salt": salt})
         # The count's shuffle files take twice the corpus, and stay until garbage is collected.
         documents.sparkSession._jvm.System.gc()
         self._sets = materialize(self._distinct_sets())
@@ -80,26 +87,45 @@ class JaccardJoin:
     def copies(self) -> DataFrame:
         """Per document: ``doc_id`` and its ``representative``, the smallest id with its set."""
         representative = F.col("first.doc_id").alias("representative")
-        return self._with_first(self._sets).select("doc_id", representative)
+        documents = self._per_document(self._sets, "first", if_alone=F.col("key"))
+        return documents.select("doc_id", representative)
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``doc_id``, a larger ``other_id``, and ``jaccard``.
 
         A crowd of near copies has quadratically many. Use ``classes`` where those are enough.
         """
-        cells = self._groups.withColumn("cluster", F.col("group"))
-        with_itself = cells.select(F.struct("group", "cluster").alias("cell"))
-        with_itself = with_itself.withColumn("other_cell", F.col("cell"))
-        members = self._sets.withColumn("cluster", F.col("group"))
-        links = self._verify(_expand(self._cell_pairs(cells).union(with_itself), members))
         ids = ("first.doc_id", "other_first.doc_id")
         union = F.col("size") + F.col("other_size") - F.col("overlap")
-        return links.select(
+        return self._all_links().select(
             F.least(*ids).alias("doc_id"),
             F.greatest(*ids).alias("other_id"),
             (F.col("overlap") / union).alias("jaccard"),
         )
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``doc_id`` and ``n_links``, the number of others that it links with.
+
+        Copies are counted without being paired. Near copies cost as much as in ``pairs``.
+        """
+        ends = F.stack(F.lit(2), "set", "other_copies", "other_set", "copies")
+        totals = (
+            self._sets.select("set", (F.col("copies") - 1).alias("partners"))
+            .union(self._all_links().select(ends))
+            .groupBy("set")
+            .agg(F.sum("partners").alias("n_links"))
+        )
+        counted = self._per_document(self._sets.join(totals, "set"), "n_links", if_alone=F.lit(0))
+        return counted.select("doc_id", "n_links")
+
+    def _all_links(self) -> DataFrame:
+        """Every pair of different sets that link, once, with the columns of ``_verify``."""
+        cells = self._groups.withColumn("cluster", F.col("group"))
+        with_itself = cells.select(F.struct("group", "cluster").alias("cell"))
+        with_itself = with_itself.withColumn("other_cell", F.col("cell"))
+        members = self._sets.withColumn("cluster", F.col("group"))
+        return self._verify(_expand(self._cell_pairs(cells).union(with_itself), members))
+
     def _distinct_sets(self) -> DataFrame:
         """Each set that may link, numbered, with its ``first`` document and its ``group``."""
         return (
@@ -107,6 +133,8 @@ class JaccardJoin:
             .groupBy("digest", F.col("n_shingles").alias("size"))
             .agg(
                 F.min("key").alias("first"),
+                F.count("*").alias("copies"),
+                F.collect_set("salt").alias("salts"),
                 F.first("shared").alias("shared"),
                 F.first("commonness").alias("commonness"),
             )
@@ -134,7 +162,7 @@ class JaccardJoin:
         Sets are first compared with a few typical ones, which gathers crowds into clusters. The
         whole join then runs between different clusters only.
         """
-        sets = self._sets.select("digest", "first", "set", "group")
+        sets = self._sets.select("digest", "salts", "first", "set", "group")
         clusters = self._verify(self._pairs_with_leaders()).select("set", "other_set")
         members = materialize(_with_component(sets, "set", clusters, "cluster"))
         cells = members.select("group", "cluster").distinct().join(self._groups, "group")
@@ -146,11 +174,14 @@ class JaccardJoin:
             F.min("first").alias("first_of_class"),
             spread_by="set",
         )
-        return self._with_first(classes.select("digest", F.col("first_of_class").alias("first")))
+        firsts = classes.withColumn("first", F.col("first_of_class"))
+        return self._per_document(firsts, "first", if_alone=F.col("key"))
 
-    def _with_first(self, sets: DataFrame) -> DataFrame:
-        alone = self._documents.where(F.isnull("digest")).withColumn("first", F.col("key"))
-        return self._documents.join(sets.select("digest", "first"), "digest").unionByName(alone)
+    def _per_document(self, sets: DataFrame, name: str, if_alone: Column) -> DataFrame:
+        """The documents, each with its set's column ``name``, or ``if_alone`` if it cannot link."""
+        salted = sets.select("digest", F.explode("salts").alias("salt"), name)
+        alone = self._documents.where(F.isnull("digest")).withColumn(name, if_alone)
+        return self._documents.join(salted, ["digest", "salt"]).unionByName(alone)
 
     def _pairs_with_leaders(self) -> DataFrame:
         """Each set with the most typical one of its group, and of each shingle in its prefix."""
@@ -197,7 +228,7 @@ class JaccardJoin:
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """The pairs of ``set`` and ``other_set`` that link, with their sizes and ``overlap``."""
-        sets = self._sets.select("set", "first", "size", "shared")
+        sets = self._sets.select("set", "first", "copies", "size", "shared")
         return (
             candidates.join(sets, "set")
             .join(_as_other(sets), "other_set")

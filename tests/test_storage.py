@@ -1,6 +1,9 @@
 """Scratch space and versioned tables."""
 
+import subprocess
+import sys
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -39,12 +42,17 @@ def test_a_cluster_must_name_a_shared_folder(master):
 
 
 def test_a_local_session_without_a_folder_gets_one_once():
-    folders = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={}, sparkContext=context)
-    assert [shared_root(session), shared_root(session)] == [folders[1]] * 2
+    (root,) = {shared_root(session), shared_root(session)}
+    assert Path(root.removeprefix("file:")).is_dir()
+
+
+def test_the_folder_of_a_local_session_goes_with_its_process():
+    script = "from tillroll.storage import scratch; print(scratch._local_root(), end='')"
+    repository = Path(__file__).parents[1]
+    root = subprocess.check_output([sys.executable, "-c", script], cwd=repository, text=True)
+    assert "tillroll-" in root and not Path(root.removeprefix("file:")).exists()
 
 
 def test_a_workspace_removes_its_tables_even_after_an_error(spark):

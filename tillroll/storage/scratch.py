@@ -6,10 +6,12 @@ planner whether it may be broadcast. Each application has a folder of its own, w
 when the application ends.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +28,15 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """A private temporary folder that is removed when this process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="tillroll-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file:{folder.name}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:

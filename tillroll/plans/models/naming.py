@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import is_filled
 from tillroll.operators import require
 from tillroll.operators.holdout import split_last_days
+from tillroll.operators.joins import broadcast_if_small
+from tillroll.storage.scratch import materialize
 
 _FRAGMENT_LENGTHS = [1, 2, 3, 4]
 # Sightings added to every fragment's count, so that a fragment seen once is not taken for certain.
@@ -26,7 +28,7 @@ def suggest_categories(lines: DataFrame, new_days: int = 56) -> DataFrame:
     A name's known category is the one on most of its lines.
     """
     claim = F.when(is_filled("category_name"), F.struct(-F.col("count"), "category_name"))
-    names = (
+    names = materialize(
         require(lines, "sale_date")
         .where(is_filled("item_name"))
         .groupBy("item_name", "category_name")
@@ -54,7 +56,8 @@ def with_predicted_category(names: DataFrame, examples: DataFrame) -> DataFrame:
     A name without a familiar fragment gets the commonest category; without examples, null.
     """
     sightings = F.sum("count").over(Window.partitionBy("fragment")) + _PRIOR_SIGHTINGS
-    votes = (
+    # Most names have the commonest fragments. With the votes stored, no task has to gather them.
+    votes = materialize(
         _fragments(examples.select("item_name", F.col("known_category").alias("category")))
         .groupBy("fragment", "category")
         .count()
@@ -68,7 +71,7 @@ def with_predicted_category(names: DataFrame, examples: DataFrame) -> DataFrame:
     winner = F.min(F.struct(-F.col("vote"), "category"))["category"]
     winners = (
         _fragments(names.select("item_name"))
-        .join(votes, "fragment")
+        .join(broadcast_if_small(votes), "fragment")
         .groupBy("name_id", "category")
         .agg(F.sum("vote").alias("vote"))
         .groupBy("name_id")

@@ -7,7 +7,7 @@ times the category's mood that week in the stores where it is quiet. Where all s
 there is no such control, and the mood is taken to be ordinary.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import TUESDAY, calendar_weekday
@@ -50,13 +50,15 @@ def weeks_of_sales(lines: DataFrame, first_weekday: int = TUESDAY) -> DataFrame:
     carried = sold.groupBy(*_PRODUCT).agg(F.min("week").alias("first"), F.max("week").alias("last"))
     traded = sold.groupBy("location").agg(F.collect_set("week").alias("weeks"))
     offered = F.filter("weeks", lambda week: week.between(F.col("first"), F.col("last")))
+    figures = F.struct("week", F.struct("units", "fair_units", "price"))
     return (
-        sold.select(*_SHELF)
-        .distinct()
+        sold.groupBy(*_SHELF)
+        .agg(F.map_from_entries(F.collect_list(figures)).alias("by_week"))
         .join(carried, _PRODUCT)
         .join(traded, "location")
-        .select(*_SHELF, F.explode(offered).alias("week"))
-        .join(sold, [*_SHELF, "week"], "left")
+        .withColumn("week", F.explode(offered))
+        .select(*_SHELF, "week", F.col("by_week")[F.col("week")].alias("figures"))
+        .select(*_SHELF, "week", "figures.*")
         .fillna(0, ["units", "fair_units"])
     )
 
@@ -119,15 +121,13 @@ def _with_cuts(weeks: DataFrame, min_discount: float) -> DataFrame:
     Where a store's own prices cannot tell, the product counts as cut if it is in most other stores.
     Such a cut would be known without a sale, so its units need no correction for luck.
     """
-    year = Window.partitionBy(*_SHELF, F.year("week"))
-    chain = Window.partitionBy(*_PRODUCT, "week")
-    has_regular_price = F.count("price").over(year) >= _MIN_PRICES
-    is_seen_cut = F.when(has_regular_price, F.col("discount") >= min_discount)
+    year = _within(*_SHELF, F.year("week"))
+    regular_price = F.when(F.count("price").over(year) >= _MIN_PRICES, F.median("price").over(year))
     vote = F.when(F.col("is_cut"), 1).when(~F.col("is_cut"), -1).otherwise(0)
-    is_general = F.sum(vote).over(chain) > vote
+    is_general = F.sum(vote).over(_within(*_PRODUCT, "week")) > vote
     return (
-        weeks.withColumn("discount", 1 - F.col("price") / F.median("price").over(year))
-        .withColumn("is_cut", is_seen_cut)
+        weeks.withColumn("discount", 1 - F.col("price") / regular_price)
+        .withColumn("is_cut", F.col("discount") >= min_discount)
         .withColumns(
             {
                 "discount": F.when(F.col("is_cut"), F.col("discount")),
@@ -135,16 +135,21 @@ def _with_cuts(weeks: DataFrame, min_discount: float) -> DataFrame:
                 "fair_units": F.when(is_general, F.col("units")).otherwise(F.col("fair_units")),
             }
         )
-        .withColumn("is_quiet", ~F.max("is_cut").over(Window.partitionBy(*_CELL)))
+        .withColumn("is_quiet", ~F.max("is_cut").over(_within(*_CELL)))
     )
 
 
+def _within(*keys: Column | str) -> WindowSpec:
+    """The rows with equal keys. Sorting by their hash first spares comparing the long names."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def _with_baseline(weeks: DataFrame, factors: DataFrame) -> DataFrame:
     """Add the week's ``factor``, and as ``baseline`` what the shelf sells at that when quiet.
 
     ``stretch`` is the shelf's weeks per quiet one: the more, the less certain the baseline.
     """
-    shelf = Window.partitionBy(*_SHELF)
+    shelf = _within(*_SHELF)
 
     def when_quiet(name: str) -> Column:
         return F.sum(F.when(F.col("is_quiet"), F.col(name))).over(shelf)
@@ -168,7 +173,7 @@ def _week_factors(weeks: DataFrame, space: Workspace) -> DataFrame:
         above, below = (F.greatest(units, F.lit(0)) + _PRIOR_UNITS for units in (sold, expected))
         return above / below
 
-    mean = F.avg(F.when(F.col("is_quiet"), F.col("units"))).over(Window.partitionBy(*_SHELF))
+    mean = F.avg(F.when(F.col("is_quiet"), F.col("units"))).over(_within(*_SHELF))
     cells = space.store(
         weeks.withColumn("usual", mean)
         .groupBy(*_CELL)

@@ -23,6 +23,7 @@ from tillroll.storage.scratch import materialize
 
 # Into how many parts the copies of one set are split at most.
 _SALTS = 1024
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class JaccardJoin:
@@ -47,13 +48,11 @@ class JaccardJoin:
         self._threshold = threshold
         self._packed = pack(documents, doc_id=F.col(doc_id).cast("bigint"), text=F.col(text))
         salt = F.pmod(F.xxhash64("doc_id", "text_hash"), _SALTS)
-        self._documents = materialize(
+        self._documents = _store(
             ordered_shingle_sets(self._packed.drop("row"), width, threshold, block_bytes)
         ).withColumns({"key": _document_key("text_hash"), "salt": salt})
-        # The count's shuffle files take twice the corpus, and stay until garbage is collected.
-        documents.sparkSession._jvm.System.gc()
-        self._sets = materialize(self._distinct_sets())
-        self._groups = materialize(
+        self._sets = _store(self._distinct_sets())
+        self._groups = _store(
             self._sets.groupBy("group", "size").agg(
                 F.first(self._prefix()).alias("prefix"),
                 F.first(F.size("shared")).alias("n_shared"),
@@ -72,7 +71,7 @@ class JaccardJoin:
 
     def one_per_class(self) -> DataFrame:
         """The given rows that have the smallest id of their class, repeated ones once."""
-        exceptions = materialize(
+        exceptions = _store(
             self._with_first_of_class()
             .groupBy("key", (F.col("key") == F.col("first")).alias("stays"))
             .count()
@@ -164,9 +163,9 @@ class JaccardJoin:
         """
         sets = self._sets.select("digest", "salts", "first", "set", "group")
         clusters = self._verify(self._pairs_with_leaders()).select("set", "other_set")
-        members = materialize(_with_component(sets, "set", clusters, "cluster"))
+        members = _store(_with_component(sets, "set", clusters, "cluster"))
         cells = members.select("group", "cluster").distinct().join(self._groups, "group")
-        links = self._verify(_expand(self._cell_pairs(materialize(cells)), members))
+        links = self._verify(_expand(self._cell_pairs(_store(cells)), members))
         bridges = links.select("cell.cluster", "other_cell.cluster")
         classes = with_group_aggregates(
             _with_component(members, "cluster", bridges, "class"),
@@ -237,6 +236,20 @@ class JaccardJoin:
         )
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    """Store a step, and have Spark free its shuffle files as soon as it is written.
+
+    They would otherwise wait for a garbage collection, and add up to several times the corpus.
+    """
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def _document_key(text_hash: Column | str) -> Column:
     """Orders documents by id, null last, and tells apart the texts of a repeated id."""
     key = F.struct(F.isnull("doc_id"), "doc_id", text_hash)
@@ -251,7 +264,7 @@ def _postings(groups: DataFrame) -> DataFrame:
 
 def _by_shingle(postings: DataFrame, summaries: DataFrame) -> DataFrame:
     """The summaries are stored first: Spark splits no hot key of a join with an aggregate."""
-    return postings.join(_as_other(materialize(summaries), "shingle"), "shingle")
+    return postings.join(_as_other(_store(summaries), "shingle"), "shingle")
 
 
 def _expand(cell_pairs: DataFrame, members: DataFrame) -> DataFrame:

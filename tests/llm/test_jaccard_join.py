@@ -1,8 +1,11 @@
 import random
 import re
+import time
 from collections import Counter
+from contextlib import suppress
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +110,25 @@ def test_crowds_of_copies_and_near_copies_are_spread_over_tasks(documents, setti
     assert {"group", "other_set"} <= set(re.findall(r"skew=true\) \[(\w+)", physical_plan(linked)))
 
 
+def test_indexing_leaves_no_large_shuffle_files_behind(spark, documents):
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs())
+
+    def large_files():
+        paths = (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data"))
+        found = set()
+        for path in paths:
+            with suppress(FileNotFoundError):
+                found.update([path] if path.stat().st_size > 10_000 else [])
+        return found
+
+    earlier = large_files()
+    JaccardJoin(documents([" ".join(random_words(seed // 2, 2000)) for seed in range(40)]))
+    deadline = time.monotonic() + 5
+    while large_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert large_files() <= earlier
+
+
 def test_one_row_of_each_class_stays_with_its_own_columns(spark):
     schema = "doc_id long, text string, key string, `set` int"
     stay = [(1, "a b", "x", 1), (1, "other", "y", 2), (None, "alone", None, None), (4, None, "", 4)]

@@ -1,6 +1,8 @@
 import random
+import re
 from fractions import Fraction
 from itertools import pairwise
+from textwrap import fill, indent
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +54,40 @@ def test_notices_are_found_in_sentences_comments_and_very_long_texts(documents):
     assert 0.9 < found[1].dice < 1 and found[5][3:] == (None, None, None)
 
 
+def bsd_header(licence):
+    grant = max((one.text for one in TEMPLATES if one.licence == licence), key=len)
+    paragraphs = re.split(r" (?=[123]\. |This software is provided)", grant)
+    assert len(paragraphs) >= 4
+    return "\n *\n".join(indent(fill(paragraph), " * ") for paragraph in paragraphs)
+
+
+def test_a_licence_that_spans_paragraphs_is_found_in_a_long_text(documents):
+    # Made up for the test: source files with BSD headers, one of them reworded for its holder.
+    two, three = map(bsd_header, ["BSD-2-Clause", "BSD-3-Clause"])
+    reworded = re.sub(r"[123]\. ", "- ", three).replace("the copyright holder", "Acme")
+    cases = {
+        f"/*\n{two}\n */\n{PROSE}": ["BSD-2-Clause"],
+        f"{PROSE}\n/*\n{three}\n */\n{PROSE}": ["BSD-3-Clause"],
+        f"{PROSE}\n{three}\n{two}\n{PROSE}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"{PROSE}\n{reworded} Released under ISC {PROSE}": ["BSD-3-Clause", "ISC"],
+    }
+    found = by_id(with_licences(documents(cases)))
+    assert [found[i].licences for i in range(len(cases))] == list(cases.values())
+    assert found[0].dice == found[1].dice == 1
+
+
+def test_a_notice_is_found_in_the_middle_of_a_sentence(documents):
+    # Made up for the test: copyright lines, and a sentence that only begins like a notice.
+    cases = {
+        "Copyright 2020 Acme, licensed under the MIT License.": ["MIT"],
+        "Copyright 2020 Acme Inc, all rights reserved.": ["LicenseRef-all-rights-reserved"],
+        "This article is published under a pseudonym for good reasons.": [],
+        **{f"It says that {one.text.rstrip('.')} and so on": [one.licence] for one in TEMPLATES},
+    }
+    found = by_id(with_licences(documents([f"{PROSE}. {case} {PROSE}" for case in cases])))
+    assert [found[i].licences for i in range(len(cases))] == list(cases.values())
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
 def test_pruning_loses_no_match(documents, threshold):
     draw = random.Random(1)
@@ -59,10 +95,17 @@ def test_pruning_loses_no_match(documents, threshold):
     templates = [LicenceTemplate(f"L{i:02}", "", text) for i, text in enumerate(texts[:12])]
     found = by_id(with_licences(documents(texts), templates=templates, threshold=threshold))
     sets = [set(pairwise(text.split())) for text in texts]
-    for number, own in enumerate(sets):
+
+    def whole_and_windows(text, template):
+        own, other = (list(pairwise(one.split())) for one in (text, template))
+        starts = [at for at, pair in enumerate(own) if pair in other]
+        return [set(own), *(set(own[at : at + len(other)]) for at in starts)]
+
+    for number, text in enumerate(texts):
         dice, _, licence = min(
             (-Fraction(2 * len(own & other), len(own) + len(other)), -len(other), one.licence)
             for one, other in zip(templates, sets)
+            for own in whole_and_windows(text, one.text)
         )
         expected = (licence, float(-dice)) if -dice >= threshold else (None, None)
         assert (found[number].licence, found[number].dice) == expected

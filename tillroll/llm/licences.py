@@ -1,10 +1,13 @@
 """Licence scans: the Dice coefficient of word bigrams between passages and templates.
 
 A notice is a small part of its document, so every sentence, line and paragraph is compared as well
-as the whole text. With threshold t, a passage can match a template of n bigrams only if it shares
-n * t / (2 - t) of them and has at most n * (2 - t) / t. These bounds pick the candidate templates,
-first for the document and then for each passage. A scan is one expression of Spark's own
-functions over each row, with no shuffle.
+as the whole text. A licence may also span paragraphs or fill only part of a sentence, so from each
+bigram that a template holds, a window of as many words as the template has is compared with it.
+
+With threshold t, a passage can match a template of n bigrams only if it shares n * t / (2 - t) of
+them and has at most n * (2 - t) / t. These bounds pick the candidate templates, first for the
+document and then for each passage. A scan is one expression of Spark's own functions over each
+row, with no shuffle.
 """
 
 import json
@@ -30,6 +33,8 @@ _VARIANTS = {
     "licensed": ("licenced", "released", "distributed", "published", "available"),
     "work": ("article", "code", "content", "file", "library", "program", "project", "software"),
 }
+# The bigrams that lead up to any licence's name, and to "a pseudonym" just as well.
+_LEAD_IN = ("this work", "work is", "is licensed", "licensed under")
 # What ends a paragraph, a line and a sentence.
 _PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s")
 
@@ -43,8 +48,9 @@ def with_licences(
     """Add all ``licences`` found, sorted, and the best match's ``licence``, ``terms`` and ``dice``.
 
     Case, punctuation, articles and common variants of wording are ignored. A passage counts only
-    for the template closest to it. Ties go to the longer template, then to the first licence by
-    name. Without a match, as for null and empty texts, the list is empty and the rest null.
+    for the template closest to it, and a window only if no better one covers half of it. Ties go
+    to the longer template, then to the first licence by name. Without a match, as for null and
+    empty texts, the list is empty and the rest null.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -52,7 +58,8 @@ def with_licences(
     vocabulary = sorted({bigram for template in described for bigram in template["bigrams"]})
     catalogue = F.from_json(
         F.lit(json.dumps(described)),
-        "array<struct<licence:string, terms:string, bigrams:array<string>, least:int, most:int>>",
+        "array<struct<licence:string, terms:string, bigrams:array<string>, length:int,"
+        " least:int, most:int>>",
     )
 
     def within_reach(known: Column) -> Column:
@@ -71,7 +78,12 @@ def with_licences(
                 lambda bigrams: _closest(bigrams, candidates, threshold),
             ),
         )
-        return F.when(F.size(candidates) > 0, F.array_compact(closest)).otherwise(F.array())
+        windows = let(
+            _bigrams(F.col("text")),
+            lambda bigrams: _matching_windows(bigrams, candidates, vocabulary, threshold),
+        )
+        both = F.concat(F.array_compact(closest), let(windows, _best_of_each_place))
+        return F.when(F.size(candidates) > 0, both).otherwise(F.array())
 
     known = F.array_distinct(F.filter(_bigrams(F.col("text")), lambda pair: pair.isin(vocabulary)))
     best = F.array_min("matches")
@@ -88,7 +100,7 @@ def with_licences(
 
 
 def _describe(template: LicenceTemplate, threshold: Fraction) -> dict:
-    """A template's bigrams, and the fewest and most that a matching passage can have."""
+    """A template's bigrams, their number with repeats, and the fewest and most of a match."""
     usual = {variant: word for word, variants in _VARIANTS.items() for variant in variants}
     written = re.findall(_WORD_IN_TEMPLATE, template.text.lower())
     words = [usual.get(word, word) for word in written if word not in _FILLERS]
@@ -100,6 +112,7 @@ def _describe(template: LicenceTemplate, threshold: Fraction) -> dict:
         "licence": template.licence,
         "terms": template.terms,
         "bigrams": bigrams,
+        "length": len(words) - 1,
         "least": ceil(len(bigrams) * ratio),
         "most": floor(len(bigrams) / ratio),
     }
@@ -124,18 +137,62 @@ def _overlap(bigrams: Column, template: Column) -> Column:
     return F.size(F.array_intersect(bigrams, template["bigrams"]))
 
 
-def _closest(bigrams: Column, candidates: Column, threshold: Fraction) -> Column:
-    """The best match of one passage, as a struct that sorts better matches first; else null."""
-
-    def compare(template: Column) -> Column:
-        size = F.size(template["bigrams"])
-        return F.struct(
-            (-2 * _overlap(bigrams, template) / (F.size(bigrams) + size)).alias("minus_dice"),
-            (-size).alias("minus_size"),
-            template["licence"].alias("licence"),
-            template["terms"].alias("terms"),
-        )
+def _compare(bigrams: Column, template: Column) -> Column:
+    """How distinct bigrams match a template, as a struct that sorts better matches first."""
+    size = F.size(template["bigrams"])
+    return F.struct(
+        (-2 * _overlap(bigrams, template) / (F.size(bigrams) + size)).alias("minus_dice"),
+        (-size).alias("minus_size"),
+        template["licence"].alias("licence"),
+        template["terms"].alias("terms"),
+    )
 
+
+def _closest(bigrams: Column, candidates: Column, threshold: Fraction) -> Column:
+    """The best match of one passage, or null if it has none."""
     fitting = F.filter(candidates, lambda one: F.size(bigrams).between(one["least"], one["most"]))
-    compared = F.transform(fitting, compare)
+    compared = F.transform(fitting, lambda template: _compare(bigrams, template))
     return F.array_min(F.filter(compared, lambda match: -match["minus_dice"] >= float(threshold)))
+
+
+def _matching_windows(
+    bigrams: Column, candidates: Column, vocabulary: list[str], threshold: Fraction
+) -> Column:
+    """The windows of a text that match a template: their ``match``, ``start`` and ``end``."""
+
+    def window(template: Column, start: Column) -> Column:
+        def judge(own: Column) -> Column:
+            match = _compare(own, template)
+            names_licence = _overlap(F.array_except(own, F.lit(list(_LEAD_IN))), template) > 0
+            end = start + template["length"]
+            return F.when(
+                (-match["minus_dice"] >= float(threshold)) & names_licence,
+                F.struct(match.alias("match"), start.alias("start"), end.alias("end")),
+            )
+
+        return let(F.array_distinct(F.slice(bigrams, start + 1, template["length"])), judge)
+
+    def windows(template: Column, places: Column) -> Column:
+        starts = F.filter(places, lambda at: F.array_contains(template["bigrams"], bigrams[at]))
+        return F.array_compact(F.transform(starts, lambda start: window(template, start)))
+
+    known_places = F.transform(bigrams, lambda pair, at: F.when(pair.isin(vocabulary), at))
+    return let(
+        F.array_compact(known_places),
+        lambda places: F.flatten(F.transform(candidates, lambda one: windows(one, places))),
+    )
+
+
+def _best_of_each_place(windows: Column) -> Column:
+    """The windows' matches, without those of related licences that fit the same words less well."""
+
+    def keep_if_free(kept: Column, window: Column) -> Column:
+        def covers_half(other: Column) -> Column:
+            start = F.greatest(window["start"], other["start"])
+            end = F.least(window["end"], other["end"])
+            return 2 * (end - start) >= window["end"] - window["start"]
+
+        return F.when(F.exists(kept, covers_half), kept).otherwise(F.array_append(kept, window))
+
+    kept = F.aggregate(F.sort_array(windows), F.slice(windows, 1, 0), keep_if_free)
+    return kept["match"]

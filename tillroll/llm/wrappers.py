@@ -19,7 +19,7 @@ from tillroll.llm.html_tree import HEADINGS, TEXT, Node
 # Running text. A run of these is one slot, as its length differs from page to page.
 _FLOW = HEADINGS.union([TEXT], "p pre blockquote ul ol li dl dt dd figure".split())
 _RUN = "#run"
-# An element with more children is a list, whose children are told apart by their tags alone.
+# An element with more children is a list, whose small unnamed children share a slot for each tag.
 _MAX_CHILDREN = 48
 
 _FURNITURE_TAGS = frozenset("aside audio canvas dialog footer menu nav object video".split())
@@ -79,10 +79,13 @@ def match_trees(left: Slot, right: Slot) -> tuple[int, dict]:
     """
     if left.label != right.label:
         return 0, {}
-    best = [(0, {})] * (len(right.children) + 1)
-    for mine in left.children:
+    labels = {child.label for child in left.children} & {child.label for child in right.children}
+    rows = [child for child in left.children if child.label in labels]
+    columns = [child for child in right.children if child.label in labels]
+    best = [(0, {})] * (len(columns) + 1)
+    for mine in rows:
         above, best = best, best[:1]
-        for column, theirs in enumerate(right.children):
+        for column, theirs in enumerate(columns):
             choice = best[-1] if best[-1][0] > above[column + 1][0] else above[column + 1]
             size, pairs = match_trees(mine, theirs)
             if above[column][0] + size > choice[0]:
@@ -177,6 +180,8 @@ class Wrapper:
             or any(self._has_own_heading(child, page, HEADINGS) for child in flow)
             or (titled and heaviest not in titled)
             or (flow and len(heaviest.nodes[page]) > 1)
+            # The items of a long list may outweigh an article beside them by their number alone.
+            or _is_long_list(heaviest, slot, page)
             or sum(one.label.startswith("section") and weights[one] > 0 for one in weights) > 1
         )
         return None if is_spread else heaviest
@@ -209,12 +214,21 @@ def _fold(siblings: list[Node], in_list: bool) -> list[tuple[str, list[Node]]]:
         place += label != _RUN and "." not in label
         key = label if in_list or "." in label else (label, place)
         groups.setdefault(key, (label, []))[1].append(node)
-    if len(groups) <= _MAX_CHILDREN:
+    if in_list or len(groups) <= _MAX_CHILDREN:
         return list(groups.values())
-    by_tag: dict[str, list[Node]] = {}
+    most_chars = _STRAY_SHARE * sum(map(_plain_chars, siblings))
+    groups = {}
     for node in siblings:
-        by_tag.setdefault(_RUN if node.tag in _FLOW else node.tag, []).append(node)
-    return list(by_tag.items())
+        label = _label(node)
+        is_unnamed = label != _RUN and "." not in label
+        stands_out = is_unnamed and (_plain_chars(node) > most_chars or _find([node], {"h1"}))
+        groups.setdefault(node if stands_out else label, (label, []))[1].append(node)
+    return list(groups.values())
+
+
+def _is_long_list(slot: Slot, parent: Slot, page: int) -> bool:
+    """Whether a page's elements share this slot only because they are many and have no names."""
+    return "." not in slot.label and len(slot.nodes[page]) > len(parent.nodes[page]) == 1
 
 
 def _empty_furniture(element: Node, page_chars: int, in_article: bool) -> None:

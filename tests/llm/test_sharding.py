@@ -11,8 +11,8 @@ from tillroll.llm.sharding import with_shards, write_shards
 
 def split_one_bit_at_a_time(rows, limit, prefix=""):
     total = sum(size for _, size in rows)
-    if total <= limit or len({bits for bits, _ in rows}) == 1:
-        return [(bits, f"s{prefix}", len(prefix), total) for bits, _ in rows]
+    if total <= limit or len(rows) == 1:
+        return [(bits[:62], f"s{prefix}", len(prefix), total) for bits, _ in rows]
     halves = {bit: [row for row in rows if row[0][len(prefix)] == bit] for bit in "01"}
     return [
         placed
@@ -26,13 +26,30 @@ def test_shards_are_those_of_splitting_one_bit_at_a_time(spark):
     rows += [(1000, "x" * 500_000), (None, None), (None, "a"), (7, "b"), *[(8, "x" * 600)] * 3]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = with_shards(table.withColumn("hash", F.xxhash64("doc_id", "text")), 1000).collect()
-    hashed = [(f"{row.hash % 2**64:064b}", row) for row in found]
-    sizes = [(bits, len((row.text or "").encode())) for bits, row in hashed]
+    hashed = [(f"{row.hash % 2**64:064b}"[:62], row) for row in found]
+    copies = Counter((bits, len((row.text or "").encode())) for bits, row in hashed)
+    sizes = [
+        (bits + f"{occurrence:08b}"[::-1], size)
+        for (bits, size), count in copies.items()
+        for occurrence in range(count)
+    ]
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     assert sorted(split_one_bit_at_a_time(sizes, 1000)) == sorted(
         (bits, row.shard, row.shard_depth, row.shard_bytes) for bits, row in hashed
     )
-    assert {row.doc_id for row in found if row.shard_bytes > 1000} == {8, 1000}
+    assert {row.doc_id for row in found if row.shard_bytes > 1000} == {1000}
+
+
+def test_repeated_rows_are_divided_until_they_fit(spark, tmp_path):
+    repeated = [(1, "x" * 100)] * 75 + [(None, "y" * 300)] * 20 + [(2, "z" * 1500)] * 2 + [(3, "a")]
+    rows = [(*row, number // 2) for number, row in enumerate(repeated)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, part long")
+    found = write_shards(table, str(tmp_path / "shards"), 1000).collect()
+    assert Counter((row.doc_id, row.text, row.part) for row in found) == Counter(rows)
+    for row in found:
+        sizes = [other.n_bytes for other in found if other.shard == row.shard]
+        assert row.shard_bytes == sum(sizes)
+        assert sum(sizes) <= 1000 or sizes == [1500]
 
 
 def test_growth_only_divides_shards(documents):

@@ -6,13 +6,17 @@ existing shards: a shard stays or is divided.
 
 The directory maps a hash's leading bits to its shard. Where a few large rows need many more bits
 than the rest, it gets a further level for those entries alone instead of doubling again and again.
+
+Rows that repeat both id and text have the same hash. Where they exceed the limit they are numbered,
+and the bits of that number, lowest first, continue the hash.
 """
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.measures import whole_quotient
 from tillroll.llm.columns import pack, unpack
 from tillroll.operators.joins import broadcast_if_small, with_group_aggregates
 from tillroll.storage.scratch import Workspace, materialize
@@ -28,8 +32,8 @@ def with_shards(
     """Add ``n_bytes``, the text's size in UTF-8, and ``shard``, ``shard_depth``, ``shard_bytes``.
 
     A shard is named ``s`` plus its bits, and holds at most ``max_bytes`` of text. The exception is
-    what no bit can divide: one larger text, or rows that repeat both id and text, get a shard to
-    themselves. A null text has 0 bytes; null and repeated ids are spread by their texts.
+    one larger text, which gets a shard to itself. A null text has 0 bytes. Null and repeated ids
+    are spread by their texts, and rows that repeat both by the order in which they are read.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
@@ -39,18 +43,28 @@ def with_shards(
         n_bytes=F.zeroifnull(F.octet_length(text)).cast("bigint"),
     )
     placed = hashed.withColumn("found", F.lit(None))
+    has_crowds = False
     for bits, entries in _directory(hashed.select("hash", "n_bytes"), max_bytes):
         placed = (
             placed.withColumn("entry", _leading(bits))
             .join(broadcast_if_small(entries), "entry", "left")
             .select(*hashed.columns, F.coalesce("found", "bucket").alias("found"))
         )
+        has_crowds = has_crowds or not entries.where("bucket.is_crowded").isEmpty()
+    prefix = F.lpad(F.bin("found.prefix"), F.col("found.depth"), "0")
+    columns = ["row", "n_bytes", prefix.alias("bits"), "found.bucket_bytes"]
+    if has_crowds:
+        crowds = placed.where("found.is_crowded").select(*hashed.columns)
+        others = placed.where(~F.col("found.is_crowded")).select(*columns)
+        bucketed = others.unionByName(_split_crowds(crowds, max_bytes))
+    else:
+        bucketed = placed.select(*columns)
     described = {
-        "shard": F.concat(F.lit("s"), F.lpad(F.bin("found.prefix"), F.col("found.depth"), "0")),
-        "shard_depth": F.col("found.depth"),
-        "shard_bytes": F.col("found.bucket_bytes"),
+        "shard": F.concat(F.lit("s"), "bits"),
+        "shard_depth": F.length("bits"),
+        "shard_bytes": F.col("bucket_bytes"),
     }
-    return unpack(placed.withColumns(described), "n_bytes", *described)
+    return unpack(bucketed.withColumns(described), "n_bytes", *described)
 
 
 def write_shards(
@@ -93,6 +107,7 @@ def _split(sizes: DataFrame, depth: int, bits: int, max_bytes: int) -> DataFrame
     """Per used prefix of ``bits`` bits: the shallowest ``bucket`` above it that need not split."""
     entries = sizes.groupBy(_leading(bits).alias("entry")).agg(
         F.sum("n_bytes").alias("entry_bytes"),
+        F.count("*").alias("entry_rows"),
         F.min("hash").alias("lowest"),
         F.max("hash").alias("highest"),
     )
@@ -102,9 +117,55 @@ def _split(sizes: DataFrame, depth: int, bits: int, max_bytes: int) -> DataFrame
         on_the_way.withColumn("prefix", prefix),
         ["depth", "prefix"],
         F.sum("entry_bytes").alias("bucket_bytes"),
+        F.sum("entry_rows").alias("bucket_rows"),
         (F.min("lowest") == F.max("highest")).alias("is_indivisible"),
         spread_by="entry",
     )
     stays = (F.col("bucket_bytes") <= max_bytes) | F.col("is_indivisible")
-    bucket = F.min(F.when(stays, F.struct("depth", "prefix", "bucket_bytes")))
+    is_crowded = (F.col("bucket_bytes") > max_bytes) & (F.col("bucket_rows") > 1)
+    described = F.struct("depth", "prefix", "bucket_bytes", is_crowded.alias("is_crowded"))
+    bucket = F.min(F.when(stays, described))
     return buckets.groupBy("entry", "entry_bytes").agg(bucket.alias("bucket"))
+
+
+def _split_crowds(crowds: DataFrame, max_bytes: int) -> DataFrame:
+    """Give the rows that share a hash the ``bits`` and ``bucket_bytes`` of buckets that fit."""
+    stored = materialize(
+        crowds.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
+    )
+    capacity = F.greatest(whole_quotient(F.lit(max_bytes), F.col("largest")), F.lit(1))
+
+    def fits(depth: Column) -> Column:
+        step = F.call_function("shiftleft", F.lit(1).cast("bigint"), depth)
+        return whole_quotient(F.col("copies") - 1 - F.col("occurrence") % step, step) < capacity
+
+    depth = F.filter(F.sequence(F.lit(1), F.length(F.bin("copies"))), fits)[0]
+    further = F.rpad(F.reverse(F.bin("occurrence")), depth, "0")
+    bits = F.concat(F.lpad(F.bin("hash"), _HASH_BITS, "0"), further).alias("bits")
+    with Workspace() as space:
+        placed = space.store(_numbered(stored.drop("row")).select("id", "n_bytes", bits))
+        total = F.sum("n_bytes").alias("bucket_bytes")
+        sized = materialize(with_group_aggregates(placed, ["bits"], total, spread_by="id"))
+    return stored.select("id", "row").join(broadcast_if_small(sized), "id").drop("id")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add each row's ``occurrence`` from 0 among the ``copies`` of its hash, and their ``largest``.
+
+    Rows are numbered within each ``part``, so that no task gathers all those of one hash.
+    """
+    whole = Window.partitionBy("hash")
+    parts = (
+        rows.groupBy("hash", "part")
+        .agg(F.count("*").alias("n"), F.max("n_bytes").alias("largest"))
+        .withColumns(
+            {
+                "earlier": F.sum("n").over(whole.orderBy("part")) - F.col("n"),
+                "copies": F.sum("n").over(whole),
+                "largest": F.max("largest").over(whole),
+            }
+        )
+    )
+    place = F.row_number().over(Window.partitionBy("hash", "part").orderBy("id")) - 1
+    joined = rows.withColumn("place", place).join(parts, ["hash", "part"])
+    return joined.withColumn("occurrence", F.col("earlier") + F.col("place"))

@@ -48,7 +48,9 @@ def edited(words, draw, edits, replacements):
 
 def test_the_job_matches_brute_force(spark, data_dir):
     rows = shared_rows(data_dir("sf0.01"), "documents")
-    expected = classes({row["doc_id"]: shingles(row["text"]) for row in rows})
+    sets = {row["doc_id"]: shingles(row["text"]) for row in rows}
+    partners = Counter(key for *ends, _ in links(sets) for key in ends)
+    expected = [(*row, partners[row[0]]) for row in classes(sets)]
     assert_rows(jobs.group_near_duplicates(spark, data_dir("sf0.01")), expected)
 
 
@@ -71,6 +73,22 @@ def test_families_around_the_threshold_match_brute_force(documents, width, thres
     assert_rows(join.link_counts(), [(key, partners[key]) for key in sets])
 
 
+def test_the_job_counts_every_link_within_a_class(spark, tmp_path):
+    chain, base = random_words(7, 120), random_words(8, 44)
+    texts = [" ".join(chain[at : at + 60]) for at in range(0, 30, 3)]
+    # Short endings leave these linked with each other, and long ones only with the bare text.
+    texts += [" ".join(base + random_words(20 + i, n)) for i, n in enumerate([0, 1, 1, 1, 9, 9])]
+    rows = [*enumerate([*texts, None]), (3, texts[3]), (None, texts[10])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    sets = {number: shingles(text) for number, (_, text) in enumerate(rows)}
+    partners = Counter(number for *ends, _ in links(sets) for number in ends)
+    found = jobs.group_near_duplicates(spark, str(tmp_path)).collect()
+    assert Counter((row.doc_id, row.n_links) for row in found) == Counter(
+        (key, partners[number]) for number, (key, _) in enumerate(rows)
+    )
+
+
 def test_odd_texts_and_the_exact_threshold(documents):
     long = random_words(3, 60_000)
     texts = [None, None, "", " \n", "A b", "a\x0b\tB ", "a b c", "É", "é", "a b", "ab"]

@@ -86,7 +86,7 @@ class JaccardJoin:
     def copies(self) -> DataFrame:
         """Per document: ``doc_id`` and its ``representative``, the smallest id with its set."""
         representative = F.col("first.doc_id").alias("representative")
-        documents = self._per_document(self._sets, "first", if_alone=F.col("key"))
+        documents = self._per_document(self._sets, first=F.col("key"))
         return documents.select("doc_id", representative)
 
     def pairs(self) -> DataFrame:
@@ -96,7 +96,7 @@ class JaccardJoin:
         """
         ids = ("first.doc_id", "other_first.doc_id")
         union = F.col("size") + F.col("other_size") - F.col("overlap")
-        return self._all_links().select(
+        return self._all_links(self._sets).select(
             F.least(*ids).alias("doc_id"),
             F.greatest(*ids).alias("other_id"),
             (F.col("overlap") / union).alias("jaccard"),
@@ -105,24 +105,56 @@ class JaccardJoin:
     def link_counts(self) -> DataFrame:
         """Per document: ``doc_id`` and ``n_links``, the number of others that it links with.
 
-        Copies are counted without being paired. Near copies cost as much as in ``pairs``.
+        Copies are counted without being paired, and so are near copies that differ only in
+        shingles of their own. Other near copies cost as much as in ``pairs``.
         """
-        ends = F.stack(F.lit(2), "set", "other_copies", "other_set", "copies")
-        totals = (
-            self._sets.select("set", (F.col("copies") - 1).alias("partners"))
-            .union(self._all_links().select(ends))
-            .groupBy("set")
-            .agg(F.sum("partners").alias("n_links"))
-        )
-        counted = self._per_document(self._sets.join(totals, "set"), "n_links", if_alone=F.lit(0))
+        counted = self._per_document(self._with_link_count(self._sets), n_links=F.lit(0))
         return counted.select("doc_id", "n_links")
 
-    def _all_links(self) -> DataFrame:
-        """Every pair of different sets that link, once, with the columns of ``_verify``."""
+    def classes_with_link_counts(self) -> DataFrame:
+        """Per document: the columns of ``classes``, and ``n_links`` as in ``link_counts``."""
+        sets = self._with_link_count(self._sets_with_first_of_class())
+        documents = self._per_document(sets, first=F.col("key"), n_links=F.lit(0))
+        component_id = F.col("first.doc_id").alias("component_id")
+        return documents.select("doc_id", "n_shingles", component_id, "n_links")
+
+    def _with_link_count(self, sets: DataFrame) -> DataFrame:
+        """Add to each ``set`` the ``n_links`` that any one of its documents has.
+
+        Sets of the same size and shared shingles are of a kind: they link with the same others,
+        and either all with each other or not at all. So only one set of each kind is compared.
+        """
+        is_clique = self._suffices(F.size("shared"), "size", "size").alias("is_clique")
+        outline = F.sha2(F.to_json(F.struct("size", "shared")), 256).alias("outline")
+        members = _store(
+            with_group_aggregates(
+                self._sets.select("set", "group", "copies", is_clique, outline),
+                ["outline"],
+                F.min("set").alias("kind"),
+                F.sum("copies").alias("documents"),
+                spread_by="set",
+            ).drop("outline")
+        )
+        kinds = members.where(F.col("set") == F.col("kind")).select("set", "group", "documents")
+        ends = F.stack(F.lit(2), "set", "other_documents", "other_set", "documents")
+        outside = _store(
+            self._all_links(kinds)
+            .join(kinds, "set")
+            .join(_as_other(kinds), "other_set")
+            .select(ends.alias("kind", "partners"))
+            .groupBy("kind")
+            .agg(F.sum("partners").alias("outside"))
+        )
+        inside = F.when(F.col("is_clique"), F.col("documents")).otherwise(F.col("copies")) - 1
+        n_links = (inside + F.zeroifnull("outside")).alias("n_links")
+        return sets.join(members.join(outside, "kind", "left").select("set", n_links), "set")
+
+    def _all_links(self, sets: DataFrame) -> DataFrame:
+        """Every pair of different ``sets`` that link, once, with the columns of ``_verify``."""
         cells = self._groups.withColumn("cluster", F.col("group"))
         with_itself = cells.select(F.struct("group", "cluster").alias("cell"))
         with_itself = with_itself.withColumn("other_cell", F.col("cell"))
-        members = self._sets.withColumn("cluster", F.col("group"))
+        members = sets.withColumn("cluster", F.col("group"))
         return self._verify(_expand(self._cell_pairs(cells).union(with_itself), members))
 
     def _distinct_sets(self) -> DataFrame:
@@ -156,7 +188,11 @@ class JaccardJoin:
         return self._suffices(F.least("rest", "other_rest"), "size", "other_size")
 
     def _with_first_of_class(self) -> DataFrame:
-        """The documents, each with the key of the ``first`` in its class.
+        """The documents, each with the key of the ``first`` in its class."""
+        return self._per_document(self._sets_with_first_of_class(), first=F.col("key"))
+
+    def _sets_with_first_of_class(self) -> DataFrame:
+        """The sets, each with the key of the ``first`` document in its class.
 
         Sets are first compared with a few typical ones, which gathers crowds into clusters. The
         whole join then runs between different clusters only.
@@ -173,13 +209,12 @@ class JaccardJoin:
             F.min("first").alias("first_of_class"),
             spread_by="set",
         )
-        firsts = classes.withColumn("first", F.col("first_of_class"))
-        return self._per_document(firsts, "first", if_alone=F.col("key"))
+        return classes.withColumn("first", F.col("first_of_class"))
 
-    def _per_document(self, sets: DataFrame, name: str, if_alone: Column) -> DataFrame:
-        """The documents, each with its set's column ``name``, or ``if_alone`` if it cannot link."""
-        salted = sets.select("digest", F.explode("salts").alias("salt"), name)
-        alone = self._documents.where(F.isnull("digest")).withColumn(name, if_alone)
+    def _per_document(self, sets: DataFrame, **if_alone: Column) -> DataFrame:
+        """The documents with the named columns of their sets, or as given if they cannot link."""
+        salted = sets.select("digest", F.explode("salts").alias("salt"), *if_alone)
+        alone = self._documents.where(F.isnull("digest")).withColumns(if_alone)
         return self._documents.join(salted, ["digest", "salt"]).unionByName(alone)
 
     def _pairs_with_leaders(self) -> DataFrame:

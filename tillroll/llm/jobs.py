@@ -36,8 +36,9 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its class of near copies: five-word shingles, Jaccard 0.8 or more."""
-    return JaccardJoin(read_corpus_table(spark, data_dir, "documents", "doc_id", "text")).classes()
+    """Class and count each document's near copies: five-word shingles, Jaccard 0.8 or more."""
+    documents = read_corpus_table(spark, data_dir, "documents", "doc_id", "text")
+    return JaccardJoin(documents).classes_with_link_counts()
 
 
 def shard_documents(

@@ -32,11 +32,16 @@ links AS (
     JOIN sizes AS other ON other.doc_id = other_id
     WHERE 100 * shared >= 80 * (one.n_shingles + other.n_shingles - shared)
 ),
+link_counts AS (
+    SELECT doc_id, count(*) FILTER (other_id <> doc_id) AS n_links
+    FROM documents LEFT JOIN links USING (doc_id)
+    GROUP BY doc_id
+),
 reached AS (
     SELECT doc_id, doc_id AS origin FROM documents
     UNION
     SELECT other_id, origin FROM reached JOIN links USING (doc_id) WHERE origin < other_id
 )
-SELECT doc_id, n_shingles, min(origin) AS component_id
-FROM sizes JOIN reached USING (doc_id)
+SELECT doc_id, n_shingles, min(origin) AS component_id, n_links
+FROM sizes JOIN reached USING (doc_id) JOIN link_counts USING (doc_id)
 GROUP BY ALL

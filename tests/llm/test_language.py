@@ -57,6 +57,21 @@ def test_cross_entropies_are_those_of_the_textbook_formula(spark):
     assert identifier.predict(pa.array(probes))[2].to_pylist() == pytest.approx(expected)
 
 
+def test_models_are_pruned_only_when_together_they_exceed_the_bound(spark):
+    texts = {"x": "the quick brown fox jumps over the lazy dog and then the cat", "y": "aha"}
+    table = spark.createDataFrame([(text, name) for name, text in texts.items()], LABELLED)
+    needed = sum(
+        len({gram[at:] for gram in grams_of(text, 3) for at in range(3)}) for text in texts.values()
+    )
+
+    def entries(max_entries):
+        models = language.train_identifier(table, order=3, max_entries=max_entries).models
+        return sum(len(model._weights[0]) for model in models.values())
+
+    assert entries(needed) == needed
+    assert 0 < entries(needed - 1) < needed
+
+
 @pytest.mark.parametrize("max_entries", [10**6, 60])
 def test_probabilities_add_up_to_one_with_and_without_pruning(shared, max_entries):
     counts = count_ngrams(shared.where("lang = 'de'"), ["lang"], 3)

@@ -7,13 +7,14 @@ few sorted arrays of hashes, in which tasks look up whole batches of n-grams by
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import bit
@@ -95,8 +96,9 @@ def estimate_models(
 ) -> dict[tuple, CharacterModel]:
     """A model for each group of ``count_ngrams``, with ``max_entries`` n-grams at most in all.
 
-    Each model and order gets an equal part of them. Where it has more, the rarest are left out,
-    and their weight goes to the next lower order; the others keep their exact weights.
+    Nothing is left out while all fit. Beyond that, the models and orders with few n-grams keep
+    theirs and the others share what remains equally. Their rarest n-grams are left out, whose
+    weight goes to the next lower order; the others keep their exact weights.
     """
     table = [*by, "order"]
     with Workspace() as space:
@@ -105,7 +107,7 @@ def estimate_models(
         step = bit(F.greatest(F.length(F.bin("n")) - 4, F.lit(0)))
         rounded = (F.col("n") - F.col("n") % step).alias("n")
         histogram = space.store(grams.groupBy(*table, rounded).agg(F.count("*").alias("grams")))
-        quota = max_entries // max(histogram.select(*table).distinct().count(), 1)
+        quota = _largest_quota(histogram, table, max_entries)
         settings = broadcast_if_small(_discounts_and_cuts(histogram, table, quota))
         context = Window.partitionBy(*by, F.left("gram", F.col("order") - 1))
         weight = (F.col("n") - F.col("discount")) / F.col("context_n")
@@ -149,14 +151,26 @@ def _with_lower_orders(counts: DataFrame, by: Sequence[str], order: int) -> Data
     return counts.unionByName(shorter).withColumn("order", F.length("gram"))
 
 
+def _as_common(table: Sequence[str]) -> Column:
+    """For a row of the histogram: how many n-grams of its model and order are as common or more."""
+    return F.sum("grams").over(Window.partitionBy(*table).orderBy(F.desc("n")))
+
+
+def _largest_quota(histogram: DataFrame, table: Sequence[str], max_entries: int) -> int:
+    """The most n-grams that any model and order may keep, so that ``max_entries`` hold them all."""
+    steps = histogram.withColumn("quota", _as_common(table)).groupBy("quota").sum("grams")
+    added = dict(sorted(steps.collect()))
+    totals = zip(added, accumulate(added.values()))
+    return max((quota for quota, total in totals if total <= max_entries), default=0)
+
+
 def _discounts_and_cuts(histogram: DataFrame, table: Sequence[str], quota: int) -> DataFrame:
     """Per model and order: its ``discount``, and the ``least_n`` that keeps it within the quota."""
     once, twice = (F.sum(F.when(F.col("n") == n, F.col("grams")).otherwise(0)) for n in (1, 2))
     lowest, highest = map(F.lit, _DISCOUNT_RANGE)
     discount = F.least(F.greatest(F.try_divide(once, once + 2 * twice), lowest), highest)
-    commoner = F.sum("grams").over(Window.partitionBy(*table).orderBy(F.desc("n")))
     return (
-        histogram.withColumn("fitting_n", F.when(commoner <= quota, F.col("n")))
+        histogram.withColumn("fitting_n", F.when(_as_common(table) <= quota, F.col("n")))
         .groupBy(*table)
         .agg(discount.alias("discount"), F.min("fitting_n").alias("least_n"))
     )

@@ -96,28 +96,29 @@ def train_identifier(
     """Learn from every whole text that has a language; repeated rows count each time.
 
     ``max_entries`` bounds the n-grams that the models keep, and with that what is sent to tasks:
-    32 bytes for each at most. A language without calibration texts is only ruled out for letters
-    that it does not have. Without any labelled text, nothing is ever identified.
+    32 bytes for each at most. The trial models for calibration have the same bound, and are gone
+    before the final ones are made. A language without calibration texts is only ruled out for
+    letters that it does not have. Without any labelled text, nothing is ever identified.
     """
     is_set_aside = F.pmod(F.xxhash64(text), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = documents.select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), is_set_aside.alias("is_set_aside")
     ).dropna()
-    uses = F.when(F.col("is_set_aside"), F.lit(["final"])).otherwise(F.lit(["final", "trial"]))
+
+    def models_of(counts: DataFrame) -> dict[str, CharacterModel]:
+        totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        models = estimate_models(totals, ["lang"], order, max_entries)
+        return {name: model for (name,), model in models.items()}
+
+    def calibrations_of(counts: DataFrame) -> dict[str, Calibration]:
+        trial = LanguageIdentifier(models_of(counts.where(~F.col("is_set_aside"))))
+        tried = with_language(labelled.where("is_set_aside"), trial, drop=["text"])
+        return _calibrate(tried, max_false_rejections)
+
     with Workspace() as space:
-        counts = space.store(
-            count_ngrams(labelled, ["lang", "is_set_aside"], order)
-            .withColumn("use", F.explode(uses))
-            .groupBy("use", "lang", "gram")
-            .agg(F.sum("n").alias("n"))
-        )
-        models = estimate_models(counts, ["use", "lang"], order, max_entries)
-    final, trial = (
-        {name: model for (use, name), model in models.items() if use == wanted}
-        for wanted in ("final", "trial")
-    )
-    tried = with_language(labelled.where("is_set_aside"), LanguageIdentifier(trial), drop=["text"])
-    return LanguageIdentifier(final, _calibrate(tried, max_false_rejections))
+        counts = space.store(count_ngrams(labelled, ["lang", "is_set_aside"], order))
+        calibrations = calibrations_of(counts)
+        return LanguageIdentifier(models_of(counts), calibrations)
 
 
 def with_language(

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import made_up
+from tests.comparing import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +72,17 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all that is written during a test, intermediate tables included."""
+    plans, frame_class = [], type(spark.range(0))
+    write = frame_class.write.fget
+
+    def record_and_write(rows):
+        plans.append(physical_plan(rows))
+        return write(rows)
+
+    monkeypatch.setattr(frame_class, "write", property(record_and_write))
+    return plans

@@ -1,6 +1,7 @@
 """Price cuts in made-up sales whose true rate of cannibalisation is known."""
 
 import random
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_rows
-from tests.made_up import DRINK, RICE_BALL, SNACK, sale
+from tests.made_up import DRINK, RICE_BALL, SNACK, sale, write_tables
 from tillroll.plans.models import jobs
 from tillroll.plans.models.cannibalisation import cut_effects, weeks_of_sales, weeks_of_shelves
 
@@ -125,3 +126,23 @@ def test_the_shared_shelves_give_firm_rates(spark, data_dir):
     assert (products.extra_units > 0).mean() > 0.9
     assert products.mean_discount.between(0.08, 0.35).mean() > 0.95
     assert products.rate_error.median() < 0.05
+
+
+def test_the_empty_weeks_of_slow_sellers_are_never_sorted(spark, tmp_path, setting, written_plans):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    lines = []
+    for week, price in enumerate([100, 100, 70, 100]):
+        day = TUESDAY + timedelta(weeks=week)
+        lines += sold(day, "a", (DRINK, "tonic", price, 5), (DRINK, f"slow{week % 3}", 100, 1))
+    folder = write_tables(tmp_path, receipt_lines=lines)
+    products = jobs.price_cut_cannibalisation(spark, folder)
+    assert_rows(products.select("jan_code", "cut_weeks"), [("tonic", 1)])
+    assert not re.search(r"Sort \[.*jan_code.*week|Window .*jan_code", "".join(written_plans))
+
+
+def test_the_regular_price_is_the_median_of_each_year(effects):
+    lines = []
+    for week, price in enumerate([100, 110, 84, 120, 200, 200, 120], start=-4):
+        lines += sold(TUESDAY + timedelta(weeks=week), "a", (DRINK, "tonic", price, 5))
+    (row,) = effects(lines)
+    assert (row.cut_weeks, row.mean_discount) == (2, pytest.approx((0.2 + 0.4) / 2))

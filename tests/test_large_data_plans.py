@@ -25,20 +25,6 @@ def lopsided_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("lopsided"), **lopsided_tables())
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The plans of all that is written during a test, intermediate tables included."""
-    plans, frame_class = [], type(spark.range(0))
-    write = frame_class.write.fget
-
-    def record_and_write(rows):
-        plans.append(physical_plan(rows))
-        return write(rows)
-
-    monkeypatch.setattr(frame_class, "write", property(record_and_write))
-    return plans
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_without_broadcasts(spark, lopsided_dir, setting, monkeypatch, written_plans, name):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -5,22 +5,28 @@ week of a category in a store is one in which none of its products is cut there.
 quiet weeks alone: a product's level in its store, times the store's trade in that week,
 times the category's mood that week in the stores where it is quiet. Where all stores cut at once
 there is no such control, and the mood is taken to be ordinary.
+
+A *shelf*, one product in one store, is worked on as one row with the list of its ``weeks``, which
+the calendar bounds. Single weeks are only ever summed, and are never sorted or joined.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import TUESDAY, calendar_weekday
 from tillroll.functions.measures import ratio, revenue, sum_where
 from tillroll.functions.text import is_filled
 from tillroll.operators import require
-from tillroll.operators.joins import broadcast_if_small, with_group_aggregates
+from tillroll.operators.joins import with_group_aggregates
 from tillroll.plans.products.prices import priced_sales
 from tillroll.storage.scratch import Workspace, materialize
 
 _PRODUCT = ["category_name", "jan_code"]
 _SHELF = ["location", *_PRODUCT]
-_CELL = ["location", "category_name", "week"]
+_AISLE = ["location", "category_name"]
+_CELL = [*_AISLE, "week"]
 # It takes this many prices for their median to be the regular one despite a cut.
 _MIN_PRICES = 3
 # A week counts as ordinary with the weight of this many units, which steadies thin controls.
@@ -29,12 +35,17 @@ _PRIOR_UNITS = 1.0
 _RATE_SPREAD = 0.25
 
 
-def weeks_of_sales(lines: DataFrame, first_weekday: int = TUESDAY) -> DataFrame:
+def weeks_of_sales(
+    lines: DataFrame, first_weekday: int = TUESDAY, by_shelf: bool = False
+) -> DataFrame:
     """Sale lines as shelf weeks, which begin on the weekday on which prices change.
 
     A store's product has 0 units in the weeks in which the store traded, the chain carried the
     product, and nothing was sold. A price shows only through a sale, so cut weeks are lucky ones.
     ``fair_units`` undoes that: it counts a line only if another would have shown the price too.
+
+    Most weeks are empty, so there are more of them than lines. ``by_shelf`` leaves them in one row
+    per store and product, as the list ``weeks``, which spares ``cut_effects`` gathering them again.
     """
     week = F.date_sub("sale_date", F.pmod(calendar_weekday("sale_date") - first_weekday, 7))
     units = F.sum("quantity")
@@ -48,19 +59,23 @@ def weeks_of_sales(lines: DataFrame, first_weekday: int = TUESDAY) -> DataFrame:
         )
     )
     carried = sold.groupBy(*_PRODUCT).agg(F.min("week").alias("first"), F.max("week").alias("last"))
-    traded = sold.groupBy("location").agg(F.collect_set("week").alias("weeks"))
+    traded = sold.groupBy("location").agg(F.sort_array(F.collect_set("week")).alias("weeks"))
     offered = F.filter("weeks", lambda week: week.between(F.col("first"), F.col("last")))
     figures = F.struct("week", F.struct("units", "fair_units", "price"))
-    return (
+
+    def filled(week: Column) -> Column:
+        found = F.col("by_week")[week]
+        counts = (F.coalesce(found[name], F.lit(0)).alias(name) for name in ("units", "fair_units"))
+        return F.struct(week.alias("week"), *counts, found["price"].alias("price"))
+
+    shelves = (
         sold.groupBy(*_SHELF)
         .agg(F.map_from_entries(F.collect_list(figures)).alias("by_week"))
         .join(carried, _PRODUCT)
         .join(traded, "location")
-        .withColumn("week", F.explode(offered))
-        .select(*_SHELF, "week", F.col("by_week")[F.col("week")].alias("figures"))
-        .select(*_SHELF, "week", "figures.*")
-        .fillna(0, ["units", "fair_units"])
     )
+    weeks = F.transform(offered, filled)
+    return shelves.select(*_SHELF, weeks.alias("weeks") if by_shelf else F.inline(weeks))
 
 
 def weeks_of_shelves(entries: DataFrame) -> DataFrame:
@@ -93,11 +108,13 @@ def cut_effects(weeks: DataFrame, min_discount: float = 0.08) -> DataFrame:
     fell short, per extra unit. One product has too few cuts to tell, so each category has one rate,
     which leans on the chain's as far as its own evidence is weak. ``rate_error`` is its standard
     error. Both are null where cuts brought no surplus.
+
+    ``weeks`` has a row per store, product and week, or the lists of ``weeks_of_sales`` by shelf.
     """
     with Workspace() as space:
-        marked = space.store(_with_cuts(weeks, min_discount))
-        with_baseline = _with_baseline(marked, _week_factors(marked, space))
-        affected = materialize(with_baseline.where(~F.col("is_quiet")))
+        priced = space.store(_with_discounts(_by_shelf(weeks)))
+        marked = space.store(_with_cuts(priced, min_discount, space))
+        affected = materialize(_affected_weeks(marked, _week_factors(marked, space), space))
     products = (
         affected.where("is_cut")
         .groupBy(*_PRODUCT)
@@ -115,54 +132,124 @@ def cut_effects(weeks: DataFrame, min_discount: float = 0.08) -> DataFrame:
     return products.join(rates, "category_name", "left").withColumn("cannibalised_units", taken)
 
 
-def _with_cuts(weeks: DataFrame, min_discount: float) -> DataFrame:
-    """Add ``discount``, ``is_cut`` and ``is_quiet``.
+def _by_shelf(weeks: DataFrame) -> DataFrame:
+    """One row per shelf, with the list of its ``weeks``."""
+    if "week" not in weeks.columns:
+        return weeks
+    listed = F.collect_list(F.struct("week", "units", "fair_units", "price"))
+    return require(weeks, "week").groupBy(*_SHELF).agg(F.sort_array(listed).alias("weeks"))
+
+
+def _with_discounts(shelves: DataFrame) -> DataFrame:
+    """Turn each week's price into its ``discount`` on the shelf's median price of that year."""
+
+    def prices_in(year: Column) -> Column:
+        priced = F.filter("weeks", lambda at: at.price.isNotNull() & (F.year(at.week) == year))
+        return F.sort_array(priced["price"])
+
+    def median(prices: Column) -> Column:
+        count = F.size(prices)
+        lower, upper = (F.get(prices, F.shiftright(place, 1)) for place in (count - 1, count))
+        return F.when(count >= _MIN_PRICES, lower / 2 + upper / 2)
+
+    def discounted(regular: Column) -> Column:
+        return _each_week(lambda at: {"discount": 1 - at.price / regular[F.year(at.week)]})
+
+    years = F.array_distinct(F.transform("weeks", lambda at: F.year(at.week)))
+    regular = F.map_from_arrays(years, F.transform(F.transform(years, prices_in), median))
+    # As the item of a list, the medians are worked out once for the shelf and not for each week.
+    return shelves.select(*_SHELF, F.transform(F.array(regular), discounted)[0].alias("weeks"))
+
+
+def _with_cuts(shelves: DataFrame, min_discount: float, space: Workspace) -> DataFrame:
+    """Add ``is_cut`` and ``is_quiet`` to the weeks, and keep the ``discount`` of cuts only.
 
     Where a store's own prices cannot tell, the product counts as cut if it is in most other stores.
     Such a cut would be known without a sale, so its units need no correction for luck.
     """
-    year = _within(*_SHELF, F.year("week"))
-    regular_price = F.when(F.count("price").over(year) >= _MIN_PRICES, F.median("price").over(year))
-    vote = F.when(F.col("is_cut"), 1).when(~F.col("is_cut"), -1).otherwise(0)
-    is_general = F.sum(vote).over(_within(*_PRODUCT, "week")) > vote
-    return (
-        weeks.withColumn("discount", 1 - F.col("price") / regular_price)
-        .withColumn("is_cut", F.col("discount") >= min_discount)
-        .withColumns(
-            {
-                "discount": F.when(F.col("is_cut"), F.col("discount")),
-                "is_cut": F.coalesce("is_cut", is_general),
-                "fair_units": F.when(is_general, F.col("units")).otherwise(F.col("fair_units")),
-            }
-        )
-        .withColumn("is_quiet", ~F.max("is_cut").over(_within(*_CELL)))
+
+    def vote(discount: Column) -> Column:
+        return F.when(discount >= min_discount, 1).when(discount < min_discount, -1).otherwise(0)
+
+    def judged(at: Column) -> dict[str, Column]:
+        is_cut = at.discount >= min_discount
+        is_general = F.col("votes")[at.week] > vote(at.discount)
+        return {
+            "fair_units": F.when(is_general, at.units).otherwise(at.fair_units),
+            "discount": F.when(is_cut, at.discount),
+            "is_cut": F.coalesce(is_cut, is_general, F.lit(False)),
+        }
+
+    def with_quiet(at: Column) -> Column:
+        return at.withField("is_quiet", F.col("cuts")[at.week].isNull())
+
+    # Without any vote, or with most against, the cut is general from no store's point of view.
+    votes = (
+        shelves.select(*_PRODUCT, F.inline("weeks"))
+        .transform(require, "discount")
+        .groupBy(*_PRODUCT, "week")
+        .agg(F.sum(vote(F.col("discount"))).alias("votes"))
+        .where(F.col("votes") >= 0)
     )
+    shelves = shelves.join(_by_week(votes, _PRODUCT, "votes", space), _PRODUCT, "left")
+    shelves = shelves.select(*_SHELF, _each_week(judged).alias("weeks"))
+    cuts = (
+        shelves.select(*_AISLE, F.inline(F.filter("weeks", lambda at: at.is_cut)))
+        .groupBy(*_CELL)
+        .agg(F.count("*").alias("cuts"))
+    )
+    shelves = shelves.join(_by_week(cuts, _AISLE, "cuts", space), _AISLE, "left")
+    return shelves.select(*_SHELF, F.transform("weeks", with_quiet).alias("weeks"))
+
+
+def _each_week(figures: Callable[[Column], dict[str, Column]]) -> Column:
+    """A shelf's weeks, each with its date, its units and the named ``figures`` derived from it."""
 
+    def rebuilt(at: Column) -> Column:
+        fields = {name: at[name] for name in ("week", "units", "fair_units")} | figures(at)
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-def _within(*keys: Column | str) -> WindowSpec:
-    """The rows with equal keys. Sorting by their hash first spares comparing the long names."""
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+    return F.transform("weeks", rebuilt)
 
 
-def _with_baseline(weeks: DataFrame, factors: DataFrame) -> DataFrame:
-    """Add the week's ``factor``, and as ``baseline`` what the shelf sells at that when quiet.
+def _by_week(rows: DataFrame, keys: list[str], name: str, space: Workspace) -> DataFrame:
+    """Per ``keys``, the column ``name`` as a map by week. Stored, so that Spark knows its size."""
+    by_week = F.map_from_entries(F.collect_list(F.struct("week", name)))
+    return space.store(rows.groupBy(*keys).agg(by_week.alias(name)))
+
+
+def _quiet_weeks() -> Column:
+    return F.filter("weeks", lambda at: at.is_quiet)
+
+
+def _total(values: Column) -> Column:
+    """The sum of a list, as ``sum`` gives it for rows: null if it holds no value."""
+    nothing = F.lit(None).cast("double")
+    return F.aggregate(values, nothing, lambda total, one: F.coalesce(total + one, total, one))
+
+
+def _affected_weeks(shelves: DataFrame, factors: DataFrame, space: Workspace) -> DataFrame:
+    """The weeks that are not quiet, with as ``baseline`` what the shelf would sell if they were.
 
     ``stretch`` is the shelf's weeks per quiet one: the more, the less certain the baseline.
     """
-    shelf = _within(*_SHELF)
 
-    def when_quiet(name: str) -> Column:
-        return F.sum(F.when(F.col("is_quiet"), F.col(name))).over(shelf)
+    def factor_sum(weeks: Column | str) -> Column:
+        return _total(F.transform(weeks, lambda at: F.col("factor")[at.week]))
 
-    return weeks.join(broadcast_if_small(factors), _CELL).withColumns(
-        {
-            "baseline": ratio(when_quiet("units"), when_quiet("factor")) * F.col("factor"),
-            "stretch": ratio(F.sum("factor").over(shelf), when_quiet("factor")),
-        }
+    level = ratio(_total(_quiet_weeks()["units"]), "quiet_factors")
+    affected = F.inline(F.filter("weeks", lambda at: ~at.is_quiet))
+    return (
+        shelves.join(_by_week(factors, _AISLE, "factor", space), _AISLE)
+        .withColumn("quiet_factors", factor_sum(_quiet_weeks()))
+        .withColumns({"level": level, "stretch": ratio(factor_sum("weeks"), "quiet_factors")})
+        .select(*_SHELF, "level", "factor", "stretch", affected)
+        .withColumn("baseline", F.col("level") * F.col("factor")[F.col("week")])
+        .drop("level", "factor", "is_quiet")
     )
 
 
-def _week_factors(weeks: DataFrame, space: Workspace) -> DataFrame:
+def _week_factors(shelves: DataFrame, space: Workspace) -> DataFrame:
     """Per store, category and week: the ``factor`` by which demand differs from the usual.
 
     The factors start as the chain's trade in that week, and are then scaled to match the quiet
@@ -173,9 +260,10 @@ def _week_factors(weeks: DataFrame, space: Workspace) -> DataFrame:
         above, below = (F.greatest(units, F.lit(0)) + _PRIOR_UNITS for units in (sold, expected))
         return above / below
 
-    mean = F.avg(F.when(F.col("is_quiet"), F.col("units"))).over(_within(*_SHELF))
+    quiet_units = F.array_compact(_quiet_weeks()["units"])
     cells = space.store(
-        weeks.withColumn("usual", mean)
+        shelves.withColumn("usual", ratio(_total(quiet_units), F.size(quiet_units)))
+        .select(*_AISLE, "usual", F.inline("weeks"))
         .groupBy(*_CELL)
         .agg(*(sum_where("is_quiet", name).alias(name) for name in ("units", "usual")))
     )
@@ -188,7 +276,7 @@ def _week_factors(weeks: DataFrame, space: Workspace) -> DataFrame:
     for margin in (level, mood, level, trade):
         scale = index(sold.over(margin), expected.over(margin))
         cells = cells.withColumn("factor", F.col("factor") * scale)
-    return space.store(cells.select(*_CELL, "factor"))
+    return cells.select(*_CELL, "factor")
 
 
 def _category_rates(affected: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def price_cut_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     A cut that only moves sales within the category gives margin away for nothing.
     """
     lines = with_real_stores(read_table(spark, data_dir, "receipt_lines"))
-    return cannibalisation.cut_effects(cannibalisation.weeks_of_sales(lines))
+    return cannibalisation.cut_effects(cannibalisation.weeks_of_sales(lines, by_shelf=True))
 
 
 def shelf_cut_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,3 +146,16 @@ def test_the_regular_price_is_the_median_of_each_year(effects):
         lines += sold(TUESDAY + timedelta(weeks=week), "a", (DRINK, "tonic", price, 5))
     (row,) = effects(lines)
     assert (row.cut_weeks, row.mean_discount) == (2, pytest.approx((0.2 + 0.4) / 2))
+
+
+def test_shelf_entries_are_shuffled_only_twice(spark, tmp_path, written_plans):
+    shelf = {"location": "a", "jan_code": "1", "category_name": DRINK, "quantity": 5}
+    entries = [
+        shelf | {"entry_id": at, "week_start": TUESDAY + timedelta(weeks=at), "unit_price": price}
+        for at, price in enumerate([100, 100, 70, 100])
+    ]
+    folder = write_tables(tmp_path, shelf_weeks=entries * 2)
+    products = jobs.shelf_cut_cannibalisation(spark, folder)
+    assert_rows(products.select("cut_weeks", "units"), [(1, 5)])
+    shuffles = re.findall(r"Exchange hashpartitioning.*", "".join(written_plans))
+    assert sum("location" in keys and "jan_code" in keys for keys in shuffles) == 2

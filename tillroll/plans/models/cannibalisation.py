@@ -88,6 +88,8 @@ def weeks_of_shelves(entries: DataFrame) -> DataFrame:
         require(entries, *_SHELF, "week_start", "quantity")
         .where(is_filled("jan_code"))
         .distinct()
+        # One shuffle serves both to sum a week's entries and to gather a shelf's weeks.
+        .repartition(*_SHELF)
         .groupBy(*_SHELF, F.col("week_start").alias("week"))
         .agg(
             F.sum("quantity").alias("units"),

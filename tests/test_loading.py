@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import awkward_tables, export_file, export_text, sale, write_file
@@ -15,6 +16,7 @@ from tillroll.plans.loading.daily_sales import DailySalesTable
 from tillroll.plans.loading.monthly import MonthlyTable
 from tillroll.plans.reports.jobs import daily_weekday_share_report
 from tillroll.plans.reports.standing import daily_weekday_share
+from tillroll.sinks import versioned
 from tillroll.sources import read_table
 from tillroll.sql_statements import sql_for
 from tillroll.storage import files
@@ -137,6 +139,34 @@ def test_each_month_of_lines_is_one_file_in_order_of_ids(spark, awkward_dir, tmp
     assert ids == sorted(ids)
 
 
+def test_a_correction_does_not_shuffle_a_large_month(spark, table, tmp_path, written_plans):
+    moment = datetime(2024, 4, 1)
+    line = table("receipt_lines", [sale(JANUARY, received_at=moment)])
+    feed = line.withColumn("line_id", F.explode(F.expr("sequence(1L, 50000L)")))
+    lines = LineTable(spark, str(tmp_path))
+    # Digests stand in for the names, so that the month makes a large file.
+    lines.receive(feed.withColumn("item_name", F.sha2(F.col("line_id").cast("string"), 256)))
+    moved = sale(FEBRUARY, line_id=7, correction_id=1, corrected_at=moment, is_void=False)
+    lines.correct(table("line_corrections", [moved]))
+    assert "LeftAnti" in written_plans[-1] and "partitioning" not in written_plans[-1]
+    assert_rows(lines.read().groupBy("sale_date").count(), [(JANUARY, 49_999), (FEBRUARY, 1)])
+    ids = lines.stored.read([str(JANUARY)]).select("line_id").collect()
+    assert ids == sorted(ids)
+
+
+@pytest.mark.usefixtures("any_join")
+def test_large_and_small_files_are_corrected_in_one_step(spark, awkward_dir, tmp_path, monkeypatch):
+    job, lines = jobs.merge_line_corrections, LineTable(spark, str(tmp_path))
+    lines.receive(read_table(spark, awkward_dir, "receipt_lines"))
+    received = lines.read().collect()
+    sizes = sorted(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    monkeypatch.setattr(versioned, "LARGE_FILE_BYTES", sizes[-2])
+    with stopped_before("02.json"):
+        lines.correct(read_table(spark, awkward_dir, "line_corrections"))
+    assert_rows(LineTable(spark, str(tmp_path)).read(), received)
+    assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql_for(job), awkward_dir)
+
+
 @pytest.fixture
 def receive(spark, tmp_path):
     """Writes a file of the feed with a line for each time, and returns the whole feed."""

@@ -13,7 +13,7 @@ from tillroll.defaults import NUTRITION_CATEGORIES
 from tillroll.functions.dates import Period, period_start
 from tillroll.functions.measures import in_categories, ratio, sum_where
 from tillroll.operators import first_deliveries, require
-from tillroll.operators.joins import broadcast_if_small, with_keys_in
+from tillroll.operators.joins import broadcast_if_small, fits_broadcast, with_keys_in
 from tillroll.schema import SALE_COLUMNS, TABLES
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.storage.scratch import Workspace, materialize
@@ -60,7 +60,17 @@ class LineTable:
             winners = space.store(self._winners(space.store(offers)))
             dates = F.array("sale_date", F.nvl2("holder", "holder.sale_date", "sale_date"))
             if touched := table.partitions_of(winners.select(F.explode(dates).alias("sale_date"))):
-                table.replace(touched, _upsert(table.read(touched), winners.drop("holder")))
+                self._upsert(touched, winners.drop("holder"))
+
+    def _upsert(self, periods: set[str], changed: DataFrame) -> None:
+        """Put in the changed lines. While their ids fit a broadcast, the others stay in place."""
+        table, ids = self.stored, changed.select("line_id")
+        if fits_broadcast(ids):
+            ids = F.broadcast(ids)
+            table.amend(periods, lambda lines: lines.join(ids, "line_id", "left_anti"), changed)
+        else:
+            kept = table.read(periods).join(ids.hint("merge"), "line_id", "left_anti")
+            table.replace(periods, kept.unionByName(changed))
 
     def _winners(self, offers: DataFrame) -> DataFrame:
         """The offers that win, each with the ``holder`` that it replaces, if any."""
@@ -116,10 +126,6 @@ def restated_days(
     )
 
 
-def _upsert(lines: DataFrame, changed: DataFrame) -> DataFrame:
-    return lines.join(_line_ids(changed), "line_id", "left_anti").unionByName(changed)
-
-
 def _line_ids(stored: DataFrame) -> DataFrame:
     """The ids of changed lines. While they are few, the lines that they meet are not shuffled."""
     return broadcast_if_small(stored.select("line_id"))

@@ -27,6 +27,9 @@ from tillroll.storage.scratch import Workspace
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # How many versions stay readable for queries that are still running.
 _KEPT_VERSIONS = 10
+# From this size on, a file is not worth a shuffle to gather it with others.
+LARGE_FILE_BYTES = 2**20
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass(frozen=True)
@@ -102,22 +105,25 @@ class VersionedTable:
         self, partitions: Iterable[str], rows: DataFrame, position: int | None = None
     ) -> None:
         """Make ``rows`` the whole content of ``partitions``. They may also open new partitions."""
-        folder = files.OwnFolder(self._spark, f"{self._path}/data", "write")
-        self._written.append(folder)
-        stored = rows.select(*self._schema.names, self._partition.alias("partition"))
-        gathered = stored.hint("rebalance", "partition")
-        in_order = gathered.sortWithinPartitions("partition", *self._order)
-        in_order.write.partitionBy("partition").parquet(folder.path)
+        self._switch_to(self._write_gathered(rows), partitions, position)
 
-        folders = dict(self._manifest.folders)
-        for value in partitions:
-            folders.pop(value, None)
-        for name in files.list_names(self._spark, folder.path):
-            _, _, value = name.partition("partition=")
-            if value and folders.setdefault(value, folder.name) != folder.name:
-                raise ValueError(f"some rows belong to partition {value}, which was not replaced")
-        position = self.position if position is None else position
-        self._publish(_Manifest(self.version + 1, position, folders))
+    def amend(
+        self, partitions: Iterable[str], keep: Callable[[DataFrame], DataFrame], added: DataFrame
+    ) -> None:
+        """Rewrite ``partitions`` as ``keep(their rows)`` and the ``added`` ones, in one step.
+
+        ``keep`` must judge each row by itself and leave it in its task, as a filter or a broadcast
+        join does. Large files are then copied in their order, without a shuffle or a sort, though
+        several may be strung into one. Only small files are gathered anew, with the added rows.
+        """
+        partitions = set(partitions)
+        rows, is_large = self.read(partitions), F.col("_metadata.file_size") >= LARGE_FILE_BYTES
+        if partitions.isdisjoint(self.partitions) or rows.where(is_large).isEmpty():
+            self.replace(partitions, keep(rows).unionByName(added))
+            return
+        folder = self._write_gathered(keep(rows.where(~is_large)).unionByName(added))
+        self._append_unmoved(keep(rows.where(is_large)), folder)
+        self._switch_to(folder, partitions)
 
     def merge(
         self,
@@ -142,6 +148,42 @@ class VersionedTable:
         paths = [f"{self._path}/data/{name}/partition={value}" for value, name in folders.items()]
         return read_parquet(self._spark, self._schema, paths)
 
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._schema.names, self._partition.alias("partition"))
+
+    def _write_gathered(self, rows: DataFrame) -> files.OwnFolder:
+        """Write ``rows`` into a new folder, each partition as few sorted files."""
+        folder = files.OwnFolder(self._spark, f"{self._path}/data", "write")
+        self._written.append(folder)
+        gathered = self._with_partition(rows).hint("rebalance", "partition")
+        in_order = gathered.sortWithinPartitions("partition", *self._order)
+        in_order.write.partitionBy("partition").parquet(folder.path)
+        return folder
+
+    def _append_unmoved(self, rows: DataFrame, folder: files.OwnFolder) -> None:
+        """Add stored rows to a folder. With a file open for each partition, Spark need not sort."""
+        settings = self._spark.conf
+        earlier = settings.get(_OPEN_WRITERS)
+        settings.set(_OPEN_WRITERS, len(self.partitions) + 1)
+        try:
+            self._with_partition(rows).write.parquet(folder.path, "append", "partition")
+        finally:
+            settings.set(_OPEN_WRITERS, earlier)
+
+    def _switch_to(
+        self, folder: files.OwnFolder, partitions: Iterable[str], position: int | None = None
+    ) -> None:
+        """Publish the version in which the content of ``folder`` replaces ``partitions``."""
+        folders = dict(self._manifest.folders)
+        for value in partitions:
+            folders.pop(value, None)
+        for name in files.list_names(self._spark, folder.path):
+            _, _, value = name.partition("partition=")
+            if value and folders.setdefault(value, folder.name) != folder.name:
+                raise ValueError(f"some rows belong to partition {value}, which was not replaced")
+        position = self.position if position is None else position
+        self._publish(_Manifest(self.version + 1, position, folders))
+
     def _publish(self, manifest: _Manifest) -> None:
         """Switch to a version, and remove this object's own folders that no recent one uses."""
         path = f"{self._path}/versions/{manifest.version:010d}.json"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, physical_plan
 from tests.llm.helpers import random_words, shared_rows
-from tillroll.llm import jobs
+from tillroll.llm import crowds, jaccard_join, jobs
 from tillroll.llm.jaccard_join import JaccardJoin
 
 
@@ -113,6 +113,28 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(documents, monkeypa
     assert sum(compared) < 10 * len(texts)
 
 
+@pytest.mark.parametrize("tile_sets", [16, 1024])
+def test_the_links_of_a_crowd_are_counted_without_listing_them(documents, monkeypatch, tile_sets):
+    draw, replacements, chain = random.Random(3), random_words(1, 30), random_words(2, 500)
+    loose, tight = random_words(3, 150), random_words(4, 400)
+    texts = [edited(loose, draw, draw.randint(0, 5), replacements) for _ in range(500)]
+    texts += [edited(tight, draw, 2, replacements) for _ in range(100)]
+    texts += [" ".join(chain[at : at + 60]) for at in range(0, 440, 4)] + texts[::10]
+    compared, verify = [], JaccardJoin._verify
+
+    def counting(join, candidates):
+        compared.append(candidates.count())
+        return verify(join, candidates)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    for module in (crowds, jaccard_join):
+        monkeypatch.setattr(module, "TILE_SETS", tile_sets)
+    sets = {key: shingles(text) for key, text in enumerate(texts)}
+    partners = Counter(key for *ends, _ in links(sets) for key in ends)
+    assert_rows(JaccardJoin(documents(texts)).link_counts(), [(key, partners[key]) for key in sets])
+    assert sum(compared) < 10 * len(texts) < partners.total() / 2
+
+
 def test_crowds_of_copies_and_near_copies_are_spread_over_tasks(documents, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

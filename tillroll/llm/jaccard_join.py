@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import whole_quotient
 from tillroll.llm.columns import pack, unpack
+from tillroll.llm.crowds import TILE_SETS, crowd_partners
 from tillroll.llm.shingles import BLOCK_BYTES, ordered_shingle_sets
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import broadcast_if_small, with_group_aggregates
@@ -23,6 +24,8 @@ from tillroll.storage.scratch import materialize
 
 # Into how many parts the copies of one set are split at most.
 _SALTS = 1024
+# Up to this many kinds of sets in a class, their links are few enough to be listed.
+_FEW_KINDS = 32
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -96,7 +99,7 @@ class JaccardJoin:
         """
         ids = ("first.doc_id", "other_first.doc_id")
         union = F.col("size") + F.col("other_size") - F.col("overlap")
-        return self._all_links(self._sets).select(
+        return self._all_links(self._sets.withColumn("class", F.lit(0))).select(
             F.least(*ids).alias("doc_id"),
             F.greatest(*ids).alias("other_id"),
             (F.col("overlap") / union).alias("jaccard"),
@@ -106,20 +109,19 @@ class JaccardJoin:
         """Per document: ``doc_id`` and ``n_links``, the number of others that it links with.
 
         Copies are counted without being paired, and so are near copies that differ only in
-        shingles of their own. Other near copies cost as much as in ``pairs``.
+        shingles of their own. Crowds of other near copies are counted as ``crowds`` describes.
         """
-        counted = self._per_document(self._with_link_count(self._sets), n_links=F.lit(0))
-        return counted.select("doc_id", "n_links")
+        return self.classes_with_link_counts().select("doc_id", "n_links")
 
     def classes_with_link_counts(self) -> DataFrame:
         """Per document: the columns of ``classes``, and ``n_links`` as in ``link_counts``."""
-        sets = self._with_link_count(self._sets_with_first_of_class())
+        sets = self._with_link_count(_store(self._sets_with_first_of_class()))
         documents = self._per_document(sets, first=F.col("key"), n_links=F.lit(0))
         component_id = F.col("first.doc_id").alias("component_id")
         return documents.select("doc_id", "n_shingles", component_id, "n_links")
 
     def _with_link_count(self, sets: DataFrame) -> DataFrame:
-        """Add to each ``set`` the ``n_links`` that any one of its documents has.
+        """Add to each ``set`` of a ``class`` the ``n_links`` that any one of its documents has.
 
         Sets of the same size and shared shingles are of a kind: they link with the same others,
         and either all with each other or not at all. So only one set of each kind is compared.
@@ -128,20 +130,16 @@ class JaccardJoin:
         outline = F.sha2(F.to_json(F.struct("size", "shared")), 256).alias("outline")
         members = _store(
             with_group_aggregates(
-                self._sets.select("set", "group", "copies", is_clique, outline),
+                self._sets.select("set", "group", "copies", "commonness", is_clique, outline),
                 ["outline"],
                 F.min("set").alias("kind"),
                 F.sum("copies").alias("documents"),
                 spread_by="set",
             ).drop("outline")
         )
-        kinds = members.where(F.col("set") == F.col("kind")).select("set", "group", "documents")
-        ends = F.stack(F.lit(2), "set", "other_documents", "other_set", "documents")
+        kinds = members.where(F.col("set") == F.col("kind"))
         outside = _store(
-            self._all_links(kinds)
-            .join(kinds, "set")
-            .join(_as_other(kinds), "other_set")
-            .select(ends.alias("kind", "partners"))
+            self._partners(kinds.join(sets.select("set", "class"), "set"))
             .groupBy("kind")
             .agg(F.sum("partners").alias("outside"))
         )
@@ -149,12 +147,64 @@ class JaccardJoin:
         n_links = (inside + F.zeroifnull("outside")).alias("n_links")
         return sets.join(members.join(outside, "kind", "left").select("set", n_links), "set")
 
+    def _partners(self, kinds: DataFrame) -> DataFrame:
+        """Rows of ``kind`` and ``partners``, which add up to its linked documents of other kinds.
+
+        No link leaves a class, so each class is counted by itself: as a crowd, or pair by pair.
+        """
+        centre = F.max(F.struct("commonness", "set"))["set"].alias("centre")
+        count = F.count("*").alias("kinds")
+        kinds = with_group_aggregates(kinds, ["class"], count, centre, spread_by="set")
+        kinds = _store(kinds.where(F.col("kinds") > 1))
+        crowds = _store(self._crowds(kinds))
+        kinds = kinds.select("set", "group", "class", "documents")
+        ends = F.stack(F.lit(2), "set", "other_documents", "other_set", "documents")
+        paired = (
+            self._all_links(kinds.join(crowds, "class", "anti"))
+            .join(kinds, "set")
+            .join(_as_other(kinds), "other_set")
+            .select(ends.alias("kind", "partners"))
+        )
+        if crowds.isEmpty():
+            return paired
+        shingles = self._sets.select("set", "size", "shared")
+        crowded = kinds.join(crowds, "class").join(shingles, "set")
+        return paired.union(crowd_partners(crowded, self._threshold))
+
+    def _crowds(self, kinds: DataFrame) -> DataFrame:
+        """Each ``class`` that costs less in tiles than in pairs, and its ``centre``'s shingles.
+
+        A set would travel once for each tile, or once for each set that it meets at a shingle of
+        its prefix. A long chain, whose sets meet only their neighbours, is thus no crowd.
+        """
+        met = F.sum(F.col("count") ** 2) / F.sum("count")
+        return (
+            kinds.where(F.col("kinds") > _FEW_KINDS)
+            .join(self._groups, "group")
+            .select("class", "kinds", "centre", F.explode("prefix").alias("shingle"))
+            .groupBy("class", "kinds", "centre", "shingle")
+            .count()
+            .groupBy("class", "kinds", F.col("centre").alias("set"))
+            .agg(met.alias("met"))
+            .where(F.col("met") >= F.col("kinds") / TILE_SETS)
+            .join(self._sets, "set")
+            .select("class", F.col("shared").alias("centre"))
+        )
+
     def _all_links(self, sets: DataFrame) -> DataFrame:
-        """Every pair of different ``sets`` that link, once, with the columns of ``_verify``."""
-        cells = self._groups.withColumn("cluster", F.col("group"))
+        """Every pair of ``sets`` of a ``class`` that link, once, with the columns of ``_verify``.
+
+        The prefixes are keyed by class, so that sets of different classes never meet.
+        """
+        members = sets.withColumn("cluster", F.xxhash64("group", "class"))
+        cells = _store(
+            members.select("group", "class", "cluster")
+            .distinct()
+            .join(self._groups, "group")
+            .withColumn("prefix", F.transform("prefix", lambda one: F.xxhash64(one, "class")))
+        )
         with_itself = cells.select(F.struct("group", "cluster").alias("cell"))
         with_itself = with_itself.withColumn("other_cell", F.col("cell"))
-        members = sets.withColumn("cluster", F.col("group"))
         return self._verify(_expand(self._cell_pairs(cells).union(with_itself), members))
 
     def _distinct_sets(self) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows, connect
@@ -248,3 +249,9 @@ def test_a_category_is_suggested_from_the_whole_name_and_nothing_else(table):
 def test_models_give_finite_figures_on_awkward_rows(spark, awkward_dir, job):
     rows = job(spark, awkward_dir).collect()
     assert rows and all(np.isfinite(v) for row in rows for v in row if isinstance(v, float))
+
+
+def test_propensities_are_scored_in_a_session_that_has_observed_metrics(spark, data_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    visits = jobs.target_purchase_propensity(spark, data_dir("sf0.001")).collect()
+    assert visits and all(0 < visit.probability < 1 for visit in visits)

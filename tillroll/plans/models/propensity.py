@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -38,7 +38,7 @@ def purchase_propensity(
         cells = space.store(earlier.groupBy(*_FEATURES, "has_target").count())
         visits, hits = cells.agg(sum_or_zero("count"), sum_where("has_target", "count")).first()
         if 0 < hits < visits:
-            recent = _fit(cells, visits).transform(_with_terms(recent))
+            recent = _fit(cells, visits, space).transform(_with_terms(recent))
             probability = vector_to_array(F.col("probability"))[1]
         else:
             recent = recent.where(F.lit(visits > 0))
@@ -46,7 +46,7 @@ def purchase_propensity(
     return recent.select(*RECEIPT_KEY, "has_target", probability.alias("probability"))
 
 
-def _fit(cells: DataFrame, visits: int) -> PipelineModel:
+def _fit(cells: DataFrame, visits: int, space: Workspace) -> PipelineModel:
     # Every term gets a coefficient of its own; by default only the commonest would.
     terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
     regression = LogisticRegression(
@@ -57,7 +57,12 @@ def _fit(cells: DataFrame, visits: int) -> PipelineModel:
         tol=1e-4,
     )
     labelled = _with_terms(cells).withColumn("label", F.col("has_target").cast("double"))
-    return Pipeline(stages=[terms, regression]).fit(labelled)
+    vocabulary, fitted = Pipeline(stages=[terms, regression]).fit(labelled).stages
+    # A fresh model holds the session through its training summary, and a session that has observed
+    # metrics cannot be sent to tasks. A model that is read back has no summary.
+    path = space.new_path(cells.sparkSession)
+    fitted.save(path)
+    return PipelineModel([vocabulary, LogisticRegressionModel.load(path)])
 
 
 def _with_terms(visits: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ def test_rows_are_found_by_their_keys(spark, keys):
     assert_rows(found, [(key,) for key in range(-100, 100) if key in keys])
 
 
+def test_the_keys_are_not_read_when_there_are_no_rows_to_find(spark):
+    unreadable = spark.range(1).select(F.raise_error(F.lit("read")).cast("long").alias("id"))
+    assert_rows(joins.with_keys_in(materialize(spark.range(0)), unreadable, "id"), [])
+
+
 def test_one_old_key_does_not_make_the_scan_read_all_that_came_since(spark, setting):
     setting("spark.sql.maxMetadataStringLength", 1000)
     stored = spark.createDataFrame([(3,), (980,), (990,)], "id long")

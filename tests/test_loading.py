@@ -1,6 +1,7 @@
 """Stored tables under reruns, stops and any order of arrival."""
 
 import os
+import re
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -131,6 +132,47 @@ def test_a_moved_line_leaves_its_month_and_other_months_stay_untouched(spark, ta
     assert lines.stored.partitions == [str(FEBRUARY), str(march)]
 
 
+def test_received_lines_are_read_only_to_be_rewritten(
+    spark, table, tmp_path, written_plans, setting
+):
+    setting("spark.sql.maxMetadataStringLength", 2000)
+    lines, moment = LineTable(spark, str(tmp_path)), datetime(2024, 4, 1)
+    lines.receive(table("receipt_lines", [sale(line_id=n, received_at=moment) for n in (1, 2)]))
+    for number in (5, 6):
+        fix = sale(line_id=1, quantity=number, correction_id=number, corrected_at=moment)
+        lines.correct(table("line_corrections", [fix | {"is_void": False}]))
+    lookups = "".join(plan for plan in written_plans if "LeftAnti" not in plan)
+    filters = re.findall(r"FileScan .*/data/write-.*PushedFilters: (.*), ReadSchema", lookups)
+    assert len(filters) == 1
+    assert "IsNotNull(correction_id)" in filters[0] and "corrected_at" not in filters[0]
+    assert_rows(lines.read().select("line_id", "quantity"), [(1, 6), (2, 1)])
+
+
+@pytest.mark.usefixtures("any_join")
+@pytest.mark.parametrize(
+    ("missing", "expected"),
+    [
+        ([], [(None, 1, False), (1, 5, True)]),
+        (["corrected_at"], [(None, 1, False), (1, 5, True)]),
+        (["correction_id"], [(None, 1, False), (1, 5, False)]),
+        (["correction_id", "is_void"], [(None, 1, False), (1, 5, False)]),
+        (["corrected_at", "correction_id"], [(None, 1, False), (1, 1, False)]),
+        (["line_id"], [(None, 1, False), (1, 1, False), (None, 5, True), (None, 4, True)]),
+    ],
+)
+def test_incomplete_repeated_and_no_corrections(spark, table, tmp_path, missing, expected):
+    lines = LineTable(spark, str(tmp_path))
+    received = [sale(JANUARY, line_id=n, received_at=datetime(2024, 1, 2)) for n in (None, 1, 1)]
+    lines.receive(table("receipt_lines", received))
+    lines.correct(table("line_corrections", []))
+    assert lines.stored.version == 1
+    for number in (5, 4):
+        fix = sale(FEBRUARY, line_id=1, quantity=number, correction_id=number, is_void=False)
+        fix |= {"corrected_at": datetime(2024, 4, number), **dict.fromkeys(missing)}
+        lines.correct(table("line_corrections", [fix, fix]))
+    assert_rows(lines.read().select("line_id", "quantity", "is_corrected"), expected)
+
+
 def test_each_month_of_lines_is_one_file_in_order_of_ids(spark, awkward_dir, tmp_path):
     jobs.merge_line_corrections(spark, awkward_dir, str(tmp_path))
     stored = LineTable(spark, str(tmp_path)).stored

@@ -42,6 +42,8 @@ def with_keys_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     The keys are also summed up as a few ranges. By them a Parquet scan skips the files that hold
     none, so looking up recent lines does not read the whole history.
     """
+    if rows.isEmpty():
+        return rows.limit(0)
     keys = stored.select(key)
     first, last = keys.agg(F.min(key), F.max(key)).first()
     if first is None:

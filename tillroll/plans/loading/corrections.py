@@ -41,7 +41,7 @@ class LineTable:
 
     def correct(self, corrections: DataFrame) -> None:
         """Update, add and cancel lines, in one atomic step."""
-        self._merge(latest_corrections(corrections))
+        self._merge(latest_corrections(corrections).fillna({"is_void": False}))
 
     def read(self) -> DataFrame:
         """The current lines; ``is_corrected`` marks those that come from a correction."""
@@ -50,17 +50,29 @@ class LineTable:
         return lines.select("line_id", *SALE_COLUMNS, is_corrected.alias("is_corrected"))
 
     def _merge(self, offers: DataFrame) -> None:
-        """Store those of the offered rows that beat the stored ones."""
+        """Store those of the offered rows that beat the stored ones.
+
+        A correction beats any received line, so it is compared with stored corrections only. The
+        line that it replaces is looked for only in the periods that are not rewritten anyway.
+        """
         table = self.stored
         offers = table.read([]).unionByName(offers, allowMissingColumns=True)
         if not table.partitions:
             table.replace([], offers)
             return
         with Workspace() as space:
-            winners = space.store(self._winners(space.store(offers)))
+            offers = space.store(offers)
+            only_corrections = offers.where(F.isnull("correction_id")).isEmpty()
+            rivals = table.read().where(_is_correction()) if only_corrections else table.read()
+            winners = space.store(self._winners(offers, rivals))
             dates = F.array("sale_date", F.nvl2("holder", "holder.sale_date", "sale_date"))
-            if touched := table.partitions_of(winners.select(F.explode(dates).alias("sale_date"))):
-                self._upsert(touched, winners.drop("holder"))
+            touched = table.partitions_of(winners.select(F.explode(dates).alias("sale_date")))
+            if not touched:
+                return
+            if only_corrections:
+                elsewhere = table.read(set(table.partitions) - touched).where(~_is_correction())
+                touched |= table.partitions_of(with_keys_in(elsewhere, winners, "line_id"))
+            self._upsert(touched, winners.drop("holder"))
 
     def _upsert(self, periods: set[str], changed: DataFrame) -> None:
         """Put in the changed lines. While their ids fit a broadcast, the others stay in place."""
@@ -72,10 +84,10 @@ class LineTable:
             kept = table.read(periods).join(ids.hint("merge"), "line_id", "left_anti")
             table.replace(periods, kept.unionByName(changed))
 
-    def _winners(self, offers: DataFrame) -> DataFrame:
-        """The offers that win, each with the ``holder`` that it replaces, if any."""
+    def _winners(self, offers: DataFrame, rivals: DataFrame) -> DataFrame:
+        """The offers that win, each with the ``holder`` that it replaces in ``rivals``, if any."""
         holder = F.struct("sale_date", "received_at", _recency().alias("recency")).alias("holder")
-        holders = with_keys_in(self.stored.read(), offers, "line_id").select("line_id", holder)
+        holders = with_keys_in(rivals, offers, "line_id").select("line_id", holder)
         wins = (
             F.col("holder").isNull()
             | (F.col("received_at") < F.col("holder.received_at"))
@@ -131,6 +143,11 @@ def _line_ids(stored: DataFrame) -> DataFrame:
     return broadcast_if_small(stored.select("line_id"))
 
 
+def _is_correction() -> Column:
+    """Whether a stored row is a correction. Scans can skip by these, not by ``corrected_at``."""
+    return F.col("correction_id").isNotNull() | F.col("is_void").isNotNull()
+
+
 def _recency() -> Column:
     """Orders a line's corrections. Its fields are null for a received line, which sorts first."""
     return F.struct("corrected_at", "correction_id")

@@ -118,7 +118,7 @@ class VersionedTable:
         """
         partitions = set(partitions)
         rows, is_large = self.read(partitions), F.col("_metadata.file_size") >= LARGE_FILE_BYTES
-        if partitions.isdisjoint(self.partitions) or rows.where(is_large).isEmpty():
+        if partitions.isdisjoint(self.partitions):
             self.replace(partitions, keep(rows).unionByName(added))
             return
         folder = self._write_gathered(keep(rows.where(~is_large)).unionByName(added))

@@ -1,11 +1,16 @@
 """The clean sales table, against a line-by-line version in plain Python."""
 
+import re
 from collections import defaultdict
+from datetime import date, datetime
 from statistics import median_low
 
+import pytest
+
 from tests.comparing import assert_rows, connect
-from tests.made_up import BOM
+from tests.made_up import BOM, DRINK, export_file, export_text, write_tables
 from tests.test_spelling_and_sets import plain
+from tillroll.operators import joins
 from tillroll.plans.loading.jobs import build_clean_sales_table
 from tillroll.sql_statements import with_views
 
@@ -63,3 +68,48 @@ def test_every_line_is_kept_or_quarantined_and_a_rerun_replaces_both(
         wanted = (line for line in lines if (line["outcome"] == "kept") == is_kept)
         written = spark.read.parquet(str(tmp_path / name)).select(columns)
         assert_rows(written, [[line[column] for column in columns] for line in wanted])
+
+
+def test_the_parsed_lines_are_tallied_in_one_pass(spark, awkward_dir, written_plans, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    build_clean_sales_table(spark, awkward_dir)
+    plans = "".join(written_plans)
+    parsed = re.search(r"FileScan parquet \[[^]]*item_name.*/(step-\w+)", plans)[1]
+    # For the tallies, the repeated texts, the table and the quarantine.
+    assert plans.count(parsed) == 4
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**9], ids=["shuffled", "broadcast"])
+def test_nulls_copies_and_a_store_with_no_line_kept(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    usual = export_text(location="駅前３", category_name=f"{DRINK} ")
+    # The median is 100 by lines, but would be 2 by distinct prices.
+    cheap = [export_text(location="", category_name=f"{DRINK} ", unit_price=n) for n in (1, 2)]
+    # Damaged on purpose, in made-up ways.
+    damaged = [None, "", export_text(weekday=8)]
+    exports = [
+        *export_file("undated", [usual], None) * 2,
+        *export_file("dated", [usual, *cheap, *damaged]),
+        *export_file(None, cheap * 9, datetime(2023, 1, 1)),
+    ]
+    sets = [{"set_name": "nutrition", "category_name": DRINK}] * 2
+    folder = write_tables(tmp_path, export_lines=exports, category_sets=sets)
+    assert_rows(
+        build_clean_sales_table(spark, folder, str(tmp_path / "out")),
+        [
+            ("kept", "駅前3", date(2024, 1, 1), 2, 200, 200),
+            ("redelivered", "駅前3", date(2024, 1, 1), 1, 100, 100),
+            ("suspect_price", "", date(2024, 1, 1), 2, 200, 200),
+            ("malformed", None, None, 3, 0, 0),
+        ],
+    )
+    kept = spark.read.parquet(str(tmp_path / "out/sale_lines"))
+    assert_rows(kept.select("file_name", "category_name"), [("undated", DRINK)] * 2)
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
+    assert_rows(quarantine.select("line_no", "line_text"), enumerate([usual, *cheap, *damaged], 1))
+
+
+def test_no_lines_give_empty_tables(spark, empty_dir, tmp_path):
+    assert_rows(build_clean_sales_table(spark, empty_dir, str(tmp_path)), [])
+    for name in ("sale_lines", "quarantine"):
+        assert_rows(spark.read.parquet(str(tmp_path / name)), [])

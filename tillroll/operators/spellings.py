@@ -1,4 +1,8 @@
-"""Mending the spelling of stores and categories. Each spelling is judged once, not once a line."""
+"""Mending the spelling of stores and categories. Each spelling is judged once, not once a line.
+
+Finding the misspelt names takes a pass over the rows. Where a summary already holds all names, find
+them there and hand them over as ``misspelt``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,22 +12,42 @@ from tillroll.operators.joins import broadcast_if_small
 from tillroll.storage.scratch import materialize
 
 
-def with_real_stores(rows: DataFrame) -> DataFrame:
+def with_real_stores(rows: DataFrame, misspelt: DataFrame | None = None) -> DataFrame:
     """Replace each misspelt ``location`` by the store behind it."""
-    spellings = rows.select("location").distinct().withColumn("mended", clean_location())
-    return _mend(rows, "location", spellings)
+    if misspelt is None:
+        misspelt = misspelt_stores(rows)
+    return _mend(rows, "location", misspelt)
 
 
-def with_listed_categories(rows: DataFrame, category_sets: DataFrame) -> DataFrame:
+def with_listed_categories(
+    rows: DataFrame, category_sets: DataFrame, misspelt: DataFrame | None = None
+) -> DataFrame:
     """Replace a ``category_name`` that no set lists by the first that differs only in form."""
-    listed = category_sets.select("category_name")
-    form = plain_form("category_name").alias("form")
-    firsts = listed.groupBy(form).agg(F.min("category_name").alias("mended"))
-    unlisted = rows.select("category_name").distinct().join(listed, "category_name", "left_anti")
-    return _mend(rows, "category_name", unlisted.select("*", form).join(firsts, "form"))
+    if misspelt is None:
+        misspelt = misspelt_categories(rows, category_sets)
+    return _mend(rows, "category_name", misspelt)
+
+
+def misspelt_stores(rows: DataFrame) -> DataFrame:
+    """Each ``location`` that ``with_real_stores`` replaces, with its ``mended`` form."""
+    spellings = rows.select("location").distinct().withColumn("mended", clean_location())
+    return _faulty(spellings, "location")
 
 
-def _mend(rows: DataFrame, column: str, spellings: DataFrame) -> DataFrame:
+def misspelt_categories(rows: DataFrame, category_sets: DataFrame) -> DataFrame:
+    """Each ``category_name`` that ``with_listed_categories`` replaces, with its ``mended`` form."""
+    name, form = F.col("category_name"), plain_form("category_name").alias("form")
+    listed = category_sets.select(name.alias("listed"), form)
+    alike = rows.select(name).distinct().select(name, form).join(listed, "form")
+    mended = F.when(F.bool_or(F.col("listed") == name), name).otherwise(F.min("listed"))
+    return _faulty(alike.groupBy(name).agg(mended.alias("mended")), "category_name")
+
+
+def _faulty(spellings: DataFrame, column: str) -> DataFrame:
     faulty = materialize(spellings.where(F.col("mended") != F.col(column)).select(column, "mended"))
-    joined = rows.join(broadcast_if_small(faulty), column, "left")
+    return broadcast_if_small(faulty)
+
+
+def _mend(rows: DataFrame, column: str, misspelt: DataFrame) -> DataFrame:
+    joined = rows.join(misspelt, column, "left")
     return joined.withColumn(column, F.coalesce("mended", column)).select(*rows.columns)

@@ -41,10 +41,13 @@ def outlying_prices(lines: DataFrame, factor: int = 10) -> DataFrame:
     return compared.where(is_outlying(factor)).select(*lines.columns, "median_price")
 
 
-def median_prices(lines: DataFrame) -> DataFrame:
-    """Each category's lower ``median_price``, where that is positive."""
+def median_prices(lines: DataFrame, weight: str | None = None) -> DataFrame:
+    """Each category's lower ``median_price``, where that is positive.
+
+    If a row stands for several lines, the column ``weight`` says for how many.
+    """
     half = {"median_price": Fraction(1, 2)}
-    medians = exact_quantiles(lines, ["category_name"], "unit_price", half)
+    medians = exact_quantiles(lines, ["category_name"], "unit_price", half, weight)
     return materialize(medians.where(F.col("median_price") > 0).select("category_name", *half))
 
 

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_month
-from tillroll.functions.measures import sum_where
+from tillroll.functions.measures import sum_or_zero, sum_where
 from tillroll.functions.text import without_byte_order_mark, without_carriage_return
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.ranking import with_running_total
-from tillroll.operators.spellings import with_listed_categories, with_real_stores
+from tillroll.operators.spellings import (
+    misspelt_categories,
+    misspelt_stores,
+    with_listed_categories,
+    with_real_stores,
+)
 from tillroll.plans.audits.amounts import is_outlying, median_prices
 from tillroll.schema import SALE_COLUMNS
 from tillroll.sinks import write_table
@@ -16,6 +21,8 @@ from tillroll.sources.export_text import inspect_lines
 from tillroll.storage.scratch import Workspace, materialize
 
 _PLACE = ["file_name", "line_no"]
+_QUARANTINED = [*_PLACE, "line_text", "outcome"]
+_ACCOUNT = ["location", "sale_month", "category_name"]
 
 
 def load_clean_table(
@@ -31,47 +38,69 @@ def load_clean_table(
     file has the same text), ``suspect_price`` (ten times off its category's median) and ``kept``.
     Returns, per outcome, store and month, the lines, their takings, and those in one category set.
     """
-    is_kept, is_valid = F.col("outcome") == "kept", F.col("outcome") != "malformed"
+    is_kept = F.col("outcome") == "kept"
     members = category_sets.where(F.col("set_name") == set_name).select("category_name").distinct()
     with Workspace() as space:
-        lines = _judged(exports, category_sets, space)
-        write_table(lines.where(is_kept).select(*_PLACE, *SALE_COLUMNS), table_path)
-        write_table(lines.where(~is_kept).select(*_PLACE, "line_text", "outcome"), quarantine_path)
+        lines = space.store(_parsed(exports))
+        prices, totals = _tallies(lines, space)
+        stores, categories = misspelt_stores(totals), misspelt_categories(totals, category_sets)
+
+        def mended(rows: DataFrame) -> DataFrame:
+            return with_listed_categories(with_real_stores(rows, stores), category_sets, categories)
+
+        judged = _judged(lines, prices, space)
+        write_table(mended(judged.where(is_kept).select(*_PLACE, *SALE_COLUMNS)), table_path)
+        others = space.store(judged.where(~is_kept).select(*_QUARANTINED, *_ACCOUNT, "line_total"))
+        write_table(others.select(*_QUARANTINED), quarantine_path)
         return materialize(
-            lines.groupBy(
-                "outcome",
-                F.when(is_valid, F.col("location")).alias("location"),
-                F.when(is_valid, sale_month()).alias("sale_month"),
-                "category_name",
-            )
-            .agg(F.count("*").alias("lines"), sum_where(is_valid, "line_total").alias("sales"))
+            mended(_bookings(totals, others))
             .join(members.withColumn("is_member", F.lit(True)), "category_name", "left")
             .groupBy("outcome", "location", "sale_month")
             .agg(
                 F.sum("lines").alias("line_count"),
-                F.sum("sales").alias("total_sales"),
+                sum_or_zero("sales").alias("total_sales"),
                 sum_where("is_member", "sales").alias("target_sales"),
             )
+            .where(F.col("line_count") > 0)
         )
 
 
-def _judged(exports: DataFrame, category_sets: DataFrame, space: Workspace) -> DataFrame:
-    """Every line, parsed once and mended, with its ``outcome``. Texts are compared by digest."""
+def _parsed(exports: DataFrame) -> DataFrame:
+    """Every line with a ``digest`` of its text and the ``position`` of its file.
+
+    What a malformed line seems to hold is dropped, so that it adds to no median, store or month.
+    """
     files = exports.groupBy("file_name").agg(F.min("delivered_at").alias("came"), F.count("*"))
     in_order = with_running_total(files.toDF("file_name", "came", "n"), ["came", "file_name"], "n")
     text = without_carriage_return(without_byte_order_mark("line_text"))
-    lines = space.store(
+    tallied = ["location", "sale_date", "category_name", "unit_price", "line_total"]
+    return (
         inspect_lines(exports.select(*_PLACE, "line_text"), "line_text")
         .join(broadcast_if_small(in_order.select("file_name", "position")), "file_name")
-        .withColumns({"digest": F.md5(text), "category_as_written": F.col("category_name")})
+        .withColumns({name: F.when(F.isnull("reason"), F.col(name)) for name in tallied})
+        .withColumns({"digest": F.md5(text), "sale_month": sale_month()})
+    )
+
+
+def _tallies(lines: DataFrame, space: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Lines and sales per category and price, and per store, month and category, in one pass."""
+    groupings = [["category_name", "unit_price"], _ACCOUNT]
+    sums = lines.groupingSets(groupings, "unit_price", *_ACCOUNT).agg(
+        F.when(F.grouping("unit_price") == 0, "prices").otherwise("totals").alias("tally"),
+        F.count("*").alias("lines"),
+        F.sum("line_total").alias("sales"),
     )
+    stored = write_table(sums, space.new_path(lines.sparkSession), partition_by="tally")
+    return stored.where(F.col("tally") == "prices"), stored.where(F.col("tally") == "totals")
+
+
+def _judged(lines: DataFrame, prices: DataFrame, space: Workspace) -> DataFrame:
+    """Every line, not yet mended, with its ``outcome``. Texts are compared by digest."""
     repeats = space.store(
         lines.groupBy("digest")
         .agg(F.min("position").alias("first_position"), F.max("position").alias("last_position"))
         .where(F.col("first_position") < F.col("last_position"))
     )
-    medians = median_prices(lines.where(F.isnull("reason")))
-    medians = medians.withColumnRenamed("category_name", "category_as_written")
     outcome = (
         F.when(F.isnotnull("reason"), "malformed")
         .when(F.col("position") > F.col("first_position"), "redelivered")
@@ -79,8 +108,19 @@ def _judged(exports: DataFrame, category_sets: DataFrame, space: Workspace) -> D
         .otherwise("kept")
     )
     return (
-        with_listed_categories(with_real_stores(lines), category_sets)
-        .join(broadcast_if_small(medians), "category_as_written", "left")
+        lines.join(broadcast_if_small(median_prices(prices, "lines")), "category_name", "left")
         .join(broadcast_if_small(repeats), "digest", "left")
         .withColumn("outcome", outcome)
     )
+
+
+def _bookings(totals: DataFrame, others: DataFrame) -> DataFrame:
+    """Books all lines as kept, and then moves each of the ``others`` to its own outcome."""
+    sign = F.col("sign")
+    moves = others.withColumn("sign", F.explode(F.lit([-1, 1]))).select(
+        F.when(sign < 0, "kept").otherwise(F.col("outcome")).alias("outcome"),
+        *_ACCOUNT,
+        sign.alias("lines"),
+        (sign * F.col("line_total")).alias("sales"),
+    )
+    return totals.withColumn("outcome", F.lit("kept")).select(*moves.columns).union(moves)

@@ -59,6 +59,15 @@ def test_returns_are_matched_in_one_scan_of_the_feed(spark, awkward_dir, written
     assert sum(plan.count("receipt_lines.parquet") for plan in plans) == 1
 
 
+def test_price_history_shuffles_twice_and_only_sums(spark, awkward_dir, written_plans):
+    JOBS["build_price_history"](spark, awkward_dir)
+    (plan,) = written_plans
+    assert plan.count("Exchange") == 2
+    periods, prices, scan = plan.split("Exchange")
+    assert "partial_sum(quantity" in scan and "Sort [location" in prices
+    assert periods.count("Sort [") == 1 and "HashAggregate" not in periods
+
+
 def test_a_load_reads_no_text_older_than_its_files(spark, awkward_dir, written_plans, setting):
     setting("spark.sql.maxMetadataStringLength", 1000)
     JOBS["load_monthly_table"](spark, awkward_dir)

@@ -51,6 +51,26 @@ def test_a_price_that_comes_back_starts_a_period_and_ties_go_to_the_higher(run):
     )
 
 
+def test_price_periods_count_copies_and_skip_incomplete_lines(run):
+    needed = ["location", "jan_code", "sale_date", "unit_price", "quantity"]
+    lines = [sale(day(2), unit_price=500) | {name: None} for name in needed]
+    lines += [sale(day(2), jan_code=""), sale(day(2), quantity=-1)]
+    assert_rows(run("build_price_history", lines), [])
+    lines += [sale(day(1), line_id=1, unit_price=90)] * 2 + [sale(day(1)), sale(location="")]
+    assert_rows(
+        run("build_price_history", lines).drop("jan_code"),
+        [(STORE, day(1), None, 90, 3), ("", day(10), None, 100, 1)],
+    )
+
+
+def test_the_price_periods_of_a_product_may_together_pass_64_bits(run):
+    lines = [sale(day(n), unit_price=n, quantity=2**63 - n) for n in (1, 2)]
+    assert_rows(
+        run("build_price_history", lines).drop("location", "jan_code"),
+        [(day(1), day(2), 1, 2**63 - 1), (day(2), None, 2, 2**63 - 2)],
+    )
+
+
 def test_a_product_takes_the_latest_then_commonest_then_first_of_each_field(run):
     seen = [(1, "old", "m")] * 5 + [(2, "z", "y"), (2, "z", "x"), (2, "a", None), (3, "", "")]
     lines = [sale(day(n), item_name=name, maker=by, category_name=None) for n, name, by in seen]

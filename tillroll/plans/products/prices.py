build_price_history: find day prices and periods in one shuffle

Symptom: The job shuffled nearly three times the size of its input.
Evidence: On 3,986,730 sale lines (0.07 GB), three shuffles, by price, by day and by store and product, each moved about 2.9 million rows: 76, 67 and 46 MB.
Fix: Lines are still summed per day and price first; those sums are then sent in order to one shuffle by store and product, where day prices and periods share a single sort, with running totals in place of a last grouping. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 553 -> 486 s, shuffle 1.99 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 2397 -> 1962 s, shuffle 13.12 -> 8.37 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 621 -> 503 MB; with hot keys, at 1 GB of input CPU 526 -> 376 s, shuffle 1.87 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.defaults import NUTRITION_CATEGORIES
-from tillroll.functions.measures import ratio, revenue, sum_where
+from tillroll.functions.measures import ratio, revenue, sum_where, wide
 from tillroll.functions.text import is_filled
 from tillroll.operators import filter_categories, require, weighted_mean
 from tillroll.operators.joins import with_group_aggregates
@@ -56,23 +56,35 @@ def price_history(lines: DataFrame) -> DataFrame:
     """
     shelf = ["location", "jan_code"]
     by_date = Window.partitionBy(*shelf).orderBy("sale_date")
+    all_dates = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_change = ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(by_date))
-    valid_to = F.lead("valid_from").over(Window.partitionBy(*shelf).orderBy("valid_from"))
-    return (
+    sold_by_end = F.coalesce(F.lead("sold_before").over(by_date), "sold_in_all")
+    days = (
         require(priced_sales(lines), "location", "sale_date")
         .groupBy(*shelf, "sale_date", "unit_price")
         .agg(F.sum("quantity").alias("units"))
+        # A shelf is gathered only now, with one row per day and price however much it sells. All
+        # later steps share this shuffle, which compresses much better in order.
+        .sortWithinPartitions(*shelf, "sale_date")
+        .repartition(*shelf)
         .groupBy(*shelf, "sale_date")
         .agg(
-            F.max(F.struct("units", "unit_price"))["unit_price"].alias("unit_price"),
-            F.sum("units").alias("units"),
+            F.max_by("unit_price", F.struct("units", "unit_price")).alias("unit_price"),
+            wide(F.sum("units")).alias("units"),
         )
-        # One row per day is left, so the calendar bounds the windows. They share one shuffle.
-        .withColumn("changed_on", F.when(is_change, F.col("sale_date")))
-        .withColumn("valid_from", F.max("changed_on").over(by_date))
-        .groupBy(*shelf, "valid_from", "unit_price")
-        .agg(F.sum("units").alias("units"))
-        .select(*shelf, "valid_from", valid_to.alias("valid_to"), "unit_price", "units")
+    )
+    changes = days.select(
+        "*",
+        is_change.alias("is_change"),
+        (F.sum("units").over(by_date) - F.col("units")).alias("sold_before"),
+        F.sum("units").over(all_dates).alias("sold_in_all"),
+    ).where("is_change")
+    return changes.select(
+        *shelf,
+        F.col("sale_date").alias("valid_from"),
+        F.lead("sale_date").over(by_date).alias("valid_to"),
+        "unit_price",
+        (sold_by_end - F.col("sold_before")).cast("bigint").alias("units"),
     )
 
 
